@@ -8,16 +8,13 @@ forecasts nothing: the close is both a feature and half of the label. For a fore
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import DIRECTIONS, price_direction
-from barwright.functions.statistics import NOISE
-from barwright.models.encoding import assemble_features, encode_label
+from barwright.models.encoding import encode_label
+from barwright.models.logistic import fit_logistic
 from barwright.operators.bars import drop_incomplete
 from barwright.operators.series import with_prev_close
 from barwright.schema import BAR_KEY, PRICES
@@ -67,70 +64,28 @@ def direction_examples(series: DataFrame) -> DataFrame:
     return drop_incomplete(labelled, PRICES)
 
 
-def linear_score(weights: Sequence[float], features: Sequence[str]) -> Column:
-    """An intercept plus the weighted ``features``."""
+def _score(weights: Sequence[float], features: Sequence[str]) -> Column:
     terms = (float(weight) * F.col(name) for weight, name in zip(weights[1:], features))
     return sum(terms, F.lit(float(weights[0])))
 
 
-def summarize_features(
-    train: DataFrame, features: Sequence[str]
-) -> tuple[dict[str, int], np.ndarray]:
-    """In one pass: each label's count, and the linear scores that whiten the features.
-
-    The scores, one row of an intercept and weights each, have mean 0, variance 1 and no
-    correlation. There are fewer of them than features if some of those are redundant.
-    """
-    size = len(features)
-    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(features, 2)]
-    classes = (
-        train.groupBy("label")
-        .agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*covariances))
-        .collect()
-    )
-    if not classes:
-        return {}, np.zeros((0, size + 1))
-    labels, counts, means, within = map(np.array, zip(*sorted(classes)))
-    shares = counts / counts.sum()
-    mean = shares @ means
-    covariance = (shares * (means - mean).T) @ (means - mean)
-    covariance[np.triu_indices(size)] += shares @ within
-
-    spreads, directions = np.linalg.eigh(covariance, UPLO="U")
-    kept = spreads > max(np.finfo(float).eps * size * spreads.max(), NOISE**2 * (mean @ mean))
-    axes = (directions[:, kept] / np.sqrt(spreads[kept])).T
-    return dict(zip(labels.tolist(), counts.tolist())), np.column_stack([-axes @ mean, axes])
-
-
 def fit_direction_model(
     train: DataFrame, features: Sequence[str] = PRICES, penalty: float = 0.0
 ) -> DirectionModel:
-    """Fit the classifier with MLlib. ``train`` is read several times, so materialize it first.
-
-    A bar's prices are almost equal, and its direction lies in their small differences. MLlib
-    scales each feature by itself and would crawl along that narrow valley. It is therefore given
-    whitened features, and its weights are mapped back; the best model is the same.
-    """
-    counts, whitening = summarize_features(train, features)
-    labels = list(counts)
-    if len(labels) < 2 or len(whitening) == 0:
-        by_share = {label: [math.log(n)] + [0.0] * len(features) for label, n in counts.items()}
-        return DirectionModel(tuple(features), by_share, counts)
-
-    axes = {f"axis_{no}": linear_score(axis, features) for no, axis in enumerate(whitening)}
-    whitened = train.withColumns(axes).withColumn("label", encode_label(F.col("label"), labels))
-    estimator = LogisticRegression(family="multinomial", regParam=penalty)
-    fitted = estimator.fit(assemble_features(whitened, list(axes)).select("label", "features"))
-    weights = fitted.coefficientMatrix.toArray() @ whitening
-    weights[:, 0] += fitted.interceptVector.toArray()
-    return DirectionModel(tuple(features), dict(zip(labels, weights.tolist())), counts)
+    """Fit the classifier on labelled examples. They are read many times, so materialize them."""
+    counts = dict(sorted(train.groupBy("label").count().collect()))
+    if not counts:
+        return DirectionModel(tuple(features), {}, {})
+    numbered = train.select(encode_label(F.col("label"), list(counts)).alias("label"), *features)
+    weights = fit_logistic(numbered, list(counts.values()), penalty)
+    return DirectionModel(tuple(features), dict(zip(counts, weights.tolist())), counts)
 
 
 def predict_direction(model: DirectionModel, rows: DataFrame) -> DataFrame:
     """Add each label's raw score and probability, and the likeliest as ``predicted_label``."""
     weights = model.weights or dict.fromkeys(DIRECTIONS, [0.0])
     scores = {
-        name: linear_score(weights.get(label, [-math.inf]), model.features)
+        name: _score(weights.get(label, [-math.inf]), model.features)
         for label, name in SCORES.items()
     }
     best = F.greatest(*scores)

@@ -6,17 +6,15 @@ depends on the calendar, not on the market. For a few years of days the basis is
 pass is exact. Longer calendars use subspace iteration (Halko, Martinsson and Tropp, 2011).
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.statistics import NOISE
+from barwright.models.passes import summed
 from barwright.operators.vectors import dense_slabs
 from barwright.workspace import materialize, small_table
 
@@ -56,7 +54,7 @@ def _leading_directions(
 
     before = 0.0
     while True:
-        image = _multiply(profiles, days, basis)
+        image = summed(profiles, partial(_multiply, days, basis))
         values, rotation = np.linalg.eigh(basis.T @ image)
         values, rotation = values[::-1][:factors], rotation[:, ::-1][:, :factors]
         if exact or np.allclose(before, values, rtol=_CONVERGED, atol=NOISE * values[0]):
@@ -65,23 +63,10 @@ def _leading_directions(
         before, basis = values, np.linalg.qr(image).Q
 
 
-def _multiply(profiles: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The summed outer products of the profiles, times ``basis``."""
-    row_sum = vector_to_array(Summarizer.sum(array_to_vector(F.col("row"))))
-    summed = (
-        profiles.mapInArrow(partial(_multiply_part, days, basis), "day int, row array<double>")
-        .groupBy("day")
-        .agg(row_sum.alias("row"))
-    )
-    return np.stack(summed.toArrow().sort_by("day")["row"].to_numpy())
-
-
-def _multiply_part(
-    days: np.ndarray, basis: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _multiply(days: np.ndarray, basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """The summed outer products of a batch of profiles, times ``basis``."""
+    loadings = sum(slab @ basis[np.searchsorted(days, own)] for own, slab in dense_slabs(batch))
     image = np.zeros_like(basis)
-    for batch in batches:
-        loadings = sum(slab @ basis[np.searchsorted(days, own)] for own, slab in dense_slabs(batch))
-        for own, slab in dense_slabs(batch):
-            image[np.searchsorted(days, own)] += slab.T @ loadings
-    yield pa.record_batch({"day": days, "row": list(image)})
+    for own, slab in dense_slabs(batch):
+        image[np.searchsorted(days, own)] = slab.T @ loadings
+    return image

@@ -5,16 +5,16 @@ total error is then a convex function of the slope alone. Each pass over the exa
 at a dozen slopes, until its tangents prove that no other slope can do noticeably better.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.statistics import NOISE
+from barwright.models.passes import summed
 from barwright.workspace import materialize
 
 # A close is near its moving average, so the search starts densely around a slope of 1.
@@ -94,23 +94,20 @@ def _next_slopes(probes: list[_Probe], tolerance: float) -> np.ndarray:
 
 
 def _probe(tickers: DataFrame, slopes: np.ndarray) -> list[_Probe]:
-    partial_sums = tickers.mapInPandas(
-        partial(_measure, np.unique(slopes)), "slope double, error double, rate double"
-    )
-    totals = partial_sums.groupBy("slope").agg(F.sum("error"), F.sum("rate"))
-    return [_Probe(*row) for row in totals.collect() if np.isfinite(tuple(row)).all()]
-
-
-def _measure(slopes: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        error, rate = np.zeros((2, len(slopes)))
-        for x, y in zip(batch["x"], batch["y"]):
-            # The error about the median is the sum of the upper half less that of the lower half.
-            half = len(x) // 2
-            sides = np.sign(np.arange(len(x)) - (len(x) - 1) / 2)
-            rest = y - slopes[:, None] * x
-            order = np.argpartition(rest, half, axis=1)
-            error += np.take_along_axis(rest, order, axis=1) @ sides
-            if np.ptp(x) > NOISE * np.abs(x).max():
-                rate -= x[order] @ sides
-        yield pd.DataFrame({"slope": slopes, "error": error, "rate": rate})
+    totals = summed(tickers, partial(_measure, slopes))
+    probes = [] if totals is None else np.column_stack([slopes, totals]).tolist()
+    return [_Probe(*probe) for probe in probes if np.isfinite(probe).all()]
+
+
+def _measure(slopes: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per slope, one row: the batch's error and its rate."""
+    error, rate = np.zeros((2, len(slopes)))
+    for x, y in zip(*(batch[axis].to_numpy(zero_copy_only=False) for axis in "xy")):
+        # The error about the median is the sum of the upper half less that of the lower half.
+        sides = np.sign(np.arange(len(x)) - (len(x) - 1) / 2)
+        rest = y - slopes[:, None] * x
+        order = np.argpartition(rest, len(x) // 2, axis=1)
+        error += np.take_along_axis(rest, order, axis=1) @ sides
+        if np.ptp(x) > NOISE * np.abs(x).max():
+            rate -= x[order] @ sides
+    return np.column_stack([error, rate])
