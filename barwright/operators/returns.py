@@ -8,6 +8,7 @@ from barwright.functions.prices import (
     comparable,
     daily_return,
     mean_return,
+    percent_change,
     traded_thousands,
 )
 from barwright.operators.joins import join_calendar
@@ -21,7 +22,8 @@ def with_daily_return(bars: DataFrame, scale: int = RETURN_PLACES) -> DataFrame:
 
 def known_returns(bars: DataFrame) -> DataFrame:
     """The bars that have a return, with it."""
-    return with_daily_return(bars).where(F.col("daily_return").isNotNull())
+    defined = percent_change(F.col("close_price"), F.col("open_price")).isNotNull()
+    return with_daily_return(bars.where(defined))
 
 
 def daily_market(bars: DataFrame) -> DataFrame:

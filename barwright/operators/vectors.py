@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.statistics import clip
+from barwright.functions.statistics import clip, is_constant
 from barwright.operators.returns import known_returns
 
 MIN_DAYS = 60
@@ -18,18 +18,18 @@ CLIP_PERCENT = 10.0
 _SLAB_DAYS = 1024
 
 
-def pack_returns(returns: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """One row per ticker with ``min_days`` returns: its ``days`` and ``returns``, in no order."""
+def pack_returns(returns: DataFrame, min_days: int = MIN_DAYS, **figures: Column) -> DataFrame:
+    """One row per ticker with ``min_days`` returns: its ``days`` and ``returns``, in no order.
+
+    ``figures`` are further aggregates to take along.
+    """
     entry = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
+    extra = [figure.alias(name) for name, figure in figures.items()]
     return (
         returns.groupBy("ticker")
-        .agg(F.collect_list(entry).alias("entries"))
+        .agg(F.collect_list(entry).alias("entries"), *extra)
         .where(F.size("entries") >= min_days)
-        .select(
-            "ticker",
-            F.col("entries.day").alias("days"),
-            F.col("entries.daily_return").alias("returns"),
-        )
+        .selectExpr("ticker", "entries.day AS days", "entries.daily_return AS returns", *figures)
     )
 
 
@@ -41,17 +41,15 @@ def clipped_returns(series: DataFrame) -> DataFrame:
 
 def return_profiles(series: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Packed clipped returns, less their mean and scaled to length 1. Flat tickers have none."""
-    returns, zero = F.col("returns"), F.lit(0.0)
-    centered = F.transform(returns, lambda r: r - F.col("mean"))
-    return (
-        pack_returns(clipped_returns(series), min_days)
-        .where(F.array_min(returns) < F.array_max(returns))
-        .withColumn("mean", F.aggregate(returns, zero, lambda s, r: s + r) / F.size(returns))
-        .withColumn("returns", centered)
-        .withColumn("length", F.sqrt(F.aggregate(returns, zero, lambda s, r: s + r * r)))
-        .withColumn("returns", F.transform(returns, lambda r: r / F.col("length")))
-        .drop("mean", "length")
+    packed = pack_returns(
+        clipped_returns(series),
+        min_days,
+        mean=F.avg("daily_return"),
+        length=F.stddev_pop("daily_return") * F.sqrt(F.count("*")),
+        flat=is_constant(F.col("daily_return")),
     )
+    scaled = F.transform("returns", lambda r: (r - F.col("mean")) / F.col("length"))
+    return packed.where("NOT flat").select("ticker", "days", scaled.alias("returns"))
 
 
 def dense_slabs(

@@ -135,19 +135,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A field that does not fit its type becomes null and counts in ``bad_fields``.
     """
     kept = (*_DELIVERY, "line_no", "line")
-    texts = {name: _field(F.col("layout")[name] - 1) for name in CSV_NAMES}
-    spoiled = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in _PARSERS]
+    texts = [_field(F.col(f"layout.{name}") - 1).alias(f"{name}_text") for name in CSV_NAMES]
+    typed = [parse(F.col(f"{name}_text")).alias(name) for name, parse in _PARSERS.items()]
+    spoiled = " + ".join(f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in _PARSERS)
+    # The values come out of a generator because Spark pushes no filter through one. It would
+    # otherwise parse the line again for every mention of a column in a later filter.
     return (
-        lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        lines.where("line_no > 1 AND line != ''")
         .withColumn("fields", split_fields(F.col("line")))
-        .select(*kept, *[text.alias(f"{name}_text") for name, text in texts.items()])
-        .withColumns({name: parse(F.col(f"{name}_text")) for name, parse in _PARSERS.items()})
-        .select(
-            *kept,
-            *_PARSERS,
-            F.col("ticker_text").alias("ticker"),
-            sum(flag.cast("int") for flag in spoiled).alias("bad_fields"),
-        )
+        .select(*kept, *texts)
+        .select("*", F.inline(F.array(F.struct(*typed))))
+        .selectExpr(*kept, *_PARSERS, "ticker_text AS ticker", f"{spoiled} AS bad_fields")
     )
 
 

@@ -26,14 +26,19 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of its tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def is_data_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds any of the tables, as opposed to CSV price files."""
-    return any(path_exists(spark, f"{path}/{name}.parquet") for name in TABLE_SCHEMAS)
+    return any(path_exists(spark, table_path(path, name)) for name in TABLE_SCHEMAS)
 
 
 def read_named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, as it is stored."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_history(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from barwright.operators.series import first_changes, from_first_change, with_di
 from barwright.operators.watchlists import members_of
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, FEED_VERSION_SCHEMA
 from barwright.sources.stored import BY_TICKER, StoredTable
-from barwright.sources.tables import read_named_table, read_watchlists
+from barwright.sources.tables import read_watchlists
 from barwright.streaming.bars import FeedJob, LatestBars
 from barwright.streaming.job import StreamJob
 
@@ -40,7 +40,7 @@ def stream_market_return(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Each day's mean market return, kept current while the feed restates that day's bars."""
-    return MarketReturn(spark, folder).replay_feed(data_dir)
+    return MarketReturn(spark, folder).replay(data_dir)
 
 
 STREAM_MARKET_RETURN_SQL = f"""
@@ -74,7 +74,7 @@ def stream_direction_labels(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The direction of every bar in the feed, kept current as closes arrive and are corrected."""
-    return DirectionLabels(spark, folder).replay_feed(data_dir)
+    return DirectionLabels(spark, folder).replay(data_dir)
 
 
 STREAM_DIRECTION_LABELS_SQL = f"""
@@ -91,6 +91,7 @@ class TickerStats(StreamJob):
     The running figures are a few numbers per ticker, which Spark's state store holds.
     """
 
+    table, arrival = "daily_bars", "bar_id"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -122,8 +123,7 @@ class TickerStats(StreamJob):
 
 def stream_ticker_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every ticker's average traded value and return spread, kept current as bars are loaded."""
-    history = read_named_table(spark, data_dir, "daily_bars")
-    return TickerStats(spark, folder).replay(history, "bar_id")
+    return TickerStats(spark, folder).replay(data_dir)
 
 
 STREAM_TICKER_STATS_SQL = f"""
@@ -171,7 +171,7 @@ def stream_watchlist_alerts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """One alert per watchlist, stock and day on which the live price moved 5% from the open."""
-    return WatchlistAlerts(spark, read_watchlists(spark, data_dir), folder).replay_feed(data_dir)
+    return WatchlistAlerts(spark, read_watchlists(spark, data_dir), folder).replay(data_dir)
 
 
 STREAM_WATCHLIST_ALERTS_SQL = f"""

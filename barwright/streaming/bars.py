@@ -18,7 +18,6 @@ from barwright.schema import (
 from barwright.sources.deliveries import archive_lines, parse_lines
 from barwright.sources.sinks import write_parquet
 from barwright.sources.stored import StoredTable, by_period
-from barwright.sources.tables import read_feed, read_named_table
 from barwright.streaming.job import StreamJob
 from barwright.workspace import materialize
 
@@ -30,6 +29,8 @@ class FileIngest(StreamJob):
     Lines without a ticker or date are kept under ``<folder>/rejected``.
     """
 
+    table, arrival = "bar_files", "delivered_at"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         version = "delivered_at timestamp_ntz, file_id bigint, line_no bigint"
@@ -48,8 +49,7 @@ class FileIngest(StreamJob):
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of bars after the archived price files have landed one after another."""
-    deliveries = read_named_table(spark, data_dir, "bar_files")
-    return FileIngest(spark, folder).replay(deliveries, "delivered_at")
+    return FileIngest(spark, folder).replay(data_dir)
 
 
 STREAM_FILE_INGEST_SQL = f"""
@@ -62,13 +62,11 @@ FROM {sql.newest_per_bar("file_bars", "delivered_at DESC, file_id DESC, line_no
 class FeedJob(StreamJob):
     """A job on the raw feed. It is given the cleaned updates that name a ticker and a day."""
 
+    table, arrival = "bar_updates", "received_at"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bars(stream).where(has_bar_key())
 
-    def replay_feed(self, data_dir: str) -> DataFrame:
-        """Backfill from a data folder's recorded feed and return the result."""
-        return self.replay(read_feed(self.spark, data_dir), "received_at")
-
 
 class LatestBars(FeedJob):
     """Keeps the version of every bar that was sent last, whenever it arrives."""
@@ -86,7 +84,7 @@ class LatestBars(FeedJob):
 
 def stream_latest_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The newest version of every bar in the feed, despite replays, delays and corrections."""
-    return LatestBars(spark, folder).replay_feed(data_dir)
+    return LatestBars(spark, folder).replay(data_dir)
 
 
 STREAM_LATEST_BARS_SQL = f"""
@@ -155,7 +153,7 @@ class FeedWindows(FeedJob):
 
 def stream_feed_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed as 15-minute price bars per ticker."""
-    return FeedWindows(spark, folder).replay_feed(data_dir)
+    return FeedWindows(spark, folder).replay(data_dir)
 
 
 STREAM_FEED_WINDOWS_SQL = f"""

@@ -1,13 +1,15 @@
 """What all streaming jobs share: how they start, resume and replay a recorded table."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators.feed import arrival_batches
-from barwright.sources.sinks import write_parquet
-from barwright.workspace import is_written, new_folder
+from barwright.sources.sinks import write_once
+from barwright.sources.tables import read_named_table, table_path
+from barwright.workspace import new_folder
 
 
 class StreamJob(ABC):
@@ -15,8 +17,14 @@ class StreamJob(ABC):
 
     Started again on that folder, a job carries on after its last finished batch. Spark repeats a
     batch that was cut short, so :meth:`process` must come to the same end when run twice.
+
+    The stream has the layout of the data folder's ``table``, whose rows came in the order of its
+    ``arrival`` column.
     """
 
+    table: str
+    arrival: str
+    needs_order = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -47,15 +55,23 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, recorded: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-        """Backfill from a recorded table, in order of ``arrival``, and return the result.
+    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Backfill from the job's table in a data folder, in several batches; return the result.
 
-        Each span of arrivals lands as files, and the stream is resumed to take them in.
+        A table of enough files is streamed where it lies. Otherwise, or if the job needs its
+        input in order, one span of arrivals after another is landed, and the stream is resumed
+        to take each in.
         """
+        recorded = read_named_table(self.spark, data_dir, self.table)
+        reader = self.spark.readStream.schema(recorded.schema)
+        files = len(recorded.inputFiles())
+        if files >= batches and not self.needs_order:
+            reader = reader.option("maxFilesPerTrigger", math.ceil(files / batches))
+            self.start(reader.parquet(table_path(data_dir, self.table))).awaitTermination()
+            return self.result()
+
         landing = f"{self.folder}/landing"
-        for no, batch in enumerate(arrival_batches(recorded, arrival, batches)):
-            if not is_written(self.spark, f"{landing}/{no}"):
-                write_parquet(batch, f"{landing}/{no}")
-            reader = self.spark.readStream.schema(recorded.schema)
+        for no, batch in enumerate(arrival_batches(recorded, self.arrival, batches)):
+            write_once(batch, f"{landing}/{no}")
             self.start(reader.parquet(landing, recursiveFileLookup=True)).awaitTermination()
         return self.result()

@@ -75,7 +75,7 @@ def stream_price_forecast(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Each ticker's next-close forecast by a saved price model, kept current on the feed."""
-    return PriceForecast(spark, read_series(spark, data_dir), folder).replay_feed(data_dir)
+    return PriceForecast(spark, read_series(spark, data_dir), folder).replay(data_dir)
 
 
 STREAM_PRICE_FORECAST_SQL = f"""
@@ -99,6 +99,8 @@ class OnlineDirection(LatestBars):
     from the same one. ``memory`` is the weight that the past keeps at each batch.
     """
 
+    needs_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -173,4 +175,4 @@ def stream_online_direction_model(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Per day of the feed: how well the classifier did on bars that it had not yet trained on."""
-    return OnlineDirection(spark, read_series(spark, data_dir), folder).replay_feed(data_dir)
+    return OnlineDirection(spark, read_series(spark, data_dir), folder).replay(data_dir)

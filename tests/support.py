@@ -43,7 +43,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
