@@ -52,7 +52,8 @@ def cluster_tickers(features: DataFrame, k: int = 5, starts: int = 8) -> DataFra
     points = assemble_features(features.withColumns(scaled), list(scaled))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, predictionCol="cluster_no").fit(points)
+        # Each seeding step finds at least one new point, so ``k`` of them leave no group empty.
+        return KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster_no").fit(points)
 
     models = run_together(features.sparkSession, [partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

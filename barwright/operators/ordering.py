@@ -111,11 +111,8 @@ def with_running_min(
     )
     inside = Window.partitionBy(*key, _BLOCK).orderBy(_POSITION)
     so_far = F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        blocks.join(F.broadcast(carried), [*key, _BLOCK], "left")
-        .withColumn(name, F.least("_carried", so_far))
-        .drop(_BLOCK, _POSITION, "_carried")
-    )
+    continued = blocks.join(F.broadcast(carried), [*key, _BLOCK], "left")
+    return continued.select(*rows.columns, F.least("_carried", so_far).alias(name))
 
 
 def with_lookback(

@@ -43,11 +43,12 @@ def similar_pairs(
     )
     candidates = _close_signatures(materialize(signed), agreement, block_size)
 
+    by_day = []
     for side in "ab":
-        profile = F.map_from_arrays("days", "returns").alias(f"profile_{side}")
-        lookup = profiles.select(F.col("ticker").alias(f"ticker_{side}"), profile)
+        lookup = profiles.toDF(*(f"{name}_{side}" for name in profiles.columns))
         candidates = join_lookup(candidates, lookup, [f"ticker_{side}"])
-    products = F.map_values(F.map_zip_with("profile_a", "profile_b", lambda _, a, b: a * b))
+        by_day.append(F.map_from_arrays(f"days_{side}", f"returns_{side}"))
+    products = F.map_values(F.map_zip_with(*by_day, lambda _, a, b: a * b))
     similarity = F.aggregate(F.array_compact(products), F.lit(0.0), lambda s, p: s + p)
     scored = candidates.select("ticker_a", "ticker_b", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)

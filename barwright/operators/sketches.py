@@ -82,10 +82,12 @@ def busiest_tickers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col("ticker"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     counts = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    # The last merge has a constant key, as Spark's fails in a task that is given no sketch.
     return (
         rows.where(F.col("ticker").isNotNull())
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
+        .groupBy(F.lit(WHOLE_HISTORY))
         .agg(F.sum("total_rows").alias("total_rows"), merged.alias("sketch"))
         .select("total_rows", F.inline(counts))
         .where(F.col("count") >= (share - error) * F.col("total_rows"))

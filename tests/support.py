@@ -1,14 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +41,38 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def unpack_deliveries(data_dir: str, folder: Path) -> str:
+    """Write each archived delivery as a real CSV file, named after its id."""
+    archive = pq.read_table(f"{data_dir}/bar_files.parquet")
+    for file_id, text in rows_of(archive, "file_id", "csv_text"):
+        if text is not None:
+            (folder / f"{file_id}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def stop_after(owner: object, name: str, calls: int) -> Iterator[None]:
+    """Expect the block to be cut short when the function ``name`` has run ``calls`` times."""
+    original, finished = getattr(owner, name), []
+
+    def run_then_stop(*arguments):
+        finished.append(original(*arguments))
+        if len(finished) == calls:
+            raise RuntimeError("stopped on purpose")
+        return finished[-1]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, name, run_then_stop)
+        yield
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
