@@ -21,9 +21,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def has_date_shape(text: Column) -> Column:
+    """Whether ``text`` has exactly the digits and hyphens of ``yyyy-MM-dd``."""
+    return _is(text, _ISO_DATE)
+
+
 def parse_date(text: Column) -> Column:
     """The date that ``text`` spells exactly as ``yyyy-MM-dd``, else null."""
-    return F.when(_is(text, _ISO_DATE), text.try_cast("date"))
+    return F.when(has_date_shape(text), text.try_cast("date"))
 
 
 def parse_price(text: Column) -> Column:

@@ -15,6 +15,18 @@ _UNITS_PER_PERCENT = 10**RETURN_PLACES
 _COMPARED_PLACES = 9
 
 
+def round_half_away(value: Column, places: int) -> Column:
+    """The same as Spark's ``round`` of a double, several times faster.
+
+    ``round`` spells every number out in decimal, which matters only very near a tie.
+    """
+    scaled = value * 10**places
+    nearest = F.rint(scaled)
+    clear_of_ties = F.abs(scaled - nearest) + F.abs(scaled) * 1e-12 < 0.499
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(clear_of_ties, nearest / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def comparable(value: Column) -> Column:
     """``value`` without its floating-point noise, so that equal figures tie when compared."""
     return F.round(value, _COMPARED_PLACES)
@@ -25,9 +37,9 @@ def percent_change(new: Column, old: Column) -> Column:
     return finite(F.try_divide(new - old, old) * 100)
 
 
-def daily_return(scale: int = RETURN_PLACES) -> Column:
-    """A bar's open-to-close return in percent, rounded half away from zero."""
-    return F.round(percent_change(F.col("close_price"), F.col("open_price")), scale)
+def open_to_close() -> Column:
+    """A bar's unrounded return in percent."""
+    return percent_change(F.col("close_price"), F.col("open_price"))
 
 
 def mean_return(returns: Column, rounded: bool = True) -> Column:

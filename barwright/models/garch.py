@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.returns import with_daily_return
 from barwright.operators.vectors import pack_returns
+from barwright.workspace import shuffle_partitions
 
 MAX_PERSISTENCE = 0.999
 
@@ -37,7 +38,7 @@ def fit_garch(series: DataFrame, min_returns: int = 100) -> DataFrame:
     """
     moves = with_daily_return(series).where(F.col("daily_return") != 0)
     # Fitting costs far more per byte than Spark assumes when it merges small partitions.
-    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(series.sparkSession)
     return pack_returns(moves.repartition(tasks, "ticker"), min_returns).mapInPandas(_fit, _SCHEMA)
 
 

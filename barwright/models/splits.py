@@ -20,18 +20,17 @@ _LOTS = 16**4
 
 def _lot() -> Column:
     """A bar's number in the draw: the first four hex digits of the MD5 of ``ticker|date``."""
-    name = F.concat_ws("|", "ticker", F.col("trade_date").cast("string"))
-    return F.conv(F.substring(F.md5(name), 1, 4), 16, 10).cast("int")
+    return F.expr("left(md5(concat(ticker, '|', string(trade_date))), 4)")
 
 
 def is_train(train_fraction: float) -> Column:
     """Whether a bar is in the training set of that size. Smaller sets lie within larger ones."""
-    return _lot() < int(train_fraction * _LOTS)
+    return _lot() <= f"{int(train_fraction * _LOTS) - 1:04x}"
 
 
 def fold_of(folds: int) -> Column:
     """A bar's cross-validation fold, from 0."""
-    return F.floor(_lot() * folds / _LOTS).cast("int")
+    return F.floor(F.conv(_lot(), 16, 10).cast("int") * folds / _LOTS).cast("int")
 
 
 def split_train_test(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.parsing import finite, parse_date
+from barwright.functions.parsing import finite, has_date_shape, parse_date
 from barwright.schema import BAR_KEY, FEED_VERSION, PRICES
 
 ISO_FORMAT = "yyyy-MM-dd"
@@ -39,7 +39,17 @@ def clean_bars(rows: DataFrame) -> DataFrame:
 
 def has_bar_key() -> Column:
     """Whether a cleaned row says which ticker and day it is about."""
-    return F.col("ticker").isNotNull() & F.col("trade_date").isNotNull()
+    return F.expr("ticker IS NOT NULL AND trade_date IS NOT NULL")
+
+
+def usable_bars(rows: DataFrame) -> DataFrame:
+    """The raw rows that name a ticker and a valid date, cleaned.
+
+    This tests each date's shape once, where a filter after :func:`clean_bars` would do so twice.
+    """
+    text = F.col("trade_date")
+    dated = rows.where(has_date_shape(text)).withColumn("trade_date", text.try_cast("date"))
+    return clean_bars(dated).where(has_bar_key())
 
 
 def drop_incomplete(rows: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -73,7 +83,7 @@ def daily_series(bars: DataFrame) -> DataFrame:
     """The series of a dated history: per ticker and day, the bar with the highest ``bar_id``."""
     rest = [name for name in bars.columns if name not in BAR_KEY]
     # One aggregate per column, not one struct: Spark can then hash them and prune unused ones.
-    newest = [F.max_by(name, "bar_id").alias(name) for name in rest]
+    newest = [F.expr(f"max_by({name}, bar_id) AS {name}") for name in rest]
     return bars.where(has_bar_key()).groupBy(*BAR_KEY).agg(*newest)
 
 

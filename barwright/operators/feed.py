@@ -10,10 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import daily_return, direction_label, mean_return, percent_change
+from barwright.functions.prices import direction_label, mean_return, percent_change
 from barwright.operators.bars import has_bar_key, updated_series
 from barwright.operators.joins import join_lookup
 from barwright.operators.ordering import with_lookback, with_running_min
+from barwright.operators.returns import with_daily_return
 from barwright.operators.series import SMA_LENGTH, by_date, preceding_mean
 from barwright.schema import BAR_KEY, FEED_VERSION
 
@@ -125,7 +126,7 @@ def market_return_as_known(updates: DataFrame, hours: Sequence[int] = range(10,
         .agg(F.array(*snapshots).alias("snapshots"))
         .select("trade_date", F.inline("snapshots"))
         .select("trade_date", "cutoff_hour", "known.*")
-        .withColumn("daily_return", daily_return())
+        .transform(with_daily_return)
         .groupBy("trade_date", "cutoff_hour")
         .agg(
             F.count("update_id").alias("tickers"),

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.prices import TRADING_DAYS_PER_YEAR, comparable, percent_change
+from barwright.functions.prices import TRADING_DAYS_PER_YEAR, comparable, open_to_close
 from barwright.operators.returns import known_returns
 from barwright.operators.series import SMA_LENGTH, by_date, preceding_mean, with_direction
 
@@ -185,5 +185,5 @@ def period_bars(series: DataFrame, kinds: Sequence[str] = ("week", "month")) ->
             F.max_by("close_price", closed).alias("close_price"),
             F.try_sum("volume").alias("volume"),
         )
-        .withColumn("period_return", percent_change(F.col("close_price"), F.col("open_price")))
+        .withColumn("period_return", open_to_close())
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from barwright.workspace import materialize
+from barwright.workspace import materialize, shuffle_partitions
 
 _WORD_BYTES = 8
 
@@ -50,7 +50,7 @@ def salted_join(
     which a retried task reproduces; rows should therefore be distinct. ``how`` is an inner or
     left kind of join.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     even_share = F.ceil(counts.agg(F.sum("_rows")).scalar() / partitions)
     spread = counts.select(*on, F.ceil(F.col("_rows") / even_share).alias("_salts"))

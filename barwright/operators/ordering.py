@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.workspace import materialize
+from barwright.workspace import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -42,6 +42,11 @@ def _in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ordered.withColumns(located))
 
 
+def _block_per_task(blocks: DataFrame) -> DataFrame:
+    """Give each block its own task for a window. Hashing could put several in the same one."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), _BLOCK)
+
+
 def _of_block(values: Mapping[int, float]) -> Column:
     by_number = [values.get(block, 0) for block in range(max(values, default=0) + 1)]
     return F.lit(by_number)[F.col(_BLOCK)]
@@ -111,7 +116,7 @@ def with_running_min(
     )
     inside = Window.partitionBy(*key, _BLOCK).orderBy(_POSITION)
     so_far = F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    continued = blocks.join(F.broadcast(carried), [*key, _BLOCK], "left")
+    continued = _block_per_task(blocks).join(F.broadcast(carried), [*key, _BLOCK], "left")
     return continued.select(*rows.columns, F.least("_carried", so_far).alias(name))
 
 
@@ -135,6 +140,7 @@ def with_lookback(
     return (
         blocks.withColumn("_own", F.lit(True))
         .unionByName(borrowed)
+        .transform(_block_per_task)
         .withColumns(dict(columns(Window.partitionBy(*key, _BLOCK).orderBy(_POSITION))))
         .where("_own")
         .drop(_BLOCK, _POSITION, "_own")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from barwright.functions.prices import (
     RETURN_PLACES,
     comparable,
-    daily_return,
     mean_return,
-    percent_change,
+    open_to_close,
+    round_half_away,
     traded_thousands,
 )
 from barwright.operators.joins import join_calendar
@@ -17,13 +17,13 @@ from barwright.operators.ordering import with_place
 
 def with_daily_return(bars: DataFrame, scale: int = RETURN_PLACES) -> DataFrame:
     """Add ``daily_return``, the open-to-close change in percent; null if it is undefined."""
-    return bars.withColumn("daily_return", daily_return(scale))
+    unrounded = bars.withColumn("daily_return", open_to_close())
+    return unrounded.withColumn("daily_return", round_half_away(F.col("daily_return"), scale))
 
 
 def known_returns(bars: DataFrame) -> DataFrame:
     """The bars that have a return, with it."""
-    defined = percent_change(F.col("close_price"), F.col("open_price")).isNotNull()
-    return with_daily_return(bars.where(defined))
+    return with_daily_return(bars.where(open_to_close().isNotNull()))
 
 
 def daily_market(bars: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ def similar_pairs(
     )
     candidates = _close_signatures(materialize(signed), agreement, block_size)
 
+    involved = candidates.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"))
+    needed = profiles.join(involved.distinct(), "ticker")
     by_day = []
     for side in "ab":
-        lookup = profiles.toDF(*(f"{name}_{side}" for name in profiles.columns))
+        lookup = needed.toDF(*(f"{name}_{side}" for name in needed.columns))
         candidates = join_lookup(candidates, lookup, [f"ticker_{side}"])
         by_day.append(F.map_from_arrays(f"days_{side}", f"returns_{side}"))
     products = F.map_values(F.map_zip_with(*by_day, lambda _, a, b: a * b))

@@ -33,6 +33,13 @@ def pack_returns(returns: DataFrame, min_days: int = MIN_DAYS, **figures: Column
     )
 
 
+def unpack_returns(vectors: DataFrame) -> DataFrame:
+    """Packed returns as one row per ``trade_date`` again, with the table's other columns."""
+    entries = vectors.withColumn("entry", F.explode(F.arrays_zip("days", "returns")))
+    unpacked = ("date_from_unix_date(entry.days) AS trade_date", "entry.returns AS daily_return")
+    return entries.selectExpr("*", *unpacked).drop("days", "returns", "entry")
+
+
 def clipped_returns(series: DataFrame) -> DataFrame:
     """The bars that have a return, with it held to :data:`CLIP_PERCENT` either way."""
     clipped = clip(F.col("daily_return"), CLIP_PERCENT)

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from barwright.functions.prices import comparable, mean_return, traded_thousands
 from barwright.operators.components import component_roots
 from barwright.operators.joins import join_calendar, join_lookup
-from barwright.operators.returns import daily_market, known_returns, with_daily_return
+from barwright.operators.returns import known_returns, with_daily_return
 from barwright.operators.tiles import TILE, in_tiles
-from barwright.operators.vectors import MIN_DAYS, clipped_returns, dense_slabs, pack_returns
+from barwright.operators.vectors import (
+    MIN_DAYS,
+    clipped_returns,
+    dense_slabs,
+    pack_returns,
+    unpack_returns,
+)
 from barwright.workspace import materialize
 
 _BLOCK_SIZE = 512
@@ -37,20 +43,21 @@ def watched(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 def list_returns(series: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and date: the mean return of its members, beside that of the whole market."""
-    market = daily_market(series).select("trade_date", "avg_daily_return")
-    vectors = pack_returns(watched(known_returns(series), watchlists), min_days=1)
+    vectors = materialize(pack_returns(known_returns(series), min_days=1))
+    mean = mean_return(F.col("daily_return"))
+    market = unpack_returns(vectors).groupBy("trade_date").agg(mean.alias("market_return"))
+    members = members_of(watchlists)
+    listed = vectors.join(members.select("ticker").distinct(), "ticker")
     # Lists are brought together while the returns are still packed, so that the unpacked rows
     # are summed where they arise. Ranges, unlike hashes, also cut a long list.
     lists = (
-        join_lookup(members_of(watchlists), vectors, ["ticker"])
+        join_lookup(members, listed, ["ticker"])
         .repartitionByRange("list_id", "ticker")
-        .select("list_id", F.inline(F.arrays_zip("days", "returns")))
-        .groupBy("list_id", F.date_from_unix_date("days").alias("trade_date"))
-        .agg(F.count("*").alias("members"), mean_return(F.col("returns")).alias("list_return"))
-    )
-    return join_calendar(lists, market, "trade_date").select(
-        *lists.columns, F.col("avg_daily_return").alias("market_return")
+        .transform(unpack_returns)
+        .groupBy("list_id", "trade_date")
+        .agg(F.count("*").alias("members"), mean.alias("list_return"))
     )
+    return join_calendar(lists, market, "trade_date").select(*lists.columns, "market_return")
 
 
 def list_leaders(bars: DataFrame, watchlists: DataFrame) -> DataFrame:

@@ -50,18 +50,17 @@ def archive_lines(deliveries: DataFrame) -> DataFrame:
     Files are dealt out in chunks of lines, so that many tasks parse a long one.
     """
     text = F.replace(_without_byte_order_mark(F.col("csv_text")), F.lit("\r\n"), F.lit("\n"))
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_CHUNK))
+    chunk = rf"\n([^\n]*+(?:\n[^\n]*+){{0,{_LINES_PER_CHUNK - 1}}}+)"
+    chunks = F.regexp_extract_all(F.concat(F.lit("\n"), "text"), F.lit(chunk))
     line_no = F.col("chunk_no").cast("bigint") * _LINES_PER_CHUNK + F.col("position") + 1
     return (
         deliveries.where(~F.col("csv_text").isin("", _BYTE_ORDER_MARK))
-        .select(*_DELIVERY, F.split(text, "\n").alias("lines"))
-        .select(*_DELIVERY, lines[0].alias("first_line"), chunks.alias("chunks"))
+        .withColumn("text", text)
+        .withColumn("first_line", F.substring_index("text", "\n", 1))
         .transform(_with_layout)
-        .select(*_FILE, F.posexplode("chunks").alias("chunk_no", "chunk"))
+        .select(*_FILE, F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition("file_id", "chunk_no")
-        .select(*_FILE, "chunk_no", F.posexplode("chunk").alias("position", "line"))
+        .select(*_FILE, "chunk_no", F.posexplode(F.split("chunk", "\n")).alias("position", "line"))
         .select(*_FILE, line_no.alias("line_no"), "line")
     )
 

@@ -7,7 +7,7 @@ A *data folder* holds the Parquet tables ``daily_bars``, ``bar_updates``, ``bar_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import clean_bars, daily_series
+from barwright.operators.bars import clean_bars, daily_series, usable_bars
 from barwright.schema import (
     CSV_NAMES,
     DELIVERIES_SCHEMA,
@@ -55,7 +55,7 @@ def read_bars(spark: SparkSession, source: str) -> DataFrame:
 
 def read_series(spark: SparkSession, source: str) -> DataFrame:
     """The history with one bar per ticker and valid date: the one loaded last."""
-    return daily_series(read_bars(spark, source))
+    return daily_series(usable_bars(read_history(spark, source)))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the feed, with its date parsed and non-finite prices set to null."""
-    return clean_bars(read_feed(spark, data_dir))
+    """The feed's rows that name a ticker and a valid date, with non-finite prices set to null."""
+    return usable_bars(read_feed(spark, data_dir))
 
 
 def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
-from barwright.operators.bars import clean_bars, has_bar_key
+from barwright.operators.bars import has_bar_key, usable_bars
 from barwright.operators.feed import ticks
 from barwright.schema import (
     BAR_KEY,
@@ -65,7 +65,7 @@ class FeedJob(StreamJob):
     table, arrival = "bar_updates", "received_at"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_bars(stream).where(has_bar_key())
+        return usable_bars(stream)
 
 
 class LatestBars(FeedJob):

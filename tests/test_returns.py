@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.functions.parsing import parse_date
-from barwright.functions.prices import mean_return, price_direction
+from barwright.functions.prices import mean_return, price_direction, round_half_away
 from barwright.operators import profile, returns
 from barwright.operators.bars import clean_bars, drop_incomplete, for_tickers, normalize_date
 from barwright.schema import HISTORY_SCHEMA
@@ -82,6 +82,15 @@ def test_mean_return_rounds_ties_away_from_zero_and_survives_overflow(spark, val
     assert_rows(table.agg(mean_return(F.col("r"))), [(mean,)], tolerance=1e-15)
 
 
+def test_fast_rounding_equals_that_of_spark(spark):
+    near_ties = "(id - 50000) / 2e4 + (id % 3 - 1) * pow(10, -(id % 17))"
+    any_size = "(rand(1) - 0.5) * pow(10, id % 30 - 8)"
+    extremes = "1e305, double('NaN'), double('-inf'), NULL"
+    values = spark.range(100_000).selectExpr(f"explode(array({near_ties}, {any_size}, {extremes})) x")
+    ours, theirs = round_half_away(F.col("x"), 4), F.round("x", 4)
+    assert values.where(~ours.cast("string").eqNullSafe(theirs.cast("string"))).isEmpty()
+
+
 def test_traded_value_divides_by_bars_with_a_volume(tiny, dirty):
     assert_rows(returns.avg_traded_value(tiny), [("AAA", 201.67), ("BBB", 153.33)])
     assert_rows(returns.avg_traded_value(dirty), [("AAA", 2.4), ("BBB", 5.5), (None, None)])

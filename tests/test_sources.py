@@ -2,7 +2,7 @@
 
 import csv
 import os
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +15,14 @@ from barwright.schema import BAR_COLUMNS
 from barwright.sources import sinks
 from barwright.sources.deliveries import read_bar_files
 from barwright.sources.tables import read_history, read_prices, read_series, read_table
-from tests.support import assert_matches_sql, assert_rows, day, rows_of, unpack_deliveries
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    rows_of,
+    unpack_deliveries,
+    write_data_folder,
+)
 
 # Made up for the tests, faults included.
 PRICES_CSV = """\
@@ -45,6 +52,15 @@ def test_a_folder_of_files_reads_like_their_archive(
     assert_rows(loading.infer_file_schemas(spark, price_files).drop("file_id"), layouts)
 
 
+def test_the_lines_of_a_long_file_keep_their_numbers_in_many_tasks(spark, tmp_path, as_if_large):
+    text = "\r\n".join(["volume", *("" if no % 1000 == 1 else str(no) for no in range(2, 12_001))])
+    folder = write_data_folder(tmp_path, bar_files=[(1, "long.csv", datetime(2020, 1, 1), text)])
+    bars = read_bar_files(spark, folder).withColumn("task", F.spark_partition_id())
+    expected = [(no, no) for no in range(2, 12_001) if no % 1000 != 1]
+    assert_rows(bars.select("line_no", "volume"), expected)
+    assert len(set(rows_of(bars, "task"))) > 2
+
+
 def test_fields_are_unquoted_and_parsed_strictly(spark, awkward):
     lines = loading.load_bar_files(spark, awkward).where("file_id = 3 AND line_no < 9")
     assert_rows(
