@@ -38,9 +38,9 @@ def cluster_tickers(features: DataFrame, k: int = 5, starts: int = 8) -> DataFra
     K-means can settle far from the best grouping, so the best of several ``starts`` is kept.
     """
     features = materialize(features)
-    spreads = features.agg(
-        *[F.when(~is_constant(comparable(F.col(name))), F.stddev_pop(name)) for name in RISK_FEATURES]
-    ).first()
+    columns = map(F.col, RISK_FEATURES)
+    measures = [F.when(~is_constant(comparable(col)), F.stddev_pop(col)) for col in columns]
+    spreads = features.agg(*measures).first()
     scaled = {
         f"scaled_{name}": F.col(name) / spread
         for name, spread in zip(RISK_FEATURES, spreads)

@@ -90,7 +90,8 @@ def predict_direction(model: DirectionModel, rows: DataFrame) -> DataFrame:
     }
     best = F.greatest(*scores)
     odds = {label: F.exp(F.col(name) - best) for label, name in SCORES.items()}
-    probabilities = {name: odds[label] / sum(odds.values()) for label, name in PROBABILITIES.items()}
+    total = sum(odds.values())
+    probabilities = {name: odds[label] / total for label, name in PROBABILITIES.items()}
     likeliest = F.coalesce(*[F.when(F.col(name) == best, label) for label, name in SCORES.items()])
     return rows.withColumns(scores).withColumns({**probabilities, "predicted_label": likeliest})
 
@@ -128,6 +129,25 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     return totals.select(F.inline("cells"), "accuracy", "test_error")
 
 
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Per label and band of its probability: the mean probability and how often it came true."""
+    claims = [
+        F.struct(F.lit(label).alias("claimed"), F.col(name).alias("probability"))
+        for label, name in PROBABILITIES.items()
+    ]
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return (
+        predictions.select("label", F.inline(F.array(*claims)))
+        .groupBy("claimed", (band / bands).alias("band_start"))
+        .agg(
+            F.count("*").alias("examples"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg((F.col("label") == F.col("claimed")).cast("double")).alias("observed_share"),
+        )
+        .withColumnRenamed("claimed", "label")
+    )
+
+
 def rule_accuracy(examples: DataFrame, train: Column) -> DataFrame:
     """How three simple rules do on the test examples, in one pass: baselines for the classifier.
 

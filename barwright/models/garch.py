@@ -20,7 +20,7 @@ MAX_PERSISTENCE = 0.999
 
 # The first grid: beta, and the share that alpha takes of the persistence that beta leaves.
 _BETAS = np.array([0, 0.15, 0.3, 0.45, 0.6, 0.7, 0.8, 0.86, 0.9, 0.93, 0.95, 0.97, 0.985, 0.995])
-_SHARES = np.array([0, 0.01, 0.04, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97, 0.995, 1])
+_SHARES = np.array([0, 0.01, 0.04, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97, 0.995, 1 - 1e-9])
 _ZOOMS = 3
 _ZOOM_POINTS = 7
 

@@ -61,8 +61,9 @@ def fit_and_test(examples: DataFrame, regressors: Sequence[str], train: Column)
         )
     )
     sets = {row["is_train"]: row for row in totals.collect()}
-    weights = _solve(sets[True], len(names)) if True in sets else [None] * len(regressors)
-    return HoldoutFit(weights, _metrics(sets.get(True), weights), _metrics(sets.get(False), weights))
+    training, testing = sets.get(True), sets.get(False)
+    weights = _solve(training, len(names)) if training else [None] * len(regressors)
+    return HoldoutFit(weights, _metrics(training, weights), _metrics(testing, weights))
 
 
 def _products(totals: Row, size: int) -> np.ndarray:

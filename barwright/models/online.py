@@ -36,12 +36,13 @@ class OnlineClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "OnlineClassifier":
-        """Start from a full fit on materialized ``examples``, or from nothing if one label is new."""
+        """Start from a full fit on materialized ``examples``; from zero if they lack a label."""
         terms = len(_TERMS)
         fitted = fit_direction_model(examples).weights
         known = len(fitted) == len(DIRECTIONS)
         weights = np.array([fitted[label] if known else [0.0] * terms for label in DIRECTIONS])
-        return cls(weights, np.zeros((terms, terms)), np.zeros(len(DIRECTIONS), int)).learn(examples)
+        start = cls(weights, np.zeros((terms, terms)), np.zeros(len(DIRECTIONS), int))
+        return start.learn(examples)
 
     @property
     def model(self) -> DirectionModel:

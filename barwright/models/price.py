@@ -115,6 +115,31 @@ def forecast_next_close(
     return model.value_at(current_sma(series, n, scope), "current_sma", "forecast")
 
 
+def forecast_ranges(
+    model: PriceModel, series: DataFrame, test: DataFrame, percent: int = 90
+) -> DataFrame:
+    """Per ticker: its forecast, and a range from ``low`` to ``high`` by split conformal prediction.
+
+    The margin is the error on the ticker's ``test`` examples that one more like them would stay
+    within ``percent`` times in a hundred. It is null if they are too few to tell.
+    """
+    rank = F.ceil((F.count("*") + 1) * percent / 100).cast("int")
+    errors = F.sort_array(F.collect_list(F.abs("residual")))
+    margins = (
+        residuals(model, test)
+        .where(F.col("residual").isNotNull())
+        .groupBy("ticker")
+        .agg(F.count("*").alias("tested"), F.try_element_at(errors, rank).alias("margin"))
+    )
+    return attach_by_ticker(forecast_next_close(model, series), margins).selectExpr(
+        "ticker",
+        "coalesce(tested, 0) AS tested",
+        "forecast",
+        "forecast - margin AS low",
+        "forecast + margin AS high",
+    )
+
+
 def fit_per_ticker(
     examples: DataFrame, train: Column, min_examples: int = 20, min_span: float = 1e-6
 ) -> DataFrame:

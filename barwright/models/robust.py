@@ -41,9 +41,9 @@ def fit_robust_price_model(examples: DataFrame, tolerance: float = 1e-5) -> Data
         .select("ticker", F.col("points.sma_10").alias("x"), F.col("points.close_price").alias("y"))
     )
     slope = _best_slope(tickers.drop("ticker"), tolerance)
-    rest, size = F.col("rest"), F.size("rest")
+    rest, size, offset = F.col("rest"), F.size("rest"), F.col("ticker_offset")
     median = (rest[F.floor((size - 1) / 2)] + rest[F.floor(size / 2)]) / 2
-    error = F.aggregate(rest, F.lit(0.0), lambda total, r: total + F.abs(r - F.col("ticker_offset")))
+    error = F.aggregate(rest, F.lit(0.0), lambda total, value: total + F.abs(value - offset))
     return (
         tickers.withColumn("rest", F.sort_array(F.zip_with("x", "y", lambda x, y: y - slope * x)))
         .withColumn("ticker_offset", median)

@@ -166,14 +166,13 @@ def unusual_bars(
 
 def period_bars(series: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
     """Roll daily bars up into one bar per ticker and week, month, quarter or year."""
+    date = F.col("trade_date")
     periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
+        F.struct(F.lit(kind).alias("period_kind"), F.trunc(date, kind).alias("period_start"))
         for kind in kinds
     ]
-    opened, closed = (
-        F.when(F.col(price).isNotNull(), F.col("trade_date"))
-        for price in ("open_price", "close_price")
-    )
+    opened = F.when(F.col("open_price").isNotNull(), date)
+    closed = F.when(F.col("close_price").isNotNull(), date)
     return (
         series.select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "period_kind", "period_start")

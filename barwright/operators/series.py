@@ -111,17 +111,21 @@ def trading_calendar(series: DataFrame) -> DataFrame:
     return with_place(series.select("trade_date").distinct(), ["trade_date"], "day_no")
 
 
+def since(series: DataFrame, first: Column, depth: int) -> DataFrame:
+    """Enough of the series to compute windows of ``depth`` bars from the date ``first`` on.
+
+    Each ticker also keeps the ``depth`` bars before that date, however long ago they were. Its
+    older bars are dropped before they are shuffled.
+    """
+    recent = F.col("trade_date") >= first
+    return series.where(recent).union(latest_rows(series.where(~recent), depth).drop("place"))
+
+
 def first_changes(changed: DataFrame) -> DataFrame:
     """Per ticker among the ``changed`` bars: the earliest of their dates, as ``changed_from``."""
     return changed.groupBy("ticker").agg(F.min("trade_date").alias("changed_from"))
 
 
 def from_first_change(series: DataFrame, changes: DataFrame, depth: int) -> DataFrame:
-    """Enough of the series to redo windows of ``depth`` bars after :func:`first_changes`.
-
-    Each affected ticker keeps its bars since the earliest change and the ``depth`` bars before,
-    however long ago those were. Its older bars are dropped before they are shuffled.
-    """
-    recent = F.col("trade_date") >= changes.agg(F.min("changed_from")).scalar()
-    context = latest_rows(series.where(~recent), depth).drop("place")
-    return series.where(recent).unionByName(context).join(changes, "ticker")
+    """The tickers in :func:`first_changes`, :func:`since` the earliest of those dates."""
+    return since(series, changes.agg(F.min("changed_from")).scalar(), depth).join(changes, "ticker")

@@ -171,8 +171,8 @@ def _correlate_tile(min_days: int, at_least: float | None, tile: pa.Table) -> pa
     spread_b = squares[b, a] - sums[b, a] ** 2 / days
     with np.errstate(invalid="ignore", divide="ignore"):
         pearson = (products[a, b] - sums[a, b] * sums[b, a] / days) / np.sqrt(spread_a * spread_b)
-    doubtful = (spread_a < _CANCELLATION * squares[a, b]) | (spread_b < _CANCELLATION * squares[b, a])
-    for pair in np.flatnonzero(doubtful):
+    too_small = _CANCELLATION * squares
+    for pair in np.flatnonzero((spread_a < too_small[a, b]) | (spread_b < too_small[b, a])):
         pearson[pair] = _correlate_two(tile.take([a[pair], b[pair]]))
 
     pairs = pa.table(

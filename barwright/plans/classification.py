@@ -74,12 +74,20 @@ def direction_model_coefficients(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def direction_model_confusion(spark: SparkSession, source: str) -> DataFrame:
-    """Which labels the classifier confuses on the test examples, and its accuracy there."""
+def _test_predictions(spark: SparkSession, source: str) -> DataFrame:
     examples = _examples(spark, source)
     model = direction.fit_direction_model(examples.where("is_train"))
-    predictions = direction.predict_direction(model, examples.where("NOT is_train"))
-    return direction.confusion_matrix(predictions)
+    return direction.predict_direction(model, examples.where("NOT is_train"))
+
+
+def direction_model_confusion(spark: SparkSession, source: str) -> DataFrame:
+    """Which labels the classifier confuses on the test examples, and its accuracy there."""
+    return direction.confusion_matrix(_test_predictions(spark, source))
+
+
+def direction_model_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the classifier's probabilities on the test examples can be taken at face value."""
+    return direction.calibration(_test_predictions(spark, source))
 
 
 def direction_rule_accuracy(spark: SparkSession, source: str) -> DataFrame:

@@ -145,7 +145,9 @@ FROM examples JOIN numbers USING (label)
 def train_test_split(spark: SparkSession, source: str) -> DataFrame:
     """Each bar's side of the repeatable splits: 75/25 for regression, 70/30 for classification."""
     shares = {"regression_set": REGRESSION_SHARE, "classifier_set": CLASSIFIER_SHARE}
-    sets = {name: F.when(is_train(share), "train").otherwise("test") for name, share in shares.items()}
+    sets = {
+        name: F.when(is_train(share), "train").otherwise("test") for name, share in shares.items()
+    }
     return read_series(spark, source).select(*BAR_KEY).withColumns(sets)
 
 

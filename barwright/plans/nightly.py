@@ -77,7 +77,8 @@ def nightly_close_run(
     incoming = _incoming(spark, data_dir, previous, as_of).withColumn("verdict", bar_fault())
     sound = normalize_date(incoming.where("verdict IS NULL")).select(*BAR_COLUMNS, *_VERSION)
     if previous:
-        sound = sound.unionByName(spark.read.parquet(f"{release_folder(output_dir, previous)}/bars"))
+        earlier = spark.read.parquet(f"{release_folder(output_dir, previous)}/bars")
+        sound = sound.unionByName(earlier)
     bars, _ = run_together(
         spark,
         [

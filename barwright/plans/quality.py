@@ -26,7 +26,8 @@ def validate_bars(spark: SparkSession, source: str, output_dir: str | None = Non
     history = read_history(spark, source)
     accepted = publish(quality.accepted_bars(history), "accepted")
     quarantine = publish(quality.quarantined_bars(history, accepted), "quarantine")
-    return quarantine.select("bar_id", "verdict").union(accepted.select("bar_id", F.lit("accepted")))
+    passed = accepted.select("bar_id", F.lit("accepted").alias("verdict"))
+    return passed.union(quarantine.select("bar_id", "verdict"))
 
 
 VALIDATE_BARS_SQL = f"""

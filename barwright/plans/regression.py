@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.models import price
-from barwright.models.encoding import index_category
+from barwright.models.encoding import index_category, ticker_encodings
 from barwright.models.holdout import fit_and_test
 from barwright.models.robust import fit_robust_price_model
 from barwright.models.splits import REGRESSION_SHARE, is_train
@@ -68,7 +68,7 @@ def price_forecast_job(
         "training_residuals": price.residuals(model, train).select(*BAR_KEY, "residual"),
         "training_metrics": price.training_summary(model, train),
     }
-    writes = [partial(write_parquet, table, f"{output_dir}/{name}") for name, table in reports.items()]
+    writes = [partial(write_parquet, reports[name], f"{output_dir}/{name}") for name in reports]
     run_together(spark, [*writes, partial(model.save, f"{output_dir}/model")])
 
     tested = price.regression_metrics(price.predict_price(model, test)).first()
@@ -91,6 +91,49 @@ FROM codes JOIN current_averages USING (ticker) LEFT JOIN model USING (ticker)
 """
 
 
+def shared_window_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Forecasts from the ten newest examples of the whole history, which the tickers share.
+
+    This suits a handful of tickers that should react quickly: with five, each averages two days.
+    """
+    examples, model = _examples_and_model(spark, source)
+    forecasts = price.forecast_next_close(model, examples, scope="overall")
+    return attach_by_ticker(forecasts, ticker_encodings(examples)).select(
+        "ticker", "slots", "hot_slot", "closes_used", "current_sma", "forecast"
+    )
+
+
+SHARED_WINDOW_FORECAST_SQL = f"""
+WITH {_SCORED}, {TICKER_CODES},
+shared AS (
+    SELECT ticker, count(*)::INT AS closes_used, avg(close_price) AS current_sma
+    FROM (SELECT * FROM examples ORDER BY trade_date DESC, ticker LIMIT 10) GROUP BY ticker
+)
+SELECT ticker, slots, hot_slot, closes_used, current_sma,
+       slope * current_sma + ticker_offset AS forecast
+FROM shared JOIN codes USING (ticker) LEFT JOIN model USING (ticker)
+"""
+
+
+def price_forecast_ranges(spark: SparkSession, source: str) -> DataFrame:
+    """Each ticker's forecast, with a range that held nine in ten of its test examples."""
+    examples, model = _examples_and_model(spark, source)
+    return price.forecast_ranges(model, examples, examples.where("NOT is_train"))
+
+
+PRICE_FORECAST_RANGES_SQL = f"""
+WITH {_SCORED}, {_CURRENT},
+margins AS (
+    SELECT ticker, count(*) AS tested,
+           list(abs(residual) ORDER BY abs(residual))[(9 * (count(*) + 1) + 9) // 10] AS margin
+    FROM scored WHERE NOT is_train AND residual IS NOT NULL GROUP BY ticker
+)
+SELECT ticker, coalesce(tested, 0) AS tested, slope * current_sma + ticker_offset AS forecast,
+       forecast - margin AS low, forecast + margin AS high
+FROM current_averages LEFT JOIN model USING (ticker) LEFT JOIN margins USING (ticker)
+"""
+
+
 def price_model_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """The price model's intercept, moving-average slope and ticker coefficients."""
     examples, model = _examples_and_model(spark, source)
@@ -126,11 +169,9 @@ def price_model_metrics(spark: SparkSession, source: str) -> DataFrame:
     """The price model's error on both sets, beside that of repeating the previous close."""
     examples = lag_table(read_series(spark, source))
     fit = fit_and_test(examples, ["sma_10"], is_train(REGRESSION_SHARE))
-    return small_table(
-        spark,
-        [("train", *fit.train), ("test", *fit.test)],
-        "data_set string, examples bigint, scored bigint, rmse double, r2 double, naive_rmse double",
-    )
+    metrics = "examples bigint, scored bigint, rmse double, r2 double, naive_rmse double"
+    rows = [("train", *fit.train), ("test", *fit.test)]
+    return small_table(spark, rows, f"data_set string, {metrics}")
 
 
 PRICE_MODEL_METRICS_SQL = f"WITH {_SCORED}" + "\nUNION ALL".join(

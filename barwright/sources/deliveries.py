@@ -24,6 +24,7 @@ from barwright.functions.parsing import (
 )
 from barwright.schema import CSV_NAMES, PRICES
 from barwright.sources.tables import is_data_folder, read_named_table
+from barwright.workspace import materialize
 
 _DELIVERY = ("file_id", "file_name", "delivered_at")
 _FILE = (*_DELIVERY, "header", "layout")
@@ -68,8 +69,9 @@ def archive_lines(deliveries: DataFrame) -> DataFrame:
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files under ``path``, which may be of any size.
 
-    Spark reads a large file as many splits. A first pass finds each split's number of lines and
-    each file's header; the second numbers the lines with those.
+    Spark reads a large file as many splits. Each split's number of lines and each file's header
+    are found first, and the lines are then numbered with those. The lines are stored in between,
+    because a second read may split the files differently if the cluster has changed its size.
     """
     split = ["file_id", "split_start"]
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -78,6 +80,7 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    lines = materialize(lines)
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     splits = (
         lines.groupBy(*split)

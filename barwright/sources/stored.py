@@ -67,7 +67,7 @@ class StoredTable:
         return rows.where(~F.col("deleted")).drop("deleted", _PART)
 
     def read_since(self, first: date | None) -> DataFrame:
-        """The rows from ``trade_date`` ``first`` on. Older files are skipped by their statistics."""
+        """The rows dated ``first`` or later. Older files are skipped by their statistics."""
         return self.read().where(F.col("trade_date") >= F.lit(first).cast("date"))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

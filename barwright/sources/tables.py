@@ -16,7 +16,7 @@ from barwright.schema import (
     PRICES,
     WATCHLISTS_SCHEMA,
 )
-from barwright.workspace import path_exists
+from barwright.workspace import materialize, path_exists
 
 TABLE_SCHEMAS = {
     "daily_bars": HISTORY_SCHEMA,
@@ -42,10 +42,13 @@ def read_named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_history(spark: SparkSession, source: str) -> DataFrame:
-    """The raw price history of a data folder, or that in the CSV file or folder at ``source``."""
+    """The raw price history of a data folder, or that in the CSV file or folder at ``source``.
+
+    CSV is parsed once and stored, which also fixes the ids that its rows are given.
+    """
     if is_data_folder(spark, source):
         return read_named_table(spark, source, "daily_bars")
-    return read_prices(spark, source)
+    return materialize(read_prices(spark, source))
 
 
 def read_bars(spark: SparkSession, source: str) -> DataFrame:

@@ -163,7 +163,8 @@ lines AS (
 
 
 def _number(text: str, pattern: str, kind: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, ' *{pattern} *') THEN try_cast({text} AS {kind}) END"
+    shaped = f"regexp_full_match({text}, ' *{pattern} *')"
+    return f"CASE WHEN {shaped} THEN try_cast({text} AS {kind}) END"
 
 
 _TEXTS = [

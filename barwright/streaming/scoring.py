@@ -1,5 +1,7 @@
 """Streams that apply models to the live feed, and one that keeps training on it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from barwright.models.price import PriceModel, fit_price_model
 from barwright.operators.bars import attach_by_ticker, feed_series, keep_one_version
 from barwright.operators.feed import is_live
 from barwright.operators.ordering import with_running_totals
-from barwright.operators.series import SMA_LENGTH, latest_rows, with_sma
+from barwright.operators.series import SMA_LENGTH, latest_rows, since, with_sma
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, PRICES
 from barwright.sources.sinks import write_once
 from barwright.sources.stored import BY_TICKER, StoredTable
@@ -56,13 +58,14 @@ class PriceForecast(FeedJob):
             .join(new.select("ticker").distinct(), "ticker")
         )
         series = keep_one_version(known.unionByName(new), BAR_KEY, FEED_VERSION)
+        bar = F.struct("trade_date", *FEED_VERSION, "close_price")
         tickers = (
             latest_rows(series, SMA_LENGTH)
             .groupBy("ticker")
             .agg(
                 F.max("trade_date").alias("last_date"),
                 F.avg("close_price").alias("current_sma"),
-                F.collect_list(F.struct("trade_date", *FEED_VERSION, "close_price")).alias("newest"),
+                F.collect_list(bar).alias("newest"),
             )
         )
         self.forecasts.upsert(self.model.value_at(tickers, "current_sma", "forecast"))
@@ -123,8 +126,8 @@ class OnlineDirection(LatestBars):
         return f"{self.folder}/classifiers/{batch_id}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.upsert(batch, FEED_VERSION)
-        examples = materialize(self._due_examples(batch_id))
+        changed = self.bars.upsert(batch, FEED_VERSION)
+        examples = materialize(self._due_examples(changed, batch_id))
         classifier = OnlineClassifier.load(self.spark, self._classifier_before(batch_id))
 
         given = [F.when(F.col("label") == label, F.col(p)) for label, p in PROBABILITIES.items()]
@@ -134,8 +137,13 @@ class OnlineDirection(LatestBars):
         learned = classifier.learn(examples, self.memory)
         learned.save(self.spark, self._classifier_before(batch_id + 1))
 
-    def _due_examples(self, batch_id: int) -> DataFrame:
-        bars = self.bars.read()
+    def _due_examples(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The unscored examples of closed days: just arrived, or after the last scored day."""
+        done = self.scored.read().where(F.col("batch_id") < batch_id)
+        scored_until = done.agg(F.max("trade_date")).first()[0] or date.min
+        first = F.lit(min(scored_until, changed.agg(F.min("trade_date")).first()[0] or date.max))
+        bars = materialize(since(self.bars.read(), first, depth=1))
+
         ends = self.last_bars.select("ticker", F.col("trade_date").alias("history_end"))
         # A correction of the history's last bar counts, as the previous close of the first new one.
         recent = attach_by_ticker(bars, ends).where(
@@ -146,11 +154,10 @@ class OnlineDirection(LatestBars):
         )
         in_session = (F.hour("sent_at") < _SESSION_END_HOUR).cast("int")
         last_closed = bars.where(is_live()).agg(F.max(F.col("trade_date") - in_session)).scalar()
-        done = self.scored.read().where(F.col("batch_id") < batch_id)
         return (
             direction_examples(keep_one_version(versions, BAR_KEY, FEED_VERSION))
-            .where(F.col("trade_date") <= last_closed)
-            .join(done, list(BAR_KEY), "left_anti")
+            .where(F.col("trade_date").between(first, F.greatest(last_closed, F.lit(scored_until))))
+            .join(done.where(F.col("trade_date") >= first), list(BAR_KEY), "left_anti")
         )
 
     def result(self) -> DataFrame:

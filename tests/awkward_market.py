@@ -26,7 +26,8 @@ MOVERS = {
     "\N{CHART WITH UPWARDS TREND}": (2, 0.4),
 }
 ODD_TICKERS = [None, " AAA", "AAA\N{NO-BREAK SPACE}", 'A,"B"', "A\\", "A\r\nB", "null", "007", "#A"]
-ODD_DATES = [None, "", "n/a", "2023-02-30", "2023-1-5", "2023-01-05 16:00", "2023-01-05\n", "20230105"]
+NEARLY_DATES = ["2023-02-30", "2023-1-5", "2023-01-05 16:00", "2023-01-05\n", "20230105"]
+ODD_DATES = [None, "", "n/a", *NEARLY_DATES]
 ODD_PRICES = [None, NAN, INF, -INF, 0.0, -3.5]
 
 
@@ -71,7 +72,7 @@ def _history(rng: random.Random) -> list[tuple]:
         thin = 4.0 + no // 7 % 3 / 10
         rows.append([day.isoformat(), 0.1, 0.1, 0.1, 0.1, 0, "FLAT"])
         rows.append([day.isoformat(), 10.0, 10.3, 10.0, 10.3, 100, "STEADY"])
-        rows.append([day.isoformat(), thin, thin, thin, thin, no % 7 == 0 and 50 or 0, "THIN"])
+        rows.append([day.isoformat(), thin, thin, thin, thin, 0 if no % 7 else 50, "THIN"])
     rows += [[day.isoformat(), *_bar(rng, 20.0, rng.gauss(0, 2)), "LATE"] for day in DAYS[-11:]]
     rows += [[DAYS[5].isoformat(), *_bar(rng, 8.0, 1), ticker] for ticker in ODD_TICKERS]
     rows += [[text, *_bar(rng, 8.0, no), "UNDATED"] for no, text in enumerate(ODD_DATES)]
@@ -87,7 +88,8 @@ def _feed(rng: random.Random) -> list[tuple]:
     for update_id in rng.sample(range(10_000), 700):
         ticker = rng.choice(["AAA"] * 6 + ["BBA", "CCC", "", "NEW", "LATE", "FLAT"])
         day = rng.choice(FEED_DAYS[2:])
-        sent = datetime(day.year, day.month, day.day, 9, 30) + timedelta(minutes=15 * rng.randrange(4))
+        sent = datetime(day.year, day.month, day.day, 9, 30)
+        sent += timedelta(minutes=15 * rng.randrange(4))
         sent += rng.choice([timedelta(0), timedelta(seconds=rng.uniform(-30_000, 30_000))])
         delay = rng.choice([0, 0.25, 0.25, 0.25, 60, 60.001, 1800, 200_000])
         about = rng.choice([*FEED_DAYS, *DAYS[-40::6]]) if rng.random() < 0.06 else day

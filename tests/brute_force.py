@@ -1,4 +1,4 @@
-"""Plain pandas and numpy versions of the basic tables, for checking results that SQL cannot state."""
+"""Plain pandas and numpy computations, for checking results that SQL cannot state."""
 
 import hashlib
 

@@ -112,6 +112,15 @@ def test_confusion_counts_the_test_examples(spark, awkward, examples, best_weigh
     assert np.allclose(matrix["test_error"], 1 - best, atol=0.005)
 
 
+def test_calibration_adds_up_to_the_test_examples(spark, awkward, examples):
+    test = examples[~examples["is_train"]]
+    bands = classification.direction_model_calibration(spark, awkward).toPandas()
+    came_true = (bands["examples"] * bands["observed_share"]).groupby(bands["label"]).sum()
+    assert dict(came_true) == pytest.approx(dict(test["label"].value_counts()))
+    assert bands["examples"] @ bands["mean_probability"] == pytest.approx(len(test))
+    assert (bands["mean_probability"] - bands["band_start"]).between(0, 0.1).all()
+
+
 def test_next_day_model_beats_the_label_shares_on_later_bars(spark):
     bars = brute_force.series(sample_data("sf0.01"))
     bars["following"] = bars.groupby("ticker")["label"].shift(-1)
@@ -134,7 +143,9 @@ def test_next_day_model_beats_the_label_shares_on_later_bars(spark):
 def test_next_day_model_does_not_see_the_future(spark, awkward, tmp_path):
     history = rows_of(pq.read_table(f"{awkward}/daily_bars.parquet"))
     rewritten = [
-        (*row[:2], 1.0, 9.0, 1.0, 1.0 + row[0] % 5, 0, row[7]) if (row[1] or "") > "2023-03-20" else row
+        (*row[:2], 1.0, 9.0, 1.0, 1.0 + row[0] % 5, 0, row[7])
+        if (row[1] or "") > "2023-03-20"
+        else row
         for row in history
     ]
     before, after = (

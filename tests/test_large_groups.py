@@ -48,7 +48,8 @@ def test_running_sums_run_through_all_blocks(spark, as_if_large, inclusive):
 def test_running_products_take_nulls_negatives_and_zero(spark, as_if_large):
     factors = [None, 2.0, -0.5, None, 3.0, -1.0, 4.0, 0.25, 0.0, 5.0]
     table = small_table(spark, enumerate(factors), "id int, factor double")
-    levels = ordering.with_running_totals(table, ["id"], {"level": F.col("factor")}, ordering.PRODUCT)
+    growth = {"level": F.col("factor")}
+    levels = ordering.with_running_totals(table, ["id"], growth, ordering.PRODUCT)
     expected = itertools.accumulate((1.0 if f is None else f for f in factors), operator.mul)
     assert_rows(levels.select("id", "level"), list(enumerate(expected)))
 
@@ -84,7 +85,7 @@ def test_a_hot_key_is_windowed_by_several_tasks(spark, as_if_large, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = skewed(spark, 1000).withColumn("key", F.nullif("key", F.lit(3)))
-    lookup = small_table(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key long, name string")
+    lookup = small_table(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key long, tag string")
     assert_rows(join_lookup(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 

@@ -38,7 +38,9 @@ def test_a_null_close_removes_its_bar_and_the_next_ten(spark):
     assert_rows(examples.select("trade_date"), expected)
 
 
-@pytest.mark.parametrize(("scope", "mean", "next_close"), [("ticker", 25.5, 31), ("overall", 29.5, 35)])
+@pytest.mark.parametrize(
+    ("scope", "mean", "next_close"), [("ticker", 25.5, 31), ("overall", 29.5, 35)]
+)
 def test_forecast_continues_a_straight_line(spark, scope, mean, next_close):
     examples = with_sma(ramp(spark))
     forecast = price.forecast_next_close(price.fit_price_model(examples), examples, scope=scope)
@@ -133,14 +135,14 @@ def least_absolute_error(examples: pd.DataFrame) -> float:
 
     low, high = -1e4, 1e4
     for _ in range(100):
-        third = (high - low) / 3
-        low, high = (low, high - third) if error(low + third) < error(high - third) else (low + third, high)
+        left, right = (2 * low + high) / 3, (low + 2 * high) / 3
+        low, high = (low, right) if error(left) < error(right) else (left, high)
     return error(low)
 
 
 def check_robust_fit(fitted: pd.DataFrame, examples: pd.DataFrame) -> None:
     scored = examples.merge(fitted, on="ticker")
-    errors = (scored["close_price"] - scored["slope"] * scored["sma_10"] - scored["ticker_offset"]).abs()
+    errors = scored.eval("close_price - slope * sma_10 - ticker_offset").abs()
     assert errors.sum() <= 1.0001 * least_absolute_error(examples) + 1e-8
     assert np.allclose(errors.groupby(scored["ticker"]).transform("mean"), scored["mean_abs_error"])
     assert dict(fitted[["ticker", "examples"]].values) == dict(examples["ticker"].value_counts())
@@ -183,4 +185,5 @@ def test_forecast_job_reads_csv_and_writes_its_reports(spark, tmp_path):
 
 def test_models_without_examples(spark, empty):
     assert rows_of(regression.robust_price_model(spark, empty)) == []
-    assert rows_of(regression.lag_regression(spark, empty)) == [(k, None, None) for k in range(1, 11)]
+    undetermined = [(back, None, None) for back in range(1, 11)]
+    assert rows_of(regression.lag_regression(spark, empty)) == undetermined

@@ -86,7 +86,8 @@ def test_fast_rounding_equals_that_of_spark(spark):
     near_ties = "(id - 50000) / 2e4 + (id % 3 - 1) * pow(10, -(id % 17))"
     any_size = "(rand(1) - 0.5) * pow(10, id % 30 - 8)"
     extremes = "1e305, double('NaN'), double('-inf'), NULL"
-    values = spark.range(100_000).selectExpr(f"explode(array({near_ties}, {any_size}, {extremes})) x")
+    kinds = f"array({near_ties}, {any_size}, {extremes})"
+    values = spark.range(100_000).selectExpr(f"explode({kinds}) AS x")
     ours, theirs = round_half_away(F.col("x"), 4), F.round("x", 4)
     assert values.where(~ours.cast("string").eqNullSafe(theirs.cast("string"))).isEmpty()
 

@@ -27,7 +27,8 @@ def check_quantiles(found: list[tuple], spans: dict[str, np.ndarray]) -> None:
 
 
 def test_quantiles_are_returns_of_about_the_right_rank(spark, awkward):
-    bars = brute_force.table(awkward, sql.BARS, "bars").dropna(subset=["trade_date", "daily_return"])
+    bars = brute_force.table(awkward, sql.BARS, "bars")
+    bars = bars.dropna(subset=["trade_date", "daily_return"])
     months = bars["daily_return"].groupby(bars["trade_date"].map("{:%Y-%m}".format))
     spans = {"all": bars["daily_return"], **dict(iter(months))}
     check_quantiles(rows_of(risk.approx_return_quantiles(spark, awkward)), spans)

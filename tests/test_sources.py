@@ -105,7 +105,8 @@ def test_a_table_is_exposed_under_its_view_name(spark, tmp_path):
     (tmp_path / "prices.csv").write_text(PRICES_CSV)
     table = read_table(spark, str(tmp_path), view="quotes")
     assert table.is_cached
-    assert rows_of(spark.sql("SELECT typeof(Open), sum(Open) FROM quotes GROUP BY 1")) == [("int", 25)]
+    opens = spark.sql("SELECT typeof(Open), sum(Open) FROM quotes GROUP BY 1")
+    assert rows_of(opens) == [("int", 25)]
     table.unpersist()
 
     read_table(spark, str(tmp_path), view="quotes", header=False, cache=False)

@@ -22,7 +22,8 @@ SCHEMA = "ticker string, trade_date date, version int"
 @pytest.fixture
 def table(spark, tmp_path) -> stored.StoredTable:
     table = stored.StoredTable(spark, str(tmp_path), SCHEMA, BAR_KEY)
-    table.create(small_table(spark, [("A", JANUARY, 1), (None, JANUARY, 1), ("A", MARCH, 5)], SCHEMA))
+    rows = [("A", JANUARY, 1), (None, JANUARY, 1), ("A", MARCH, 5)]
+    table.create(small_table(spark, rows, SCHEMA))
     return table
 
 
