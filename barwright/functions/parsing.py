@@ -3,6 +3,8 @@
 Nothing here raises on bad input, whatever the session's ANSI setting: a bad value becomes null.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def parse_date(text: Column) -> Column:
     return F.when(has_date_shape(text), text.try_cast("date"))
 
 
+def date_literal(value: date | None) -> Column:
+    """A date as a column. ``lit`` itself fails on years before 1000, which typing errors yield."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
 def parse_price(text: Column) -> Column:
     """The finite decimal number in ``text``, which may have spaces around it, else null."""
     return F.when(_is(text, f" *{_DECIMAL} *"), finite(text.try_cast("double")))

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.functions.parsing import date_literal
 from barwright.functions.prices import DIRECTIONS, DOWN, UNCHANGED, UP, percent_change
 from barwright.functions.statistics import clip
 from barwright.models.direction import PROBABILITIES, fit_direction_model, predict_direction
@@ -68,7 +69,7 @@ def forecast_next_direction(
     rows = materialize(with_next_day_features(series))
     calendar = trading_calendar(rows)
     learned = calendar.where(F.col("day_no") <= ceil(train_share * calendar.count()))
-    cutoff = F.lit(learned.agg(F.max("trade_date")).first()[0]).cast("date")
+    cutoff = date_literal(learned.agg(F.max("trade_date")).first()[0])
 
     # An example's answer is its next bar, so that bar too must lie within the cutoff.
     answered = (F.col("next_date") <= cutoff) & F.col("next_label").isNotNull()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.functions.parsing import date_literal
 from barwright.operators.bars import keep_one_version
 from barwright.workspace import flag_is_raised, is_written, materialize, set_flag, small_table
 
@@ -68,7 +69,7 @@ class StoredTable:
 
     def read_since(self, first: date | None) -> DataFrame:
         """The rows dated ``first`` or later. Older files are skipped by their statistics."""
-        return self.read().where(F.col("trade_date") >= F.lit(first).cast("date"))
+        return self.read().where(F.col("trade_date") >= date_literal(first))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
+from barwright.functions.parsing import date_literal
 from barwright.models.direction import PROBABILITIES, direction_examples, predict_direction
 from barwright.models.online import OnlineClassifier
 from barwright.models.price import PriceModel, fit_price_model
@@ -141,7 +142,8 @@ class OnlineDirection(LatestBars):
         """The unscored examples of closed days: just arrived, or after the last scored day."""
         done = self.scored.read().where(F.col("batch_id") < batch_id)
         scored_until = done.agg(F.max("trade_date")).first()[0] or date.min
-        first = F.lit(min(scored_until, changed.agg(F.min("trade_date")).first()[0] or date.max))
+        changed_from = changed.agg(F.min("trade_date")).first()[0] or date.max
+        first = date_literal(min(scored_until, changed_from))
         bars = materialize(since(self.bars.read(), first, depth=1))
 
         ends = self.last_bars.select("ticker", F.col("trade_date").alias("history_end"))
@@ -153,10 +155,11 @@ class OnlineDirection(LatestBars):
             self.last_bars, allowMissingColumns=True
         )
         in_session = (F.hour("sent_at") < _SESSION_END_HOUR).cast("int")
-        last_closed = bars.where(is_live()).agg(F.max(F.col("trade_date") - in_session)).scalar()
+        feed_clock = bars.where(is_live()).agg(F.max(F.col("trade_date") - in_session)).scalar()
+        last_closed = F.greatest(feed_clock, date_literal(scored_until))
         return (
             direction_examples(keep_one_version(versions, BAR_KEY, FEED_VERSION))
-            .where(F.col("trade_date").between(first, F.greatest(last_closed, F.lit(scored_until))))
+            .where(F.col("trade_date").between(first, last_closed))
             .join(done.where(F.col("trade_date") >= first), list(BAR_KEY), "left_anti")
         )
 
