@@ -14,7 +14,9 @@ from barwright.models.splits import fold_of
 from barwright.operators.joins import join_calendar
 from barwright.operators.ordering import with_running_totals
 from barwright.operators.returns import with_daily_return
-from barwright.operators.series import by_date, with_lags, with_sma
+from barwright.operators.series import by_date, with_sma
+from barwright.schema import BAR_KEY
+from barwright.workspace import materialize
 
 _PRODUCTS = ("xx", "xy", "yy")
 
@@ -42,8 +44,11 @@ def _test_error() -> Column:
     return squared_error(*(F.col(f"test_{product}") for product in _PRODUCTS), F.col("slope"))
 
 
-def walk_forward(series: DataFrame) -> DataFrame:
-    """Per month: the slope fitted on all earlier months, and that model's error on the month."""
+def walk_forward(examples: DataFrame) -> DataFrame:
+    """Per month: the slope fitted on all earlier months, and that model's error on the month.
+
+    ``examples`` come from :func:`barwright.operators.series.lag_table`.
+    """
     close, n, seen = F.col("close_price"), F.col("n"), F.col("seen")
     months = Window.partitionBy("ticker").orderBy("month_start")
     earlier = months.rowsBetween(Window.unboundedPreceding, -1)
@@ -54,8 +59,7 @@ def walk_forward(series: DataFrame) -> DataFrame:
         **_gaps(earlier, F.lit(True)),
     }
     slices = (
-        with_sma(with_lags(series, n=1))
-        .groupBy("ticker", _month())
+        examples.groupBy("ticker", _month())
         .agg(
             *line_moments(F.col("sma_10"), close),
             F.sum((close - F.col("b_1")) ** 2).alias("naive_error"),
@@ -96,7 +100,7 @@ def walk_forward(series: DataFrame) -> DataFrame:
     )
 
 
-def trading_backtest(series: DataFrame, margin: float = 0.01) -> DataFrame:
+def trading_backtest(examples: DataFrame, margin: float = 0.01) -> DataFrame:
     """Per date: what trading from open to close on the walk-forward forecasts earned, in percent.
 
     A stock is bought if its forecast is more than ``margin`` above its open, and sold short if it
@@ -106,13 +110,12 @@ def trading_backtest(series: DataFrame, margin: float = 0.01) -> DataFrame:
     earlier = (
         Window.partitionBy("ticker").orderBy(month_no).rangeBetween(Window.unboundedPreceding, -1)
     )
-    examples = (
-        with_sma(series)
-        .withColumn("month_start", _month())
+    examples = materialize(
+        examples.select(*BAR_KEY, "open_price", "close_price", "b_1", "sma_10", _month())
         .withColumn("past_sma", F.avg("sma_10").over(earlier))
         .withColumn("past_close", F.avg("close_price").over(earlier))
     )
-    slopes = walk_forward(series).select("month_start", "slope")
+    slopes = walk_forward(examples).select("month_start", "slope")
     forecast = F.col("past_close") + F.col("slope") * (F.col("sma_10") - F.col("past_sma"))
     opening, position = F.col("open_price"), F.col("position")
     side = F.when(forecast > (1 + margin) * opening, 1).when(forecast < (1 - margin) * opening, -1)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -22,7 +23,11 @@ _SHAPE = {
 }
 _CLIP_PERCENT = 10
 
-_FAMILIES = {"logistic": LogisticRegression, "random_forest": RandomForestClassifier}
+# The logistic fits stop at a precision well within the differences between folds.
+_FAMILIES = {
+    "logistic": partial(LogisticRegression, tol=1e-4),
+    "random_forest": partial(RandomForestClassifier, seed=1),
+}
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,8 @@ CANDIDATES = (
     Candidate("logistic", {"regParam": 0.001, "elasticNetParam": 0.0}),
     Candidate("logistic", {"regParam": 0.1, "elasticNetParam": 0.0}),
     Candidate("logistic", {"regParam": 0.01, "elasticNetParam": 1.0}),
-    Candidate("random_forest", {"numTrees": 10, "maxDepth": 4, "seed": 1}),
-    Candidate("random_forest", {"numTrees": 20, "maxDepth": 7, "seed": 1}),
+    Candidate("random_forest", {"numTrees": 10, "maxDepth": 4}),
+    Candidate("random_forest", {"numTrees": 20, "maxDepth": 7}),
 )
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import has_bar_key
@@ -15,7 +15,12 @@ _KLL_SIZE = 8192
 _HLL_REGISTER_BITS = 14
 # A frequent-items sketch that tracks m items miscounts by at most this many m-ths of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
-_MERGE_GROUPS = 256
+_MERGE_GROUPS = 128
+
+
+def _merge_group() -> Column:
+    """A key for merging sketches in two steps, so that no task gets one from every input split."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def return_quantiles(
@@ -28,7 +33,7 @@ def return_quantiles(
     ranks = F.array(*[F.lit(percentile / 100) for percentile in percentiles])
     months = (
         known_returns(bars.where(F.col("trade_date").isNotNull()))
-        .groupBy(F.trunc("trade_date", "month").alias("month"))
+        .groupBy(F.trunc("trade_date", "month").alias("month"), _merge_group())
         .agg(
             F.count("*").alias("return_count"),
             F.kll_sketch_agg_double("daily_return", _KLL_SIZE).alias("sketch"),
@@ -74,8 +79,7 @@ def active_tickers(bars: DataFrame) -> DataFrame:
 def busiest_tickers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     """Every ticker with at least ``share`` of the rows, and none with under half of that.
 
-    Counts are off by at most a quarter of ``share`` of all rows. The tasks' sketches are merged
-    in two steps, so that no task receives one from every input split.
+    Counts are off by at most a quarter of ``share`` of all rows.
     """
     error = share / 4
     tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
@@ -85,7 +89,7 @@ def busiest_tickers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     # The last merge has a constant key, as Spark's fails in a task that is given no sketch.
     return (
         rows.where(F.col("ticker").isNotNull())
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy(_merge_group())
         .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
         .groupBy(F.lit(WHOLE_HISTORY))
         .agg(F.sum("total_rows").alias("total_rows"), merged.alias("sketch"))

@@ -4,32 +4,15 @@ One ticker may be on most lists and one list may hold most tickers. Bars are the
 one row per ticker before they meet the lists, and long lists are spread over many tasks.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import comparable, mean_return, traded_thousands
-from barwright.operators.components import component_roots
 from barwright.operators.joins import join_calendar, join_lookup
 from barwright.operators.returns import known_returns, with_daily_return
-from barwright.operators.tiles import TILE, in_tiles
-from barwright.operators.vectors import (
-    MIN_DAYS,
-    clipped_returns,
-    dense_slabs,
-    pack_returns,
-    unpack_returns,
-)
+from barwright.operators.vectors import pack_returns, unpack_returns
 from barwright.workspace import materialize
 
-_BLOCK_SIZE = 512
-_PAIR_SCHEMA = "ticker_a string, ticker_b string, days bigint, correlation double"
-# A variance this far below the sum of squares that it was taken from has lost too many digits.
-_CANCELLATION = 1e-6
-
 
 def members_of(watchlists: DataFrame) -> DataFrame:
     """Each list's distinct non-null tickers."""
@@ -116,97 +99,3 @@ def _list_trading_days(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
         .groupBy("list_id")
         .agg(F.sum("days").alias("trading_days"))
     )
-
-
-def list_correlations(
-    returns: DataFrame,
-    watchlists: DataFrame,
-    min_days: int = MIN_DAYS,
-    at_least: float | None = None,
-    block_size: int = _BLOCK_SIZE,
-) -> DataFrame:
-    """The correlation of every two tickers that share a list and ``min_days`` dates of returns.
-
-    Returns travel once per member and tile, not once per pair, and a tile's pairs come from a
-    few matrix products. With ``at_least``, weaker pairs never leave their tile.
-    """
-    vectors = pack_returns(watched(returns, watchlists), min_days)
-    tiles = in_tiles(members_of(watchlists), ["list_id"], block_size)
-    correlate = partial(_correlate_tile, min_days, at_least)
-    return (
-        join_lookup(tiles, vectors, ["ticker"])
-        .groupBy("list_id", *TILE)
-        .applyInArrow(lambda tile: correlate(tile), _PAIR_SCHEMA)
-        .groupBy("ticker_a", "ticker_b")
-        .agg(
-            F.count("*").alias("lists"),
-            F.min("days").alias("days"),
-            F.min("correlation").alias("correlation"),
-        )
-    )
-
-
-def _correlate_tile(min_days: int, at_least: float | None, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("ticker")
-    a, b = np.triu_indices(tile.num_rows, 1)
-    if tile["low_block"][0] != tile["high_block"][0]:
-        block = tile["block"].to_numpy()
-        across = block[a] != block[b]
-        a, b = a[across], b[across]
-
-    # Entry [i, j] of each matrix covers the days that tickers i and j have in common.
-    common, sums, squares, products = np.zeros((4, tile.num_rows, tile.num_rows))
-    for _, slab in dense_slabs(tile, absent=np.nan):
-        present = ~np.isnan(slab) * 1.0
-        values = np.nan_to_num(slab)
-        common += present @ present.T
-        sums += values @ present.T
-        squares += values**2 @ present.T
-        products += values @ values.T
-    enough = common[a, b] >= min_days
-    a, b = a[enough], b[enough]
-
-    days = common[a, b]
-    spread_a = squares[a, b] - sums[a, b] ** 2 / days
-    spread_b = squares[b, a] - sums[b, a] ** 2 / days
-    with np.errstate(invalid="ignore", divide="ignore"):
-        pearson = (products[a, b] - sums[a, b] * sums[b, a] / days) / np.sqrt(spread_a * spread_b)
-    too_small = _CANCELLATION * squares
-    for pair in np.flatnonzero((spread_a < too_small[a, b]) | (spread_b < too_small[b, a])):
-        pearson[pair] = _correlate_two(tile.take([a[pair], b[pair]]))
-
-    pairs = pa.table(
-        {
-            "ticker_a": tile["ticker"].take(a),
-            "ticker_b": tile["ticker"].take(b),
-            "days": days.astype(np.int64),
-            "correlation": pa.array(np.clip(pearson, -1, 1), mask=~np.isfinite(pearson)),
-        }
-    )
-    return pairs if at_least is None else pairs.filter(pearson >= at_least)
-
-
-def _correlate_two(two: pa.Table) -> float:
-    """The slow and careful way, for tickers that are constant or nearly so on their common days."""
-    both = np.hstack([slab for _, slab in dense_slabs(two, absent=np.nan)])
-    both = both[:, ~np.isnan(both).any(axis=0)]
-    return np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
-
-
-def comovement_groups(
-    series: DataFrame, watchlists: DataFrame, threshold: float = 0.5
-) -> DataFrame:
-    """Group the watched tickers that chains of correlated list-mates tie together."""
-    listed = materialize(
-        watched(series.select("ticker", "trade_date", "open_price", "close_price"), watchlists)
-    )
-    links = list_correlations(clipped_returns(listed), watchlists, at_least=threshold)
-    roots = component_roots(links, "ticker_a", "ticker_b").withColumnRenamed("node", "ticker")
-    grouped = materialize(
-        listed.select("ticker")
-        .distinct()
-        .join(roots, "ticker", "left")
-        .select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
-    )
-    sizes = grouped.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return join_lookup(grouped, sizes, ["group_ticker"]).select(*grouped.columns, "group_size")

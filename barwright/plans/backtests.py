@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright import sql_fragments as sql
 from barwright.models import backtest
+from barwright.operators.series import lag_table
 from barwright.sources.tables import read_series
 
 _FORECASTS = f"""{sql.PRICE_EXAMPLES},
@@ -20,7 +21,7 @@ forecasts AS (
 
 def walk_forward_backtest(spark: SparkSession, source: str) -> DataFrame:
     """The price model's error in each month, when it is refitted on the past alone."""
-    return backtest.walk_forward(read_series(spark, source))
+    return backtest.walk_forward(lag_table(read_series(spark, source)))
 
 
 WALK_FORWARD_BACKTEST_SQL = f"""
@@ -39,7 +40,7 @@ GROUP BY month_start, train_examples, fits.slope
 
 def forecast_trading_backtest(spark: SparkSession, source: str) -> DataFrame:
     """What trading on the walk-forward forecasts would have earned each day."""
-    return backtest.trading_backtest(read_series(spark, source))
+    return backtest.trading_backtest(lag_table(read_series(spark, source)))
 
 
 FORECAST_TRADING_BACKTEST_SQL = f"""

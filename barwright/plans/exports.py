@@ -65,9 +65,9 @@ def export_market_return_database(
     spark: SparkSession, source: str, database: DatabaseTable | None = None
 ) -> DataFrame:
     """Replace a database table with the market's daily return; show what it holds."""
-    database = database or in_process_database(spark)
+    database = database or in_process_database(spark, "market_return")
     publish_market_return(avg_daily_return(read_bars(spark, source)), database=database)
-    return read_jdbc(spark, database)
+    return materialize(read_jdbc(spark, database))
 
 
 EXPORT_MARKET_RETURN_DATABASE_SQL = f"""

@@ -1,4 +1,4 @@
-"""Getting bars in: from CSV deliveries, and from tables in any common format."""
+"""Getting bars in and out: as CSV price files, and as tables in any common format."""
 
 from functools import partial, reduce
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
-from barwright.schema import BAR_COLUMNS
+from barwright.operators.bars import clean_bars
+from barwright.schema import BAR_COLUMNS, CSV_NAMES, MEASURES
 from barwright.sources.deliveries import infer_layouts, read_bar_files, read_lines
-from barwright.sources.sinks import LOSSLESS_CSV
-from barwright.sources.tables import read_bars, read_table
+from barwright.sources.sinks import LOSSLESS_CSV, write_csv
+from barwright.sources.tables import read_bars, read_prices, read_series, read_table
 from barwright.workspace import new_folder, run_together
 
 _FORMAT_OPTIONS = {"csv": LOSSLESS_CSV, "json": {}, "orc": {}, "parquet": {}}
@@ -64,6 +65,25 @@ GROUP BY h.file_id, h.column_no, h.v
 """
 
 
+def export_price_files(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the history's series as CSV price files, and show the bars that they load as.
+
+    Each run replaces the folder ``prices.csv`` under ``output_dir``.
+    """
+    path = f"{output_dir or new_folder(spark, 'price-files')}/prices.csv"
+    series = read_series(spark, source).select(*BAR_COLUMNS)
+    write_csv(series.withColumnsRenamed(CSV_NAMES), path)
+    return clean_bars(read_prices(spark, path, **LOSSLESS_CSV)).select(*BAR_COLUMNS)
+
+
+EXPORT_PRICE_FILES_SQL = f"""
+WITH {sql.SERIES}
+SELECT trade_date, {", ".join(MEASURES)}, nullif(ticker, '') AS ticker FROM series
+"""
+
+
 def query_bars_in_any_format(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

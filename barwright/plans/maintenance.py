@@ -21,16 +21,17 @@ from barwright.operators.joins import join_calendar
 from barwright.operators.returns import daily_market
 from barwright.operators.series import first_changes, from_first_change, lag_names, lag_table
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, MEASURES, UPDATED_BAR_SCHEMA
-from barwright.sources.stored import StoredTable
+from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_bars, read_history, read_series, read_updates
 from barwright.workspace import materialize, new_folder
 
 _CLOSES = ("close_price", *lag_names())
 
 
-def bar_table(spark: SparkSession, path: str) -> StoredTable:
+def bar_table(spark: SparkSession, path: str, period: str = "month") -> StoredTable:
     """The stored history. A bar keeps its update's version, so that a late older one loses."""
-    return StoredTable(spark, path, f"{UPDATED_BAR_SCHEMA}, in_history boolean", BAR_KEY)
+    schema = f"{UPDATED_BAR_SCHEMA}, in_history boolean"
+    return StoredTable(spark, path, schema, BAR_KEY, by_period(period))
 
 
 def store_history(table: StoredTable, series: DataFrame) -> None:
@@ -59,10 +60,14 @@ def upsert_updates(table: StoredTable, updates: DataFrame) -> None:
 
 
 def merge_bar_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    period: str = "month",
 ) -> DataFrame:
     """Store the history, upsert the feed into it in order of arrival, and show the table."""
-    table = bar_table(spark, output_dir or new_folder(spark, "merged-bars"))
+    table = bar_table(spark, output_dir or new_folder(spark, "merged-bars"), period)
     store_history(table, read_series(spark, data_dir))
     for batch in arrival_batches(read_updates(spark, data_dir), "received_at", batches):
         upsert_updates(table, batch)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright import sql_fragments as sql
-from barwright.operators import watchlists
+from barwright.operators import correlations, watchlists
 from barwright.operators.returns import known_returns
 from barwright.sources.tables import read_bars, read_series, read_watchlists
 
@@ -67,7 +67,7 @@ SELECT * FROM sizes LEFT JOIN most_traded USING (list_id) LEFT JOIN most_volatil
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the daily returns of every two stocks that share a watchlist."""
     returns = known_returns(read_series(spark, data_dir))
-    return watchlists.list_correlations(returns, read_watchlists(spark, data_dir))
+    return correlations.list_correlations(returns, read_watchlists(spark, data_dir))
 
 
 def _correlations_sql(value: str) -> str:
@@ -91,7 +91,7 @@ WATCHLIST_CORRELATIONS_SQL = f"WITH {_correlations_sql('daily_return')} SELECT *
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of watched stocks that chains of strongly correlated returns tie together."""
     series = read_series(spark, data_dir)
-    return watchlists.comovement_groups(series, read_watchlists(spark, data_dir))
+    return correlations.comovement_groups(series, read_watchlists(spark, data_dir))
 
 
 COMOVEMENT_GROUPS_SQL = f"""

@@ -29,7 +29,7 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
-def in_process_database(spark: SparkSession) -> DatabaseTable:
+def in_process_database(spark: SparkSession, table: str = DEFAULT_TABLE) -> DatabaseTable:
     """A table in an in-memory Derby database, which ships with Spark and needs no server.
 
     Only the session's own JVM sees it, so it suits trials on one machine and nothing else.
@@ -40,7 +40,7 @@ def in_process_database(spark: SparkSession) -> DatabaseTable:
     spark._jvm.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    return DatabaseTable("jdbc:derby:memory:barwright;create=true")
+    return DatabaseTable("jdbc:derby:memory:barwright;create=true", table)
 
 
 def write_parquet(table: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -22,7 +22,7 @@ def by_period(period: str = "month", column: str = "trade_date") -> str:
     """Partitioning by ``day``, ``week``, ``month`` or ``year``.
 
     An upsert rewrites the partitions that it touches, so choose the shortest period that still
-    fills a few files.
+    fills a few files. A table must keep the partitioning that it was created with.
     """
     return f"to_date({column})" if period == "day" else f"trunc({column}, '{period}')"
 

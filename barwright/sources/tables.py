@@ -76,16 +76,18 @@ def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named_table(spark, data_dir, "watchlists")
 
 
-def read_prices(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def read_prices(
+    spark: SparkSession, path: str, infer_schema: bool = False, **options: str | bool
+) -> DataFrame:
     """Read CSV price files that share one header into the layout of the raw history.
 
     Columns bind by name, ignoring case; a missing column or an unreadable number gives nulls.
     A file with another header stops the read; :mod:`barwright.sources.deliveries` takes those.
     ``bar_id`` orders the rows as they were written. Inferring types costs a second pass.
+    ``options`` go to Spark's CSV reader.
     """
-    table = spark.read.csv(
-        path, header=True, inferSchema=infer_schema, enforceSchema=False, escape='"'
-    )
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"').options(**options)
+    table = reader.csv(path, inferSchema=infer_schema)
     present = {name.lower(): table[f"`{name}`"] for name in table.columns}
     types = dict.fromkeys(PRICES, "double") | {"volume": "bigint"}
     written_order = F.struct(

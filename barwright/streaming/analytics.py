@@ -21,10 +21,10 @@ from barwright.streaming.job import StreamJob
 class MarketReturn(LatestBars):
     """Keeps each day's mean return, recomputed from the newest bars of the days in a batch."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+        super().__init__(spark, folder, period)
         schema = "trade_date date, tickers bigint, return_count bigint, avg_daily_return double"
-        self.days = StoredTable(spark, f"{self.folder}/days", schema, ["trade_date"])
+        self.days = self.dated_table("days", schema, ["trade_date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.bars.upsert(batch, FEED_VERSION).select("trade_date").distinct()
@@ -54,11 +54,11 @@ FROM feed_series GROUP BY trade_date
 class DirectionLabels(LatestBars):
     """Keeps each bar's direction. A late or corrected close also relabels the bar after it."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+        super().__init__(spark, folder, period)
         figures = "close_price double, prev_date date, prev_close double, label string"
         schema = f"{BAR_KEY_SCHEMA}, {figures}"
-        self.labels = StoredTable(spark, f"{self.folder}/labels", schema, BAR_KEY)
+        self.labels = self.dated_table("labels", schema, BAR_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         starts = first_changes(self.bars.upsert(batch, FEED_VERSION))
@@ -145,13 +145,14 @@ class WatchlistAlerts(FeedJob):
         spark: SparkSession,
         watchlists: DataFrame,
         folder: str | None = None,
+        period: str = "month",
         percent: float = 5.0,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, period)
         self.members = members_of(watchlists)
         self.percent = percent
         schema = f"list_id bigint, {BAR_KEY_SCHEMA}, {FEED_VERSION_SCHEMA}, daily_return double"
-        self.alerts = StoredTable(spark, f"{self.folder}/alerts", schema, ["list_id", *BAR_KEY])
+        self.alerts = self.dated_table("alerts", schema, ["list_id", *BAR_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         live = with_daily_return(super().prepare(stream).where(is_live()))

@@ -17,7 +17,6 @@ from barwright.schema import (
 )
 from barwright.sources.deliveries import archive_lines, parse_lines
 from barwright.sources.sinks import write_parquet
-from barwright.sources.stored import StoredTable, by_period
 from barwright.streaming.job import StreamJob
 from barwright.workspace import materialize
 
@@ -31,11 +30,11 @@ class FileIngest(StreamJob):
 
     table, arrival = "bar_files", "delivered_at"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+        super().__init__(spark, folder, period)
         version = "delivered_at timestamp_ntz, file_id bigint, line_no bigint"
         schema = f"{BAR_KEY_SCHEMA}, {MEASURES_SCHEMA}, {version}"
-        self.bars = StoredTable(spark, f"{self.folder}/bars", schema, BAR_KEY)
+        self.bars = self.dated_table("bars", schema, BAR_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_lines(archive_lines(batch)))
@@ -71,9 +70,9 @@ class FeedJob(StreamJob):
 class LatestBars(FeedJob):
     """Keeps the version of every bar that was sent last, whenever it arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.bars = StoredTable(spark, f"{self.folder}/bars", UPDATED_BAR_SCHEMA, BAR_KEY)
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+        super().__init__(spark, folder, period)
+        self.bars = self.dated_table("bars", UPDATED_BAR_SCHEMA, BAR_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.bars.upsert(batch, FEED_VERSION)
@@ -100,22 +99,18 @@ class FeedWindows(FeedJob):
     ticks by day, and the quarter hours that it touches are rebuilt from those days' files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, minutes: int = 15):
-        super().__init__(spark, folder)
-        self.length = f"{minutes} minutes"
-        self.windows = StoredTable(
-            spark,
-            f"{self.folder}/windows",
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "week"):
+        super().__init__(spark, folder, period)
+        schema = (
             "ticker string, window_start timestamp_ntz, updates bigint,"
-            " first_price double, max_price double, min_price double, last_price double",
-            ["ticker", "window_start"],
-            by_period("week", "window_start"),
+            " first_price double, max_price double, min_price double, last_price double"
         )
+        self.windows = self.dated_table("windows", schema, ["ticker", "window_start"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = materialize(
             ticks(batch)
-            .withColumn("window_start", F.window("sent_at", self.length).start)
+            .withColumn("window_start", F.window("sent_at", "15 minutes").start)
             .withColumn("day", F.to_date("window_start"))
         )
         # The clock bounds this list, not the number of tickers or ticks.

@@ -2,12 +2,14 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators.feed import arrival_batches
 from barwright.sources.sinks import write_once
+from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_named_table, table_path
 from barwright.workspace import new_folder
 
@@ -19,7 +21,8 @@ class StreamJob(ABC):
     batch that was cut short, so :meth:`process` must come to the same end when run twice.
 
     The stream has the layout of the data folder's ``table``, whose rows came in the order of its
-    ``arrival`` column.
+    ``arrival`` column. A batch rewrites each ``period`` of a dated table that it touches, so a
+    large market should choose ``"day"``. The choice holds for the life of the folder.
     """
 
     table: str
@@ -27,9 +30,15 @@ class StreamJob(ABC):
     needs_order = False
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
+        self.period = period
+
+    def dated_table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
+        """One of the job's tables. The last column of ``key`` is the date that partitions it."""
+        partitioning = by_period(self.period, key[-1])
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, partitioning)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""

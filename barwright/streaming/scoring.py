@@ -110,9 +110,10 @@ class OnlineDirection(LatestBars):
         spark: SparkSession,
         history: DataFrame,
         folder: str | None = None,
+        period: str = "month",
         memory: float = 0.9,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, period)
         self.memory = memory
         if not is_written(spark, self._classifier_before(0)):
             first = OnlineClassifier.fit(materialize(direction_examples(history)))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from barwright.operators import ordering
 from barwright.operators.components import component_roots
+from barwright.operators.correlations import comovement_groups, list_correlations
 from barwright.operators.joins import join_lookup
 from barwright.operators.returns import known_returns
 from barwright.operators.tiles import TILE, in_tiles
-from barwright.operators.watchlists import list_correlations
 from barwright.plans.indicators import exponential_averages
-from barwright.plans.watchlists import WATCHLIST_CORRELATIONS_SQL
+from barwright.plans.watchlists import COMOVEMENT_GROUPS_SQL, WATCHLIST_CORRELATIONS_SQL
 from barwright.sources.tables import read_series, read_watchlists
 from barwright.workspace import small_table
 from tests import brute_force
@@ -115,6 +115,12 @@ def test_every_pair_of_a_split_list_is_correlated_once(spark, awkward):
     assert_matches_sql(pairs, awkward, WATCHLIST_CORRELATIONS_SQL)
 
 
+def test_groups_reach_across_the_tiles_of_a_split_list(spark, awkward):
+    series, lists = read_series(spark, awkward), read_watchlists(spark, awkward)
+    groups = comovement_groups(series, lists, block_size=2)
+    assert_matches_sql(groups, awkward, COMOVEMENT_GROUPS_SQL)
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(5).sample(range(1000), 70)
     chain, star, ring = nodes[:40], nodes[40:60], nodes[60:]

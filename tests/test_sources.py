@@ -122,7 +122,7 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def test_the_analytics_job_replaces_all_its_outputs(spark, awkward, price_files, tmp_path):
-    database = sinks.DatabaseTable(sinks.in_process_database(spark).url, "daily_returns")
+    database = sinks.in_process_database(spark, "daily_returns")
     output = tmp_path / "output"
     (tmp_path / "earlier.csv").write_text(PRICES_CSV)
     analytics.market_analytics_job(spark, f"{tmp_path}/earlier.csv", str(output), database)
@@ -151,7 +151,7 @@ def test_validation_puts_every_row_in_one_of_two_tables(spark, awkward, tmp_path
 
 
 def test_the_command_line_runs_a_job_on_a_csv_file(spark, tmp_path, capsys):
-    database = sinks.DatabaseTable(sinks.in_process_database(spark).url, "from_command_line")
+    database = sinks.in_process_database(spark, "from_command_line")
     (tmp_path / "prices.csv").write_text(PRICES_CSV)
     options = ["--output", f"{tmp_path}/out", "--jdbc-url", database.url]
     cli.main(["analytics", f"{tmp_path}/prices.csv", *options, "--jdbc-table", database.table])

@@ -2,6 +2,9 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -56,19 +59,25 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_a_market_full_of_faults(spark, awkward, name):
-    check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
-
-
-@pytest.mark.parametrize("name", MAIN_QUERIES)
-def test_on_the_sample_data(spark, name):
-    check(spark, name, sample_data("sf0.01"))
+class TestAgainstSql:
+    @pytest.fixture(scope="class")
+    def started(self, request, spark, awkward, empty):
+        """The selected cases, four at a time, as one on small tables leaves the cores idle."""
+        folders = {"faults": awkward, "empty": empty, "sample": sample_data("sf0.01")}
+        cases = [item.callspec.params for item in request.session.items if item.cls is type(self)]
+        pool = ThreadPoolExecutor(4)
+        yield {
+            (name, data): pool.submit(check, spark, name, folders[data])
+            for name, data in map(itemgetter("name", "data"), cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize(
+        ("data", "name"),
+        [*product(["faults", "empty"], QUERIES), *product(["sample"], MAIN_QUERIES)],
+    )
+    def test_query(self, started, data, name):
+        started[name, data].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_QUERIES)
