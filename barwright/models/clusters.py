@@ -1,9 +1,10 @@
 """Grouping tickers by volatility, traded value and price with k-means."""
 
+import sys
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import comparable, traded_value
@@ -15,6 +16,11 @@ from barwright.workspace import materialize, run_together
 RISK_FEATURES = ("log_volatility", "log_traded", "log_price")
 
 
+def _log_scale(figure: Column) -> Column:
+    """``ln(1 + x)``. A figure that overflowed counts as the largest number that there is."""
+    return F.log1p(F.least(figure, F.lit(sys.float_info.max)))
+
+
 def risk_features(series: DataFrame, min_bars: int = 20) -> DataFrame:
     """Per ticker with ``min_bars`` traded bars: ``ln(1 + x)`` of its spread, value and price."""
     return (
@@ -23,9 +29,9 @@ def risk_features(series: DataFrame, min_bars: int = 20) -> DataFrame:
         .groupBy("ticker")
         .agg(
             F.count("*").alias("bars"),
-            F.log1p(F.stddev_samp("daily_return")).alias("log_volatility"),
-            F.log1p(F.avg(traded_value())).alias("log_traded"),
-            F.log1p(F.avg("close_price")).alias("log_price"),
+            _log_scale(F.stddev_samp("daily_return")).alias("log_volatility"),
+            _log_scale(F.avg(traded_value())).alias("log_traded"),
+            _log_scale(F.avg("close_price")).alias("log_price"),
         )
         .where(F.col("bars") >= min_bars)
         .drop("bars")

@@ -51,7 +51,10 @@ class OnlineClassifier:
         return DirectionModel(PRICES, dict(zip(DIRECTIONS, weights)), dict(zip(DIRECTIONS, counts)))
 
     def learn(self, examples: DataFrame, memory: float = 1.0) -> "OnlineClassifier":
-        """The classifier after ``examples``, with the past weighted by ``memory`` from 0 to 1."""
+        """The classifier after ``examples``, with the past weighted by ``memory`` from 0 to 1.
+
+        A batch that is empty, or whose prices overflow when multiplied, teaches nothing.
+        """
         misses = [f"({p} - double(label = '{label}'))" for label, p in PROBABILITIES.items()]
         gradient, products, counts = (
             predict_direction(self.model, examples)
@@ -62,7 +65,7 @@ class OnlineClassifier:
             )
             .first()
         )
-        if not any(counts):
+        if not any(counts) or not np.isfinite(gradient + products).all():
             return self
         products = memory * self.products + np.reshape(products, self.products.shape)
         step = 2 * np.reshape(gradient, self.weights.shape) @ np.linalg.pinv(products)

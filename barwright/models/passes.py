@@ -9,20 +9,26 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PIECE_SIZE = 4096
+
 
 def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
     """The sum of the matrices that ``measure`` makes of each batch of rows; ``None`` without rows.
 
-    The matrix must have one shape whatever the batch, and is all that is collected. Each of its
-    rows is added up by its own task.
+    The matrix must have one shape whatever the batch, and is all that is collected. A large one
+    is added up in pieces, by many tasks.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, batches))
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"row_no": np.arange(len(total)), "row": list(total)})
+            starts = np.arange(0, total.size, _PIECE_SIZE)
+            heights, pieces = np.full_like(starts, len(total)), np.split(total.ravel(), starts[1:])
+            yield pa.record_batch({"height": heights, "start": starts, "piece": pieces})
 
-    row_sum = vector_to_array(Summarizer.sum(array_to_vector(F.col("row"))))
-    parts = rows.mapInArrow(add_up, "row_no bigint, row array<double>")
-    totals = parts.groupBy("row_no").agg(row_sum).collect()
-    return np.array([row for _, row in sorted(totals)]) if totals else None
+    piece_sum = vector_to_array(Summarizer.sum(array_to_vector(F.col("piece"))))
+    parts = rows.mapInArrow(add_up, "height bigint, start bigint, piece array<double>")
+    totals = sorted(parts.groupBy("height", "start").agg(piece_sum.alias("piece")).collect())
+    if not totals:
+        return None
+    return np.concatenate([total.piece for total in totals]).reshape(totals[0].height, -1)

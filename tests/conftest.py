@@ -47,12 +47,12 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
+def awkward(spark, tmp_path_factory) -> str:
     """A data folder with a small market that has every fault that real ones show."""
     return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_market.tables())
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> str:
+def empty(spark, tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
     return write_data_folder(tmp_path_factory.mktemp("empty"))

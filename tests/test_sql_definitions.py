@@ -59,19 +59,20 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
-class TestAgainstSql:
-    @pytest.fixture(scope="class")
-    def started(self, request, spark, awkward, empty):
-        """The selected cases, four at a time, as one on small tables leaves the cores idle."""
-        folders = {"faults": awkward, "empty": empty, "sample": sample_data("sf0.01")}
-        cases = [item.callspec.params for item in request.session.items if item.cls is type(self)]
-        pool = ThreadPoolExecutor(4)
-        yield {
-            (name, data): pool.submit(check, spark, name, folders[data])
-            for name, data in map(itemgetter("name", "data"), cases)
-        }
-        pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="class")
+def started(request, spark, awkward, empty):
+    """The class's selected cases, four at a time, as one on small tables leaves the cores idle."""
+    folders = {"faults": awkward, "empty": empty, "sample": sample_data("sf0.01")}
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(check, spark, name, folders[data])
+        for name, data in map(itemgetter("name", "data"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
 
+class TestAgainstSql:
     @pytest.mark.parametrize(
         ("data", "name"),
         [*product(["faults", "empty"], QUERIES), *product(["sample"], MAIN_QUERIES)],
