@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from barwright.catalog import Query, all_queries
 from barwright.plans.analytics import DEFAULT_PRICE_FILES, market_analytics_job
 from barwright.plans.classification import direction_classifier_job, direction_model_search
 from barwright.plans.nightly import nightly_close_run
@@ -25,25 +26,34 @@ _JOBS = {
 }
 
 
+def _summary(query: Query) -> str:
+    return query.__doc__.splitlines()[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barwright")
-    subparsers = parser.add_subparsers(dest="job", required=True)
-    commands = {}
-    for name, job in _JOBS.items():
-        summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        command = commands[name] = subparsers.add_parser(name, help=summary)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    commands = {
+        name: subparsers.add_parser(name, help=_summary(job).replace("%", "%%"))
+        for name, job in _JOBS.items()
+    }
+    commands["query"] = subparsers.add_parser("query", help="Run any query by its name.")
+    commands["query"].add_argument("name", choices=all_queries(), metavar="name")
+    subparsers.add_parser("list", help="Describe all queries.")
+
+    for name, command in commands.items():
         command.add_argument(
             "source",
             nargs="?",
             default=DEFAULT_PRICE_FILES,
-            help="a data folder or, except for nightly, CSV price files (default: %(default)s)",
+            help="a data folder, or CSV price files where they suffice (default: %(default)s)",
         )
         command.add_argument(
             "--output",
             default=f"output/{name}",
-            help="the folder for the job's tables and its result (default: %(default)s)",
+            help="the folder for the result and a job's tables (default: %(default)s)",
         )
-    database = commands["analytics"].add_argument_group("database (default: one in this process)")
+    database = commands["analytics"].add_argument_group("database")
     database.add_argument("--jdbc-url")
     database.add_argument("--jdbc-table", default=DEFAULT_TABLE)
     database.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection settings")
@@ -53,21 +63,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_options(arguments: argparse.Namespace) -> dict:
-    if arguments.job == "nightly":
-        return {"as_of": arguments.as_of}
-    if arguments.job == "analytics" and arguments.jdbc_url:
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.command == "query":
+        return all_queries()[arguments.name](spark, arguments.source)
+    options = {}
+    if arguments.command == "nightly":
+        options["as_of"] = arguments.as_of
+    elif arguments.command == "analytics" and arguments.jdbc_url:
         settings = arguments.jdbc_properties
         properties = json.loads(settings.read_text()) if settings else {}
-        return {"database": DatabaseTable(arguments.jdbc_url, arguments.jdbc_table, properties)}
-    return {}
+        options["database"] = DatabaseTable(arguments.jdbc_url, arguments.jdbc_table, properties)
+    return _JOBS[arguments.command](spark, arguments.source, arguments.output, **options)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store its result as ``<output>/result`` and print the first rows."""
+    """Run one job or query, store its result as ``<output>/result`` and print the first rows."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"barwright {arguments.job}").getOrCreate()
-    job = _JOBS[arguments.job]
-    result = job(spark, arguments.source, arguments.output, **_job_options(arguments))
-    write_parquet(result, f"{arguments.output}/result")
+    if arguments.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:32}{_summary(query)}")
+        return
+    spark = SparkSession.builder.appName(f"barwright {arguments.command}").getOrCreate()
+    write_parquet(_run(spark, arguments), f"{arguments.output}/result")
     spark.read.parquet(f"{arguments.output}/result").show()

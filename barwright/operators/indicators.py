@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import TRADING_DAYS_PER_YEAR, comparable, open_to_close
@@ -17,20 +18,29 @@ _CROSSING_MARGIN = 1e-7
 def rolling_volatility(series: DataFrame, lengths: Sequence[int] = (20, 60)) -> DataFrame:
     """``volatility_<n>``: the annualised spread of each bar's last ``n`` returns.
 
-    Bars without a return are skipped, and rows start when the shortest window is full.
+    Bars without a return are skipped, and rows start when the shortest window is full. Spark
+    goes through a whole sliding frame for every row, so only one short frame slides, and the long
+    windows are pooled from its earlier values.
     """
-    window = by_date()
-    seen = F.row_number().over(window)
-    spreads = {
-        f"volatility_{n}": F.when(
-            seen >= n, F.stddev_samp("daily_return").over(window.rowsBetween(1 - n, 0))
-        )
-        for n in lengths
+    window, step = by_date(), math.gcd(*lengths)
+    frame = window.rowsBetween(1 - step, 0)
+    full = F.row_number().over(window) >= step
+    moments = {
+        "mean": F.avg("daily_return").over(frame),
+        "variance": F.when(full, F.var_pop("daily_return").over(frame)),
     }
-    annual = math.sqrt(TRADING_DAYS_PER_YEAR)
+
+    def volatility(n: int) -> Column:
+        starts = range(0, n, step)
+        within = sum(F.lag("variance", back).over(window) for back in starts)
+        means = [F.lag("mean", back).over(window) for back in starts]
+        between = sum((a - b) ** 2 for a, b in combinations(means, 2)) / len(means)
+        return F.sqrt((within + between) * (step / (n - 1) * TRADING_DAYS_PER_YEAR))
+
     return (
         known_returns(series)
-        .select("ticker", "trade_date", *[(s * annual).alias(name) for name, s in spreads.items()])
+        .withColumns(moments)
+        .select("ticker", "trade_date", *[volatility(n).alias(f"volatility_{n}") for n in lengths])
         .where(F.col(f"volatility_{min(lengths)}").isNotNull())
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barwright.operators.joins import join_lookup
 from barwright.operators.tiles import TILE, in_tiles
 from barwright.operators.vectors import dense_slabs
-from barwright.workspace import materialize
+from barwright.workspace import materialize, shuffle_partitions
 
 _WORDS = 16
 _BITS = 64 * _WORDS
@@ -52,7 +52,8 @@ def similar_pairs(
         by_day.append(F.map_from_arrays(f"days_{side}", f"returns_{side}"))
     products = F.map_values(F.map_zip_with(*by_day, lambda _, a, b: a * b))
     similarity = F.aggregate(F.array_compact(products), F.lit(0.0), lambda s, p: s + p)
-    scored = candidates.select("ticker_a", "ticker_b", similarity.alias("similarity"))
+    # Stored, so that the filter does not compute each similarity a second time.
+    scored = materialize(candidates.select("ticker_a", "ticker_b", similarity.alias("similarity")))
     return scored.where(F.col("similarity") >= threshold)
 
 
@@ -95,10 +96,13 @@ def _close_signatures(signed: DataFrame, agreement: float, block_size: int) -> D
 
     a, b = F.col("low.ticker"), F.col("high.ticker")
     once = (F.col("low.block") != F.col("high.block")) | (a < b)
+    # Pairs are small but costly to check, so their partitions must not be merged by size.
+    tasks = shuffle_partitions(signed.sparkSession)
     return (
         low.join(high.hint("merge"), ["bucket", *TILE])
         .where(once & (sum(differing_bits(word) for word in range(_WORDS)) <= limit))
         .select(F.least(a, b).alias("ticker_a"), F.greatest(a, b).alias("ticker_b"))
+        .repartition(tasks, "ticker_a", "ticker_b")
         .distinct()
         .transform(materialize)
     )

@@ -1,5 +1,6 @@
 """Returns, traded value and volatility, and the job that publishes them from price files."""
 
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from barwright.plans.exports import publish_market_return
 from barwright.sources.deliveries import read_bar_files
 from barwright.sources.sinks import DatabaseTable, in_process_database, write_parquet
 from barwright.sources.tables import read_bars
-from barwright.workspace import materialize, new_folder, run_together
+from barwright.workspace import materialize, new_folder, run_together, runs_in_one_process
 
 DEFAULT_PRICE_FILES = "data/prices"
 
@@ -30,7 +31,10 @@ def market_analytics_job(
     return, one for the most traded stock and one for the most volatile.
     """
     output_dir = output_dir or new_folder(spark, "market-analytics")
-    database = database or in_process_database(spark)
+    if database is None and runs_in_one_process(spark):
+        database = in_process_database(spark)
+    elif database is None:
+        warnings.warn("no database is named, so the daily return goes to files only", stacklevel=2)
     used = ("file_id", "line_no", "trade_date", "ticker", "open_price", "close_price", "volume")
     bars = materialize(read_bar_files(spark, source).select(*used))
     daily = materialize(returns.avg_daily_return(bars))

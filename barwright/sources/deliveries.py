@@ -11,6 +11,8 @@ order wrongly. Here files are first cut into *lines*, each of which carries its
     The line, without its ending. The header itself is line 1.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +122,8 @@ def _without_byte_order_mark(text: Column) -> Column:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    names = F.transform("header", lambda name: F.lower(name))
+    # The names are ASCII, which spares every executor the case tables that ``lower`` loads.
+    names = F.transform("header", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     layout = [F.array_position(names, header).alias(name) for name, header in CSV_NAMES.items()]
     header = F.transform(split_fields(F.col("first_line")), unquote)
     return files.withColumn("header", header).withColumn("layout", F.struct(*layout))

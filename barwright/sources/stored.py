@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from barwright.functions.parsing import date_literal
 from barwright.operators.bars import keep_one_version
-from barwright.workspace import flag_is_raised, is_written, materialize, set_flag, small_table
+from barwright.workspace import flag_is_raised, materialize, set_flag, small_table
 
 _PART = "part"
+_CREATED, _UNPUBLISHED = "_created", "_unpublished"
 _TICKER_BUCKETS = 8
 
 BY_TICKER = f"pmod(xxhash64(ticker), {_TICKER_BUCKETS})"
@@ -35,8 +36,9 @@ class StoredTable:
     :func:`by_period` and :data:`BY_TICKER`. A change reads and rewrites only its own partitions.
 
     Spark replaces partitions one after another, so a stop in between could lose one. New
-    partitions are therefore written to ``<path>/staged`` first, and an interrupted replacement is
-    finished from there before the table is used again.
+    partitions are therefore written to ``<path>/staged`` first. After an interrupted
+    replacement they are read from there, and the next change finishes it. A read that overlaps a
+    change is not isolated from it and may have to be repeated.
 
     A deleted row stays behind, marked ``deleted``, until its partition is next rewritten: Spark
     does not replace a partition for which it is given no rows.
@@ -55,14 +57,16 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return is_written(self.spark, f"{self.path}/current")
+        return flag_is_raised(self.spark, f"{self.path}/{_CREATED}")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions; none if it was never written."""
         if not self.exists():
             return small_table(self.spark, [], self.schema)
-        self._publish_staged()
         rows = self._scan("current")
+        if self._is_unpublished():
+            staged = self._scan("staged")
+            rows = rows.where(~F.col(_PART).isin(self.partitions_of(staged))).union(staged)
         if partitions is not None:
             rows = rows.where(F.col(_PART).isin(list(partitions)))
         return rows.where(~F.col("deleted")).drop("deleted", _PART)
@@ -110,6 +114,8 @@ class StoredTable:
         """Replace the partitions of ``rows`` with ``resolve(stored, rows)``; return ``rows``."""
         rows = materialize(self._conform(rows))
         touched = self.partitions_of(rows)
+        if self._is_unpublished():
+            self._publish_staged()
         if touched:
             self._store(self._conform(resolve(self._conform(self.read(touched)), rows)))
         return rows
@@ -130,15 +136,18 @@ class StoredTable:
         laid_out = rows.withColumn(_PART, self._partition()).hint("rebalance", _PART)
         writer = laid_out.write.mode("overwrite").partitionBy(_PART)
         writer = writer.option("partitionOverwriteMode", "static")
-        if not self.exists():
+        if self.exists():
+            writer.parquet(f"{self.path}/staged")
+            set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", True)
+            self._publish_staged()
+        else:
             writer.parquet(f"{self.path}/current")
-            return
-        writer.parquet(f"{self.path}/staged")
-        set_flag(self.spark, f"{self.path}/_unpublished", True)
-        self._publish_staged()
+            set_flag(self.spark, f"{self.path}/{_CREATED}", True)
+
+    def _is_unpublished(self) -> bool:
+        return flag_is_raised(self.spark, f"{self.path}/{_UNPUBLISHED}")
 
     def _publish_staged(self) -> None:
-        if flag_is_raised(self.spark, f"{self.path}/_unpublished"):
-            writer = self._scan("staged").write.mode("overwrite").partitionBy(_PART)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/current")
-            set_flag(self.spark, f"{self.path}/_unpublished", False)
+        writer = self._scan("staged").write.mode("overwrite").partitionBy(_PART)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/current")
+        set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", False)

@@ -11,7 +11,7 @@ from barwright.operators.feed import arrival_batches
 from barwright.sources.sinks import write_once
 from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_named_table, table_path
-from barwright.workspace import new_folder
+from barwright.workspace import new_folder, path_exists
 
 
 class StreamJob(ABC):
@@ -69,17 +69,16 @@ class StreamJob(ABC):
 
         A table of enough files is streamed where it lies. Otherwise, or if the job needs its
         input in order, one span of arrivals after another is landed, and the stream is resumed
-        to take each in.
+        to take each in. A backfill that began that way also ends that way.
         """
         recorded = read_named_table(self.spark, data_dir, self.table)
         reader = self.spark.readStream.schema(recorded.schema)
-        files = len(recorded.inputFiles())
-        if files >= batches and not self.needs_order:
+        files, landing = len(recorded.inputFiles()), f"{self.folder}/landing"
+        if files >= batches and not self.needs_order and not path_exists(self.spark, landing):
             reader = reader.option("maxFilesPerTrigger", math.ceil(files / batches))
             self.start(reader.parquet(table_path(data_dir, self.table))).awaitTermination()
             return self.result()
 
-        landing = f"{self.folder}/landing"
         for no, batch in enumerate(arrival_batches(recorded, self.arrival, batches)):
             write_once(batch, f"{landing}/{no}")
             self.start(reader.parquet(landing, recursiveFileLookup=True)).awaitTermination()

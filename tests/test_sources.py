@@ -159,10 +159,20 @@ def test_the_command_line_runs_a_job_on_a_csv_file(spark, tmp_path, capsys):
     assert_rows(sinks.read_jdbc(spark, database), [("2020-01-02", 15.0), ("2020-01-03", None)])
 
 
-def test_a_cluster_gets_no_database_that_only_one_process_sees(spark, monkeypatch):
+def test_the_command_line_lists_and_runs_queries(spark, awkward, tmp_path, capsys):
+    cli.main(["list"])
+    assert "The most traded and the most volatile stock" in capsys.readouterr().out
+    cli.main(["query", "market_leaders", awkward, "--output", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(stored, awkward, analytics.MARKET_LEADERS_SQL)
+
+
+def test_a_cluster_gets_no_database_that_only_one_process_sees(spark, empty, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="name a database"):
         sinks.in_process_database(spark)
+    with pytest.warns(UserWarning, match="files only"):
+        analytics.market_analytics_job(spark, empty)
 
 
 def test_a_cluster_gets_no_folder_that_only_one_machine_sees(spark, monkeypatch):

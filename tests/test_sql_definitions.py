@@ -1,31 +1,15 @@
 """Every query that has a SQL definition beside it returns what that definition does."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from operator import itemgetter
 
 import pytest
 
-import barwright.plans
-import barwright.streaming
+from barwright.catalog import all_queries, sql_definition
 from tests.support import assert_matches_sql, sample_data
 
-
-def _defined_queries() -> dict:
-    """Each function ``name`` whose module also has a constant ``NAME_SQL``, with that constant."""
-    found = {}
-    for package in (barwright.plans, barwright.streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(entry.name))
-            for constant in (name for name in members if name.endswith("_SQL")):
-                name = constant.removesuffix("_SQL").lower()
-                found[name] = members[name], members[constant]
-    return found
-
-
-QUERIES = _defined_queries()
+QUERIES = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 MAIN_QUERIES = [
     "market_analytics_job",
@@ -55,8 +39,8 @@ SIZE_DEPENDENT_QUERIES = [
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
 
 
 @pytest.fixture(scope="class")

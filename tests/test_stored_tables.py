@@ -59,6 +59,8 @@ def test_a_partition_that_a_stop_destroyed_is_restored(spark, table, tmp_path):
         path.write_bytes(b"")
     expected = [("A", JANUARY, 1), (None, JANUARY, 1), ("B", JANUARY, 2), ("A", MARCH, 5)]
     assert_rows(table.read(), expected)
+    table.upsert(small_table(spark, [("B", MARCH, 1)], SCHEMA))
+    assert_rows(table.read(), [*expected, ("B", MARCH, 1)])
 
 
 def test_a_stopped_merge_can_be_restarted_with_other_batches(spark, awkward, tmp_path):
