@@ -15,6 +15,7 @@ from barwright.plans.nightly import nightly_close_run
 from barwright.plans.quality import validate_bars
 from barwright.plans.regression import price_forecast_job
 from barwright.sources.sinks import DEFAULT_TABLE, DatabaseTable, write_parquet
+from barwright.workspace import materialize
 
 _JOBS = {
     "analytics": market_analytics_job,
@@ -84,5 +85,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{_summary(query)}")
         return
     spark = SparkSession.builder.appName(f"barwright {arguments.command}").getOrCreate()
-    write_parquet(_run(spark, arguments), f"{arguments.output}/result")
-    spark.read.parquet(f"{arguments.output}/result").show()
+    result = materialize(_run(spark, arguments))
+    write_parquet(result, f"{arguments.output}/result")
+    result.show()

@@ -72,7 +72,7 @@ def _score(weights: Sequence[float], features: Sequence[str]) -> Column:
 def fit_direction_model(
     train: DataFrame, features: Sequence[str] = PRICES, penalty: float = 0.0
 ) -> DirectionModel:
-    """Fit the classifier on labelled examples. They are read many times, so materialize them."""
+    """Fit the classifier on labelled examples. They are read twice, so materialize them."""
     counts = dict(sorted(train.groupBy("label").count().collect()))
     if not counts:
         return DirectionModel(tuple(features), {}, {})

@@ -6,7 +6,8 @@ what a double holds, at which its search stops well short of the best model. New
 not mind correlated features, and the loss is computed here from logarithms throughout.
 """
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barwright.models.passes import summed
+from barwright.workspace import materialize
 
 # Each pass tries these multiples of the Newton step at once, in place of a line search.
 _STRIDES = np.array([0.2, 0.5, 1.0, 2.0, 5.0])
+# If none of them lowers the loss, the next pass tries the step shortened by this factor.
+_RETREAT = 0.02
 _CONVERGED = 1e-7
 _MAX_PASSES = 100
 
@@ -27,29 +31,45 @@ def fit_logistic(examples: DataFrame, counts: Sequence[int], penalty: float = 0.
     ``examples`` has the class number from 0 and then the features; ``counts`` has each class's
     size. The first class is the baseline, with weights of 0. ``penalty`` is that of a ridge.
     """
-    weights = np.zeros((len(counts) - 1, len(examples.columns)))
-    weights[:, 0] = np.log(np.divide(counts[1:], counts[0]))
+    weights = np.zeros((len(counts), len(examples.columns)))
+    weights[:, 0] = np.log(np.divide(counts, counts[0]))
+    if len(counts) > 1:
+        blocks = materialize(examples.mapInArrow(_pack, "block binary"))
+        weights[1:] = _descend(blocks, sum(counts), weights[1:], penalty)
+    return weights
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store each batch as one matrix, so that the passes do not convert it row by row again."""
+    for batch in batches:
+        matrix = np.array([column.to_numpy() for column in batch.columns], dtype=float)
+        yield pa.record_batch({"block": [matrix.tobytes()]})
+
+
+def _descend(blocks: DataFrame, examples: int, weights: np.ndarray, penalty: float) -> np.ndarray:
     ridge = np.full_like(weights, penalty)
     ridge[:, 0] = 0
     ridge, size = ridge.ravel(), weights.size
 
-    least, step, trials = np.inf, np.zeros_like(weights), weights[None]
-    for _ in range(_MAX_PASSES if size else 0):
-        measured = summed(examples, partial(_measure, trials)) / sum(counts)
+    least, gradient, step = np.inf, np.zeros(size), np.zeros(size)
+    trials = weights[None]
+    for _ in range(_MAX_PASSES):
+        measured = summed(blocks, partial(_measure, trials)) / examples
         losses = measured[:, 0] + trials.reshape(-1, size) ** 2 @ ridge / 2
         losses[~np.isfinite(measured).all(axis=1)] = np.inf
         best = losses.argmin()
         if losses[best] < least:
             least, weights = losses[best], trials[best]
             gradient = measured[best, 1 : 1 + size] + ridge * weights.ravel()
-            hessian = measured[best, 1 + size :].reshape(size, size) + np.diag(ridge)
-            step = _solve(hessian, gradient).reshape(weights.shape)
+            step = _solve(measured[best, 1 + size :].reshape(size, size) + np.diag(ridge), gradient)
         else:
-            step = step * _STRIDES[0] / _STRIDES[-1] / 2
-        if least == np.inf or gradient @ step.ravel() < _CONVERGED:
+            step = step * _RETREAT
+        if gradient @ step < _CONVERGED:
             break
-        trials = weights - _STRIDES[:, None, None] * step
-    return np.vstack([np.zeros(weights.shape[1]), weights])
+        trials = weights - _STRIDES[:, None, None] * step.reshape(weights.shape)
+    if least == np.inf or gradient @ step >= _CONVERGED:
+        warnings.warn("the logistic regression did not converge", stacklevel=2)
+    return weights
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -59,12 +79,17 @@ def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
 
 
-def _measure(trials: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """Per trial of weights, one row: the batch's summed loss, its gradient and its Hessian."""
-    classes, *features = (column.to_numpy() for column in batch.columns)
-    x = np.vstack([np.ones(len(classes)), *features])
-    is_class = classes == np.arange(1, trials.shape[1] + 1)[:, None]
+def _measure(trials: np.ndarray, blocks: pa.RecordBatch) -> np.ndarray:
+    """Per trial of weights, one row: the summed loss, its gradient and its Hessian."""
+    matrices = (np.frombuffer(block.as_py()) for block in blocks["block"])
+    return sum(_measure_block(trials, matrix.reshape(trials.shape[2], -1)) for matrix in matrices)
+
+
+def _measure_block(trials: np.ndarray, block: np.ndarray) -> np.ndarray:
+    is_class = block[0] == np.arange(1, trials.shape[1] + 1)[:, None]
+    x = np.vstack([np.ones_like(block[0]), block[1:]])
 
+    # The axes are trial, class and example. The baseline class has the score 0.
     scores = trials @ x
     top = scores.max(axis=1, keepdims=True, initial=0)
     odds = np.exp(scores - top)

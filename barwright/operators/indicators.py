@@ -183,8 +183,10 @@ def period_bars(series: DataFrame, kinds: Sequence[str] = ("week", "month")) ->
     ]
     opened = F.when(F.col("open_price").isNotNull(), date)
     closed = F.when(F.col("close_price").isNotNull(), date)
+    # Shuffling first moves each bar once, not once per kind of period.
     return (
-        series.select("*", F.inline(F.array(*periods)))
+        series.repartition("ticker")
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "period_kind", "period_start")
         .agg(
             F.count("*").alias("bars"),

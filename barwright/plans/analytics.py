@@ -27,8 +27,8 @@ def market_analytics_job(
 
     ``source`` is a CSV file, a folder of them, or a data folder with the ``bar_files`` archive.
     Each run replaces ``database`` and, under ``output_dir``, ``return_beside_market.parquet``,
-    ``market_return.parquet`` and ``market_return.csv``. The result has a row for each date's mean
-    return, one for the most traded stock and one for the most volatile.
+    ``market_return.parquet`` and ``market_return.csv``. The result has a row for the most traded
+    stock, one for the most volatile, and one for each date's mean return.
     """
     output_dir = output_dir or new_folder(spark, "market-analytics")
     if database is None and runs_in_one_process(spark):
@@ -46,13 +46,9 @@ def market_analytics_job(
             partial(publish_market_return, daily, output_dir, database),
         ],
     )
-    market = daily.select(
-        F.lit("market_return").alias("report"),
-        "trade_date",
-        F.lit(None).cast("string").alias("ticker"),
-        F.col("avg_daily_return").alias("value"),
-    )
-    return market.unionByName(_leaders(bars), allowMissingColumns=True)
+    market = daily.select(F.lit("market_return"), "*").toDF("report", "trade_date", "value")
+    reports = _leaders(bars).unionByName(market, allowMissingColumns=True)
+    return reports.select("report", "trade_date", "ticker", "value")
 
 
 def _leaders(bars: DataFrame) -> DataFrame:

@@ -61,11 +61,12 @@ def latest_release(spark: SparkSession, output_dir: str) -> datetime | None:
 def nightly_close_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Publish a release of all that arrived up to ``as_of`` and return its closing report.
+    """Load, validate and merge the new bars, retrain both models, and publish one release.
 
-    ``as_of`` is by default the last arrival. The first run loads the history; later ones start
-    from the previous release and load only what arrived since. A run that was stopped keeps the
-    tables that it finished, and one with nothing new to load changes nothing.
+    The release covers what arrived up to ``as_of``, by default everything, and its closing report
+    is returned. The first run loads the history; later ones start from the previous release and
+    load only what arrived since. A run that was stopped keeps the tables that it finished, and
+    one with nothing new to load changes nothing.
     """
     output_dir = output_dir or new_folder(spark, "nightly-close")
     as_of = as_of or _last_arrival(spark, data_dir)
