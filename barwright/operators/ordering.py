@@ -18,6 +18,8 @@ from barwright.workspace import materialize, shuffle_partitions
 Order = Sequence[Column | str]
 
 _BLOCK, _POSITION = "_block", "_position"
+# ``monotonically_increasing_id`` starts each partition at its number times this.
+_POSITIONS_PER_BLOCK = 2**33
 
 
 class Accumulation(NamedTuple):
@@ -32,14 +34,17 @@ SUM = Accumulation(F.sum, operator.add, 0)
 PRODUCT = Accumulation(F.product, operator.mul, 1.0)
 
 
+def _located(rows: DataFrame) -> DataFrame:
+    place = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return rows.withColumns(place)
+
+
 def _in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Sort ``rows`` and note each one's block and a position that grows along the order.
 
     Spark may choose other borders each time it sorts, so the outcome is fixed by storing it.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    located = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(located))
+    return materialize(_located(rows.repartitionByRange(*order).sortWithinPartitions(*order)))
 
 
 def _block_per_task(blocks: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def with_running_min(
 def with_lookback(
     rows: DataFrame,
     key: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     depth: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
@@ -131,17 +136,20 @@ def with_lookback(
 
     Each block borrows the last ``depth`` rows of the blocks before it and drops them afterwards.
     A block that has a successor holds at least the row at its border, so lending to the next
-    ``depth`` blocks is always enough.
+    ``depth`` blocks is always enough. Blocks are read backwards, which puts the rows to lend
+    first; they are so read only once and need not be stored.
     """
-    blocks = _in_blocks(rows, [*key, *order])
-    borrowers = F.explode(F.sequence(F.col(_BLOCK) + 1, F.col(_BLOCK) + depth))
-    tails = top_k(blocks, [_BLOCK], [F.desc(_POSITION)], depth).drop("place")
-    borrowed = tails.withColumn(_BLOCK, borrowers).withColumn("_own", F.lit(False))
+    block, names = F.col(_BLOCK), [*key, *order]
+    from_the_end = F.col(_POSITION) - block.cast("bigint") * _POSITIONS_PER_BLOCK
+    readers = F.when(from_the_end < depth, F.sequence(block, block + depth))
     return (
-        blocks.withColumn("_own", F.lit(True))
-        .unionByName(borrowed)
+        rows.repartitionByRange(*names)
+        .sortWithinPartitions(*map(F.desc, names))
+        .transform(_located)
+        .withColumn("_home", block)
+        .withColumn(_BLOCK, F.explode(readers.otherwise(F.array(block))))
         .transform(_block_per_task)
-        .withColumns(dict(columns(Window.partitionBy(*key, _BLOCK).orderBy(_POSITION))))
-        .where("_own")
-        .drop(_BLOCK, _POSITION, "_own")
+        .withColumns(dict(columns(Window.partitionBy(*key, _BLOCK).orderBy(*order))))
+        .where(F.col("_home") == block)
+        .drop(_BLOCK, _POSITION, "_home")
     )
