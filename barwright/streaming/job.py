@@ -69,7 +69,7 @@ class StreamJob(ABC):
 
         A table of enough files is streamed where it lies. Otherwise, or if the job needs its
         input in order, one span of arrivals after another is landed, and the stream is resumed
-        to take each in. A backfill that began that way also ends that way.
+        to take each in. Such a backfill can be restarted while the table stays as it was.
         """
         recorded = read_named_table(self.spark, data_dir, self.table)
         reader = self.spark.readStream.schema(recorded.schema)

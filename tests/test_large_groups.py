@@ -19,7 +19,7 @@ from barwright.plans.watchlists import COMOVEMENT_GROUPS_SQL, WATCHLIST_CORRELAT
 from barwright.sources.tables import read_series, read_watchlists
 from barwright.workspace import small_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_rows, day, plan_of, rows_of
 
 
 def skewed(spark, size: int):
@@ -121,6 +121,20 @@ def test_groups_reach_across_the_tiles_of_a_split_list(spark, awkward):
     assert_matches_sql(groups, awkward, COMOVEMENT_GROUPS_SQL)
 
 
+def test_tickers_that_barely_move_on_their_common_days(spark):
+    wobble = [1e-4 * (no % 3) for no in range(70)]
+    returns = {
+        "BARELY": [5000 + step for step in wobble],
+        "LATER": [0.3] * 70 + [9.0],
+        "PLAIN": [-step for step in wobble],
+    }
+    rows = [(ticker, day(no), r) for ticker in returns for no, r in enumerate(returns[ticker])]
+    table = small_table(spark, rows, "ticker string, trade_date date, daily_return double")
+    pairs = list_correlations(table, table.select(F.lit(1).alias("list_id"), "ticker"))
+    expected = [("BARELY", "LATER", None), ("BARELY", "PLAIN", -1), ("LATER", "PLAIN", None)]
+    assert_rows(pairs.select("ticker_a", "ticker_b", "correlation"), expected)
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(5).sample(range(1000), 70)
     chain, star, ring = nodes[:40], nodes[40:60], nodes[60:]

@@ -1,7 +1,9 @@
 """Readers, writers and the jobs that publish through them."""
 
 import csv
+import io
 import os
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from barwright import cli, workspace
 from barwright.operators.bars import clean_bars
 from barwright.plans import analytics, loading, quality
-from barwright.schema import BAR_COLUMNS
+from barwright.schema import BAR_COLUMNS, CSV_NAMES
 from barwright.sources import sinks
 from barwright.sources.deliveries import read_bar_files
 from barwright.sources.tables import read_history, read_prices, read_series, read_table
@@ -61,6 +63,31 @@ def test_the_lines_of_a_long_file_keep_their_numbers_in_many_tasks(spark, tmp_pa
     assert len(set(rows_of(bars, "task"))) > 2
 
 
+def test_whatever_a_csv_writer_writes_is_read_back_exactly(spark, tmp_path):
+    # The tickers are made up from the characters that CSV finds hardest.
+    rng, characters = random.Random(11), 'Ab,"\' \t\\\N{SNOWMAN}'
+    files, expected = [], []
+    for file_id in range(30):
+        text = io.StringIO()
+        writer = csv.DictWriter(
+            text,
+            rng.sample([*CSV_NAMES.values(), "note"], 8),
+            quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+            lineterminator=rng.choice(["\n", "\r\n"]),
+        )
+        writer.writeheader()
+        for line_no in range(2, 40):
+            ticker, note = ("".join(rng.choices(characters, k=rng.randint(1, 5))) for _ in "ab")
+            prices = [rng.uniform(-1, 1) * 10.0 ** rng.randint(-9, 20) for _ in range(4)]
+            bar = [day(rng.randrange(999)), *prices, rng.randrange(-(2**63), 2**63), ticker]
+            bar = [None if rng.random() < 0.15 else value for value in bar]
+            writer.writerow({**dict(zip(CSV_NAMES.values(), bar)), "note": note})
+            expected.append((file_id, line_no, *bar, 0))
+        files.append((file_id, "prices.csv", datetime(2020, 1, 1), text.getvalue()))
+    folder = write_data_folder(tmp_path, bar_files=files)
+    assert_rows(loading.load_bar_files(spark, folder), expected, tolerance=0)
+
+
 def test_fields_are_unquoted_and_parsed_strictly(spark, awkward):
     lines = loading.load_bar_files(spark, awkward).where("file_id = 3 AND line_no < 9")
     assert_rows(
