@@ -16,6 +16,8 @@ from barwright.schema import BAR_KEY, FEED_VERSION, PRICES
 
 ISO_FORMAT = "yyyy-MM-dd"
 
+Pick = Callable[[Column, Column], Column]
+
 
 def normalize_date(rows: DataFrame, fmt: str = ISO_FORMAT) -> DataFrame:
     """Replace the text in ``trade_date`` with a date; text that does not fit ``fmt`` gives null."""
@@ -71,12 +73,17 @@ def keep_one_version(
     rows: DataFrame,
     key: Sequence[str],
     version: Sequence[str],
-    pick: Callable[[Column, Column], Column] = F.max_by,
+    pick: Pick = F.max_by,
+    **combined: Column,
 ) -> DataFrame:
-    """Keep the whole row with the greatest ``version`` per key; the least with ``F.min_by``."""
-    rest = [name for name in rows.columns if name not in key]
-    winner = pick(F.struct(*rest), F.struct(*version))
-    return rows.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+    """Keep the whole row with the greatest ``version`` per key; the least with ``F.min_by``.
+
+    ``combined`` gives aggregates for the columns that depend on all versions, not on that row.
+    """
+    rest = [name for name in rows.columns if name not in (*key, *combined)]
+    winner = pick(F.struct(*rest), F.struct(*version)).alias("winner")
+    others = [aggregate.alias(name) for name, aggregate in combined.items()]
+    return rows.groupBy(*key).agg(winner, *others).select(*key, "winner.*", *combined)
 
 
 def daily_series(bars: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from barwright.operators.bars import (
     clean_bars,
     daily_series,
     dates_as_text,
-    feed_series,
     has_bar_key,
     updated_series,
 )
@@ -46,17 +45,8 @@ def store_history(table: StoredTable, series: DataFrame) -> None:
 
 def upsert_updates(table: StoredTable, updates: DataFrame) -> None:
     """Merge a batch of cleaned updates into a :func:`bar_table`."""
-
-    def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*MEASURES, *FEED_VERSION), F.struct(*FEED_VERSION))
-        return (
-            stored.unionByName(new)
-            .groupBy(*BAR_KEY)
-            .agg(newest.alias("newest"), F.bool_or("in_history").alias("in_history"))
-            .select(*BAR_KEY, "newest.*", "in_history")
-        )
-
-    table.merge(feed_series(updates).withColumn("in_history", F.lit(False)), resolve)
+    new = updates.where(has_bar_key()).withColumn("in_history", F.lit(False))
+    table.upsert(new, FEED_VERSION, in_history=F.bool_or("in_history"))
 
 
 def merge_bar_updates(

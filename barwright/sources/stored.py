@@ -1,6 +1,6 @@
 """Upserts into a partitioned Parquet table, by dynamic partition overwrite."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.functions.parsing import date_literal
-from barwright.operators.bars import keep_one_version
+from barwright.operators.bars import Pick, keep_one_version
 from barwright.workspace import flag_is_raised, materialize, set_flag, small_table
 
 _PART = "part"
@@ -82,59 +82,51 @@ class StoredTable:
     def create(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run already has."""
         if not self.exists():
-            self._store(self._conform(rows))
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            self._store(self._conform(rows).hint("rebalance", _PART))
 
     def upsert(
         self,
         rows: DataFrame,
         version: Sequence[str] = (),
-        pick: Callable[[Column, Column], Column] = F.max_by,
+        pick: Pick = F.max_by,
+        **combined: Column,
     ) -> DataFrame:
-        """Insert ``rows`` or replace the stored rows of their keys, and return them.
+        """Insert ``rows`` or replace the stored rows of their keys; return them, one per key.
 
-        With ``version`` columns, ``rows`` may repeat a key, and of all its rows, stored or new,
-        the table keeps the one that ``pick`` selects. Rows marked ``deleted`` remove their key.
-        Applying the same rows again changes nothing.
+        With ``version`` columns, ``rows`` may repeat a key, and :func:`keep_one_version` decides
+        among them and the stored row. Rows marked ``deleted`` remove their key. Applying the same
+        rows again changes nothing.
         """
-
-        def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
-            if version:
-                return keep_one_version(stored.unionByName(new), self.key, version, pick)
-            same_key = [stored[name].eqNullSafe(new[name]) for name in self.key]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
-
-        rows = self._conform(rows)
         if version:
-            rows = keep_one_version(rows, self.key, version, pick)
-        return self.merge(rows, resolve)
-
-    def merge(
-        self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Replace the partitions of ``rows`` with ``resolve(stored, rows)``; return ``rows``."""
+            rows = keep_one_version(self._conform(rows), self.key, version, pick, **combined)
         rows = materialize(self._conform(rows))
         touched = self.partitions_of(rows)
         if self._is_unpublished():
             self._publish_staged()
         if touched:
-            self._store(self._conform(resolve(self._conform(self.read(touched)), rows)))
-        return rows
+            stored = self._conform(self.read(touched)).withColumn("is_new", F.lit(False))
+            both = stored.union(rows.withColumn("is_new", F.lit(True)))
+            # One shuffle by range both pairs the versions and lays them out in few, even files.
+            order = [_PART, *self.key]
+            paired = both.repartitionByRange(*order)
+            merged = keep_one_version(paired, order, [*version, "is_new"], pick, **combined)
+            self._store(merged.select(*rows.columns))
+        return rows.select(*self.columns)
 
     def _partition(self) -> Column:
         return F.expr(self.partitioning).cast("string")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        return rows.select(*self.columns, deleted.alias("deleted"))
+        return rows.select(*self.columns, deleted.alias("deleted"), self._partition().alias(_PART))
 
     def _scan(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean, {_PART} string")
         return reader.parquet(f"{self.path}/{folder}")
 
     def _store(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        laid_out = rows.withColumn(_PART, self._partition()).hint("rebalance", _PART)
-        writer = laid_out.write.mode("overwrite").partitionBy(_PART)
+        writer = rows.write.mode("overwrite").partitionBy(_PART)
         writer = writer.option("partitionOverwriteMode", "static")
         if self.exists():
             writer.parquet(f"{self.path}/staged")
