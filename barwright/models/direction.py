@@ -40,7 +40,7 @@ class DirectionModel:
     examples: Mapping[str, int]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table with one row per label."""
+        """Create or replace a Parquet table of the model, with one row per label."""
         rows = [
             (label, self.examples[label], list(self.features), list(weights))
             for label, weights in self.weights.items()

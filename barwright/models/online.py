@@ -72,7 +72,7 @@ class OnlineClassifier:
         return OnlineClassifier(self.weights - step, products, self.counts + counts)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the classifier as a Parquet table of one row."""
+        """Create or replace a Parquet table of the classifier, with one row."""
         row = (self.weights.tolist(), self.products.tolist(), self.counts.tolist())
         write_parquet(small_table(spark, [row], _SAVED_SCHEMA), path)
 

@@ -36,7 +36,7 @@ class PriceModel:
         return attach_by_ticker(rows, self.offsets).withColumn(name, value).drop("ticker_offset")
 
     def save(self, path: str) -> None:
-        """Write the model as a Parquet table with one row per ticker."""
+        """Create or replace a Parquet table of the model, with one row per ticker."""
         write_parquet(self.offsets.withColumn("slope", F.lit(self.slope).cast("double")), path)
 
     @classmethod

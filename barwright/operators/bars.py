@@ -99,13 +99,17 @@ def feed_series(updates: DataFrame) -> DataFrame:
     return keep_one_version(updates.where(has_bar_key()), BAR_KEY, FEED_VERSION)
 
 
-def updated_series(history: DataFrame, updates: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``cols`` of the series in which any update replaces the history's bar, in one shuffle.
-
-    ``update_id`` is null on the bars that the history supplies.
-    """
+def bar_versions(history: DataFrame, updates: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``cols`` of every version of every bar, from the cleaned history and feed together."""
     versions = history.select(*BAR_KEY, "bar_id", *cols).unionByName(
         updates.select(*BAR_KEY, *FEED_VERSION, *cols), allowMissingColumns=True
     )
-    winners = keep_one_version(versions.where(has_bar_key()), BAR_KEY, (*FEED_VERSION, "bar_id"))
-    return winners.select(*BAR_KEY, "update_id", *cols)
+    return versions.where(has_bar_key())
+
+
+def updated_series(versions: DataFrame) -> DataFrame:
+    """The series of :func:`bar_versions`, in which any update replaces the history's bar.
+
+    ``update_id`` is null on the bars that the history supplies.
+    """
+    return keep_one_version(versions, BAR_KEY, (*FEED_VERSION, "bar_id")).drop("sent_at", "bar_id")

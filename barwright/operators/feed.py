@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import direction_label, mean_return, percent_change
-from barwright.operators.bars import has_bar_key, updated_series
+from barwright.operators.bars import bar_versions, has_bar_key, updated_series
 from barwright.operators.joins import join_lookup
 from barwright.operators.ordering import with_lookback, with_running_min
 from barwright.operators.returns import with_daily_return
@@ -96,7 +96,7 @@ def against_prior_close(history: DataFrame, updates: DataFrame) -> DataFrame:
         "prior_close": F.last("close_price", ignorenulls=True).over(earlier),
     }
     priors = (
-        updated_series(history, updates, ["close_price"])
+        updated_series(bar_versions(history, updates, ["close_price"]))
         .withColumns(prior)
         .where(F.col("update_id").isNotNull())
         .select(*BAR_KEY, *prior)

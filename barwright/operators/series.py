@@ -4,16 +4,20 @@ A step back is one bar, whatever the calendar gap. All windows share one partiti
 so any chain of these operators costs one shuffle and one sort.
 """
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.functions.parsing import date_literal
 from barwright.functions.prices import direction_label
 from barwright.operators.bars import drop_incomplete
+from barwright.operators.joins import join_lookup
 from barwright.operators.ordering import top_k, with_place
 
 SMA_LENGTH = 10
+_SPARE_DAYS = 14
 
 Scope = Literal["ticker", "overall"]
 
@@ -111,21 +115,32 @@ def trading_calendar(series: DataFrame) -> DataFrame:
     return with_place(series.select("trade_date").distinct(), ["trade_date"], "day_no")
 
 
-def since(series: DataFrame, first: Column, depth: int) -> DataFrame:
-    """Enough of the series to compute windows of ``depth`` bars from the date ``first`` on.
+def first_date(bars: DataFrame) -> date | None:
+    """The earliest date of any bar."""
+    return bars.agg(F.min("trade_date")).first()[0]
 
-    Each ticker also keeps the ``depth`` bars before that date, however long ago they were. Its
-    older bars are dropped before they are shuffled.
+
+def since(bars: DataFrame, first: date | None, depth: int) -> DataFrame:
+    """Enough bars, or versions of bars, for windows of ``depth`` bars from the date ``first`` on.
+
+    For most tickers the weeks before that date hold enough. Only those that are new, thin or back
+    from a halt also fetch older bars, so the bulk of a long history is not shuffled.
     """
-    recent = F.col("trade_date") >= first
-    return series.where(recent).union(latest_rows(series.where(~recent), depth).drop("place"))
+    day, start = F.col("trade_date"), date_literal(first)
+    is_recent = day >= F.date_sub(start, 2 * depth + _SPARE_DAYS)
+    lacks_bars = (F.count_distinct(F.when(day < start, day)) < depth) & (F.max(day) >= start)
+    tickers = bars.where(is_recent).groupBy("ticker").agg(lacks_bars.alias("lacks_bars"))
+    short = tickers.where("lacks_bars").select("ticker")
+    older = join_lookup(bars.where(~is_recent), short, ["ticker"], "left_semi")
+    return bars.where(is_recent).unionByName(older)
 
 
 def first_changes(changed: DataFrame) -> DataFrame:
-    """Per ticker among the ``changed`` bars: the earliest of their dates, as ``changed_from``."""
-    return changed.groupBy("ticker").agg(F.min("trade_date").alias("changed_from"))
+    """Per ticker among the ``changed`` bars: the earliest ``trade_date`` that changed."""
+    return changed.groupBy("ticker").agg(F.min("trade_date").alias("trade_date"))
 
 
-def from_first_change(series: DataFrame, changes: DataFrame, depth: int) -> DataFrame:
-    """The tickers in :func:`first_changes`, :func:`since` the earliest of those dates."""
-    return since(series, changes.agg(F.min("changed_from")).scalar(), depth).join(changes, "ticker")
+def affected_by(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """The bars of a series that are dated on or after their ticker's :func:`first_changes`."""
+    starts = changes.withColumnRenamed("trade_date", "changed_from")
+    return bars.join(starts, "ticker").where("trade_date >= changed_from").drop("changed_from")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.operators.bars import (
+    bar_versions,
     clean_bars,
     daily_series,
     dates_as_text,
@@ -18,7 +19,15 @@ from barwright.operators.bars import (
 from barwright.operators.feed import arrival_batches
 from barwright.operators.joins import join_calendar
 from barwright.operators.returns import daily_market
-from barwright.operators.series import first_changes, from_first_change, lag_names, lag_table
+from barwright.operators.series import (
+    SMA_LENGTH,
+    affected_by,
+    first_changes,
+    first_date,
+    lag_names,
+    lag_table,
+    since,
+)
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, MEASURES, UPDATED_BAR_SCHEMA
 from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_bars, read_history, read_series, read_updates
@@ -89,8 +98,8 @@ def refresh_market_table(table: StoredTable, history: DataFrame, updates: DataFr
     """
     dates = dates_as_text(updates.where(has_bar_key()).select("trade_date").distinct())
     affected = history.where(F.col("trade_date").isin([row[0] for row in dates.collect()]))
-    series = updated_series(clean_bars(affected), updates, ["open_price", "close_price"])
-    return table.upsert(daily_market(series))
+    versions = bar_versions(clean_bars(affected), updates, ["open_price", "close_price"])
+    return table.upsert(daily_market(updated_series(versions)))
 
 
 def refresh_market_return(
@@ -131,14 +140,11 @@ def refresh_feature_table(table: StoredTable, history: DataFrame, updates: DataF
     the changes.
     """
     starts = materialize(first_changes(updates.where(has_bar_key())))
-    affected = F.col("trade_date") >= F.col("changed_from")
-    series = updated_series(history, updates, ["close_price"])
-    new = lag_table(from_first_change(series, starts, len(lag_names()))).where(affected)
-    old = (
-        table.read_since(starts.agg(F.min("changed_from")).first()[0])
-        .join(starts, "ticker")
-        .where(affected)
-        .select(*BAR_KEY, F.struct(*_CLOSES).alias("old"), F.col("sma_10").alias("old_sma_10"))
+    first = first_date(starts)
+    versions = since(bar_versions(history, updates, ["close_price"]), first, SMA_LENGTH)
+    new = affected_by(lag_table(updated_series(versions)), starts)
+    old = affected_by(table.read_since(first), starts).select(
+        *BAR_KEY, F.struct(*_CLOSES).alias("old"), F.col("sma_10").alias("old_sma_10")
     )
     kind = (
         F.when(F.col("old").isNull(), "added")

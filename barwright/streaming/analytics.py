@@ -9,7 +9,7 @@ from barwright.operators.bars import clean_bars, keep_one_version
 from barwright.operators.feed import is_live
 from barwright.operators.joins import join_calendar, join_lookup
 from barwright.operators.returns import daily_market, with_daily_return
-from barwright.operators.series import first_changes, from_first_change, with_direction
+from barwright.operators.series import affected_by, first_changes, first_date, since, with_direction
 from barwright.operators.watchlists import members_of
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, FEED_VERSION_SCHEMA
 from barwright.sources.stored import BY_TICKER, StoredTable
@@ -61,9 +61,9 @@ class DirectionLabels(LatestBars):
         self.labels = self.dated_table("labels", schema, BAR_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        starts = first_changes(self.bars.upsert(batch, FEED_VERSION))
-        labelled = with_direction(from_first_change(self.bars.read(), starts, depth=1))
-        affected = labelled.where(F.col("trade_date") >= F.col("changed_from"))
+        changed = self.bars.upsert(batch, FEED_VERSION)
+        labelled = with_direction(since(self.bars.read(), first_date(changed), depth=1))
+        affected = affected_by(labelled, first_changes(changed))
         self.labels.upsert(affected.withColumn("deleted", F.col("label").isNull()))
 
     def result(self) -> DataFrame:

@@ -13,7 +13,7 @@ from barwright.models.price import PriceModel, fit_price_model
 from barwright.operators.bars import attach_by_ticker, feed_series, keep_one_version
 from barwright.operators.feed import is_live
 from barwright.operators.ordering import with_running_totals
-from barwright.operators.series import SMA_LENGTH, latest_rows, since, with_sma
+from barwright.operators.series import SMA_LENGTH, first_date, latest_rows, since, with_sma
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, PRICES
 from barwright.sources.sinks import write_once
 from barwright.sources.stored import BY_TICKER, StoredTable
@@ -143,8 +143,7 @@ class OnlineDirection(LatestBars):
         """The unscored examples of closed days: just arrived, or after the last scored day."""
         done = self.scored.read().where(F.col("batch_id") < batch_id)
         scored_until = done.agg(F.max("trade_date")).first()[0] or date.min
-        changed_from = changed.agg(F.min("trade_date")).first()[0] or date.max
-        first = date_literal(min(scored_until, changed_from))
+        first = min(scored_until, first_date(changed) or date.max)
         bars = materialize(since(self.bars.read(), first, depth=1))
 
         ends = self.last_bars.select("ticker", F.col("trade_date").alias("history_end"))
@@ -158,11 +157,9 @@ class OnlineDirection(LatestBars):
         in_session = (F.hour("sent_at") < _SESSION_END_HOUR).cast("int")
         feed_clock = bars.where(is_live()).agg(F.max(F.col("trade_date") - in_session)).scalar()
         last_closed = F.greatest(feed_clock, date_literal(scored_until))
-        return (
-            direction_examples(keep_one_version(versions, BAR_KEY, FEED_VERSION))
-            .where(F.col("trade_date").between(first, last_closed))
-            .join(done.where(F.col("trade_date") >= first), list(BAR_KEY), "left_anti")
-        )
+        due = F.col("trade_date").between(date_literal(first), last_closed)
+        examples = direction_examples(keep_one_version(versions, BAR_KEY, FEED_VERSION))
+        return examples.where(due).join(done.where(due), list(BAR_KEY), "left_anti")
 
     def result(self) -> DataFrame:
         days = (

@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from barwright import sql_fragments as sql
-from barwright.operators.bars import updated_series
-from barwright.operators.series import lag_table
+from barwright.operators.bars import bar_versions, updated_series
+from barwright.operators.series import lag_table, since, with_lags
 from barwright.plans import maintenance, nightly
 from barwright.schema import BAR_KEY, MEASURES
 from barwright.sources import stored
 from barwright.sources.tables import read_bars, read_updates
 from barwright.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stop_after
+from tests.support import assert_matches_sql, assert_rows, day, rows_of, run_sql, stop_after
 
 JANUARY, MARCH = date(2020, 1, 5), date(2020, 3, 5)
 SCHEMA = "ticker string, trade_date date, version int"
@@ -85,12 +85,24 @@ def test_a_repeated_market_refresh_changes_nothing(spark, awkward, tmp_path):
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward, tmp_path):
     changes = maintenance.refresh_moving_averages(spark, awkward, str(tmp_path))
     assert set(rows_of(changes, "change_kind")) == {("added",), ("changed",), ("removed",)}
-    final = updated_series(read_bars(spark, awkward), read_updates(spark, awkward), ["close_price"])
+    history, updates = read_bars(spark, awkward), read_updates(spark, awkward)
+    final = updated_series(bar_versions(history, updates, ["close_price"]))
     table = maintenance.feature_table(spark, str(tmp_path))
     assert_rows(table.read(), rows_of(lag_table(final), *table.columns))
     assert maintenance.refresh_moving_averages(spark, awkward, str(tmp_path)).isEmpty()
 
 
+def test_only_tickers_with_few_recent_bars_fetch_their_old_ones(spark):
+    days = {"DAILY": range(300), "HALTED": [*range(20), 280, 299], "DELISTED": range(20)}
+    series = small_table(spark, [(t, day(no), no) for t in days for no in days[t]], SCHEMA)
+    enough = since(series, day(290), depth=10)
+    ours, whole = (
+        with_lags(bars, "version").where(f"trade_date >= '{day(290)}'") for bars in (enough, series)
+    )
+    assert_rows(ours, rows_of(whole))
+    assert set(rows_of(enough.where("version < 200"), "ticker")) == {("HALTED",)}
+
+
 SOUND_BARS = f"""
 WITH {sql.BARS}, {sql.UPDATES}, {sql.FILE_BARS},
 versions AS (
