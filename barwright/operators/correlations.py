@@ -37,8 +37,9 @@ def list_correlations(
         figures = {"days": days, "correlation": pa.array(pearson, from_pandas=True)}
         return pa.table({**_tickers(tile, a, b), **figures})
 
+    listed = watched(returns.select(*BAR_KEY, "daily_return"), watchlists)
     return (
-        _tiles(watched(returns, watchlists), watchlists, min_days, block_size)
+        _tiles(listed, watchlists, min_days, block_size)
         .applyInArrow(pairs, f"{_PAIR}, days bigint, correlation double")
         .groupBy("ticker_a", "ticker_b")
         .agg(

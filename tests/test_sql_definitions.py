@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
-from operator import itemgetter
+from threading import Lock
 
 import pytest
 
@@ -48,11 +48,15 @@ def started(request, spark, awkward, empty):
     """The class's selected cases, four at a time, as one on small tables leaves the cores idle."""
     folders = {"faults": awkward, "empty": empty, "sample": sample_data("sf0.01")}
     cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    # Two runs of one query would share its view or database table.
+    turns = {name: Lock() for name in QUERIES}
+
+    def run(name: str, data: str) -> None:
+        with turns[name]:
+            check(spark, name, folders[data])
+
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, data): pool.submit(check, spark, name, folders[data])
-        for name, data in map(itemgetter("name", "data"), cases)
-    }
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
