@@ -25,6 +25,8 @@ def by_period(period: str = "month", column: str = "trade_date") -> str:
     An upsert rewrites the partitions that it touches, so choose the shortest period that still
     fills a few files. A table must keep the partitioning that it was created with.
     """
+    if period not in ("day", "week", "month", "year"):
+        raise ValueError(f"period must be day, week, month or year, not {period!r}")
     return f"to_date({column})" if period == "day" else f"trunc({column}, '{period}')"
 
 
@@ -115,7 +117,7 @@ class StoredTable:
         return rows.select(*self.columns)
 
     def _partition(self) -> Column:
-        return F.expr(self.partitioning).cast("string")
+        return F.expr(f"coalesce(string({self.partitioning}), 'none')")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)

@@ -46,6 +46,17 @@ def test_an_older_version_never_replaces_a_newer_one(spark, table):
     assert_rows(table.read(), [("A", JANUARY, 3), (None, JANUARY, 1), ("A", MARCH, 5)])
 
 
+def test_undated_rows_have_a_partition_of_their_own(spark, table):
+    for ticker in "AB":
+        table.upsert(small_table(spark, [(ticker, None, 1)], SCHEMA))
+    assert_rows(table.read().where("trade_date IS NULL"), [("A", None, 1), ("B", None, 1)])
+
+
+def test_an_unknown_period_is_refused():
+    with pytest.raises(ValueError, match="period"):
+        stored.by_period("daily")
+
+
 def test_the_last_row_of_a_partition_can_be_deleted(spark, table):
     table.upsert(small_table(spark, [("A", MARCH, None, True)], f"{SCHEMA}, deleted boolean"))
     assert_rows(table.read(), [("A", JANUARY, 1), (None, JANUARY, 1)])

@@ -18,9 +18,12 @@ from tests.support import assert_matches_sql, assert_rows, day, rows_of, run_sql
 JOBS = {
     "files": (lambda spark, _, to: bars.FileIngest(spark, to), bars.STREAM_FILE_INGEST_SQL),
     "latest": (lambda spark, _, to: bars.LatestBars(spark, to), bars.STREAM_LATEST_BARS_SQL),
-    "windows": (lambda spark, _, to: bars.FeedWindows(spark, to), bars.STREAM_FEED_WINDOWS_SQL),
+    "windows": (
+        lambda spark, _, to: bars.FeedWindows(spark, to, period="day"),
+        bars.STREAM_FEED_WINDOWS_SQL,
+    ),
     "market": (
-        lambda spark, _, to: analytics.MarketReturn(spark, to),
+        lambda spark, _, to: analytics.MarketReturn(spark, to, period="day"),
         analytics.STREAM_MARKET_RETURN_SQL,
     ),
     "labels": (
