@@ -128,6 +128,13 @@ def test_the_later_line_and_the_later_file_win(spark, tmp_path):
     assert_rows(closes, [("AAA", 12.0), ("BBB", 6.0)])
 
 
+def test_a_file_with_another_header_is_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(PRICES_CSV)
+    (tmp_path / "b.csv").write_text(PRICES_CSV.replace("Close,Open", "Open,Close"))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_prices(spark, str(tmp_path)).collect()
+
+
 def test_a_table_is_exposed_under_its_view_name(spark, tmp_path):
     (tmp_path / "prices.csv").write_text(PRICES_CSV)
     table = read_table(spark, str(tmp_path), view="quotes")
