@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own JVM, as with a ``local[8]`` master."""
@@ -53,6 +55,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """:func:`materialize`, after which Spark frees the shuffles that led to the result.
+
+    Without this they occupy the executors' disks until the next garbage collection.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
