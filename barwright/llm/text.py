@@ -35,8 +35,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a plain alias into later filters and lambdas, where a costly expression would
     run once per array element. It does not look through a generator.
     """
-    fields = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.withColumn("_values", values).select(*rows.columns, F.inline(F.array("_values")))
 
 
 def document_key(*more: str) -> Column:
