@@ -5,12 +5,33 @@ from pyspark.sql import functions as F
 
 from barwright.llm.chat import rotate_perspectives
 from barwright.llm.decontamination import find_contamination
+from barwright.llm.jaccard_join import jaccard_join
+from barwright.llm.language_model import score_texts
 from barwright.llm.licenses import scan_licenses
 from barwright.llm.mixing import cyclic_weights, plan_mix
+from barwright.llm.quality_classifier import fit_quality, score_quality
 from barwright.llm.quality_rules import judge_quality
-from barwright.llm.tables import read_corpus_table
+from barwright.llm.tables import TEST_FOLD, in_fold, read_corpus_table, training_labels
+from barwright.llm.token_counts import count_tokens, load_tokenizer
+from barwright.llm.toxicity import fit_toxicity, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+TOKENIZER_FILE, TOKEN_LIMIT = "word_bpe_49k.json", 2048
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by words (``base_score``) and by trigrams (``score``).
+
+    One document in five is ``held_out`` of the counts.
+    """
+    return score_texts(read_corpus_table(spark, data_dir, "documents"), ~in_fold(1)).select(
+        "doc_id",
+        (~F.col("trains")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        *("score", "perplexity"),
+    )
 
 
 def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +50,76 @@ def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is ``over_limit`` for one context."""
+    tokenizer = load_tokenizer(TOKENIZER_FILE, tokenizer_dir)
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def license_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's canonical digest, the licence that it is, and the notices that it has."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links at a similarity of 0.9 on three-word shingles."""
+    joined = jaccard_join(read_corpus_table(spark, data_dir, "documents"), 3, 0.9)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ')
+                                    FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS s
+    FROM texts WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b ON a.s = b.s AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
+       (SELECT min(origin) FROM reached WHERE doc_id = d.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+FROM documents d
+"""
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered from each speaker's side, with the spans to train on."""
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans; the labels of one in five are held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return _with_verdict(score_toxicity(documents, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good; the labels of one in five are held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = fit_quality(documents, training_labels(spark, data_dir, "quality"))
+    return _with_verdict(score_quality(documents, model), GOOD_FROM)
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", in_fold(TEST_FOLD).alias("held_out"), "score", predicted, *details)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document when sources weigh 5, 2 and 1 in turn."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))

@@ -9,6 +9,8 @@ CORPUS_SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# The fold whose labels no classifier learns from.
+TEST_FOLD = 0
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +21,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the checksum of ``doc_id`` leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``doc_id`` and the column ``name`` of the labels as ``label``, outside the test fold."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(TEST_FOLD))
+    return labels.select("doc_id", F.col(name).alias("label"))
