@@ -52,7 +52,7 @@ def forward_backward(
 
 
 def fit_crf(
-    texts: Sequences, tags: np.ndarray, text_weights: np.ndarray, l2: float = 0.1, steps: int = 40
+    texts: Sequences, tags: np.ndarray, text_weights: np.ndarray, l2: float = 0.5, steps: int = 30
 ) -> ChainCrf:
     """Maximise the weighted likelihood of ``tags``, one boolean per token, by resilient steps.
 

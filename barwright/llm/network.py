@@ -29,7 +29,7 @@ class Network(NamedTuple):
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The calibrated probability of class 1 for each row."""
-        return _sigmoid(self.layers(features)[2] / self.temperature)
+        return sigmoid(self.layers(features)[2] / self.temperature)
 
 
 def fit_network(
@@ -64,7 +64,7 @@ def fit_network(
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step, rows in enumerate(random.choice(np.flatnonzero(~calibrates), (steps, _BATCH_ROWS)), 1):
         inputs, hidden, logits = network.layers(features[rows])
-        error = weights[rows] * (_sigmoid(logits) - labels[rows]) / len(rows)
+        error = weights[rows] * (sigmoid(logits) - labels[rows]) / len(rows)
         blame = np.outer(error, network.output_weights) * (hidden > 0)
         gradients = inputs.T @ blame, blame.sum(axis=0), error @ hidden, error.sum()
         rate = 0.01 * (1 - step / (steps + 1))
@@ -93,5 +93,6 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float(_TEMPERATURES[losses.argmin()])
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The probability that log odds stand for, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

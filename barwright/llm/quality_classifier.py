@@ -24,6 +24,7 @@ from barwright.models.passes import summed
 _PORTION_BYTES, _PORTION_ROWS = 2**20, 512
 _SHAPES = 1024
 _INDEX_ENTRIES = 4
+_PRIOR_WORDS = 16
 
 # For a word's shape, digits, capitals, small letters and bytes beyond ASCII are one kind each.
 _KIND = np.arange(256, dtype=np.uint64)
@@ -38,19 +39,22 @@ class WordVectors(NamedTuple):
     vectors: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean word vector, and the logarithms of its norm and of the words pooled.
+        """Per text: the mean word vector, and three numbers that a mean forgets.
 
-        Varied words cancel out, so a long vector for many words shows repetition.
+        They are the text's length and the shares of its words that echo the one before and any one
+        before. Short texts are drawn towards zero, since a few words say little.
         """
-        pooled = np.zeros((len(texts), self.vectors.shape[1] + 2))
+        height, dimensions = self.vectors.shape
+        pooled = np.zeros((len(texts), dimensions + 3))
         for part in portions(texts, _PORTION_BYTES, _PORTION_ROWS):
-            rows, bounds = _rows(self.vocabulary, texts[part])
-            lengths, height = np.diff(bounds), len(self.vectors)
-            uses = np.bincount(owners(bounds) * height + rows, minlength=len(lengths) * height)
-            mean = uses.reshape(-1, height).astype(float) @ self.vectors
-            mean /= np.maximum(lengths, 1)[:, None]
-            spread = np.log1p(lengths * (mean**2).sum(axis=1))
-            pooled[part] = np.column_stack([mean, spread, np.log1p(lengths)])
+            words = _look_up(self.vocabulary, texts[part])
+            text, n = words["text"].to_numpy(), len(texts[part])
+            uses = np.bincount(text * height + words["row"], minlength=n * height).reshape(n, height)
+            recurs = words.duplicated(["text", "hash"]).to_numpy()
+            echoes = recurs & (np.roll(words["hash"], 1) == words["hash"].to_numpy())
+            sums = [uses.astype(float) @ self.vectors, *(np.bincount(text, x, n) for x in (echoes, recurs))]
+            lengths = np.bincount(text, minlength=n)[:, None]
+            pooled[part] = np.hstack([np.column_stack(sums) / (lengths + _PRIOR_WORDS), np.log1p(lengths)])
         return pooled
 
 
@@ -95,8 +99,8 @@ def word_vectors(
     def add_neighbours(batch: pa.RecordBatch) -> np.ndarray:
         sums, uses = np.zeros(height * dimensions), np.zeros(height)
         for part in portions(batch["text"], _PORTION_BYTES):
-            rows, bounds = _rows(vocabulary, batch["text"][part])
-            adjacent = np.diff(owners(bounds)) == 0
+            words = _look_up(vocabulary, batch["text"][part])
+            rows, adjacent = words["row"].to_numpy(), np.diff(words["text"]) == 0
             left, right = rows[:-1][adjacent], rows[1:][adjacent]
             # Rotating the index vector of a left neighbour keeps the two sides apart.
             for word, neighbour, seen in ((left, right, places), (right, left, (places + 1) % dimensions)):
@@ -145,12 +149,13 @@ def _vocabulary(texts: pa.Array, size: int) -> np.ndarray:
     return hashes[np.argsort(-counts, kind="stable")[: min(size, np.count_nonzero(counts >= 5))]]
 
 
-def _rows(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vector row of each word of ``texts``, and the bounds between the texts."""
+def _look_up(vocabulary: np.ndarray, texts: pa.Array) -> pd.DataFrame:
+    """Each word of ``texts`` in order: the number of its ``text``, its ``hash`` and its ``row``."""
     words = split_words(texts)
-    rows = pd.Index(vocabulary).get_indexer(words.hashes())
+    hashes = words.hashes()
+    rows = pd.Index(vocabulary).get_indexer(hashes)
     starts, ends = words.starts[rows < 0], words.ends[rows < 0]
     length = np.minimum((ends - starts) // 3, 7).astype(np.uint64)
     shape = _KIND[words.data[starts]] << 16 | _KIND[words.data[ends - 1]] << 8 | length
     rows[rows < 0] = len(vocabulary) + scramble(shape) % _SHAPES
-    return rows, words.bounds
+    return pd.DataFrame({"text": owners(words.bounds), "hash": hashes, "row": rows})

@@ -2,7 +2,8 @@
 
 Labels say which documents are toxic, not where. So tokens are labelled first: those in toxic
 documents that carry a *marker*, a word or word part that clean documents hardly ever have. The
-field is fitted to these tokens, and its marginals give both the offending offsets and the score.
+field is fitted to these tokens. Its marginals give the offending offsets, and their sums, scaled
+to a probability on the document labels, give the score.
 """
 
 import string
@@ -17,18 +18,19 @@ from pyspark.sql import functions as F
 
 from barwright.llm import batches
 from barwright.llm.crf import ChainCrf, Sequences, fit_crf
-from barwright.llm.labelled import SampleBound, labelled_sample
+from barwright.llm.labelled import Sample, SampleBound, labelled_sample
+from barwright.llm.network import sigmoid
 
 _PORTION_BYTES = 2 * 2**20
 _WORD_BYTE = batches.byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 # The lengths, in bytes, of the beginnings and endings of a word that are features of it.
 _PREFIXES, _SUFFIXES = range(3, 11), range(4, 6)
 # Lower marginals are background, which would otherwise add up in a long text.
-_LEAST_EVIDENCE = 0.1
+_BACKGROUND = 0.1
 
 # A marker is so many times as common in toxic texts, and in so many of them. The log-likelihood
 # ratio of that must be decisive, or good in the texts that no other marker explains.
-_ENRICHMENT, _LEAST_TEXTS, _DECISIVE, _GOOD = 20, 3, 18.0, 11.0
+_ENRICHMENT, _LEAST_TEXTS, _DECISIVE, _GOOD = 10, 3, 18.0, 11.0
 
 
 class Tokens(NamedTuple):
@@ -39,9 +41,16 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
+class ToxicityModel(NamedTuple):
+    """The tagger, and the logistic weights that turn a text's summed marginals into its score."""
+
+    tagger: ChainCrf
+    scale: np.ndarray
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
-) -> ChainCrf:
+) -> ToxicityModel:
     """Fit the tagger on a sample, within ``bound``, of the texts that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. If the sample shows no marker, as without
@@ -49,13 +58,17 @@ def fit_toxicity(
     """
     sample = labelled_sample(documents, labels, bound)
     texts = tokenize(sample.texts).sequences
-    return fit_crf(texts, label_tokens(texts, sample.labels == 1), sample.weights)
+    tags = label_tokens(texts, sample.labels == 1)
+    tagger = fit_crf(texts, tags, sample.weights)
+    if not tags.any():
+        return ToxicityModel(tagger, np.array([-np.inf, 0, 0, 0]))
+    return ToxicityModel(tagger, _fit_scale(_aggregate(texts, tagger.marginals(texts)), sample))
 
 
-def toxicity_of(text: Column, model: ChainCrf) -> Column:
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """A struct of ``score`` and ``spans``, which depends on the text alone.
 
-    The score is the chance that any suspect token is toxic, and 0 for a null or wordless text.
+    The score is the probability that the text is toxic, and 0 for a null or wordless text.
     Spans are runs of tokens that are likelier toxic than not: ``start`` and ``end`` in code points
     from 0, and the greatest marginal as ``probability``.
     """
@@ -68,13 +81,13 @@ def toxicity_of(text: Column, model: ChainCrf) -> Column:
     return tag(text)
 
 
-def score_toxicity(documents: DataFrame, model: ChainCrf) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``spans`` of every row; see :func:`toxicity_of`."""
     tagged = documents.select("doc_id", toxicity_of(F.col("text"), model).alias("toxicity"))
     return tagged.select("doc_id", "toxicity.*")
 
 
-def drop_toxic(documents: DataFrame, model: ChainCrf, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, null and empty texts among them."""
     return documents.where(toxicity_of(F.col("text"), model)["score"] < threshold)
 
@@ -159,13 +172,37 @@ def _is_original(texts: Sequences, sketch_size: int = 16) -> np.ndarray:
     return np.array(original, bool)
 
 
-def _tag(texts: pa.Array, model: ChainCrf) -> pa.StructArray:
+def _aggregate(texts: Sequences, marginal: np.ndarray) -> np.ndarray:
+    """Per text: 1, its suspect words, its all but certain ones, and its length, on log scales.
+
+    A word counts once however often it is repeated. One doubtful word says less in a long text.
+    """
+    n = len(texts.bounds) - 1
+    suspect = np.flatnonzero(marginal > _BACKGROUND)
+    text = np.searchsorted(texts.bounds, suspect, "right") - 1
+    pairs, pair = np.unique(text << 32 | texts.words[suspect], return_inverse=True)
+    peak = np.zeros(len(pairs))
+    np.maximum.at(peak, pair, marginal[suspect])
+    sums = [np.bincount(pairs >> 32, peak**power, n) for power in (1, 8)]
+    return np.column_stack([np.ones(n), *np.log1p([*sums, np.diff(texts.bounds) / 256])])
+
+
+def _fit_scale(features: np.ndarray, sample: Sample, l2: float = 0.1) -> np.ndarray:
+    scale = np.zeros(features.shape[1])
+    for _ in range(30):
+        p = sigmoid(features @ scale)
+        hessian = features.T * (sample.weights * p * (1 - p)) @ features + l2 * np.eye(len(scale))
+        gradient = features.T @ (sample.weights * (sample.labels - p)) - l2 * scale
+        scale += np.linalg.solve(hessian, gradient)
+    return scale
+
+
+def _tag(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     sequences, ranges, offsets = tokenize(texts)
-    marginal, owner = model.marginals(sequences), batches.owners(sequences.bounds)
-    peak, innocence = np.zeros(len(texts)), np.ones(len(texts))
-    np.maximum.at(peak, owner, marginal)
-    suspect = marginal >= _LEAST_EVIDENCE
-    np.multiply.at(innocence, owner[suspect], 1 - marginal[suspect])
+    marginal, owner = model.tagger.marginals(sequences), batches.owners(sequences.bounds)
+    logits = (_aggregate(sequences, marginal) * model.scale).sum(axis=1)
+    # Rounding hides the last bits, which depend on where a text lies in its batch.
+    score = sigmoid(logits).round(10) * (np.diff(sequences.bounds) > 0)
 
     # Spans are runs of toxic tokens in the way that words are runs of letters.
     _, first, after, bounds = batches.runs(marginal, sequences.bounds, marginal >= 0.5)
@@ -181,4 +218,4 @@ def _tag(texts: pa.Array, model: ChainCrf) -> pa.StructArray:
         "probability": np.maximum.reduceat(marginal, first),
     }
     listed = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.record_batch(spans).to_struct_array())
-    return pa.record_batch({"score": np.maximum(peak, 1 - innocence), "spans": listed}).to_struct_array()
+    return pa.record_batch({"score": score, "spans": listed}).to_struct_array()
