@@ -76,8 +76,8 @@ def plan_of(table: DataFrame) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

@@ -46,14 +46,14 @@ def check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="class")
 def started(request, spark, awkward, empty):
     """The class's selected cases, four at a time, as one on small tables leaves the cores idle."""
-    folders = {"faults": awkward, "empty": empty, "sample": sample_data("sf0.01")}
+    folders = {"faults": awkward, "empty": empty}
     cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
     # Two runs of one query would share its view or database table.
     turns = {name: Lock() for name in QUERIES}
 
     def run(name: str, data: str) -> None:
         with turns[name]:
-            check(spark, name, folders[data])
+            check(spark, name, folders.get(data) or sample_data(data))
 
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
@@ -63,7 +63,7 @@ def started(request, spark, awkward, empty):
 class TestAgainstSql:
     @pytest.mark.parametrize(
         ("data", "name"),
-        [*product(["faults", "empty"], QUERIES), *product(["sample"], MAIN_QUERIES)],
+        [*product(["faults", "empty"], QUERIES), *product(["sf0.01"], MAIN_QUERIES)],
     )
     def test_query(self, started, data, name):
         started[name, data].result()
