@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import extend_hash, owners
-from barwright.llm.blocks import Block, Lookup, count_in_corpus, map_blocks, store_blocks
+from barwright.llm.blocks import (
+    BLOCK_BYTES,
+    Block,
+    Lookup,
+    count_in_corpus,
+    map_blocks,
+    store_blocks,
+)
 
 # The hashes that stand for the beginning and the end of a text.
 _MARKS = np.array([0x5BD1E9955BD1E995, 0x27D4EB2F165667C5], np.uint64)
@@ -94,7 +101,11 @@ class Automaton(NamedTuple):
 
 
 def score_texts(
-    documents: DataFrame, trains: Column, order: int = 3, smoothing: Smoothing = Smoothing()
+    documents: DataFrame,
+    trains: Column,
+    order: int = 3,
+    smoothing: Smoothing = Smoothing(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the documents for which ``trains`` is true, and score all of them.
 
@@ -108,11 +119,12 @@ def score_texts(
 
     A null or empty text is the end mark alone. Repeated rows are each learned from and scored.
     Without training rows every token is the unknown word, and every score is 0.
+    ``block_bytes`` bounds the text that a task holds at a time and does not affect the result.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    row = F.struct(F.col("doc_id").cast("bigint").alias("id"), trains.eqNullSafe(True).alias("trains"))
-    blocks = store_blocks(documents.select(row.alias("row"), "text"))
+    fields = F.col("doc_id").cast("bigint").alias("id"), trains.eqNullSafe(True).alias("trains")
+    blocks = store_blocks(documents.select(F.struct(*fields).alias("row"), "text"), block_bytes)
     counts = [count_in_corpus(blocks, partial(_count, length=n + 1)) for n in range(order)]
     distinct, total = counts[0].answers.agg(F.sum("distinct"), F.sum("total")).first()
 
