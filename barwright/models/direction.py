@@ -32,12 +32,15 @@ class DirectionModel:
     """A fitted classifier. A label that it never saw has no entry and gets probability 0.
 
     Each label's ``weights`` are its intercept and then one weight per unscaled feature.
-    ``examples`` counts each label's training examples.
+    ``examples`` counts each label's training examples. A model that was just fitted also tells the
+    ``passes`` that it took and its mean ``training_loss``.
     """
 
     features: Sequence[str]
     weights: Mapping[str, Sequence[float]]
     examples: Mapping[str, int]
+    passes: int | None = None
+    training_loss: float | None = None
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Create or replace a Parquet table of the model, with one row per label."""
@@ -64,21 +67,22 @@ def direction_examples(series: DataFrame) -> DataFrame:
     return drop_incomplete(labelled, PRICES)
 
 
-def _score(weights: Sequence[float], features: Sequence[str]) -> Column:
-    terms = (float(weight) * F.col(name) for weight, name in zip(weights[1:], features))
-    return sum(terms, F.lit(float(weights[0])))
+def _score(weights: Sequence[float | Column], features: Sequence[str]) -> Column:
+    terms = (F.col(name) * weight for weight, name in zip(weights[1:], features))
+    return sum(terms, F.lit(weights[0]))
 
 
 def fit_direction_model(
     train: DataFrame, features: Sequence[str] = PRICES, penalty: float = 0.0
 ) -> DirectionModel:
-    """Fit the classifier on labelled examples. They are read twice, so materialize them."""
+    """Fit the classifier on labelled examples. Materialize them, as they are read again."""
     counts = dict(sorted(train.groupBy("label").count().collect()))
     if not counts:
         return DirectionModel(tuple(features), {}, {})
     numbered = train.select(encode_label(F.col("label"), list(counts)).alias("label"), *features)
-    weights = fit_logistic(numbered, list(counts.values()), penalty)
-    return DirectionModel(tuple(features), dict(zip(counts, weights.tolist())), counts)
+    fit = fit_logistic(numbered, list(counts.values()), penalty)
+    weights = dict(zip(counts, fit.weights.tolist()))
+    return DirectionModel(tuple(features), weights, counts, fit.passes, fit.loss)
 
 
 def predict_direction(model: DirectionModel, rows: DataFrame) -> DataFrame:

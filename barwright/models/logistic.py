@@ -4,15 +4,21 @@ MLlib's ``LogisticRegression`` does not do for raw prices. They are almost equal
 its gradient steps need a hundred passes and more. And one bad tick can push a probability below
 what a double holds, at which its search stops well short of the best model. Newton's method does
 not mind correlated features, and the loss is computed here from logarithms throughout.
+
+One absurd price would still own the Hessian and make the first point look like the best. So the
+fit begins with such rows *damped*: scaled down to a limit, which keeps the class that they favour
+and softens the penalty for missing it. The limit is raised until the true loss of all rows is as
+low as the damped one.
 """
 
-import warnings
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.models.passes import summed
 from barwright.workspace import materialize
@@ -22,21 +28,50 @@ _STRIDES = np.array([0.2, 0.5, 1.0, 2.0, 5.0])
 # If none of them lowers the loss, the next pass tries the step shortened by this factor.
 _RETREAT = 0.02
 _CONVERGED = 1e-7
-_MAX_PASSES = 100
+_MAX_PASSES = 200
+# The limits, as multiples of a typical row's largest feature.
+_DAMPING_LIMITS = 10.0 ** np.arange(4, 13)
+_SAME_LOSS = 1e-6
+
+
+class Fit(NamedTuple):
+    """Weights, their mean log loss on the undamped rows with any penalty, and the passes taken."""
 
+    weights: np.ndarray
+    loss: float
+    passes: int
 
-def fit_logistic(examples: DataFrame, counts: Sequence[int], penalty: float = 0.0) -> np.ndarray:
+
+def fit_logistic(examples: DataFrame, counts: Sequence[int], penalty: float = 0.0) -> Fit:
     """The weights with the least mean log loss: per class, an intercept and one per feature.
 
     ``examples`` has the class number from 0 and then the features; ``counts`` has each class's
     size. The first class is the baseline, with weights of 0. ``penalty`` is that of a ridge.
+    Raises ``ArithmeticError`` rather than return an unfinished fit.
     """
-    weights = np.zeros((len(counts), len(examples.columns)))
-    weights[:, 0] = np.log(np.divide(counts, counts[0]))
-    if len(counts) > 1:
-        blocks = materialize(examples.mapInArrow(_pack, "block binary"))
-        weights[1:] = _descend(blocks, sum(counts), weights[1:], penalty)
-    return weights
+    start = np.zeros((len(counts), len(examples.columns)))
+    start[:, 0] = np.log(np.divide(counts, counts[0]))
+    if len(counts) == 1:
+        return Fit(start, 0.0, 0)
+    sizes = [F.lit(1.0), *map(F.abs, examples.columns[1:])]
+    typical, *largest = examples.agg(
+        F.exp(F.avg(F.log(F.greatest(*sizes)))), *map(F.max, sizes)
+    ).first()
+    blocks = materialize(examples.mapInArrow(_pack, "block binary"))
+    descend = partial(_descend, blocks, sum(counts), np.maximum(largest, 1.0), penalty)
+
+    fits, weights = [], start[1:]
+    for multiple in _DAMPING_LIMITS:
+        fit, damped_loss = descend(weights, typical * multiple)
+        fits.append(fit)
+        weights = fit.weights
+        if abs(fit.loss - damped_loss) < _SAME_LOSS:
+            break
+    else:
+        # Absurd rows that contradict each other leave their features no weight, as at the start.
+        fits.append(descend(start[1:], np.inf)[0])
+    best = min(fits, key=lambda fit: fit.loss)
+    return Fit(np.vstack([start[0], best.weights]), best.loss, sum(fit.passes for fit in fits))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,58 +81,85 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [matrix.tobytes()]})
 
 
-def _descend(blocks: DataFrame, examples: int, weights: np.ndarray, penalty: float) -> np.ndarray:
-    ridge = np.full_like(weights, penalty)
+def _descend(
+    blocks: DataFrame,
+    examples: int,
+    largest: np.ndarray,
+    penalty: float,
+    weights: np.ndarray,
+    limit: float,
+) -> tuple[Fit, float]:
+    """The best fit with rows damped to ``limit``, from ``weights`` on, and its damped loss."""
+    # Features are measured in units of their largest value, so that their squares cannot overflow.
+    units = np.minimum(largest, limit)
+    ridge = np.full_like(weights, penalty) / units / units
     ridge[:, 0] = 0
     ridge, size = ridge.ravel(), weights.size
 
-    least, gradient, step = np.inf, np.zeros(size), np.zeros(size)
-    trials = weights[None]
-    for _ in range(_MAX_PASSES):
-        measured = summed(blocks, partial(_measure, trials)) / examples
-        losses = measured[:, 0] + trials.reshape(-1, size) ** 2 @ ridge / 2
-        losses[~np.isfinite(measured).all(axis=1)] = np.inf
+    least, true_loss, gradient, step = np.inf, np.inf, np.zeros(size), np.zeros(size)
+    trials = (weights * units)[None]
+    for passes in range(1, _MAX_PASSES + 1):
+        measured = summed(blocks, partial(_measure, trials, units, limit)) / examples
+        flat = trials.reshape(-1, size)
+        true_losses, losses = measured[:, :2].T + (flat * ridge * flat).sum(axis=1)
+        losses[~np.isfinite(measured[:, 1:]).all(axis=1)] = np.inf
         best = losses.argmin()
         if losses[best] < least:
-            least, weights = losses[best], trials[best]
-            gradient = measured[best, 1 : 1 + size] + ridge * weights.ravel()
-            step = _solve(measured[best, 1 + size :].reshape(size, size) + np.diag(ridge), gradient)
+            least, true_loss, weights = losses[best], true_losses[best], trials[best]
+            gradient = measured[best, 2 : 2 + size] + ridge * weights.ravel()
+            step = _solve(measured[best, 2 + size :].reshape(size, size) + np.diag(ridge), gradient)
+        elif least == np.inf:
+            break
         else:
             step = step * _RETREAT
         if gradient @ step < _CONVERGED:
-            break
+            return Fit(weights / units, float(true_loss), passes), least
         trials = weights - _STRIDES[:, None, None] * step.reshape(weights.shape)
-    if least == np.inf or gradient @ step >= _CONVERGED:
-        warnings.warn("the logistic regression did not converge", stacklevel=2)
-    return weights
+    raise ArithmeticError(f"the logistic regression did not converge in {passes} passes")
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """The Newton step, also where features are redundant or of very different sizes."""
     scale = np.sqrt(np.diag(hessian))
     scale[scale == 0] = 1
-    return np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+    return np.linalg.lstsq(hessian / scale / scale[:, None], gradient / scale)[0] / scale
 
 
-def _measure(trials: np.ndarray, blocks: pa.RecordBatch) -> np.ndarray:
-    """Per trial of weights, one row: the summed loss, its gradient and its Hessian."""
-    matrices = (np.frombuffer(block.as_py()) for block in blocks["block"])
-    return sum(_measure_block(trials, matrix.reshape(trials.shape[2], -1)) for matrix in matrices)
+def _measure(
+    trials: np.ndarray, units: np.ndarray, limit: float, blocks: pa.RecordBatch
+) -> np.ndarray:
+    """Per trial of weights, one row: the true loss, the damped loss, its gradient and Hessian."""
+    matrices = (np.frombuffer(block.as_py()).reshape(len(units), -1) for block in blocks["block"])
+    with np.errstate(over="ignore", invalid="ignore"):
+        return sum(_measure_block(trials, units, limit, matrix) for matrix in matrices)
 
 
-def _measure_block(trials: np.ndarray, block: np.ndarray) -> np.ndarray:
-    is_class = block[0] == np.arange(1, trials.shape[1] + 1)[:, None]
+def _measure_block(
+    trials: np.ndarray, units: np.ndarray, limit: float, block: np.ndarray
+) -> np.ndarray:
+    is_class = block[0] == np.arange(trials.shape[1] + 1)[:, None]
     x = np.vstack([np.ones_like(block[0]), block[1:]])
+    damping = np.maximum(np.abs(x).max(axis=0) / limit, 1)
+    x = x / damping / units[:, None]
 
     # The axes are trial, class and example. The baseline class has the score 0.
-    scores = trials @ x
-    top = scores.max(axis=1, keepdims=True, initial=0)
-    odds = np.exp(scores - top)
-    total = odds.sum(axis=1, keepdims=True) + np.exp(-top)
-    p = odds / total
-
-    loss = (top + np.log(total)).sum(axis=(1, 2)) - (scores * is_class).sum(axis=(1, 2))
-    gradient = (p - is_class) @ x.T
+    scores = np.pad(trials, ((0, 0), (1, 0), (0, 0))) @ x
+    scores -= scores.max(axis=1, keepdims=True)
+    p, losses = _softmax(scores, is_class)
+    damped = damping > 1
+    undamped = _softmax(scores[..., damped] * damping[damped], is_class[:, damped])[1]
+    true_loss = losses.sum(axis=1, where=~damped) + undamped.sum(axis=1)
+
+    p = p[:, 1:]
+    gradient = (p - is_class[1:]) @ x.T
     curvature = p[:, :, None] * (np.eye(p.shape[1])[:, :, None] - p[:, None])
     hessian = np.tensordot(curvature, x[:, None] * x, axes=(-1, -1)).swapaxes(2, 3)
-    return np.column_stack([part.reshape(len(trials), -1) for part in (loss, gradient, hessian)])
+    parts = true_loss, losses.sum(axis=1), gradient, hessian
+    return np.column_stack([part.reshape(len(trials), -1) for part in parts])
+
+
+def _softmax(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities and each example's log loss, from scores of which the greatest is 0."""
+    odds = np.exp(scores)
+    total = odds.sum(axis=1)
+    return odds / total[:, None], np.log(total) - np.where(is_class, scores, 0).sum(axis=1)

@@ -29,7 +29,7 @@ def direction_classifier_job(
 
     ``source`` is a data folder or CSV with a header. Each run replaces these Parquet tables under
     ``output_dir``: ``test_predictions`` with raw scores and label numbers, ``metrics`` with the
-    accuracy and test error, and the saved ``model``.
+    accuracy, the test error and the fit's passes and training loss, and the saved ``model``.
     """
     output_dir = output_dir or new_folder(spark, "direction-classifier")
     examples = _examples(spark, source)
@@ -42,7 +42,11 @@ def direction_classifier_job(
         "predicted_index": encode_label(F.col("predicted_label"), labels),
     }
     test = predictions.where("NOT is_train").drop("is_train").withColumns(numbers)
-    metrics = materialize(direction.classification_metrics(test))
+    fit = {
+        "passes": F.lit(model.passes).cast("int"),
+        "training_loss": F.lit(model.training_loss).cast("double"),
+    }
+    metrics = materialize(direction.classification_metrics(test).withColumns(fit))
     run_together(
         spark,
         [

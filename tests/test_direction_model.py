@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from barwright import sql_fragments as sql
 from barwright.functions.prices import DIRECTIONS
+from barwright.models import logistic
 from barwright.models.direction import (
     PROBABILITIES,
     SCORES,
@@ -52,6 +53,8 @@ def test_job_gives_the_probabilities_of_the_best_model(
     assert set(found["test_accuracy"]) == {accuracy}
     metrics = spark.read.parquet(f"{tmp_path}/metrics")
     assert_rows(metrics.select("accuracy", "test_error"), [(accuracy, 1 - accuracy)])
+    least = brute_force.log_loss(examples[examples["is_train"]], best_weights)
+    assert_rows(metrics.selectExpr("passes BETWEEN 2 AND 30", "training_loss"), [(True, least)], 1e-5)
 
     scored = spark.read.parquet(f"{tmp_path}/test_predictions").toPandas()
     by_frequency = examples["label"].value_counts().index
@@ -84,6 +87,35 @@ def test_bad_ticks_do_not_stall_the_fit(spark, examples):
     assert brute_force.log_loss(train, weights) < least + 1e-5
 
 
+@pytest.mark.parametrize("price", [1e10, 1e15, 1e160])
+@pytest.mark.parametrize("column", PRICES)
+def test_one_absurd_price_does_not_stall_the_fit(spark, examples, column, price):
+    train = examples[["label", *PRICES]].copy()
+    best = brute_force.best_direction_weights(train)
+    # The price is corrupted on a bar whose label it favours, so the best weights remain reachable.
+    favoured = DIRECTIONS[best[:, 1 + PRICES.index(column)].argmax()]
+    train.loc[train.index[train["label"] == favoured][0], column] = price
+    model = fit_direction_model(spark.createDataFrame(train).coalesce(2))
+    loss = brute_force.log_loss(train, np.array([model.weights[label] for label in DIRECTIONS]))
+    assert loss == pytest.approx(model.training_loss)
+    assert loss < brute_force.log_loss(train, best) + 1e-4
+
+
+def test_absurd_prices_that_contradict_each_other(spark, examples):
+    train = examples[["label", *PRICES]].copy()
+    without = train.assign(high_price=0.0)
+    train.loc[train.drop_duplicates("label").index, "high_price"] = 1e160
+    model = fit_direction_model(spark.createDataFrame(train).coalesce(1))
+    least = brute_force.log_loss(without, brute_force.best_direction_weights(without))
+    assert model.training_loss < least + 1e-3
+
+
+def test_an_unfinished_fit_raises(spark, examples, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_direction_model(spark.createDataFrame(examples[["label", *PRICES]]))
+
+
 @pytest.mark.parametrize(
     ("labels", "closes", "p_up"),
     [
