@@ -5,7 +5,7 @@ so any chain of these operators costs one shuffle and one sort.
 """
 
 from datetime import date
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from barwright.functions.prices import direction_label
 from barwright.operators.bars import drop_incomplete
 from barwright.operators.joins import join_lookup
 from barwright.operators.ordering import top_k, with_place
+from barwright.workspace import materialize
 
 SMA_LENGTH = 10
 _SPARE_DAYS = 14
@@ -115,32 +116,37 @@ def trading_calendar(series: DataFrame) -> DataFrame:
     return with_place(series.select("trade_date").distinct(), ["trade_date"], "day_no")
 
 
-def first_date(bars: DataFrame) -> date | None:
-    """The earliest date of any bar."""
-    return bars.agg(F.min("trade_date")).first()[0]
+class Changes(NamedTuple):
+    """Each changed ``ticker`` with the date that it has ``changed_from``, and the earliest date."""
 
+    tickers: DataFrame
+    earliest: date | None
 
-def since(bars: DataFrame, first: date | None, depth: int) -> DataFrame:
-    """Enough bars, or versions of bars, for windows of ``depth`` bars from the date ``first`` on.
-
-    For most tickers the weeks before that date hold enough. Only those that are new, thin or back
-    from a halt also fetch older bars, so the bulk of a long history is not shuffled.
-    """
-    day, start = F.col("trade_date"), date_literal(first)
-    is_recent = day >= F.date_sub(start, 2 * depth + _SPARE_DAYS)
-    lacks_bars = (F.count_distinct(F.when(day < start, day)) < depth) & (F.max(day) >= start)
-    tickers = bars.where(is_recent).groupBy("ticker").agg(lacks_bars.alias("lacks_bars"))
-    short = tickers.where("lacks_bars").select("ticker")
-    older = join_lookup(bars.where(~is_recent), short, ["ticker"], "left_semi")
-    return bars.where(is_recent).unionByName(older)
 
+def first_changes(changed: DataFrame) -> Changes:
+    """Where the series of each ticker among the ``changed`` bars begins to differ."""
+    tickers = materialize(changed.groupBy("ticker").agg(F.min("trade_date").alias("changed_from")))
+    return Changes(tickers, tickers.agg(F.min("changed_from")).first()[0])
 
-def first_changes(changed: DataFrame) -> DataFrame:
-    """Per ticker among the ``changed`` bars: the earliest ``trade_date`` that changed."""
-    return changed.groupBy("ticker").agg(F.min("trade_date").alias("trade_date"))
 
+def since(bars: DataFrame, changes: Changes, depth: int) -> DataFrame:
+    """Enough bars, or versions of bars, to redo windows of ``depth`` bars after the ``changes``.
 
-def affected_by(bars: DataFrame, changes: DataFrame) -> DataFrame:
-    """The bars of a series that are dated on or after their ticker's :func:`first_changes`."""
-    starts = changes.withColumnRenamed("trade_date", "changed_from")
-    return bars.join(starts, "ticker").where("trade_date >= changed_from").drop("changed_from")
+    Unchanged tickers are left out, and for most others the weeks before their own first change
+    hold enough. Only those that are new, thin or back from a halt also fetch older bars.
+    """
+    day, start, margin = F.col("trade_date"), F.col("changed_from"), 2 * depth + _SPARE_DAYS
+    scanned = bars.where(day >= F.date_sub(date_literal(changes.earliest), margin))
+    is_recent = day >= F.date_sub(start, margin)
+    recent = join_lookup(scanned, changes.tickers, ["ticker"]).where(is_recent)
+    lacks_bars = F.count_distinct(F.when(day < start, day)) < depth
+    tickers = recent.groupBy("ticker", "changed_from").agg(lacks_bars.alias("lacks_bars"))
+    older = join_lookup(bars, tickers.where("lacks_bars"), ["ticker"]).where(~is_recent)
+    return recent.select(*bars.columns).union(older.select(*bars.columns))
+
+
+def affected_by(bars: DataFrame, changes: Changes) -> DataFrame:
+    """The bars of a series that are dated on or after their ticker's first change."""
+    scanned = bars.where(F.col("trade_date") >= date_literal(changes.earliest))
+    dated = join_lookup(scanned, changes.tickers, ["ticker"])
+    return dated.where("trade_date >= changed_from").select(*bars.columns)

@@ -23,7 +23,6 @@ from barwright.operators.series import (
     SMA_LENGTH,
     affected_by,
     first_changes,
-    first_date,
     lag_names,
     lag_table,
     since,
@@ -36,7 +35,7 @@ from barwright.workspace import materialize, new_folder
 _CLOSES = ("close_price", *lag_names())
 
 
-def bar_table(spark: SparkSession, path: str, period: str = "month") -> StoredTable:
+def bar_table(spark: SparkSession, path: str, period: str = "day") -> StoredTable:
     """The stored history. A bar keeps its update's version, so that a late older one loses."""
     schema = f"{UPDATED_BAR_SCHEMA}, in_history boolean"
     return StoredTable(spark, path, schema, BAR_KEY, by_period(period))
@@ -63,7 +62,7 @@ def merge_bar_updates(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = 3,
-    period: str = "month",
+    period: str = "day",
 ) -> DataFrame:
     """Store the history, upsert the feed into it in order of arrival, and show the table."""
     table = bar_table(spark, output_dir or new_folder(spark, "merged-bars"), period)
@@ -85,10 +84,10 @@ FROM final_bars f LEFT JOIN series s USING (ticker, trade_date)
 """
 
 
-def market_table(spark: SparkSession, path: str) -> StoredTable:
+def market_table(spark: SparkSession, path: str, period: str = "month") -> StoredTable:
     """The published mean return and number of bars of each date."""
     schema = "trade_date date, bars bigint, avg_daily_return double"
-    return StoredTable(spark, path, schema, ["trade_date"])
+    return StoredTable(spark, path, schema, ["trade_date"], by_period(period))
 
 
 def refresh_market_table(table: StoredTable, history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -103,10 +102,10 @@ def refresh_market_table(table: StoredTable, history: DataFrame, updates: DataFr
 
 
 def refresh_market_return(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
 ) -> DataFrame:
     """Publish the history's daily market return, apply the feed, and show old beside new."""
-    table = market_table(spark, output_dir or new_folder(spark, "refreshed-return"))
+    table = market_table(spark, output_dir or new_folder(spark, "refreshed-return"), period)
     before = materialize(daily_market(read_series(spark, data_dir)))
     table.create(before)
     updates = read_updates(spark, data_dir)
@@ -127,10 +126,10 @@ FROM final_bars LEFT JOIN old USING (trade_date) GROUP BY trade_date, old_return
 """
 
 
-def feature_table(spark: SparkSession, path: str) -> StoredTable:
+def feature_table(spark: SparkSession, path: str, period: str = "day") -> StoredTable:
     """The stored examples of the price model, with their ten previous closes."""
     numbers = ", ".join(f"{name} double" for name in (*_CLOSES, "sma_10"))
-    return StoredTable(spark, path, f"{BAR_KEY_SCHEMA}, {numbers}", BAR_KEY)
+    return StoredTable(spark, path, f"{BAR_KEY_SCHEMA}, {numbers}", BAR_KEY, by_period(period))
 
 
 def refresh_feature_table(table: StoredTable, history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -139,11 +138,10 @@ def refresh_feature_table(table: StoredTable, history: DataFrame, updates: DataF
     Only each updated ticker's examples since its first update are rebuilt and compared. Returns
     the changes.
     """
-    starts = materialize(first_changes(updates.where(has_bar_key())))
-    first = first_date(starts)
-    versions = since(bar_versions(history, updates, ["close_price"]), first, SMA_LENGTH)
+    starts = first_changes(updates.where(has_bar_key()))
+    versions = since(bar_versions(history, updates, ["close_price"]), starts, SMA_LENGTH)
     new = affected_by(lag_table(updated_series(versions)), starts)
-    old = affected_by(table.read_since(first), starts).select(
+    old = affected_by(table.read_since(starts.earliest), starts).select(
         *BAR_KEY, F.struct(*_CLOSES).alias("old"), F.col("sma_10").alias("old_sma_10")
     )
     kind = (
@@ -158,10 +156,10 @@ def refresh_feature_table(table: StoredTable, history: DataFrame, updates: DataF
 
 
 def refresh_moving_averages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "day"
 ) -> DataFrame:
     """Store the history's moving-average features, apply the feed, and show what it changed."""
-    table = feature_table(spark, output_dir or new_folder(spark, "refreshed-features"))
+    table = feature_table(spark, output_dir or new_folder(spark, "refreshed-features"), period)
     history = read_bars(spark, data_dir)
     table.create(lag_table(daily_series(history)))
     return refresh_feature_table(table, history, read_updates(spark, data_dir))

@@ -1,13 +1,14 @@
 """The evening run, which turns the day's files and updates into one consistent release.
 
-A release is the folder ``<output_dir>/releases/<time>`` with these Parquet tables:
+A release is a folder under ``<output_dir>/releases`` with these Parquet tables:
 
-``bars``, ``quarantine``
-    One sound bar per ticker and day; and the rows that this run refused, with their verdicts.
+``bars``, ``features``
+    One sound bar per ticker and day, and what both models learn from it. A release holds only the
+    partitions that changed, and names the earlier releases that hold the others.
+``quarantine``
+    The rows that this run refused, with their verdicts.
 ``market_return``, ``traded_value``, ``volatility``
     The market reports.
-``price_examples``, ``direction_examples``
-    The models' features.
 ``price_model``, ``direction_model``, ``price_metrics``, ``direction_metrics``
     Both models, retrained, and how they do on their test sets.
 ``closing_report``
@@ -16,15 +17,19 @@ A release is the folder ``<output_dir>/releases/<time>`` with these Parquet tabl
 Readers find it through :func:`latest_release`, which sees it only once it is complete.
 """
 
+import hashlib
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.models import direction, price
 from barwright.models.splits import CLASSIFIER_SHARE, REGRESSION_SHARE, split_train_test
-from barwright.operators import returns
+from barwright.operators import returns, series
 from barwright.operators.bars import (
     attach_by_ticker,
     dates_as_text,
@@ -32,127 +37,206 @@ from barwright.operators.bars import (
     normalize_date,
 )
 from barwright.operators.quality import bar_fault
-from barwright.operators.series import latest_rows, with_sma
-from barwright.schema import BAR_COLUMNS, BAR_KEY
+from barwright.schema import BAR_COLUMNS, BAR_KEY, BAR_KEY_SCHEMA, MEASURES_SCHEMA, PRICES
 from barwright.sources.deliveries import archive_lines, parse_lines
-from barwright.sources.sinks import write_once, write_parquet
-from barwright.sources.tables import read_feed, read_named_table
-from barwright.workspace import is_written, new_folder, path_exists, run_together, small_table
+from barwright.sources.sinks import write_once
+from barwright.sources.stored import PART, by_period, laid_out, partitions_in, read_folders
+from barwright.sources.tables import read_named_table
+from barwright.workspace import (
+    is_written,
+    materialize,
+    new_folder,
+    read_marker,
+    run_together,
+    write_marker,
+)
 
 # The history has no time of its own, so any file or update replaces it; then the later wins.
 _VERSION = ("stated_at", "source", "source_id", "line_no")
-_PUBLISHED_SCHEMA = "as_of timestamp_ntz"
-_BEFORE_ANY_ARRIVAL = datetime(1970, 1, 1)
+_PARTITIONED = {
+    "bars": f"""{BAR_KEY_SCHEMA}, {MEASURES_SCHEMA},
+        stated_at timestamp_ntz, source string, source_id bigint, line_no bigint""",
+    "features": f"""{BAR_KEY_SCHEMA}, {", ".join(f"{name} double" for name in PRICES)},
+        sma_10 double, label string""",
+}
+# The id and the time of arrival of each table that keeps growing.
+_ARRIVALS = {"bar_files": ("file_id", "delivered_at"), "bar_updates": ("update_id", "received_at")}
+
+# Per table, a value for each of its days or partitions.
+Ledger = dict[str, dict[str, str]]
+
+
+@dataclass
+class Release:
+    """A release's ``name``, the input that it has ``loaded``, and the ``homes`` of its partitions.
+
+    ``loaded`` has a checksum of the ids that each source brought on each day of arrival.
+    """
+
+    output_dir: str
+    name: str = ""
+    loaded: Ledger = field(default_factory=dict)
+    homes: Ledger = field(default_factory=dict)
 
+    def folder(self, table: str, home: str | None = None) -> str:
+        """Where this release, or the one named ``home``, writes a table."""
+        return f"{self.output_dir}/releases/{home or self.name}/{table}"
 
-def release_folder(output_dir: str, as_of: datetime) -> str:
-    """Where the release that covers all arrivals up to ``as_of`` lies."""
-    return f"{output_dir}/releases/{as_of:%Y%m%dT%H%M%S.%f}"
+    def read(self, spark: SparkSession, table: str, parts: set[str] | None = None) -> DataFrame:
+        """A table as of this release; of ``bars`` and ``features`` also just some partitions."""
+        if table not in _PARTITIONED:
+            return spark.read.parquet(self.folder(table))
+        homes = self.homes.get(table, {})
+        wanted = sorted(homes if parts is None else parts & homes.keys())
+        folders = [f"{self.folder(table, homes[part])}/{PART}={part}" for part in wanted]
+        return read_folders(spark, _PARTITIONED[table], folders)
 
 
-def latest_release(spark: SparkSession, output_dir: str) -> datetime | None:
-    """The ``as_of`` of the newest published release, if there is one."""
-    if not path_exists(spark, f"{output_dir}/published"):
-        return None
-    published = spark.read.schema(_PUBLISHED_SCHEMA).parquet(f"{output_dir}/published")
-    return published.agg(F.max("as_of")).first()[0]
+def latest_release(spark: SparkSession, output_dir: str) -> Release:
+    """The newest published release; before the first, one without a name or any rows."""
+    return Release(**(read_marker(spark, output_dir) or {}) | {"output_dir": output_dir})
 
 
 def nightly_close_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    period: str = "week",
 ) -> DataFrame:
     """Load, validate and merge the new bars, retrain both models, and publish one release.
 
     The release covers what arrived up to ``as_of``, by default everything, and its closing report
-    is returned. The first run loads the history; later ones start from the previous release and
-    load only what arrived since. A run that was stopped keeps the tables that it finished, and
-    one with nothing new to load changes nothing.
+    is returned. The first run loads the history. Later ones load, source by source, the days of
+    arrival whose ids have changed, so no row is lost because its source lags or its clock is off.
+    Only each ``period`` in which a bar or its features changed is written again.
+
+    A run that was stopped keeps the tables that it finished, and one with nothing new to load
+    changes nothing.
     """
-    output_dir = output_dir or new_folder(spark, "nightly-close")
-    as_of = as_of or _last_arrival(spark, data_dir)
-    previous = latest_release(spark, output_dir)
-    if previous and previous >= as_of:
-        return spark.read.parquet(f"{release_folder(output_dir, previous)}/closing_report")
-
-    release = release_folder(output_dir, as_of)
-    incoming = _incoming(spark, data_dir, previous, as_of).withColumn("verdict", bar_fault())
-    sound = normalize_date(incoming.where("verdict IS NULL")).select(*BAR_COLUMNS, *_VERSION)
-    if previous:
-        earlier = spark.read.parquet(f"{release_folder(output_dir, previous)}/bars")
-        sound = sound.unionByName(earlier)
-    bars, _ = run_together(
+    previous = latest_release(spark, output_dir or new_folder(spark, "nightly-close"))
+    arrived = {name: _arrived(spark, data_dir, name, as_of) for name in _ARRIVALS}
+    known = {name: previous.loaded.get(name, {}) for name in _ARRIVALS}
+    news = {name: dict(_checksums(arrived[name]).items() - known[name].items()) for name in known}
+    if previous.name and not any(news.values()):
+        return previous.read(spark, "closing_report")
+
+    # The name depends on the input, so a stopped run is taken up only if that has not changed.
+    digest = hashlib.sha256(json.dumps([previous.name, news], sort_keys=True).encode()).hexdigest()
+    number = int(previous.name.partition("-")[0] or 0) + 1
+    loaded = {name: known[name] | news[name] for name in known}
+    release = Release(previous.output_dir, f"{number:06}-{digest[:12]}", loaded, {**previous.homes})
+
+    history = None if previous.name else read_named_table(spark, data_dir, "daily_bars")
+    files, feed = (_on_days(arrived[name], name, list(news[name])) for name in _ARRIVALS)
+    incoming = materialize(_incoming(files, feed, history).withColumn("verdict", bar_fault()))
+    write_once(incoming.where("verdict IS NOT NULL"), release.folder("quarantine"))
+    sound = normalize_date(incoming.where("verdict IS NULL"))
+    bars = _merge(release, "bars", sound, _VERSION, period)
+
+    if previous.name:
+        starts = series.first_changes(sound)
+        redone = _features(series.since(bars, starts, series.SMA_LENGTH))
+        stored = series.affected_by(previous.read(spark, "features"), starts)
+        changes = series.affected_by(redone, starts).subtract(stored)
+    else:
+        changes = _features(bars)
+    features = _merge(release, "features", materialize(changes), (), period)
+
+    forecasts, directions, _ = run_together(
         spark,
         [
-            partial(write_once, keep_one_version(sound, BAR_KEY, _VERSION), f"{release}/bars"),
-            partial(write_once, incoming.where("verdict IS NOT NULL"), f"{release}/quarantine"),
+            partial(_forecast_prices, features, release),
+            partial(_classify_directions, features, release),
+            partial(_write_reports, bars, release),
         ],
     )
-    steps = (_forecast_prices, _classify_directions, _write_reports)
-    forecasts, directions, _ = run_together(spark, [partial(step, bars, release) for step in steps])
-    report = write_once(attach_by_ticker(forecasts, directions), f"{release}/closing_report")
-
-    entry = small_table(spark, [(as_of,)], _PUBLISHED_SCHEMA)
-    write_parquet(entry, f"{output_dir}/published", mode="append")
+    report = write_once(attach_by_ticker(forecasts, directions), release.folder("closing_report"))
+    write_marker(spark, release.output_dir, asdict(release))
     return report
 
 
-def _last_arrival(spark: SparkSession, data_dir: str) -> datetime:
-    files = read_named_table(spark, data_dir, "bar_files").select("delivered_at")
-    arrivals = files.union(read_feed(spark, data_dir).select("received_at"))
-    return arrivals.agg(F.max("delivered_at")).first()[0] or _BEFORE_ANY_ARRIVAL
+def _arrived(spark: SparkSession, data_dir: str, name: str, until: datetime | None) -> DataFrame:
+    """The rows of a source up to a time, with their ``id`` and their ``day`` of arrival."""
+    number, arrival = _ARRIVALS[name]
+    rows = read_named_table(spark, data_dir, name)
+    rows = rows.where(f"{arrival} <= TIMESTAMP_NTZ '{until}'") if until else rows
+    return rows.selectExpr("*", f"{number} AS id", f"{by_period('day', arrival)} AS day")
 
 
-def _incoming(
-    spark: SparkSession, data_dir: str, after: datetime | None, until: datetime
-) -> DataFrame:
-    """The raw bars that arrived in the span, from every source, each with its version."""
+def _checksums(arrived: DataFrame) -> dict[str, str]:
+    checksum = F.sum(F.xxhash64("id").cast("decimal(20)")).cast("string")
+    return dict(arrived.groupBy("day").agg(checksum).collect())
 
-    def arrived(column: str) -> Column:
-        since = f"{column} > TIMESTAMP_NTZ '{after}'" if after else "true"
-        return F.expr(f"{since} AND {column} <= TIMESTAMP_NTZ '{until}'")
 
-    deliveries = read_named_table(spark, data_dir, "bar_files").where(arrived("delivered_at"))
-    lines = dates_as_text(parse_lines(archive_lines(deliveries)))
-    updates = read_feed(spark, data_dir).where(arrived("received_at"))
+def _on_days(arrived: DataFrame, name: str, days: Sequence[str]) -> DataFrame:
+    # The bound on the time itself lets the scan skip older files.
+    earliest = F.lit(min(days, default=None)).try_cast("timestamp_ntz")
+    arrival = F.col(_ARRIVALS[name][1])
+    return arrived.where(((arrival >= earliest) | arrival.isNull()) & F.col("day").isin(*days))
+
+
+def _incoming(files: DataFrame, feed: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The raw bars of every source, each with its version."""
+    lines = dates_as_text(parse_lines(archive_lines(files)))
     sources = {
         "file": lines.withColumnsRenamed({"delivered_at": "stated_at", "file_id": "source_id"}),
-        "feed": updates.withColumnsRenamed({"sent_at": "stated_at", "update_id": "source_id"}),
+        "feed": feed.withColumnsRenamed({"sent_at": "stated_at", "update_id": "source_id"}),
     }
-    if after is None:
-        history = read_named_table(spark, data_dir, "daily_bars")
+    if history is not None:
         sources["history"] = history.withColumnRenamed("bar_id", "source_id")
     named = [rows.withColumn("source", F.lit(name)) for name, rows in sources.items()]
     everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
     return everything.select(*_VERSION, *BAR_COLUMNS, "line")
 
 
-def _write_reports(bars: DataFrame, release: str) -> None:
-    write_once(returns.avg_daily_return(bars), f"{release}/market_return")
-    write_once(returns.avg_traded_value(bars), f"{release}/traded_value")
-    write_once(returns.annualized_volatility(bars), f"{release}/volatility")
+def _features(bars: DataFrame) -> DataFrame:
+    average = series.preceding_mean("close_price", series.SMA_LENGTH, series.by_date())
+    return series.with_direction(bars).select(*BAR_KEY, *PRICES, average.alias("sma_10"), "label")
 
 
-def _forecast_prices(bars: DataFrame, release: str) -> DataFrame:
-    spark, path = bars.sparkSession, f"{release}/price_model"
-    closes = bars.select(*BAR_KEY, "close_price")
-    examples = write_once(with_sma(closes), f"{release}/price_examples")
-    train, test = split_train_test(examples, REGRESSION_SHARE)
+def _merge(
+    release: Release, table: str, changes: DataFrame, version: Sequence[str], period: str
+) -> DataFrame:
+    """Give ``release`` its own copy of the partitions that ``changes`` touch; return the table."""
+    spark, folder, part = changes.sparkSession, release.folder(table), F.expr(by_period(period))
+    if not is_written(spark, folder):
+        touched = {row[0] for row in changes.select(part).distinct().collect()}
+        stored = release.read(spark, table, touched)
+        new = changes.select(*stored.columns, F.lit(True).alias("is_new"))
+        both = new.union(stored.withColumn("is_new", F.lit(False))).withColumn(PART, part)
+        merged = keep_one_version(laid_out(both, BAR_KEY), [PART, *BAR_KEY], [*version, "is_new"])
+        merged.drop("is_new").write.mode("overwrite").partitionBy(PART).parquet(folder)
+    own = dict.fromkeys(partitions_in(spark, folder), release.name)
+    release.homes[table] = release.homes.get(table, {}) | own
+    return release.read(spark, table)
+
+
+def _write_reports(bars: DataFrame, release: Release) -> None:
+    write_once(returns.avg_daily_return(bars), release.folder("market_return"))
+    write_once(returns.avg_traded_value(bars), release.folder("traded_value"))
+    write_once(returns.annualized_volatility(bars), release.folder("volatility"))
+
+
+def _forecast_prices(features: DataFrame, release: Release) -> DataFrame:
+    spark, path = features.sparkSession, release.folder("price_model")
+    train, test = split_train_test(features.where("sma_10 IS NOT NULL"), REGRESSION_SHARE)
     if not is_written(spark, path):
         price.fit_price_model(train).save(path)
     model = price.PriceModel.load(spark, path)
     metrics = price.regression_metrics(price.predict_price(model, test))
-    write_once(metrics, f"{release}/price_metrics")
-    return price.forecast_next_close(model, closes).drop("closes_used")
+    write_once(metrics, release.folder("price_metrics"))
+    return price.forecast_next_close(model, features).drop("closes_used")
 
 
-def _classify_directions(bars: DataFrame, release: str) -> DataFrame:
-    spark, path = bars.sparkSession, f"{release}/direction_model"
-    examples = write_once(direction.direction_examples(bars), f"{release}/direction_examples")
+def _classify_directions(features: DataFrame, release: Release) -> DataFrame:
+    spark, path = features.sparkSession, release.folder("direction_model")
+    examples = features.where("label IS NOT NULL")
     train, test = split_train_test(examples, CLASSIFIER_SHARE)
     if not is_written(spark, path):
         direction.fit_direction_model(train).save(spark, path)
     model = direction.DirectionModel.load(spark, path)
     metrics = direction.classification_metrics(direction.predict_direction(model, test))
-    write_once(metrics, f"{release}/direction_metrics")
-    last = direction.predict_direction(model, latest_rows(examples, 1))
+    write_once(metrics, release.folder("direction_metrics"))
+    last = direction.predict_direction(model, series.latest_rows(examples, 1))
     return last.select("ticker", "label", "predicted_label")

@@ -1,4 +1,10 @@
-"""Upserts into a partitioned Parquet table, by dynamic partition overwrite."""
+"""Parquet tables that a single writer keeps current, at a cost in proportion to each change.
+
+A change is written once, to folders that no reader is using, and then published by a small marker
+file. A stop at any point leaves the table as it was before or after the change. Folders are
+reused in turn, so a table takes up at most about twice its size, and a read that overlaps one
+change is not disturbed by it.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,40 +16,54 @@ from pyspark.sql.types import StructType
 
 from barwright.functions.parsing import date_literal
 from barwright.operators.bars import Pick, keep_one_version
-from barwright.workspace import flag_is_raised, materialize, set_flag, small_table
-
-_PART = "part"
-_CREATED, _UNPUBLISHED = "_created", "_unpublished"
-_TICKER_BUCKETS = 8
+from barwright.sources.sinks import write_parquet
+from barwright.workspace import (
+    list_folder,
+    materialize,
+    read_marker,
+    shuffle_partitions,
+    small_table,
+    write_marker,
+)
 
-BY_TICKER = f"pmod(xxhash64(ticker), {_TICKER_BUCKETS})"
+PART = "part"
 
 
-def by_period(period: str = "month", column: str = "trade_date") -> str:
-    """Partitioning by ``day``, ``week``, ``month`` or ``year``.
+def by_period(period: str = "day", column: str = "trade_date") -> str:
+    """SQL for the partition of a row: the first date of its day, week, month or year, as text.
 
-    An upsert rewrites the partitions that it touches, so choose the shortest period that still
+    A change rewrites the partitions that it touches, so choose the shortest period that still
     fills a few files. A table must keep the partitioning that it was created with.
     """
     if period not in ("day", "week", "month", "year"):
         raise ValueError(f"period must be day, week, month or year, not {period!r}")
-    return f"to_date({column})" if period == "day" else f"trunc({column}, '{period}')"
+    start = f"to_date({column})" if period == "day" else f"trunc({column}, '{period}')"
+    return f"coalesce(string({start}), 'none')"
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A Parquet table under ``<path>/current`` with one row per ``key`` and a single writer.
+def partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    """The partitions that a write has left under ``folder``."""
+    names = (name.partition("=") for name in list_folder(spark, folder))
+    return [value for column, _, value in names if column == PART]
+
+
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
-    ``partitioning`` is a SQL expression over the key with few distinct values: see
-    :func:`by_period` and :data:`BY_TICKER`. A change reads and rewrites only its own partitions.
 
-    Spark replaces partitions one after another, so a stop in between could lose one. New
-    partitions are therefore written to ``<path>/staged`` first. After an interrupted
-    replacement they are read from there, and the next change finishes it. A read that overlaps a
-    change is not isolated from it and may have to be repeated.
+def laid_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` in even tasks that each hold few partitions and all versions of their keys."""
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), PART, *key)
 
-    A deleted row stays behind, marked ``deleted``, until its partition is next rewritten: Spark
-    does not replace a partition for which it is given no rows.
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table under ``path`` with one row per ``key``, partitioned :func:`by_period`.
+
+    A change reads and rewrites only its own partitions. Each has two folders, and the marker says
+    which one is current. A deleted row stays behind, marked ``deleted``, until its partition is
+    next rewritten: Spark does not replace a folder for which it is given no rows.
     """
 
     spark: SparkSession
@@ -57,35 +77,32 @@ class StoredTable:
         """The names in the table's schema."""
         return StructType.fromDDL(self.schema).names
 
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return flag_is_raised(self.spark, f"{self.path}/{_CREATED}")
-
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions; none if it was never written."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        rows = self._scan("current")
-        if self._is_unpublished():
-            staged = self._scan("staged")
-            rows = rows.where(~F.col(_PART).isin(self.partitions_of(staged))).union(staged)
-        if partitions is not None:
-            rows = rows.where(F.col(_PART).isin(list(partitions)))
-        return rows.where(~F.col("deleted")).drop("deleted", _PART)
+        sides = self._sides()
+        wanted = sides if partitions is None else sides.keys() & partitions
+        folders = [f"{self.path}/data/{PART}={part}/side={sides[part]}" for part in sorted(wanted)]
+        rows = read_folders(self.spark, f"{self.schema}, deleted boolean", folders)
+        return rows.where(~F.col("deleted")).select(*self.columns)
 
     def read_since(self, first: date | None) -> DataFrame:
-        """The rows dated ``first`` or later. Older files are skipped by their statistics."""
-        return self.read().where(F.col("trade_date") >= date_literal(first))
+        """The rows dated ``first`` or later. Earlier partitions are not even listed."""
+        parts = self._sides()
+        start = max((part for part in parts if part <= str(first)), default="")
+        recent = self.read([part for part in parts if part >= start])
+        return recent.where(F.col("trade_date") >= date_literal(first))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong."""
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+        """The partitions in which ``rows`` belong. The calendar bounds their number."""
+        return [row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run already has."""
-        if not self.exists():
+        if not self._sides():
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            self._store(self._conform(rows).hint("rebalance", _PART))
+            self._write(self._conform(rows).hint("rebalance", PART), F.lit(0), "static")
+            parts = partitions_in(self.spark, f"{self.path}/data")
+            write_marker(self.spark, self.path, dict.fromkeys(parts, 0))
 
     def upsert(
         self,
@@ -103,45 +120,66 @@ class StoredTable:
         if version:
             rows = keep_one_version(self._conform(rows), self.key, version, pick, **combined)
         rows = materialize(self._conform(rows))
-        touched = self.partitions_of(rows)
-        if self._is_unpublished():
-            self._publish_staged()
-        if touched:
+        if touched := self.partitions_of(rows):
             stored = self._conform(self.read(touched)).withColumn("is_new", F.lit(False))
-            both = stored.union(rows.withColumn("is_new", F.lit(True)))
-            # One shuffle by range both pairs the versions and lays them out in few, even files.
-            order = [_PART, *self.key]
-            paired = both.repartitionByRange(*order)
-            merged = keep_one_version(paired, order, [*version, "is_new"], pick, **combined)
-            self._store(merged.select(*rows.columns))
+            both = laid_out(stored.union(rows.withColumn("is_new", F.lit(True))), self.key)
+            order = [*version, "is_new"]
+            merged = keep_one_version(both, [PART, *self.key], order, pick, **combined)
+            sides = self._sides()
+            spare = {part: 1 - sides.get(part, 1) for part in touched}
+            side = F.col(PART).isin([part for part in touched if spare[part]]).cast("int")
+            self._write(merged.select(*rows.columns), side, "dynamic")
+            write_marker(self.spark, self.path, sides | spare)
         return rows.select(*self.columns)
 
-    def _partition(self) -> Column:
-        return F.expr(f"coalesce(string({self.partitioning}), 'none')")
+    def _sides(self) -> dict[str, int]:
+        return read_marker(self.spark, self.path) or {}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        return rows.select(*self.columns, deleted.alias("deleted"), self._partition().alias(_PART))
-
-    def _scan(self, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, {_PART} string")
-        return reader.parquet(f"{self.path}/{folder}")
-
-    def _store(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").partitionBy(_PART)
-        writer = writer.option("partitionOverwriteMode", "static")
-        if self.exists():
-            writer.parquet(f"{self.path}/staged")
-            set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", True)
-            self._publish_staged()
-        else:
-            writer.parquet(f"{self.path}/current")
-            set_flag(self.spark, f"{self.path}/{_CREATED}", True)
-
-    def _is_unpublished(self) -> bool:
-        return flag_is_raised(self.spark, f"{self.path}/{_UNPUBLISHED}")
-
-    def _publish_staged(self) -> None:
-        writer = self._scan("staged").write.mode("overwrite").partitionBy(_PART)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/current")
-        set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", False)
+        part = F.expr(self.partitioning).alias(PART)
+        return rows.select(*self.columns, deleted.alias("deleted"), part)
+
+    def _write(self, rows: DataFrame, side: Column, overwrite_mode: str) -> None:
+        writer = rows.withColumn("side", side).write.mode("overwrite").partitionBy(PART, "side")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(f"{self.path}/data")
+
+
+@dataclass(frozen=True)
+class LoggedTable:
+    """A table with one row per ``key`` whose changes follow no calendar, such as one by ticker.
+
+    A change writes only its own rows, and a read takes each key's latest. Every ``compact_every``
+    changes, the whole table is written instead.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    compact_every: int = 16
+
+    def read(self) -> DataFrame:
+        """The rows of the table; none if it was never written."""
+        return self._latest(self._entries()).drop("change")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows``, one per key, or replace the stored rows of their keys."""
+        changes = read_marker(self.spark, self.path) or []
+        change = changes[-1] + 1 if changes else 0
+        number = F.lit(change).cast("bigint").alias("change")
+        entries = rows.select(*StructType.fromDDL(self.schema).names, number)
+        if len(changes) >= self.compact_every:
+            entries, changes = self._latest(self._entries().union(entries)), []
+        write_parquet(entries, self._folder(change))
+        write_marker(self.spark, self.path, [*changes, change])
+
+    def _folder(self, change: int) -> str:
+        return f"{self.path}/changes/{change % (2 * self.compact_every)}"
+
+    def _entries(self) -> DataFrame:
+        folders = [self._folder(change) for change in read_marker(self.spark, self.path) or []]
+        return read_folders(self.spark, f"{self.schema}, change bigint", folders)
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return keep_one_version(entries, self.key, ["change"]).select(*entries.columns)

@@ -9,10 +9,10 @@ from barwright.operators.bars import clean_bars, keep_one_version
 from barwright.operators.feed import is_live
 from barwright.operators.joins import join_calendar, join_lookup
 from barwright.operators.returns import daily_market, with_daily_return
-from barwright.operators.series import affected_by, first_changes, first_date, since, with_direction
+from barwright.operators.series import affected_by, first_changes, since, with_direction
 from barwright.operators.watchlists import members_of
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, FEED_VERSION_SCHEMA
-from barwright.sources.stored import BY_TICKER, StoredTable
+from barwright.sources.stored import LoggedTable
 from barwright.sources.tables import read_watchlists
 from barwright.streaming.bars import FeedJob, LatestBars
 from barwright.streaming.job import StreamJob
@@ -21,10 +21,10 @@ from barwright.streaming.job import StreamJob
 class MarketReturn(LatestBars):
     """Keeps each day's mean return, recomputed from the newest bars of the days in a batch."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "day"):
         super().__init__(spark, folder, period)
         schema = "trade_date date, tickers bigint, return_count bigint, avg_daily_return double"
-        self.days = self.dated_table("days", schema, ["trade_date"])
+        self.days = LoggedTable(spark, f"{self.folder}/days", schema, ["trade_date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.bars.upsert(batch, FEED_VERSION).select("trade_date").distinct()
@@ -37,10 +37,10 @@ class MarketReturn(LatestBars):
 
 
 def stream_market_return(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
 ) -> DataFrame:
     """Each day's mean market return, kept current while the feed restates that day's bars."""
-    return MarketReturn(spark, folder).replay(data_dir)
+    return MarketReturn(spark, folder, period).replay(data_dir)
 
 
 STREAM_MARKET_RETURN_SQL = f"""
@@ -54,16 +54,16 @@ FROM feed_series GROUP BY trade_date
 class DirectionLabels(LatestBars):
     """Keeps each bar's direction. A late or corrected close also relabels the bar after it."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "day"):
         super().__init__(spark, folder, period)
         figures = "close_price double, prev_date date, prev_close double, label string"
         schema = f"{BAR_KEY_SCHEMA}, {figures}"
         self.labels = self.dated_table("labels", schema, BAR_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.bars.upsert(batch, FEED_VERSION)
-        labelled = with_direction(since(self.bars.read(), first_date(changed), depth=1))
-        affected = affected_by(labelled, first_changes(changed))
+        changes = first_changes(self.bars.upsert(batch, FEED_VERSION))
+        labelled = with_direction(since(self.bars.read(), changes, depth=1))
+        affected = affected_by(labelled, changes)
         self.labels.upsert(affected.withColumn("deleted", F.col("label").isNull()))
 
     def result(self) -> DataFrame:
@@ -71,10 +71,10 @@ class DirectionLabels(LatestBars):
 
 
 def stream_direction_labels(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
 ) -> DataFrame:
     """The direction of every bar in the feed, kept current as closes arrive and are corrected."""
-    return DirectionLabels(spark, folder).replay(data_dir)
+    return DirectionLabels(spark, folder, period).replay(data_dir)
 
 
 STREAM_DIRECTION_LABELS_SQL = f"""
@@ -91,7 +91,7 @@ class TickerStats(StreamJob):
     The running figures are a few numbers per ticker, which Spark's state store holds.
     """
 
-    table, arrival = "daily_bars", "bar_id"
+    table = "daily_bars"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -100,7 +100,7 @@ class TickerStats(StreamJob):
             "ticker string, bars bigint, avg_traded_thousands double, return_stddev double,"
             " last_date date"
         )
-        self.tickers = StoredTable(spark, f"{self.folder}/tickers", schema, ["ticker"], BY_TICKER)
+        self.tickers = LoggedTable(spark, f"{self.folder}/tickers", schema, ["ticker"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -145,7 +145,7 @@ class WatchlistAlerts(FeedJob):
         spark: SparkSession,
         watchlists: DataFrame,
         folder: str | None = None,
-        period: str = "month",
+        period: str = "day",
         percent: float = 5.0,
     ):
         super().__init__(spark, folder, period)
@@ -169,10 +169,11 @@ class WatchlistAlerts(FeedJob):
 
 
 def stream_watchlist_alerts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
 ) -> DataFrame:
     """One alert per watchlist, stock and day on which the live price moved 5% from the open."""
-    return WatchlistAlerts(spark, read_watchlists(spark, data_dir), folder).replay(data_dir)
+    watchlists = read_watchlists(spark, data_dir)
+    return WatchlistAlerts(spark, watchlists, folder, period).replay(data_dir)
 
 
 STREAM_WATCHLIST_ALERTS_SQL = f"""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.operators.bars import has_bar_key, usable_bars
-from barwright.operators.feed import ticks
+from barwright.operators.feed import arrival_batches, ticks
+from barwright.operators.joins import join_lookup
 from barwright.schema import (
     BAR_KEY,
     BAR_KEY_SCHEMA,
@@ -16,7 +17,8 @@ from barwright.schema import (
     UPDATED_BAR_SCHEMA,
 )
 from barwright.sources.deliveries import archive_lines, parse_lines
-from barwright.sources.sinks import write_parquet
+from barwright.sources.sinks import write_once, write_parquet
+from barwright.sources.tables import read_named_table
 from barwright.streaming.job import StreamJob
 from barwright.workspace import materialize
 
@@ -28,9 +30,9 @@ class FileIngest(StreamJob):
     Lines without a ticker or date are kept under ``<folder>/rejected``.
     """
 
-    table, arrival = "bar_files", "delivered_at"
+    table = "bar_files"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "day"):
         super().__init__(spark, folder, period)
         version = "delivered_at timestamp_ntz, file_id bigint, line_no bigint"
         schema = f"{BAR_KEY_SCHEMA}, {MEASURES_SCHEMA}, {version}"
@@ -45,10 +47,21 @@ class FileIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.bars.read().select(*BAR_KEY, *MEASURES, "file_id")
 
+    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Let the archived deliveries land again, in ``batches`` spans of their delivery time."""
+        archive, landing = read_named_table(self.spark, data_dir, self.table), f"{self.folder}/landing"
+        reader = self.spark.readStream.schema(archive.schema)
+        for no, deliveries in enumerate(arrival_batches(archive, "delivered_at", batches)):
+            write_once(deliveries, f"{landing}/{no}")
+            self.start(reader.parquet(landing, recursiveFileLookup=True)).awaitTermination()
+        return self.result()
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
+) -> DataFrame:
     """The table of bars after the archived price files have landed one after another."""
-    return FileIngest(spark, folder).replay(data_dir)
+    return FileIngest(spark, folder, period).replay(data_dir)
 
 
 STREAM_FILE_INGEST_SQL = f"""
@@ -61,7 +74,7 @@ FROM {sql.newest_per_bar("file_bars", "delivered_at DESC, file_id DESC, line_no
 class FeedJob(StreamJob):
     """A job on the raw feed. It is given the cleaned updates that name a ticker and a day."""
 
-    table, arrival = "bar_updates", "received_at"
+    table = "bar_updates"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_bars(stream)
@@ -70,7 +83,7 @@ class FeedJob(StreamJob):
 class LatestBars(FeedJob):
     """Keeps the version of every bar that was sent last, whenever it arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "day"):
         super().__init__(spark, folder, period)
         self.bars = self.dated_table("bars", UPDATED_BAR_SCHEMA, BAR_KEY)
 
@@ -81,9 +94,11 @@ class LatestBars(FeedJob):
         return self.bars.read()
 
 
-def stream_latest_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_latest_bars(
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
+) -> DataFrame:
     """The newest version of every bar in the feed, despite replays, delays and corrections."""
-    return LatestBars(spark, folder).replay(data_dir)
+    return LatestBars(spark, folder, period).replay(data_dir)
 
 
 STREAM_LATEST_BARS_SQL = f"""
@@ -99,7 +114,7 @@ class FeedWindows(FeedJob):
     ticks by day, and the quarter hours that it touches are rebuilt from those days' files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "week"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "day"):
         super().__init__(spark, folder, period)
         schema = (
             "ticker string, window_start timestamp_ntz, updates bigint,"
@@ -113,23 +128,20 @@ class FeedWindows(FeedJob):
             .withColumn("window_start", F.window("sent_at", "15 minutes").start)
             .withColumn("day", F.to_date("window_start"))
         )
-        # The clock bounds this list, not the number of tickers or ticks.
-        touched = new.select("day", F.col("window_start").cast("string")).distinct().collect()
-        if not touched:
+        days = [row.day for row in new.select("day").distinct().collect()]
+        if not days:
             return
         ledger = f"{self.folder}/ticks"
         filed = new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
         writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day", "batch_id").parquet(ledger)
 
-        days = sorted({f"{ledger}/day={day}" for day, _ in touched})
-        starts = ", ".join(f"TIMESTAMP_NTZ '{start}'" for _, start in touched)
+        reader = self.spark.read.schema(filed.schema).option("basePath", ledger)
+        nearby = reader.parquet(*(f"{ledger}/day={day}" for day in days))
+        touched = new.select("window_start").distinct()
         as_sent = F.struct(*FEED_VERSION)
         self.windows.upsert(
-            self.spark.read.schema(filed.schema)
-            .option("basePath", ledger)
-            .parquet(*days)
-            .where(f"window_start IN ({starts})")
+            join_lookup(nearby, touched, ["window_start"], "left_semi")
             .select("ticker", "window_start", *FEED_VERSION, "close_price")
             .distinct()
             .groupBy("ticker", "window_start")
@@ -146,9 +158,11 @@ class FeedWindows(FeedJob):
         return self.windows.read()
 
 
-def stream_feed_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_feed_windows(
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
+) -> DataFrame:
     """The feed as 15-minute price bars per ticker."""
-    return FeedWindows(spark, folder).replay(data_dir)
+    return FeedWindows(spark, folder, period).replay(data_dir)
 
 
 STREAM_FEED_WINDOWS_SQL = f"""

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.operators.feed import arrival_batches
-from barwright.sources.sinks import write_once
 from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_named_table, table_path
-from barwright.workspace import new_folder, path_exists
+from barwright.workspace import new_folder
 
 
 class StreamJob(ABC):
@@ -20,17 +18,14 @@ class StreamJob(ABC):
     Started again on that folder, a job carries on after its last finished batch. Spark repeats a
     batch that was cut short, so :meth:`process` must come to the same end when run twice.
 
-    The stream has the layout of the data folder's ``table``, whose rows came in the order of its
-    ``arrival`` column. A batch rewrites each ``period`` of a dated table that it touches, so a
-    large market should choose ``"day"``. The choice holds for the life of the folder.
+    The stream has the layout of the data folder's ``table``. A batch rewrites each ``period`` of a
+    dated table that it touches. The choice holds for the life of the folder.
     """
 
     table: str
-    arrival: str
-    needs_order = False
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: str = "day"):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
         self.period = period
@@ -65,21 +60,16 @@ class StreamJob(ABC):
         )
 
     def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Backfill from the job's table in a data folder, in several batches; return the result.
+        """Backfill from the job's table in a data folder, and return the result.
 
-        A table of enough files is streamed where it lies. Otherwise, or if the job needs its
-        input in order, one span of arrivals after another is landed, and the stream is resumed
-        to take each in. Such a backfill can be restarted while the table stays as it was.
+        The table is streamed where it lies, with its files spread over up to ``batches`` batches.
+        A later replay takes in only the files that were added since.
         """
         recorded = read_named_table(self.spark, data_dir, self.table)
+        files_per_batch = math.ceil(len(recorded.inputFiles()) / batches) or 1
         reader = self.spark.readStream.schema(recorded.schema)
-        files, landing = len(recorded.inputFiles()), f"{self.folder}/landing"
-        if files >= batches and not self.needs_order and not path_exists(self.spark, landing):
-            reader = reader.option("maxFilesPerTrigger", math.ceil(files / batches))
-            self.start(reader.parquet(table_path(data_dir, self.table))).awaitTermination()
-            return self.result()
-
-        for no, batch in enumerate(arrival_batches(recorded, self.arrival, batches)):
-            write_once(batch, f"{landing}/{no}")
-            self.start(reader.parquet(landing, recursiveFileLookup=True)).awaitTermination()
+        # A stream takes a single file only if it is named by a pattern, which the braces make.
+        pattern = table_path(data_dir, f"{{{self.table}}}")
+        stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        self.start(stream).awaitTermination()
         return self.result()

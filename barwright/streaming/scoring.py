@@ -1,27 +1,41 @@
 """Streams that apply models to the live feed, and one that keeps training on it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.functions.parsing import date_literal
-from barwright.models.direction import PROBABILITIES, direction_examples, predict_direction
+from barwright.functions.prices import DIRECTIONS
+from barwright.models.direction import (
+    PROBABILITIES,
+    DirectionModel,
+    direction_examples,
+    predict_direction,
+)
 from barwright.models.online import OnlineClassifier
 from barwright.models.price import PriceModel, fit_price_model
 from barwright.operators.bars import attach_by_ticker, feed_series, keep_one_version
-from barwright.operators.feed import is_live
+from barwright.operators.joins import join_calendar
 from barwright.operators.ordering import with_running_totals
-from barwright.operators.series import SMA_LENGTH, first_date, latest_rows, since, with_sma
+from barwright.operators.series import (
+    SMA_LENGTH,
+    affected_by,
+    first_changes,
+    latest_rows,
+    since,
+    with_sma,
+)
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, PRICES
 from barwright.sources.sinks import write_once
-from barwright.sources.stored import BY_TICKER, StoredTable
+from barwright.sources.stored import LoggedTable
 from barwright.sources.tables import read_series
 from barwright.streaming.bars import FeedJob, LatestBars
-from barwright.workspace import is_written, materialize
+from barwright.workspace import is_written, materialize, read_marker, small_table, write_marker
 
-_SESSION_END_HOUR = 16
+# The session ends at 16:00, and its last updates may be some minutes late.
+_DAY_CLOSES = timedelta(hours=16, minutes=30)
 _LEAST_PROBABILITY = 1e-15
 
 
@@ -40,14 +54,13 @@ class PriceForecast(FeedJob):
             fit_price_model(with_sma(closes)).save(f"{self.folder}/model")
         self.model = PriceModel.load(spark, f"{self.folder}/model")
         self.last_closes = write_once(latest_rows(closes).drop("place"), f"{self.folder}/history")
-        self.forecasts = StoredTable(
+        self.forecasts = LoggedTable(
             spark,
             f"{self.folder}/forecasts",
             "ticker string, last_date date, current_sma double, forecast double,"
             " newest array<struct<trade_date: date, sent_at: timestamp_ntz, update_id: bigint,"
             " close_price: double>>",
             ["ticker"],
-            BY_TICKER,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -97,20 +110,19 @@ FROM current_averages LEFT JOIN model USING (ticker)
 class OnlineDirection(LatestBars):
     """Scores each new bar with the classifier as it stands, and only then trains on that bar.
 
-    A bar is new if it follows its ticker's history, and is taken up once the feed has passed the
-    end of its session. It is scored once; a later correction does not rewrite the record. The
-    classifier after each batch is saved under that batch's number, so a repeated batch starts
-    from the same one. ``memory`` is the weight that the past keeps at each batch.
+    A bar is new if it follows its ticker's history. It is taken up once its day has closed, by
+    the time at which updates are received, and the classifier learns once per day, in order. A bar
+    is scored once; a later correction does not rewrite the record. The classifier and the last
+    closed day are saved under each batch's number, so a repeated batch starts from the same ones.
+    ``memory`` is the weight that the past keeps from one day to the next.
     """
 
-    needs_order = True
-
     def __init__(
         self,
         spark: SparkSession,
         history: DataFrame,
         folder: str | None = None,
-        period: str = "month",
+        period: str = "day",
         memory: float = 0.9,
     ):
         super().__init__(spark, folder, period)
@@ -121,30 +133,55 @@ class OnlineDirection(LatestBars):
         last_bars = latest_rows(history.select(*BAR_KEY, *PRICES), 1).drop("place")
         self.last_bars = write_once(last_bars, f"{self.folder}/history")
         outcome = "batch_id bigint, label string, predicted_label string, log_loss double"
-        schema = f"{BAR_KEY_SCHEMA}, {outcome}"
-        self.scored = StoredTable(spark, f"{self.folder}/scored", schema, BAR_KEY)
+        self.scored = self.dated_table("scored", f"{BAR_KEY_SCHEMA}, {outcome}", BAR_KEY)
+
+    def replay(self, data_dir: str, batches: int = 1) -> DataFrame:
+        """Backfill in one batch, since files in no order could close a day before it is whole."""
+        return super().replay(data_dir, batches)
 
     def _classifier_before(self, batch_id: int) -> str:
         return f"{self.folder}/classifiers/{batch_id}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.bars.upsert(batch, FEED_VERSION)
-        examples = materialize(self._due_examples(changed, batch_id))
-        classifier = OnlineClassifier.load(self.spark, self._classifier_before(batch_id))
+        before, after = map(self._classifier_before, (batch_id, batch_id + 1))
+        was_closed = date.fromordinal(read_marker(self.spark, before) or 1)
+        clock = batch.agg(F.to_date(F.max("received_at") - _DAY_CLOSES)).first()[0]
+        closed = max(was_closed, clock or was_closed)
 
+        changed = self.bars.upsert(batch, FEED_VERSION)
+        waiting = self.bars.read_since(was_closed + timedelta(days=1))
+        due = self._due_examples(changed.union(waiting), closed, batch_id)
+        # One folder per day, so that each step reads only its own examples.
+        due.write.mode("overwrite").partitionBy("trade_date").parquet(f"{self.folder}/due")
+        due = self.spark.read.schema(due.schema).parquet(f"{self.folder}/due")
+
+        classifier, weights = OnlineClassifier.load(self.spark, before), []
+        for (day,) in sorted(due.select("trade_date").distinct().collect()):
+            weights.append((day, classifier.weights.tolist()))
+            examples = due.where(F.col("trade_date") == date_literal(day))
+            classifier = classifier.learn(examples, self.memory)
+        scored = self._score(due, weights)
+        self.scored.upsert(scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        classifier.save(self.spark, after)
+        write_marker(self.spark, after, closed.toordinal())
+
+    def _score(self, examples: DataFrame, weights: list[tuple[date, list]]) -> DataFrame:
+        """Score each example by the weights with which its day began."""
+        by_day = small_table(self.spark, weights, "trade_date date, weights array<array<double>>")
+        columns = {
+            label: [F.col("weights")[row][term] for term in range(1 + len(PRICES))]
+            for row, label in enumerate(DIRECTIONS)
+        }
+        model = DirectionModel(PRICES, columns, {})
         given = [F.when(F.col("label") == label, F.col(p)) for label, p in PROBABILITIES.items()]
-        log_loss = -F.log(F.greatest(*given, F.lit(_LEAST_PROBABILITY)))
-        outcome = {"batch_id": F.lit(batch_id).cast("bigint"), "log_loss": log_loss}
-        self.scored.upsert(predict_direction(classifier.model, examples).withColumns(outcome))
-        learned = classifier.learn(examples, self.memory)
-        learned.save(self.spark, self._classifier_before(batch_id + 1))
-
-    def _due_examples(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The unscored examples of closed days: just arrived, or after the last scored day."""
-        done = self.scored.read().where(F.col("batch_id") < batch_id)
-        scored_until = done.agg(F.max("trade_date")).first()[0] or date.min
-        first = min(scored_until, first_date(changed) or date.max)
-        bars = materialize(since(self.bars.read(), first, depth=1))
+        scored = predict_direction(model, join_calendar(examples, by_day, "trade_date"))
+        return scored.withColumn("log_loss", -F.log(F.greatest(*given, F.lit(_LEAST_PROBABILITY))))
+
+    def _due_examples(self, candidates: DataFrame, closed: date, batch_id: int) -> DataFrame:
+        """The unscored examples of closed days, from each ticker's first candidate bar on."""
+        is_closed = F.col("trade_date") <= date_literal(closed)
+        changes = first_changes(candidates.where(is_closed))
+        bars = since(self.bars.read().where(is_closed), changes, depth=1)
 
         ends = self.last_bars.select("ticker", F.col("trade_date").alias("history_end"))
         # A correction of the history's last bar counts, as the previous close of the first new one.
@@ -154,12 +191,10 @@ class OnlineDirection(LatestBars):
         versions = recent.select(*BAR_KEY, *FEED_VERSION, *PRICES).unionByName(
             self.last_bars, allowMissingColumns=True
         )
-        in_session = (F.hour("sent_at") < _SESSION_END_HOUR).cast("int")
-        feed_clock = bars.where(is_live()).agg(F.max(F.col("trade_date") - in_session)).scalar()
-        last_closed = F.greatest(feed_clock, date_literal(scored_until))
-        due = F.col("trade_date").between(date_literal(first), last_closed)
         examples = direction_examples(keep_one_version(versions, BAR_KEY, FEED_VERSION))
-        return examples.where(due).join(done.where(due), list(BAR_KEY), "left_anti")
+        done = self.scored.read_since(changes.earliest).where(F.col("batch_id") < batch_id)
+        unscored = affected_by(examples, changes).join(done, list(BAR_KEY), "left_anti")
+        return unscored.hint("rebalance", "trade_date")
 
     def result(self) -> DataFrame:
         days = (
@@ -180,7 +215,7 @@ class OnlineDirection(LatestBars):
 
 
 def stream_online_direction_model(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: str = "day"
 ) -> DataFrame:
     """Per day of the feed: how well the classifier did on bars that it had not yet trained on."""
-    return OnlineDirection(spark, read_series(spark, data_dir), folder).replay(data_dir)
+    return OnlineDirection(spark, read_series(spark, data_dir), folder, period).replay(data_dir)

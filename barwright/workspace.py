@@ -1,11 +1,13 @@
 """Where jobs keep intermediate results, and other helpers that deal with the session."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import closing, suppress
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -85,21 +87,36 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Record a yes or no that survives the run: a file of one byte, or an empty one."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly under ``path``."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        if raised:
-            stream.write(ord("1"))
-    finally:
-        stream.close()
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def flag_is_raised(spark: SparkSession, path: str) -> bool:
-    """What :func:`set_flag` last recorded at ``path``; no if it never did."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+def write_marker(spark: SparkSession, folder: str, content: Any) -> None:
+    """Publish a small JSON value for ``folder``, all or nothing.
+
+    Two numbered files take turns, so one that a stop cut short leaves the other in force.
+    """
+    number = _newest_marker(spark, folder)[0] + 1
+    file_system, location = _locate(spark, f"{folder}/_marker_{number % 2}.json")
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps([number, content]).encode())
+
+
+def read_marker(spark: SparkSession, folder: str) -> Any:
+    """What :func:`write_marker` last published for ``folder``; ``None`` if it never did."""
+    return _newest_marker(spark, folder)[1]
+
+
+def _newest_marker(spark: SparkSession, folder: str) -> list:
+    markers = [[0, None]]
+    for turn in (0, 1):
+        file_system, location = _locate(spark, f"{folder}/_marker_{turn}.json")
+        if file_system.exists(location):
+            with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+                markers.append(json.loads(stream.readAllBytes()))
+    return max(markers)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

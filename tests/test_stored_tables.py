@@ -1,19 +1,28 @@
 """Upserts, incremental refreshes and the evening run, also when they are stopped and repeated."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barwright import sql_fragments as sql
 from barwright.operators.bars import bar_versions, updated_series
-from barwright.operators.series import lag_table, since, with_lags
+from barwright.operators.series import first_changes, lag_table, since, with_lags
 from barwright.plans import maintenance, nightly
 from barwright.schema import BAR_KEY, MEASURES
 from barwright.sources import stored
 from barwright.sources.tables import read_bars, read_updates
 from barwright.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows, day, rows_of, run_sql, stop_after
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    rows_of,
+    run_sql,
+    stop_after,
+    write_data_folder,
+)
 
 JANUARY, MARCH = date(2020, 1, 5), date(2020, 3, 5)
 SCHEMA = "ticker string, trade_date date, version int"
@@ -31,13 +40,34 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
 
-def test_an_upsert_rewrites_only_its_own_partitions(spark, table, tmp_path):
-    before = data_files(tmp_path / "current")
+def test_an_upsert_writes_only_its_own_day_and_only_once(spark, table, tmp_path):
+    table.upsert(small_table(spark, [("A", date(2020, 1, 6), 7)], SCHEMA))
+    before, reader = data_files(tmp_path), table.read()
     table.upsert(small_table(spark, [(None, JANUARY, 0), ("B", JANUARY, 2)], SCHEMA))
     expected = [("A", JANUARY, 1), (None, JANUARY, 0), ("B", JANUARY, 2), ("A", MARCH, 5)]
-    assert_rows(table.read(), expected)
-    untouched = before & data_files(tmp_path / "current")
-    assert [path.parent.name for path in untouched] == ["part=2020-03-01"]
+    assert_rows(table.read(), [*expected, ("A", date(2020, 1, 6), 7)])
+    written = data_files(tmp_path) - before
+    assert {path.parent.parent.name for path in written} == {f"part={JANUARY}"}
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 3
+    assert_rows(reader.select("version"), [(1,), (1,), (5,), (7,)])
+
+
+def test_a_read_of_recent_rows_opens_no_earlier_partition(table):
+    recent = table.read_since(MARCH)
+    assert rows_of(recent) == [("A", MARCH, 5)]
+    assert all(f"part={MARCH}" in path for path in recent.inputFiles())
+
+
+def test_a_logged_table_writes_its_changes_and_now_and_then_everything(spark, tmp_path):
+    table = stored.LoggedTable(spark, str(tmp_path), SCHEMA, ["ticker"], compact_every=2)
+    latest, written = {}, []
+    for version, tickers in enumerate([["A", "B", None], ["A"], [None], ["C"], ["B"], ["A"]]):
+        before, rows = data_files(tmp_path), [(ticker, MARCH, version) for ticker in tickers]
+        table.upsert(small_table(spark, rows, SCHEMA))
+        written.append(sum(pq.read_metadata(p).num_rows for p in data_files(tmp_path) - before))
+        latest |= dict(zip(tickers, rows))
+        assert_rows(table.read(), list(latest.values()))
+    assert written == [3, 1, 3, 1, 4, 1]
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, table):
@@ -62,16 +92,16 @@ def test_the_last_row_of_a_partition_can_be_deleted(spark, table):
     assert_rows(table.read(), [("A", JANUARY, 1), (None, JANUARY, 1)])
 
 
-def test_a_partition_that_a_stop_destroyed_is_restored(spark, table, tmp_path):
-    with stop_after(stored, "set_flag", calls=1):
-        table.upsert(small_table(spark, [("B", JANUARY, 2)], SCHEMA))
-    # Deliberate damage, as if the run had ended halfway through replacing the partition.
-    for path in data_files(tmp_path / "current" / "part=2020-01-01"):
+def test_a_change_that_a_stop_destroyed_leaves_the_table_as_it_was(spark, table, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    table.upsert(small_table(spark, [("B", JANUARY, 2)], SCHEMA))
+    # Deliberate damage, as if the run had ended halfway through writing each new file.
+    for path in filter(Path.is_file, set(tmp_path.rglob("*")) - before):
         path.write_bytes(b"")
-    expected = [("A", JANUARY, 1), (None, JANUARY, 1), ("B", JANUARY, 2), ("A", MARCH, 5)]
+    expected = [("A", JANUARY, 1), (None, JANUARY, 1), ("A", MARCH, 5)]
     assert_rows(table.read(), expected)
-    table.upsert(small_table(spark, [("B", MARCH, 1)], SCHEMA))
-    assert_rows(table.read(), [*expected, ("B", MARCH, 1)])
+    table.upsert(small_table(spark, [("C", JANUARY, 1)], SCHEMA))
+    assert_rows(table.read(), [*expected, ("C", JANUARY, 1)])
 
 
 def test_a_stopped_merge_can_be_restarted_with_other_batches(spark, awkward, tmp_path):
@@ -87,7 +117,7 @@ def test_a_stopped_merge_can_be_restarted_with_other_batches(spark, awkward, tmp
 
 def test_a_repeated_market_refresh_changes_nothing(spark, awkward, tmp_path):
     maintenance.refresh_market_return(spark, awkward, str(tmp_path))
-    october = data_files(tmp_path / "current" / "part=2022-10-01")
+    october = data_files(tmp_path / "data" / "part=2022-10-01")
     again = maintenance.refresh_market_return(spark, awkward, str(tmp_path))
     assert_matches_sql(again, awkward, maintenance.REFRESH_MARKET_RETURN_SQL)
     assert october and october <= data_files(tmp_path)
@@ -106,7 +136,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward, tmp_path):
 def test_only_tickers_with_few_recent_bars_fetch_their_old_ones(spark):
     days = {"DAILY": range(300), "HALTED": [*range(20), 280, 299], "DELISTED": range(20)}
     series = small_table(spark, [(t, day(no), no) for t in days for no in days[t]], SCHEMA)
-    enough = since(series, day(290), depth=10)
+    enough = since(series, first_changes(series.where("version >= 290")), depth=10)
     ours, whole = (
         with_lags(bars, "version").where(f"trade_date >= '{day(290)}'") for bars in (enough, series)
     )
@@ -114,6 +144,13 @@ def test_only_tickers_with_few_recent_bars_fetch_their_old_ones(spark):
     assert set(rows_of(enough.where("version < 200"), "ticker")) == {("HALTED",)}
 
 
+def test_an_old_correction_brings_back_only_its_own_ticker(spark):
+    series = small_table(spark, [(t, day(no), no) for t in "ABC" for no in range(800)], SCHEMA)
+    changed = small_table(spark, [("A", day(60), 0), ("B", day(799), 0)], SCHEMA)
+    enough = since(series, first_changes(changed), depth=10)
+    assert_rows(enough.groupBy("ticker").min("version"), [("A", 26), ("B", 765)])
+
+
 SOUND_BARS = f"""
 WITH {sql.BARS}, {sql.UPDATES}, {sql.FILE_BARS},
 versions AS (
@@ -135,27 +172,61 @@ FROM {sql.newest_per_bar("sound", "stated_at DESC NULLS LAST, id DESC, line_no D
 def test_evening_runs_build_on_each_other_and_publish_all_or_nothing(spark, awkward, tmp_path):
     output, first_evening = str(tmp_path), datetime(2024, 3, 1, 22)
     nightly.nightly_close_run(spark, awkward, output, first_evening)
+    first = nightly.latest_release(spark, output)
     with stop_after(nightly.price, "fit_price_model", calls=1):
         nightly.nightly_close_run(spark, awkward, output)
-    assert nightly.latest_release(spark, output) == first_evening
+    assert nightly.latest_release(spark, output) == first
 
     finished_before_the_stop = data_files(tmp_path)
     report = nightly.nightly_close_run(spark, awkward, output)
     assert finished_before_the_stop < data_files(tmp_path)
 
-    release = nightly.release_folder(output, nightly.latest_release(spark, output))
+    release = nightly.latest_release(spark, output)
     expected = rows_of(run_sql(awkward, SOUND_BARS))
-    assert_rows(spark.read.parquet(f"{release}/bars").select(*BAR_KEY, *MEASURES), expected)
+    assert_rows(release.read(spark, "bars").select(*BAR_KEY, *MEASURES), expected)
     last_bars = {ticker: (ticker, day, close) for ticker, day, *_, close, _ in sorted(expected)}
     assert_rows(report.select("ticker", "last_date", "last_close"), list(last_bars.values()))
     steady = report.where("ticker = 'STEADY'").select("forecast", "label")
     assert_rows(steady, [(10.3, "UNCHANGED")])
-    assert set(rows_of(spark.read.parquet(f"{release}/quarantine"), "source")) == {("feed",)}
+    assert set(rows_of(release.read(spark, "quarantine"), "source")) == {("feed",)}
 
     published = data_files(tmp_path)
     assert_rows(nightly.nightly_close_run(spark, awkward, output), rows_of(report))
     assert data_files(tmp_path) == published
 
 
+def test_lagging_sources_and_wrong_clocks_lose_nothing(spark, tmp_path):
+    def at(no: int, hour: int) -> datetime:
+        return datetime.combine(day(no), time(hour))
+
+    def bar(no: int, close: float, ticker: str = "A") -> tuple:
+        return str(day(no)), 10.0, 99.0, 1.0, close, 5, ticker
+
+    def update(update_id: int, hour: int, no: int, close: float) -> tuple:
+        return update_id, at(70, hour), at(70, hour), *bar(no, close)
+
+    def file(file_id: int, landed: datetime, ticker: str) -> tuple:
+        line = ",".join(map(str, bar(70, 30.0, ticker)))
+        return file_id, "prices.csv", landed, f"date,open,high,low,close,volume,ticker\n{line}"
+
+    history = [(no, *bar(no, 10.0 + no % 7)) for no in range(70)]
+    feed = [update(1, 12, 70, 11.0), update(2, 16, 70, 12.0), update(3, 17, 19, 50.0)]
+    files = [file(5, at(70, 22), "B"), file(6, at(9000, 0), "C"), file(4, at(69, 9), "D")]
+    early, late = (
+        write_data_folder(tmp_path / name, daily_bars=history, bar_updates=updates, bar_files=landed)
+        for name, updates, landed in [("early", feed[:1], files[:2]), ("late", feed, files)]
+    )
+    nightly.nightly_close_run(spark, early, f"{tmp_path}/nights")
+    for output in ("nights", "fresh"):
+        nightly.nightly_close_run(spark, late, f"{tmp_path}/{output}")
+    second, fresh = (nightly.latest_release(spark, f"{tmp_path}/{o}") for o in ("nights", "fresh"))
+    for name in ("bars", "features", "market_return", "closing_report"):
+        assert_rows(second.read(spark, name), rows_of(fresh.read(spark, name)))
+
+    # Days 19, 26 and 68 are Mondays. The correction changes the averages of the next ten days.
+    written = [sorted(stored.partitions_in(spark, second.folder(t))) for t in ("bars", "features")]
+    assert written == [[str(day(no)) for no in weeks] for weeks in ((19, 68), (19, 26, 68))]
+
+
 def test_an_evening_without_any_data(spark, empty):
     assert rows_of(nightly.nightly_close_run(spark, empty)) == []

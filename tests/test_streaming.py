@@ -1,6 +1,7 @@
 """Streams give the same result whatever the order of arrival, and when they are cut short."""
 
 import os
+from datetime import datetime, time
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from barwright import sql_fragments as sql
 from barwright.models.direction import direction_examples
 from barwright.models.online import OnlineClassifier
+from barwright.operators.feed import arrival_batches
+from barwright.schema import FEED_SCHEMA
 from barwright.sources.deliveries import watch_folder
-from barwright.sources.tables import TABLE_SCHEMAS, read_series, read_watchlists
+from barwright.sources.tables import TABLE_SCHEMAS, read_feed, read_series, read_watchlists
 from barwright.streaming import analytics, bars, scoring
-from barwright.workspace import materialize
+from barwright.workspace import materialize, small_table
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, day, rows_of, run_sql, stop_after
 
@@ -120,10 +123,12 @@ def test_the_online_stream_scores_and_learns_each_new_bar_once(spark, awkward, t
     def create():
         return scoring.OnlineDirection(spark, read_series(spark, awkward), str(tmp_path))
 
-    job = create()
+    job, in_order = create(), f"{tmp_path}/in_order"
+    for span in arrival_batches(read_feed(spark, awkward), "received_at", 3):
+        span.coalesce(1).write.parquet(f"{in_order}/bar_updates.parquet", mode="append")
     with stop_after(job, "process", calls=2):
-        job.replay(awkward)
-    days = create().replay(awkward).orderBy("trade_date").toPandas()
+        job.replay(in_order, batches=3)
+    days = create().replay(in_order, batches=3).orderBy("trade_date").toPandas()
 
     scored = rows_of(job.scored.read(), "ticker", "trade_date")
     assert len(scored) == len(set(scored)) == days["scored"].sum()
@@ -133,3 +138,25 @@ def test_the_online_stream_scores_and_learns_each_new_bar_once(spark, awkward, t
     assert (last.weights != first.weights).any()
     running = days["correct"].cumsum() / days["scored"].cumsum()
     assert list(days["running_accuracy"]) == pytest.approx(list(running))
+
+
+def test_the_online_stream_learns_once_per_day_that_has_really_closed(spark, empty, monkeypatch):
+    def feed(*updates: tuple[int, int, int]):
+        """Updates from the day that each is about, and the day and hour at which it came."""
+        rows = [
+            (100 * came + about, *(datetime.combine(day(no), time(hour)) for no in (about, came)))
+            + (str(day(about)), 9.0, 99.0, 1.0, 10.0 + about % 3, 5, "A")
+            for about, came, hour in updates
+        ]
+        return job.prepare(small_table(spark, rows, FEED_SCHEMA))
+
+    def note(classifier, examples, memory):
+        lessons.append(rows_of(examples, "trade_date"))
+        return classifier
+
+    job, lessons = scoring.OnlineDirection(spark, read_series(spark, empty)), []
+    monkeypatch.setattr(OnlineClassifier, "learn", note)
+    job.process(feed((0, 0, 15), (1, 1, 15), (2, 2, 15), (3, 3, 11), (368, 3, 11)), 0)
+    assert lessons == [[(day(1),)], [(day(2),)]]
+    job.process(feed((1, 3, 18)), 1)
+    assert lessons[2:] == [[(day(3),)]]
