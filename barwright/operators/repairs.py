@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.series import by_date
 from barwright.schema import BAR_KEY, PRICES
+from barwright.workspace import materialize
 
 # New shares per old share in the usual splits. A reverse split has the inverse of one of these.
 SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 8.0, 10.0, 20.0)
@@ -24,11 +25,18 @@ def with_split_ratio(series: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS)
     A split is an overnight jump by about one of ``ratios`` that lasts: the middle close of the
     three bars before it and that of the three from it on differ by about as much. A bad tick,
     which the next bar undoes, fails that test.
+
+    A bar's open and close stand in for each other where one is null or not positive, and a bar
+    with neither is passed over.
     """
     window = by_date()
+    opening, close = (F.when(F.col(name) > 0, F.col(name)) for name in ("open_price", "close_price"))
+
+    def close_before(steps: int) -> Column:
+        return F.expr(f"lag(last_price, {steps}) IGNORE NULLS").over(window)
 
     def middle_close(*steps_back: int) -> Column:
-        closes = [F.lag("close_price", back).over(window) for back in steps_back]
+        closes = [close_before(steps) for steps in steps_back]
         return F.when(sum(closes).isNotNull(), F.sort_array(F.array(*closes))[1])
 
     def matching(ratio: float) -> Column:
@@ -38,11 +46,12 @@ def with_split_ratio(series: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS)
 
     candidates = [*ratios, *(1 / ratio for ratio in ratios)]
     return (
-        series.withColumn("prev_close", F.lag("close_price").over(window))
+        series.withColumn("last_price", F.coalesce(close, opening))
+        .withColumn("prev_close", close_before(1))
         .withColumn("level", F.try_divide(middle_close(3, 2, 1), middle_close(0, -1, -2)))
-        .withColumn("gap", F.try_divide("prev_close", "open_price"))
+        .withColumn("gap", F.try_divide("prev_close", F.coalesce(opening, close)))
         .withColumn("split_ratio", F.coalesce(*map(matching, candidates)))
-        .drop("gap", "level")
+        .drop("last_price", "gap", "level")
     )
 
 
@@ -72,13 +81,16 @@ def ticker_aliases(series: DataFrame) -> DataFrame:
     ``bars`` counts an alias's days, and ``fills`` those of them that the real ticker lacks.
     """
     meant = F.upper(F.trim(F.translate("ticker", MISTYPED, MEANT)))
-    strays = series.select(F.col("ticker").alias("alias"), meant.alias("ticker"), "trade_date")
-    known = series.select(*BAR_KEY, F.lit(True).alias("known"))
+    # The calendar bounds a ticker's days, and both sides of the join read one stored result.
+    tickers = materialize(series.groupBy("ticker").agg(F.collect_list("trade_date").alias("days")))
+    strays = tickers.select("ticker", meant, "days").toDF("alias", "ticker", "own_days")
     return (
         strays.where(F.col("alias") != F.col("ticker"))
-        .join(known, list(BAR_KEY), "left")
-        .groupBy("alias", "ticker")
-        .agg(F.count("*").alias("bars"), F.count_if(F.col("known").isNull()).alias("fills"))
-        .join(series.select("ticker").distinct(), "ticker")
-        .select("alias", "ticker", "bars", "fills")
+        .join(tickers, "ticker")
+        .select(
+            "alias",
+            "ticker",
+            F.size("own_days").cast("bigint").alias("bars"),
+            F.size(F.array_except("own_days", "days")).cast("bigint").alias("fills"),
+        )
     )

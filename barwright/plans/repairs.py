@@ -10,17 +10,24 @@ from barwright.sources.tables import read_series
 _RATIOS = ", ".join(f"{ratio}::DOUBLE, 1 / {ratio}::DOUBLE" for ratio in repairs.SPLIT_RATIOS)
 
 _SPLITS = f"""{sql.SERIES},
+priced AS (
+    SELECT ticker, trade_date, open_price,
+           CASE WHEN open_price > 0 THEN open_price ELSE close_price END AS first_price,
+           CASE WHEN close_price > 0 THEN close_price ELSE open_price END AS last_price
+    FROM series WHERE open_price > 0 OR close_price > 0
+),
 jumps AS (
-    SELECT ticker, trade_date, lag(close_price) OVER ({sql.BY_DATE}) AS prev_close, open_price,
-           median(close_price) OVER earlier / median(close_price) OVER later AS level
-    FROM series
+    SELECT *, lag(last_price) OVER ({sql.BY_DATE}) AS prev_close,
+           median(last_price) OVER earlier / median(last_price) OVER later AS level
+    FROM priced
     WINDOW earlier AS ({sql.BY_DATE} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
            later AS ({sql.BY_DATE} ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-    QUALIFY count(close_price) OVER earlier + count(close_price) OVER later = 6
+    QUALIFY count(*) OVER earlier + count(*) OVER later = 6
 ),
 splits AS (
-    SELECT * EXCLUDE (level) FROM (SELECT *, unnest([{_RATIOS}]) AS split_ratio FROM jumps)
-    WHERE abs(prev_close / open_price / split_ratio - 1) < {repairs.GAP_TOLERANCE}
+    SELECT ticker, trade_date, prev_close, open_price, split_ratio
+    FROM (SELECT *, unnest([{_RATIOS}]) AS split_ratio FROM jumps)
+    WHERE abs(prev_close / first_price / split_ratio - 1) < {repairs.GAP_TOLERANCE}
       AND abs(level / split_ratio - 1) < {repairs.LEVEL_TOLERANCE}
 )"""
 

@@ -1,5 +1,7 @@
 """Splits are told from bad ticks and undone, and misspelled tickers are traced."""
 
+from itertools import product
+
 from barwright.operators import repairs
 from barwright.schema import BAR_KEY_SCHEMA, MEASURES_SCHEMA
 from barwright.workspace import small_table
@@ -29,6 +31,20 @@ def test_only_a_lasting_jump_by_a_usual_ratio_is_a_split(spark):
     assert_rows(found.dropna(), [("SPLIT", day(3), 3.0)])
 
 
+def test_a_faulty_bar_anywhere_near_does_not_hide_a_split(spark):
+    # Which of a bar's open and close are corrupted, and to what.
+    faults = [{3: None}, {3: -1.0}, {0: None}, {0: 0.0}, {0: None, 3: None}]
+    rows, expected = [], []
+    for fault, place in product(faults, range(2, 8)):
+        for no in range(10):
+            prices = dict.fromkeys(range(4), 60.0 if no < 5 else 30.0) | (fault if no == place else {})
+            rows.append((f"{fault} {place}", day(no), *prices.values(), 1))
+        expected.append((f"{fault} {place}", day(6 if (len(fault), place) == (2, 5) else 5), 2.0))
+    series = small_table(spark, rows, f"{BAR_KEY_SCHEMA}, {MEASURES_SCHEMA}")
+    found = repairs.with_split_ratio(series).select("ticker", "trade_date", "split_ratio")
+    assert_rows(found.dropna(), expected)
+
+
 def test_adjusted_bars_run_smoothly_through_a_split_and_a_reverse_split(spark):
     adjusted = repairs.adjust_for_splits(flat_bars(spark, {"A": [60] * 4 + [20] * 4 + [100] * 4}))
     assert_rows(adjusted.select("open_price", "close_price", "volume"), [(100.0, 100.0, 12.0)] * 12)
