@@ -1,9 +1,9 @@
 """The daily movements that stocks have most in common: leading eigenvectors of their profiles.
 
-Each pass multiplies a basis over the days by the profiles' mean outer product; the tasks do so
-for their own tickers and Spark adds the results. Only that matrix is collected, and its size
-depends on the calendar, not on the market. For a few years of days the basis is complete and one
-pass is exact. Longer calendars use subspace iteration (Halko, Martinsson and Tropp, 2011).
+Each pass multiplies a few directions over the days by the profiles' mean outer product; the tasks
+do so for their own tickers and Spark adds the results. Only that matrix is collected, and its size
+depends on the calendar, not on the market. The next pass takes the directions in which the best
+vectors so far are still wrong (block Lanczos), until their residuals are small.
 """
 
 from functools import partial
@@ -20,10 +20,11 @@ from barwright.workspace import materialize, small_table
 
 _SCHEMA = "factor int, day int, score double, explained double"
 _SPARE_DIRECTIONS = 29
-_CONVERGED = 1e-5
+# The greatest residual of an eigenvector, relative to its eigenvalue.
+_CONVERGED = 1e-4
 
 
-def market_factors(profiles: DataFrame, factors: int = 3, exact_days: int = 1024) -> DataFrame:
+def market_factors(profiles: DataFrame, factors: int = 3) -> DataFrame:
     """Each factor's ``score`` per date, and the share of the profiles that it has ``explained``."""
     profiles = materialize(profiles)
     tickers = profiles.count()
@@ -32,7 +33,7 @@ def market_factors(profiles: DataFrame, factors: int = 3, exact_days: int = 1024
 
     rows = []
     if tickers:
-        explained, scores = _leading_directions(profiles, days, factors, exact_days)
+        explained, scores = _leading_directions(profiles, days, factors)
         for factor, (total, vector) in enumerate(zip(explained, scores.T), start=1):
             # The sign is arbitrary; making the strongest day positive keeps reruns alike.
             vector = vector * np.sign(vector[np.abs(vector).argmax()])
@@ -43,24 +44,23 @@ def market_factors(profiles: DataFrame, factors: int = 3, exact_days: int = 1024
 
 
 def _leading_directions(
-    profiles: DataFrame, days: np.ndarray, factors: int, exact_days: int
+    profiles: DataFrame, days: np.ndarray, factors: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    exact = len(days) <= exact_days
-    if exact:
-        basis = np.eye(len(days))
-    else:
-        start = np.random.default_rng(0).normal(size=(len(days), factors + _SPARE_DIRECTIONS))
-        basis = np.linalg.qr(start).Q
-
-    before = 0.0
+    width = factors + _SPARE_DIRECTIONS
+    basis = image = np.zeros((len(days), 0))
+    residuals = np.random.default_rng(0).normal(size=(len(days), width))
     while True:
-        image = summed(profiles, partial(_multiply, days, basis))
+        directions = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, directions])
+        image = np.hstack([image, summed(profiles, partial(_multiply, days, directions))])
         values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1][:factors], rotation[:, ::-1][:, :factors]
-        if exact or np.allclose(before, values, rtol=_CONVERGED, atol=NOISE * values[0]):
-            real = values > NOISE * values[0]
-            return values[real], basis @ rotation[:, real]
-        before, basis = values, np.linalg.qr(image).Q
+        values, rotation = values[::-1][:width], rotation[:, ::-1][:, :width]
+        vectors = basis @ rotation
+        residuals = image @ rotation - vectors * values
+        real = np.flatnonzero(values[:factors] > NOISE * values[0])
+        settled = np.linalg.norm(residuals, axis=0) <= _CONVERGED * values + NOISE * values[0]
+        if settled[real].all():
+            return values[real], vectors[:, real]
 
 
 def _multiply(days: np.ndarray, basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:

@@ -72,7 +72,10 @@ class SearchResult:
 def search_direction_models(
     train: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, folds: int = 3
 ) -> SearchResult | None:
-    """Cross-validate ``candidates`` on direction examples; ``None`` if some fold has none."""
+    """Cross-validate ``candidates`` on direction examples; ``None`` if there are none.
+
+    Raises ``ValueError`` if there are some, but too few to fill every fold.
+    """
     shape = ", ".join(
         f"greatest(-{_CLIP_PERCENT}, least({_CLIP_PERCENT},"
         f" coalesce(try_divide({span}, open_price) * 100, 0))) AS {name}"
@@ -88,8 +91,11 @@ def search_direction_models(
     fold = f"CAST(pmod(xxhash64(ticker, trade_date), {folds}) AS INT) AS fold"
     prepared = PipelineModel([*featurize, encode]).transform(train)
     prepared = materialize(prepared.selectExpr("features", "label_index", fold))
-    if prepared.select("fold").distinct().count() < folds:
+    filled = prepared.select("fold").distinct().count()
+    if filled == 0:
         return None
+    if filled < folds:
+        raise ValueError(f"too few examples: only {filled} of {folds} folds have any")
 
     slot = Pipeline(stages=[])
     validated = CrossValidator(

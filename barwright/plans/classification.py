@@ -129,7 +129,8 @@ def direction_model_search(
     """Cross-validate penalised logistic models and random forests, and save the best.
 
     The winner replaces the MLlib ``PipelineModel`` at ``<output_dir>/model``. There is one row per
-    candidate, and only the winner's has a ``test_accuracy``. Too few examples give no rows.
+    candidate, and only the winner's has a ``test_accuracy``. No examples give no rows, and too
+    few to fill every fold are an error.
     """
     examples = _examples(spark, source)
     found = search_direction_models(examples.where("is_train"))

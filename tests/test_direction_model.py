@@ -16,6 +16,7 @@ from barwright.models.direction import (
     fit_direction_model,
     predict_direction,
 )
+from barwright.models.search import search_direction_models
 from barwright.plans import classification
 from barwright.schema import PRICES
 from tests import brute_force
@@ -204,6 +205,11 @@ def test_search_saves_the_candidate_with_the_least_loss(spark, awkward, tmp_path
     assert winner.test_accuracy > test["label"].value_counts(normalize=True).max() + 0.2
 
 
+def test_a_search_on_too_few_examples_raises(spark, examples):
+    with pytest.raises(ValueError, match="too few examples"):
+        search_direction_models(spark.createDataFrame(examples[:1]))
+
+
 def test_classifiers_without_examples(spark, empty):
     for query in (
         classification.direction_classifier_job,
