@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barwright.functions.parsing import finite
+from barwright.functions.parsing import finite, parse_date
 from barwright.functions.statistics import correlation, is_constant
-from barwright.operators.bars import drop_incomplete, normalize_date
+from barwright.operators.bars import normalize_date
 from barwright.schema import BAR_COLUMNS, MEASURES, PRICES
 
 # The close is what the models explain, so it is no candidate.
 CANDIDATE_FEATURES = ("open_price", "high_price", "low_price", "volume")
+_AUDITED = (*MEASURES, "ticker")
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -23,16 +24,29 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def null_audit(rows: DataFrame, cols: Sequence[str] = (*MEASURES, "ticker")) -> DataFrame:
+def null_audit(rows: DataFrame, cols: Sequence[str] = _AUDITED) -> DataFrame:
     """One row that counts the empty, incomplete and undated rows of a raw price table.
 
     ``all_null`` and ``any_null`` test ``cols``, in which NaN and empty text are values.
     """
+    tests = _audit_tests(cols, F.col("trade_date"))
+    per_date = (
+        normalize_date(rows)
+        .groupBy("trade_date")
+        .agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
+    )
+    return per_date.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tests],
+        F.count("trade_date").alias("trading_days"),
+    )
+
+
+def _audit_tests(cols: Sequence[str], day: Column) -> dict[str, Column]:
     nulls = [F.col(name).isNull() for name in cols]
     any_null = reduce(operator.or_, nulls)
     has_nan = reduce(operator.or_, [F.isnan(name) for name in PRICES])
-    undated = F.col("trade_date").isNull()
-    tests = {
+    undated = day.isNull()
+    return {
         "row_count": F.lit(True),
         "all_null": reduce(operator.and_, nulls),
         "any_null": any_null,
@@ -40,15 +54,6 @@ def null_audit(rows: DataFrame, cols: Sequence[str] = (*MEASURES, "ticker")) ->
         "undated": undated,
         "complete": ~(any_null | has_nan | undated),
     }
-    per_date = (
-        normalize_date(rows)
-        .groupBy("trade_date")
-        .agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
-    )
-    return per_date.agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tests],
-        F.count("trade_date").alias("trading_days"),
-    )
 
 
 def profile(rows: DataFrame, cols: Sequence[str] = BAR_COLUMNS) -> DataFrame:
@@ -56,10 +61,30 @@ def profile(rows: DataFrame, cols: Sequence[str] = BAR_COLUMNS) -> DataFrame:
 
     Unlike ``describe``, the figures keep their types and one NaN does not spoil them.
     """
-    summaries = [
-        _summary(name, isinstance(rows.schema[name].dataType, NumericType)) for name in cols
-    ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return rows.agg(_summaries(rows, cols).alias("summaries")).select(F.inline("summaries"))
+
+
+def profile_history(history: DataFrame) -> DataFrame:
+    """One row from one scan of a raw history: its ``profile``, ``audit`` and ``correlations``.
+
+    Each is an array of the rows of :func:`profile`, :func:`null_audit` or
+    :func:`correlation_matrix`.
+    """
+    day = F.col("day")
+    counts = [F.count_if(test).alias(name) for name, test in _audit_tests(_AUDITED, day).items()]
+    # The calendar bounds this set.
+    days = F.size(F.collect_set(day)).cast("bigint").alias("trading_days")
+    rows = _with_complete(history, CANDIDATE_FEATURES)
+    return rows.withColumn("day", parse_date(F.col("trade_date"))).agg(
+        _summaries(history, BAR_COLUMNS).alias("profile"),
+        F.array(F.struct(*counts, days)).alias("audit"),
+        _cells(CANDIDATE_FEATURES).alias("correlations"),
+    )
+
+
+def _summaries(rows: DataFrame, cols: Sequence[str]) -> Column:
+    numeric = [isinstance(rows.schema[name].dataType, NumericType) for name in cols]
+    return F.array(*map(_summary, cols, numeric))
 
 
 def _summary(name: str, numeric: bool) -> Column:
@@ -83,19 +108,29 @@ def _summary(name: str, numeric: bool) -> Column:
 
 def correlation_matrix(rows: DataFrame, cols: Sequence[str] = CANDIDATE_FEATURES) -> DataFrame:
     """The Pearson matrix of ``cols``, one row per cell, over the rows where all are finite."""
+    return _with_complete(rows, cols).agg(_cells(cols).alias("cells")).select(F.inline("cells"))
+
+
+def _with_complete(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``complete_<name>`` for each of ``cols``: its value if all of them are finite."""
+    numbers = {f"complete_{name}": F.col(name).cast("double") for name in cols}
+    complete = reduce(operator.and_, [finite(number).isNotNull() for number in numbers.values()])
+    return rows.withColumns({name: F.when(complete, number) for name, number in numbers.items()})
+
+
+def _cells(cols: Sequence[str]) -> Column:
     values = {}
     for a, b in combinations_with_replacement(cols, 2):
-        x, y = F.col(a), F.col(b)
+        x, y = F.col(f"complete_{a}"), F.col(f"complete_{b}")
         values[a, b] = values[b, a] = F.when(~is_constant(x), 1.0) if a == b else correlation(x, y)
     cells = [
         F.struct(
             F.lit(a).alias("column_a"),
             F.lit(b).alias("column_b"),
-            F.count("*").alias("rows_used"),
+            F.count(f"complete_{cols[0]}").alias("rows_used"),
             values[a, b].alias("correlation"),
         )
         for a in cols
         for b in cols
     ]
-    numbers = rows.select(*[finite(F.col(name).cast("double")).alias(name) for name in cols])
-    return drop_incomplete(numbers).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return F.array(*cells)

@@ -12,7 +12,7 @@ from barwright.functions.prices import (
     traded_thousands,
 )
 from barwright.operators.joins import join_calendar
-from barwright.operators.ordering import with_place
+from barwright.operators.ordering import top_k, with_place
 
 
 def with_daily_return(bars: DataFrame, scale: int = RETURN_PLACES) -> DataFrame:
@@ -44,15 +44,17 @@ def avg_daily_return(bars: DataFrame) -> DataFrame:
     return daily_market(bars).select("trade_date", "avg_daily_return").orderBy("trade_date")
 
 
-def with_market_return(bars: DataFrame, *row_id: str) -> DataFrame:
+def with_market_return(bars: DataFrame, *row_id: str, market: DataFrame | None = None) -> DataFrame:
     """Each dated bar's return beside the mean return of its date, in date order.
 
     ``row_id`` names columns that tell repeated bars apart. They are kept and end the sort key,
-    so that even the copies of one bar are sorted by many tasks.
+    so that even the copies of one bar are sorted by many tasks. ``market`` is the bars'
+    :func:`avg_daily_return`, if that is already at hand.
     """
     dated = bars.where(F.col("trade_date").isNotNull())
+    market = daily_market(dated) if market is None else market
     return (
-        join_calendar(with_daily_return(dated), daily_market(dated), "trade_date")
+        join_calendar(with_daily_return(dated), market, "trade_date")
         .select(*row_id, "trade_date", "ticker", "daily_return", "avg_daily_return")
         .orderBy("trade_date", "ticker", *row_id)
     )
@@ -65,14 +67,18 @@ def trading_days(bars: DataFrame) -> DataFrame:
 
 def avg_traded_value(bars: DataFrame) -> DataFrame:
     """Per ticker, the value traded on an average day, in thousands to two places."""
-    return bars.groupBy("ticker").agg(F.round(traded_thousands(), 2).alias("avg_traded_thousands"))
+    return bars.groupBy("ticker").agg(_traded_value())
 
 
-def annualized_volatility(bars: DataFrame, periods: int | None = None) -> DataFrame:
+def _traded_value() -> Column:
+    return F.round(traded_thousands(), 2).alias("avg_traded_thousands")
+
+
+def annualized_volatility(bars: DataFrame, periods: int | None = None, *more: Column) -> DataFrame:
     """Per ticker, the sample standard deviation of its returns times the root of ``periods``.
 
     By default ``periods`` is the table's number of trading days, which makes the figure annual
-    only for one year of data.
+    only for one year of data. ``more`` are further aggregates to take along.
     """
     days = trading_days(bars).scalar() if periods is None else F.lit(periods).cast("bigint")
     return (
@@ -81,6 +87,7 @@ def annualized_volatility(bars: DataFrame, periods: int | None = None) -> DataFr
         .agg(
             F.count("daily_return").alias("return_count"),
             F.stddev_samp("daily_return").alias("spread"),
+            *more,
         )
         .withColumn("trading_days", days)
         .withColumn("volatility", F.col("spread") * F.sqrt("trading_days"))
@@ -111,3 +118,12 @@ def most_traded(bars: DataFrame, k: int = 1) -> DataFrame:
 def most_volatile(bars: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` tickers with the greatest annualised volatility."""
     return _leaders(annualized_volatility(bars), "volatility", k)
+
+
+def market_leaders(bars: DataFrame, k: int = 1) -> DataFrame:
+    """:func:`most_traded` and :func:`most_volatile` from one aggregate, told apart by ``report``."""
+    reports = {"avg_traded_thousands": "most_traded", "volatility": "most_volatile"}
+    tickers = annualized_volatility(bars, None, _traded_value()).withColumnsRenamed(reports)
+    figures = tickers.unpivot("ticker", list(reports.values()), "report", "value")
+    leaders = top_k(figures.where("value IS NOT NULL"), ["report"], highest_first("value"), k)
+    return leaders.select("report", "ticker", "value")

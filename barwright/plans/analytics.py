@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from barwright import sql_fragments as sql
 from barwright.operators import returns
 from barwright.plans.exports import publish_market_return
-from barwright.sources.deliveries import read_bar_files
 from barwright.sources.sinks import DatabaseTable, in_process_database, write_parquet
-from barwright.sources.tables import read_bars
+from barwright.sources.tables import read_bar_files, read_bars
 from barwright.workspace import materialize, new_folder, run_together, runs_in_one_process
 
 DEFAULT_PRICE_FILES = "data/prices"
@@ -38,7 +37,7 @@ def market_analytics_job(
     used = ("file_id", "line_no", "trade_date", "ticker", "open_price", "close_price", "volume")
     bars = materialize(read_bar_files(spark, source).select(*used))
     daily = materialize(returns.avg_daily_return(bars))
-    beside = returns.with_market_return(bars, "file_id", "line_no")
+    beside = returns.with_market_return(bars, "file_id", "line_no", market=daily)
     run_together(
         spark,
         [
@@ -47,16 +46,10 @@ def market_analytics_job(
         ],
     )
     market = daily.select(F.lit("market_return"), "*").toDF("report", "trade_date", "value")
-    reports = _leaders(bars).unionByName(market, allowMissingColumns=True)
+    reports = returns.market_leaders(bars).unionByName(market, allowMissingColumns=True)
     return reports.select("report", "trade_date", "ticker", "value")
 
 
-def _leaders(bars: DataFrame) -> DataFrame:
-    traded = returns.most_traded(bars).select(F.lit("most_traded"), "*")
-    volatile = returns.most_volatile(bars).select(F.lit("most_volatile"), "*")
-    return traded.union(volatile).toDF("report", "ticker", "value")
-
-
 def _figures_sql(bars: str) -> str:
     return f"""
 figures AS (
@@ -94,7 +87,7 @@ SELECT report, NULL, ticker, value FROM leaders
 
 def market_leaders(spark: SparkSession, source: str) -> DataFrame:
     """The most traded and the most volatile stock of the history."""
-    return _leaders(read_bars(spark, source))
+    return returns.market_leaders(read_bars(spark, source))
 
 
 MARKET_LEADERS_SQL = f"WITH {sql.BARS}, {_figures_sql('bars')} SELECT * FROM leaders"

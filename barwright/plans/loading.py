@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from barwright import sql_fragments as sql
 from barwright.operators.bars import clean_bars
 from barwright.schema import BAR_COLUMNS, CSV_NAMES, MEASURES
-from barwright.sources.deliveries import infer_layouts, read_bar_files, read_lines
+from barwright.sources.deliveries import infer_layouts
 from barwright.sources.sinks import LOSSLESS_CSV, write_csv
-from barwright.sources.tables import read_bars, read_prices, read_series, read_table
+from barwright.sources.tables import (
+    read_bar_files,
+    read_bars,
+    read_lines,
+    read_prices,
+    read_series,
+    read_table,
+)
 from barwright.workspace import new_folder, run_together
 
 _FORMAT_OPTIONS = {"csv": LOSSLESS_CSV, "json": {}, "orc": {}, "parquet": {}}

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from barwright import sql_fragments as sql
 from barwright.operators import quality
 from barwright.schema import CSV_NAMES, MEASURES, PRICES
-from barwright.sources.deliveries import read_bar_files
 from barwright.sources.sinks import write_parquet
-from barwright.sources.tables import read_history, read_series
+from barwright.sources.tables import read_bar_files, read_history, read_series
 from barwright.workspace import new_folder
 
 

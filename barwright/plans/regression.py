@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.models import price
-from barwright.models.encoding import index_category, ticker_encodings
+from barwright.models.encoding import ticker_encodings
 from barwright.models.holdout import fit_and_test
 from barwright.models.robust import fit_robust_price_model
 from barwright.models.splits import REGRESSION_SHARE, is_train
-from barwright.operators.bars import attach_by_ticker
-from barwright.operators.profile import correlation_matrix, null_audit, profile, row_count
+from barwright.operators.bars import attach_by_ticker, daily_series, usable_bars
+from barwright.operators.profile import profile_history, row_count
 from barwright.operators.series import lag_names, lag_table, with_sma
 from barwright.plans.features import TICKER_CODES
 from barwright.schema import BAR_KEY
@@ -21,9 +21,9 @@ from barwright.sources.tables import read_history, read_series
 from barwright.workspace import materialize, new_folder, run_together, small_table
 
 
-def _examples_and_model(spark: SparkSession, source: str) -> tuple[DataFrame, price.PriceModel]:
+def _examples_and_model(series: DataFrame) -> tuple[DataFrame, price.PriceModel]:
     split = is_train(REGRESSION_SHARE).alias("is_train")
-    examples = with_sma(read_series(spark, source)).select(*BAR_KEY, split, "close_price", "sma_10")
+    examples = with_sma(series).select(*BAR_KEY, split, "close_price", "sma_10")
     examples = materialize(examples)
     return examples, price.fit_price_model(examples.where("is_train"))
 
@@ -52,18 +52,28 @@ def price_forecast_job(
 
     ``source`` is a data folder or CSV with a header. Each run replaces these Parquet tables under
     ``output_dir``: ``profile``, ``row_counts``, ``correlations``, ``coefficients``,
-    ``training_residuals``, ``training_metrics`` and the saved ``model``.
+    ``training_residuals``, ``training_metrics``, ``forecasts`` beside each ticker's one-hot code,
+    and the saved ``model``.
     """
     output_dir = output_dir or new_folder(spark, "price-forecast")
     history = read_history(spark, source)
-    examples, model = _examples_and_model(spark, source)
+    (examples, model), figures = run_together(
+        spark,
+        [
+            partial(_examples_and_model, daily_series(usable_bars(history))),
+            lambda: materialize(profile_history(history)),
+        ],
+    )
     train, test = examples.where("is_train"), examples.where("NOT is_train")
-    tickers = index_category(examples, "ticker")
+    tickers = ticker_encodings(examples)
+    forecasts = materialize(attach_by_ticker(tickers, price.forecast_next_close(model, examples)))
 
+    example_count = row_count(examples).scalar().alias("examples")
     reports = {
-        "profile": profile(history),
-        "row_counts": null_audit(history).withColumn("examples", row_count(examples).scalar()),
-        "correlations": correlation_matrix(history),
+        "profile": figures.select(F.inline("profile")),
+        "row_counts": figures.select(F.inline("audit"), example_count),
+        "correlations": figures.select(F.inline("correlations")),
+        "forecasts": forecasts,
         "coefficients": price.coefficients(model, tickers),
         "training_residuals": price.residuals(model, train).select(*BAR_KEY, "residual"),
         "training_metrics": price.training_summary(model, train),
@@ -72,7 +82,7 @@ def price_forecast_job(
     run_together(spark, [*writes, partial(model.save, f"{output_dir}/model")])
 
     tested = price.regression_metrics(price.predict_price(model, test)).first()
-    return attach_by_ticker(tickers, price.forecast_next_close(model, examples)).select(
+    return forecasts.select(
         "ticker",
         "ticker_index",
         "current_sma",
@@ -91,33 +101,9 @@ FROM codes JOIN current_averages USING (ticker) LEFT JOIN model USING (ticker)
 """
 
 
-def shared_window_forecast(spark: SparkSession, source: str) -> DataFrame:
-    """Forecasts from the ten newest examples of the whole history, which the tickers share.
-
-    This suits a handful of tickers that should react quickly: with five, each averages two days.
-    """
-    examples, model = _examples_and_model(spark, source)
-    forecasts = price.forecast_next_close(model, examples, scope="overall")
-    return attach_by_ticker(forecasts, ticker_encodings(examples)).select(
-        "ticker", "slots", "hot_slot", "closes_used", "current_sma", "forecast"
-    )
-
-
-SHARED_WINDOW_FORECAST_SQL = f"""
-WITH {_SCORED}, {TICKER_CODES},
-shared AS (
-    SELECT ticker, count(*)::INT AS closes_used, avg(close_price) AS current_sma
-    FROM (SELECT * FROM examples ORDER BY trade_date DESC, ticker LIMIT 10) GROUP BY ticker
-)
-SELECT ticker, slots, hot_slot, closes_used, current_sma,
-       slope * current_sma + ticker_offset AS forecast
-FROM shared JOIN codes USING (ticker) LEFT JOIN model USING (ticker)
-"""
-
-
 def price_forecast_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Each ticker's forecast, with a range that held nine in ten of its test examples."""
-    examples, model = _examples_and_model(spark, source)
+    examples, model = _examples_and_model(read_series(spark, source))
     return price.forecast_ranges(model, examples, examples.where("NOT is_train"))
 
 
@@ -136,7 +122,7 @@ FROM current_averages LEFT JOIN model USING (ticker) LEFT JOIN margins USING (ti
 
 def price_model_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """The price model's intercept, moving-average slope and ticker coefficients."""
-    examples, model = _examples_and_model(spark, source)
+    examples, model = _examples_and_model(read_series(spark, source))
     return price.coefficients(model, examples.groupBy("ticker").agg(F.count("*").alias("examples")))
 
 
@@ -155,7 +141,7 @@ SELECT 'ticker', ticker, ticker_offset - (SELECT level FROM baseline) FROM model
 
 def price_model_residuals(spark: SparkSession, source: str) -> DataFrame:
     """Every training and test example with the price model's prediction and residual."""
-    examples, model = _examples_and_model(spark, source)
+    examples, model = _examples_and_model(read_series(spark, source))
     return price.residuals(model, examples).drop("sma_10")
 
 

@@ -24,29 +24,18 @@ from barwright.functions.parsing import (
     split_fields,
     unquote,
 )
-from barwright.schema import CSV_NAMES, PRICES
-from barwright.sources.tables import is_data_folder, read_named_table
+from barwright.operators.joins import join_lookup
+from barwright.operators.ordering import with_running_totals
+from barwright.schema import CSV_NAMES, MEASURES, PRICES
 from barwright.workspace import materialize
 
 _DELIVERY = ("file_id", "file_name", "delivered_at")
 _FILE = (*_DELIVERY, "header", "layout")
-_PARSERS = {"trade_date": parse_date, **dict.fromkeys(PRICES, parse_price), "volume": parse_volume}
+PARSERS = {"trade_date": parse_date, **dict.fromkeys(PRICES, parse_price), "volume": parse_volume}
 _LINES_PER_CHUNK = 2000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of the CSV file or folder at ``source``, or of a data folder's archive."""
-    if is_data_folder(spark, source):
-        return archive_lines(read_named_table(spark, source, "bar_files"))
-    return folder_lines(spark, source)
-
-
-def read_bar_files(spark: SparkSession, source: str) -> DataFrame:
-    """The typed bars of the price files at ``source``."""
-    return parse_lines(read_lines(spark, source))
-
-
 def archive_lines(deliveries: DataFrame) -> DataFrame:
     """The lines of a table that holds one whole file per row, as ``csv_text``.
 
@@ -137,12 +126,13 @@ def _field(index: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed bar per non-empty line after a header.
 
-    A field that does not fit its type becomes null and counts in ``bad_fields``.
+    A field that does not fit its type becomes null and counts in ``bad_fields``. ``date_text`` is
+    the date as it was written.
     """
     kept = (*_DELIVERY, "line_no", "line")
     texts = [_field(F.col(f"layout.{name}") - 1).alias(f"{name}_text") for name in CSV_NAMES]
-    typed = [parse(F.col(f"{name}_text")).alias(name) for name, parse in _PARSERS.items()]
-    spoiled = " + ".join(f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in _PARSERS)
+    typed = [parse(F.col(f"{name}_text")).alias(name) for name, parse in PARSERS.items()]
+    spoiled = " + ".join(f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in PARSERS)
     # The values come out of a generator because Spark pushes no filter through one. It would
     # otherwise parse the line again for every mention of a column in a later filter.
     return (
@@ -150,7 +140,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("line")))
         .select(*kept, *texts)
         .select("*", F.inline(F.array(F.struct(*typed))))
-        .selectExpr(*kept, *_PARSERS, "ticker_text AS ticker", f"{spoiled} AS bad_fields")
+        .selectExpr(
+            *kept,
+            *PARSERS,
+            "ticker_text AS ticker",
+            f"{spoiled} AS bad_fields",
+            "trade_date_text AS date_text",
+        )
+    )
+
+
+def as_history(lines: DataFrame) -> DataFrame:
+    """The lines' bars in the layout of the raw history. They are parsed once and stored.
+
+    ``bar_id`` grows with the time of delivery, then the file's name, then the line.
+    """
+    bars = materialize(parse_lines(lines).drop("line", "trade_date", "bad_fields"))
+    files = bars.groupBy(*_DELIVERY).agg(F.max("line_no").alias("lines"))
+    order, before = ["delivered_at", "file_name"], {"lines_before": F.col("lines")}
+    starts = with_running_totals(files, order, before, inclusive=False)
+    return join_lookup(bars, starts.select("file_id", *before), ["file_id"]).selectExpr(
+        "lines_before + line_no AS bar_id", "date_text AS trade_date", *MEASURES, "ticker"
     )
 
 

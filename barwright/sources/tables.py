@@ -13,10 +13,17 @@ from barwright.schema import (
     DELIVERIES_SCHEMA,
     FEED_SCHEMA,
     HISTORY_SCHEMA,
-    PRICES,
+    MEASURES,
     WATCHLISTS_SCHEMA,
 )
-from barwright.workspace import materialize, path_exists
+from barwright.sources.deliveries import (
+    PARSERS,
+    archive_lines,
+    as_history,
+    folder_lines,
+    parse_lines,
+)
+from barwright.workspace import path_exists
 
 TABLE_SCHEMAS = {
     "daily_bars": HISTORY_SCHEMA,
@@ -41,14 +48,26 @@ def read_named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of the CSV file or folder at ``source``, or of a data folder's archive."""
+    if is_data_folder(spark, source):
+        return archive_lines(read_named_table(spark, source, "bar_files"))
+    return folder_lines(spark, source)
+
+
+def read_bar_files(spark: SparkSession, source: str) -> DataFrame:
+    """The typed bars of the price files at ``source``."""
+    return parse_lines(read_lines(spark, source))
+
+
 def read_history(spark: SparkSession, source: str) -> DataFrame:
     """The raw price history of a data folder, or that in the CSV file or folder at ``source``.
 
-    CSV is parsed once and stored, which also fixes the ids that its rows are given.
+    Each CSV file is bound by its own header and parsed as in :func:`read_bar_files`.
     """
     if is_data_folder(spark, source):
         return read_named_table(spark, source, "daily_bars")
-    return materialize(read_prices(spark, source))
+    return as_history(folder_lines(spark, source))
 
 
 def read_bars(spark: SparkSession, source: str) -> DataFrame:
@@ -79,30 +98,18 @@ def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_prices(
     spark: SparkSession, path: str, infer_schema: bool = False, **options: str | bool
 ) -> DataFrame:
-    """Read CSV price files that share one header into the layout of the raw history.
+    """Read back an export: CSV files with one header, whose fields may hold line breaks.
 
     Columns bind by name, ignoring case; a missing column or an unreadable number gives nulls.
-    A file with another header stops the read; :mod:`barwright.sources.deliveries` takes those.
-    ``bar_id`` orders the rows as they were written. Inferring types costs a second pass.
-    ``options`` go to Spark's CSV reader.
+    A file with another header stops the read; :func:`read_history` takes those. Inferring types
+    costs a second pass. ``options`` go to Spark's CSV reader.
     """
     reader = spark.read.options(header=True, enforceSchema=False, escape='"').options(**options)
     table = reader.csv(path, inferSchema=infer_schema)
     present = {name.lower(): table[f"`{name}`"] for name in table.columns}
-    types = dict.fromkeys(PRICES, "double") | {"volume": "bigint"}
-    written_order = F.struct(
-        "_metadata.file_modification_time",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-    )
-    return table.select(
-        written_order.alias("bar_id"),
-        *[
-            present.get(header, F.lit(None)).try_cast(types.get(name, "string")).alias(name)
-            for name, header in CSV_NAMES.items()
-        ],
-    )
+    texts = {name: present.get(header, F.lit(None)).cast("string") for name, header in CSV_NAMES.items()}
+    columns = texts | {name: PARSERS[name](texts[name]) for name in MEASURES}
+    return table.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def register_view(table: DataFrame, name: str) -> DataFrame:

@@ -6,17 +6,23 @@ import os
 import random
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwright import cli, workspace
 from barwright.operators.bars import clean_bars
-from barwright.plans import analytics, loading, quality
+from barwright.plans import analytics, classification, loading, quality, regression
 from barwright.schema import BAR_COLUMNS, CSV_NAMES
-from barwright.sources import sinks
-from barwright.sources.deliveries import read_bar_files
-from barwright.sources.tables import read_history, read_prices, read_series, read_table
+from barwright.sources import deliveries, sinks
+from barwright.sources.tables import (
+    read_bar_files,
+    read_history,
+    read_prices,
+    read_series,
+    read_table,
+)
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -128,6 +134,24 @@ def test_the_later_line_and_the_later_file_win(spark, tmp_path):
     assert_rows(closes, [("AAA", 12.0), ("BBB", 6.0)])
 
 
+def test_the_model_jobs_take_files_with_mixed_headers_and_parse_them_once(spark, tmp_path):
+    # Made up for the test, the price "2d" included.
+    first = [f"{day(no)},9,99,1,{10 + no},AAA" for no in range(30)]
+    second = [f"AAA,{10 + no},1,99,9,{day(no)}" for no in range(30, 60)] + [f"BBB,2d,,,,{day(0)}"]
+    (tmp_path / "a.csv").write_text("\n".join(["date,open,high,low,close,ticker", *first]))
+    (tmp_path / "b.csv").write_text("\n".join(["TICKER,close,low,high,open,date", *second]))
+    history = read_history(spark, str(tmp_path))
+    assert history.dtypes[0] == ("bar_id", "bigint") and len(set(rows_of(history, "bar_id"))) == 61
+    assert rows_of(history.where("ticker = 'BBB'"), "close_price") == [(None,)]
+
+    with patch.object(deliveries, "parse_lines", wraps=deliveries.parse_lines) as parse:
+        forecast = regression.price_forecast_job(spark, str(tmp_path))
+    assert parse.call_count == 1
+    assert_rows(forecast.select("ticker", "forecast"), [("AAA", 70.0)])
+    labelled = classification.direction_classifier_job(spark, str(tmp_path))
+    assert rows_of(labelled, "label") == [("UP",)] * 59
+
+
 def test_a_file_with_another_header_is_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text(PRICES_CSV)
     (tmp_path / "b.csv").write_text(PRICES_CSV.replace("Close,Open", "Open,Close"))
