@@ -86,12 +86,15 @@ def keep_one_version(
     return rows.groupBy(*key).agg(winner, *others).select(*key, "winner.*", *combined)
 
 
-def daily_series(bars: DataFrame) -> DataFrame:
-    """The series of a dated history: per ticker and day, the bar with the highest ``bar_id``."""
+def daily_series(bars: DataFrame, *more: Column) -> DataFrame:
+    """The series of a dated history: per ticker and day, the bar with the highest ``bar_id``.
+
+    ``more`` are further aggregates over the versions of each bar.
+    """
     rest = [name for name in bars.columns if name not in BAR_KEY]
     # One aggregate per column, not one struct: Spark can then hash them and prune unused ones.
     newest = [F.expr(f"max_by({name}, bar_id) AS {name}") for name in rest]
-    return bars.where(has_bar_key()).groupBy(*BAR_KEY).agg(*newest)
+    return bars.where(has_bar_key()).groupBy(*BAR_KEY).agg(*newest, *more)
 
 
 def feed_series(updates: DataFrame) -> DataFrame:

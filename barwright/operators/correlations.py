@@ -1,12 +1,18 @@
 """Correlations between the tickers that share a watchlist, and the groups that they form.
 
-Returns are never joined to pairs. They travel once per member and tile, and the correlations
-within a tile come from a few matrix products.
+Short lists share many pairs, so their distinct pairs are found from the names alone and each is
+correlated once, thousands at a time. A long list is cut into tiles, in which a few matrix products
+give all correlations. Either way returns travel once per ticker and batch, not once per pair.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.components import component_roots
@@ -18,6 +24,8 @@ from barwright.schema import BAR_KEY
 from barwright.workspace import materialize
 
 _BLOCK_SIZE = 512
+_PAIRS_PER_BATCH = 2048
+_ENDS, _BATCH = ("ticker_a", "ticker_b"), ("batch_a", "batch_b")
 _PAIR = "ticker_a string, ticker_b string"
 # A variance this far below the sum of squares that it was taken from has lost too many digits.
 _CANCELLATION = 1e-6
@@ -30,20 +38,13 @@ def list_correlations(
     block_size: int = _BLOCK_SIZE,
 ) -> DataFrame:
     """The correlation of every two tickers that share a list and ``min_days`` dates of returns."""
-
-    def pairs(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("ticker")
-        a, b, days, pearson = _correlate(tile, min_days)
-        figures = {"days": days, "correlation": pa.array(pearson, from_pandas=True)}
-        return pa.table({**_tickers(tile, a, b), **figures})
-
     listed = watched(returns.select(*BAR_KEY, "daily_return"), watchlists)
+    schema = f"{_PAIR}, lists bigint, days bigint, correlation double"
     return (
-        _tiles(listed, watchlists, min_days, block_size)
-        .applyInArrow(pairs, f"{_PAIR}, days bigint, correlation double")
+        _over_list_mates(listed, watchlists, min_days, block_size, _pair_rows, schema)
         .groupBy("ticker_a", "ticker_b")
         .agg(
-            F.count("*").alias("lists"),
+            F.sum("lists").alias("lists"),
             F.min("days").alias("days"),
             F.min("correlation").alias("correlation"),
         )
@@ -55,18 +56,13 @@ def comovement_groups(
 ) -> DataFrame:
     """Group the watched tickers that chains of correlated list-mates tie together.
 
-    A tile settles its own chains, so at most one link per member leaves it.
+    Each batch or tile settles its own chains, so at most one link per ticker leaves it.
     """
-
-    def links(tile: pa.Table) -> pa.Table:
-        a, b, _, pearson = _correlate(tile, MIN_DAYS)
-        roots = _local_roots(tile.num_rows, a[pearson >= threshold], b[pearson >= threshold])
-        tied = np.flatnonzero(roots != np.arange(tile.num_rows))
-        return pa.table(_tickers(tile, tied, roots[tied]))
-
     listed = materialize(watched(series.select(*BAR_KEY, "open_price", "close_price"), watchlists))
-    tiles = _tiles(clipped_returns(listed), watchlists, MIN_DAYS, block_size)
-    roots = component_roots(tiles.applyInArrow(links, _PAIR), "ticker_a", "ticker_b")
+    returns = clipped_returns(listed)
+    report = partial(_links, threshold)
+    links = _over_list_mates(returns, watchlists, MIN_DAYS, block_size, report, _PAIR)
+    roots = component_roots(links, "ticker_a", "ticker_b")
     grouped = materialize(
         listed.select("ticker")
         .distinct()
@@ -77,10 +73,69 @@ def comovement_groups(
     return join_lookup(grouped, sizes, ["group_ticker"]).select(*grouped.columns, "group_size")
 
 
-def _tiles(returns: DataFrame, watchlists: DataFrame, min_days: int, size: int) -> GroupedData:
-    members = in_tiles(members_of(watchlists), ["list_id"], size)
-    filled = join_lookup(members, pack_returns(returns, min_days), ["ticker"])
-    return filled.groupBy("list_id", *TILE)
+def _over_list_mates(
+    returns: DataFrame,
+    watchlists: DataFrame,
+    min_days: int,
+    block_size: int,
+    report: Callable[..., pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``report`` makes of each batch or tile of pairs; see :func:`_pair_rows` for its input."""
+    vectors = materialize(pack_returns(returns, min_days))
+    members = members_of(watchlists)
+    sizes = members.groupBy("list_id").agg((F.count("*") > block_size).alias("is_long"))
+    members = join_lookup(members, sizes.where("is_long"), ["list_id"], "left")
+
+    def of_batch(pairs: pa.Table, tickers: pa.Table) -> pa.Table:
+        a, b = (pc.index_in(pairs[end], tickers["ticker"]).to_numpy() for end in _ENDS)
+        days, *moments = _pair_moments(tickers, a, b)
+        a, b, days, lists, *moments = (
+            values[days >= min_days] for values in (a, b, days, pairs["lists"].to_numpy(), *moments)
+        )
+        return report(tickers, a, b, lists, days, _pearson(tickers, a, b, days, *moments))
+
+    def of_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("ticker")
+        a, b, days, pearson = _correlate(tile, min_days)
+        return report(tile, a, b, np.ones_like(a), days, pearson)
+
+    short = join_lookup(members.where("is_long IS NULL"), vectors.select("ticker"), ["ticker"])
+    pairs = _batched_pairs(short)
+    needed = pairs.select(*_BATCH, F.explode(F.array(*_ENDS)).alias("ticker")).distinct()
+    batches = pairs.groupBy(*_BATCH).cogroup(materialize(needed).join(vectors, "ticker").groupBy(*_BATCH))
+    tiles = in_tiles(members.where("is_long"), ["list_id"], block_size).join(vectors, "ticker")
+    return batches.applyInArrow(of_batch, schema).union(
+        tiles.groupBy("list_id", *TILE).applyInArrow(of_tile, schema)
+    )
+
+
+def _batched_pairs(members: DataFrame) -> DataFrame:
+    """The distinct pairs of short lists with their number of ``lists``, dealt into even batches."""
+    pairs = materialize(
+        members.groupBy("list_id")
+        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+        .select("tickers", F.posexplode("tickers").alias("earlier", "ticker_b"))
+        .withColumn("ticker_a", F.explode(F.slice("tickers", 1, F.col("earlier"))))
+        .groupBy(*_ENDS)
+        .agg(F.count("*").alias("lists"))
+    )
+    side = math.isqrt(pairs.count() // _PAIRS_PER_BATCH) + 1
+    return pairs.withColumns({n: F.pmod(F.xxhash64(end), side) for n, end in zip(_BATCH, _ENDS)})
+
+
+def _pair_rows(tickers: pa.Table, *pairs: np.ndarray) -> pa.Table:
+    """``pairs`` are the two rows of ``tickers``, the lists, the days and a correlation or NaN."""
+    a, b, lists, days, pearson = pairs
+    figures = {"days": days.astype(np.int64), "correlation": pa.array(pearson, from_pandas=True)}
+    return pa.table({**_tickers(tickers, a, b), "lists": lists, **figures})
+
+
+def _links(threshold: float, tickers: pa.Table, *pairs: np.ndarray) -> pa.Table:
+    a, b, *_, pearson = pairs
+    roots = _local_roots(tickers.num_rows, a[pearson >= threshold], b[pearson >= threshold])
+    tied = np.flatnonzero(roots != np.arange(tickers.num_rows))
+    return pa.table(_tickers(tickers, tied, roots[tied]))
 
 
 def _tickers(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> dict[str, pa.ChunkedArray]:
@@ -104,15 +159,33 @@ def _correlate(tile: pa.Table, min_days: int) -> tuple[np.ndarray, ...]:
         wanted &= block[:, None] != block
     a, b = np.nonzero(wanted)
 
-    days = common[a, b]
-    spread_a = squares[a, b] - sums[a, b] ** 2 / days
-    spread_b = squares[b, a] - sums[b, a] ** 2 / days
+    moments = sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]
+    return a, b, common[a, b], _pearson(tile, a, b, common[a, b], *moments)
+
+
+def _pair_moments(tickers: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of common days of rows ``a`` and ``b``, and the ``moments`` of :func:`_pearson`."""
+    moments = np.zeros((6, len(a)))
+    for _, slab in dense_slabs(tickers, absent=np.nan):
+        present, values = np.isfinite(slab), np.nan_to_num(slab)
+        both = present[a] & present[b]
+        x, y = values[a] * both, values[b] * both
+        moments += [terms.sum(axis=1) for terms in (both, x, y, x * x, y * y, x * y)]
+    return moments
+
+
+def _pearson(
+    tickers: pa.Table, a: np.ndarray, b: np.ndarray, days: np.ndarray, *moments: np.ndarray
+) -> np.ndarray:
+    """Correlations from both sums, both sums of squares and the sum of products of each pair."""
+    sum_a, sum_b, squares_a, squares_b, products = moments
+    spread_a, spread_b = squares_a - sum_a**2 / days, squares_b - sum_b**2 / days
     with np.errstate(invalid="ignore", divide="ignore"):
-        pearson = (products[a, b] - sums[a, b] * sums[b, a] / days) / np.sqrt(spread_a * spread_b)
-    too_small = _CANCELLATION * squares
-    for pair in np.flatnonzero((spread_a < too_small[a, b]) | (spread_b < too_small[b, a])):
-        pearson[pair] = _correlate_two(tile.take([a[pair], b[pair]]))
-    return a, b, days.astype(np.int64), np.clip(pearson, -1, 1)
+        pearson = (products - sum_a * sum_b / days) / np.sqrt(spread_a * spread_b)
+    doubtful = (spread_a < _CANCELLATION * squares_a) | (spread_b < _CANCELLATION * squares_b)
+    for pair in np.flatnonzero(doubtful):
+        pearson[pair] = _correlate_two(tickers.take([a[pair], b[pair]]))
+    return np.clip(pearson, -1, 1)
 
 
 def _correlate_two(two: pa.Table) -> float:

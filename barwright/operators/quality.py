@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.parsing import finite, parse_date
-from barwright.operators.bars import daily_series, has_bar_key, keep_one_version, normalize_date
-from barwright.operators.joins import join_calendar
+from barwright.operators.bars import (
+    daily_series,
+    dates_as_text,
+    has_bar_key,
+    keep_one_version,
+    normalize_date,
+)
+from barwright.operators.joins import join_calendar, join_lookup
 from barwright.operators.series import by_date, trading_calendar
 from barwright.schema import BAR_KEY, CSV_NAMES, FILE_VERSION, MEASURES, PRICES
 
@@ -32,17 +38,24 @@ def bar_fault() -> Column:
 
 
 def accepted_bars(history: DataFrame) -> DataFrame:
-    """The series of the raw history's sound rows. A faulty restatement displaces nothing."""
-    return daily_series(normalize_date(history.where(bar_fault().isNull())))
+    """The series of the raw history's sound rows, each with its number of sound ``versions``.
+
+    A faulty restatement displaces nothing.
+    """
+    sound = normalize_date(history.where(bar_fault().isNull()))
+    return daily_series(sound, F.count("*").alias("versions"))
 
 
 def quarantined_bars(history: DataFrame, accepted: DataFrame) -> DataFrame:
     """All other rows of the raw history, unchanged, each with its ``verdict``.
 
-    They are found by their unique ``bar_id``, which stays even however often a bar repeats.
+    Faulty rows are found by the scan, and only the bars that have several versions are looked up.
     """
-    others = history.join(accepted.select("bar_id"), "bar_id", "left_anti")
-    return others.withColumn("verdict", F.coalesce(bar_fault(), F.lit("superseded")))
+    restated = dates_as_text(accepted.where(F.col("versions") > 1))
+    winners = restated.select(*BAR_KEY, F.col("bar_id").alias("winner"))
+    verdict = F.coalesce(bar_fault(), F.when(F.col("bar_id") < F.col("winner"), "superseded"))
+    judged = join_lookup(history, winners, BAR_KEY, "left").withColumn("verdict", verdict)
+    return judged.where("verdict IS NOT NULL").select(*history.columns, "verdict")
 
 
 def history_gaps(series: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from barwright.operators import correlations, quality
 from barwright.operators.bars import for_tickers
+from barwright.operators.profile import profile_history
+from barwright.operators.returns import known_returns
 from barwright.plans import analytics, features, feed, indicators, market, profiling, regression
-from barwright.sources.tables import read_series
-from tests.support import plan_of
+from barwright.sources.tables import read_history, read_series, read_watchlists
+from tests.support import plan_of, rows_of
 
 SHUFFLES = {
     analytics.daily_returns: 0,
@@ -54,3 +57,21 @@ def test_a_choice_of_tickers_reaches_the_scan(spark, awkward):
 
 def test_the_top_of_each_day_is_cut_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(market.daily_top_movers(spark, awkward)))
+
+
+def test_the_quarantine_does_not_shuffle_the_history_again(spark, awkward):
+    history = read_history(spark, awkward)
+    plan = plan_of(quality.quarantined_bars(history, quality.accepted_bars(history)))
+    assert plan.count("FileScan") == 1 and not re.search(r"\bExchange", plan)
+
+
+def test_the_three_profiles_share_one_scan(spark, awkward):
+    assert plan_of(profile_history(read_history(spark, awkward))).count("FileScan") == 1
+
+
+def test_a_pair_on_several_short_lists_is_correlated_once(spark, awkward):
+    returns, lists = known_returns(read_series(spark, awkward)), read_watchlists(spark, awkward)
+    schema = "ticker_a string, ticker_b string, lists bigint, days bigint, correlation double"
+    computed = correlations._over_list_mates(returns, lists, 60, 99, correlations._pair_rows, schema)
+    pairs = rows_of(computed)
+    assert len(pairs) == len({pair[:2] for pair in pairs}) < sum(pair[2] for pair in pairs)
