@@ -66,7 +66,8 @@ def materialize_and_release(df: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(df)
+        # A DataFrame notes the setting when it is made, not when it is run.
+        return materialize(df.select("*"))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
