@@ -73,7 +73,8 @@ def store_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                     }
                 )
 
-    schema = f"rows array<{row_type}>, n_words bigint, words binary, vocabulary binary, bounds binary"
+    schema = f"""rows array<{row_type}>, n_words bigint,
+        words binary, vocabulary binary, bounds binary"""
     packed = texts.select("row", "text").mapInArrow(pack, schema)
     return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
 
@@ -154,7 +155,8 @@ def map_blocks(
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each range of ``values``, which Spark moves without reading the elements."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

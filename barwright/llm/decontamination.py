@@ -35,7 +35,9 @@ class Rule:
     broadcast_rows: int = 2_000_000
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
+def find_contamination(
+    documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()
+) -> DataFrame:
     """How much of each document stands in ``benchmark`` (``item_id``, ``text``).
 
     Columns: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurring window), ``spans`` (the
@@ -130,10 +132,8 @@ def _corpus_shingles(documents: DataFrame, windows: DataFrame, rule: Rule) -> Da
 
 def _prefixes(windows: DataFrame, shingles: DataFrame, rule: Rule) -> DataFrame:
     """The ``shingle`` of each window that is rarest in the corpus, with its place in the window."""
-    members = (
-        windows.select("words", _starts(rule.shingle_words).alias("offset"))
-        .withColumn("shingle", _shingle("offset", rule.shingle_words))
-    )
+    members = windows.select("words", _starts(rule.shingle_words).alias("offset"))
+    members = members.withColumn("shingle", _shingle("offset", rule.shingle_words))
     frequencies = _look_up(shingles, members.select("shingle").distinct(), rule)
     frequencies = frequencies.groupBy("shingle").agg(F.count("*").alias("uses"))
     rarity = F.struct(F.coalesce("uses", F.lit(0)), "shingle", "offset")
@@ -147,7 +147,7 @@ def _prefixes(windows: DataFrame, shingles: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _look_up(shingles: DataFrame, wanted: DataFrame, rule: Rule) -> DataFrame:
-    """Join narrow ``wanted`` rows to the shingles, broadcasting a counted part of them at a time."""
+    """Join narrow ``wanted`` rows to the shingles, broadcasting a counted part at a time."""
     wanted = materialize(wanted)
     scans = max(1, math.ceil(wanted.count() / rule.broadcast_rows))
     parts = (wanted.where(F.pmod("shingle", F.lit(scans)) == part) for part in range(scans))

@@ -131,14 +131,17 @@ def _count_documents(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.bincount(code)
 
 
-def _ordered_sets(block: Block, lookups: list[Lookup], width: int, similarity: Fraction) -> pa.Table:
+def _ordered_sets(
+    block: Block, lookups: list[Lookup], width: int, similarity: Fraction
+) -> pa.Table:
     """Each document's ``shared`` shingles, rarest first, and how many of them are in its prefix.
 
     Shingles that no other document has come first in the order and can match nothing, so only
     their number matters. If they fill the prefix, nothing is listed.
     """
     shingles, document, code = _shingle_sets(block, width)
-    frequency, shingle, n = lookups[0](shingles)[code], shingles.view(np.int64)[code], len(block.rows)
+    frequency, shingle = lookups[0](shingles)[code], shingles.view(np.int64)[code]
+    n = len(block.rows)
     size, set_hash = np.bincount(document, minlength=n), np.zeros(n, np.int64)
     np.add.at(set_hash, document, shingle)
     may_differ = size * (1 - similarity).numerator // (1 - similarity).denominator
@@ -224,7 +227,9 @@ def _meetings(cells: DataFrame, similarity: Fraction) -> DataFrame:
     return between.union(within)
 
 
-def _compare_all(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+def _compare_all(
+    batches: Iterator[pa.RecordBatch], similarity: Fraction
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for hosts, guests in zip(batch["hosts"], batch["guests"]):
             members = pa.concat_arrays([hosts.values, guests.values])

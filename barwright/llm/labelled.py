@@ -63,4 +63,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     sample = fetched.join(F.broadcast(wanted), "content").distinct().toArrow().sort_by("content")
     marks = sample["label"].to_numpy()
     weights = np.array([class_sizes[label] for label in marks], float) / np.bincount(marks)[marks]
-    return Sample(sample["text"].combine_chunks(), marks, weights * len(marks) / (weights.sum() or 1))
+    weights *= len(marks) / (weights.sum() or 1)
+    return Sample(sample["text"].combine_chunks(), marks, weights)

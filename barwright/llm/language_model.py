@@ -9,7 +9,6 @@ The automaton of a corpus fits no machine. Its counts are sharded, and each bloc
 builds just the part that its own texts can reach. Nothing is pruned.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -114,7 +113,7 @@ def score_texts(
 
     - ``doc_id``, ``trains`` (false for null), ``n_tokens`` and ``n_known``, those seen in training;
     - ``train_tokens``, the number of tokens learned from;
-    - ``unigram_score`` and ``score``, the text's log10 probability by single words and by the model;
+    - ``unigram_score`` and ``score``, the log10 probability by single words and by the model;
     - ``perplexity``.
 
     A null or empty text is the end mark alone. Repeated rows are each learned from and scored.
@@ -190,7 +189,7 @@ def _count(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _build(
-    levels: Sequence[Ngrams], counts: Sequence[np.ndarray], unigram: np.ndarray, smoothing: Smoothing
+    levels: list[Ngrams], counts: list[np.ndarray], unigram: np.ndarray, smoothing: Smoothing
 ) -> Automaton:
     """The part of the automaton that has these n-grams, from their counts in the corpus."""
     # States are numbered by length: the root, then single words, then pairs and so on.

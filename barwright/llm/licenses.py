@@ -14,7 +14,7 @@ from barwright.llm.license_texts import known_wordings
 from barwright.llm.text import document_key, text_or_empty, with_computed
 from barwright.operators.joins import join_lookup
 
-# Spellings that mean the same in a licence, written without spaces, and the one that stands for each.
+# Spellings that mean the same in a licence, written without spaces, and their standard forms.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analyse": "analyze",

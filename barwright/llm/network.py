@@ -62,7 +62,8 @@ def fit_network(
     calibrates = np.arange(len(labels)) % 5 == 4
     parameters = network[2:6]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-    for step, rows in enumerate(random.choice(np.flatnonzero(~calibrates), (steps, _BATCH_ROWS)), 1):
+    batches = random.choice(np.flatnonzero(~calibrates), (steps, _BATCH_ROWS))
+    for step, rows in enumerate(batches, start=1):
         inputs, hidden, logits = network.layers(features[rows])
         error = weights[rows] * (sigmoid(logits) - labels[rows]) / len(rows)
         blame = np.outer(error, network.output_weights) * (hidden > 0)

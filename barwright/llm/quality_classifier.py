@@ -44,19 +44,22 @@ class WordVectors(NamedTuple):
         They are the text's length and the shares of its words that echo the one before and any one
         before. Short texts are drawn towards zero, since a few words say little.
         """
-        height, dimensions = self.vectors.shape
-        pooled = np.zeros((len(texts), dimensions + 3))
+        pooled = np.zeros((len(texts), self.vectors.shape[1] + 3))
         for part in portions(texts, _PORTION_BYTES, _PORTION_ROWS):
-            words = _look_up(self.vocabulary, texts[part])
-            text, n = words["text"].to_numpy(), len(texts[part])
-            uses = np.bincount(text * height + words["row"], minlength=n * height).reshape(n, height)
-            recurs = words.duplicated(["text", "hash"]).to_numpy()
-            echoes = recurs & (np.roll(words["hash"], 1) == words["hash"].to_numpy())
-            sums = [uses.astype(float) @ self.vectors, *(np.bincount(text, x, n) for x in (echoes, recurs))]
-            lengths = np.bincount(text, minlength=n)[:, None]
-            pooled[part] = np.hstack([np.column_stack(sums) / (lengths + _PRIOR_WORDS), np.log1p(lengths)])
+            pooled[part] = self._pool(_look_up(self.vocabulary, texts[part]), len(texts[part]))
         return pooled
 
+    def _pool(self, words: pd.DataFrame, n_texts: int) -> np.ndarray:
+        text, hashes, row = (words[name].to_numpy() for name in ("text", "hash", "row"))
+        height = len(self.vectors)
+        uses = np.bincount(text * height + row, minlength=n_texts * height).reshape(-1, height)
+        recurs = words.duplicated(["text", "hash"]).to_numpy()
+        echoes = recurs & (np.roll(hashes, 1) == hashes)
+        repeats = [np.bincount(text, flags, n_texts) for flags in (echoes, recurs)]
+        sums = np.column_stack([uses.astype(float) @ self.vectors, *repeats])
+        lengths = np.bincount(text, minlength=n_texts)[:, None]
+        return np.hstack([sums / (lengths + _PRIOR_WORDS), np.log1p(lengths)])
+
 
 class QualityModel(NamedTuple):
     """Word vectors and the network that reads their means."""
@@ -95,6 +98,8 @@ def word_vectors(
     random, height = np.random.default_rng(seed), len(vocabulary) + _SHAPES
     places = random.integers(dimensions, size=(height, _INDEX_ENTRIES))
     signs = random.choice([-1.0, 1.0], size=(height, _INDEX_ENTRIES))
+    # Rotating the index vector of a left neighbour keeps the two sides apart.
+    rotated = (places + 1) % dimensions
 
     def add_neighbours(batch: pa.RecordBatch) -> np.ndarray:
         sums, uses = np.zeros(height * dimensions), np.zeros(height)
@@ -102,8 +107,7 @@ def word_vectors(
             words = _look_up(vocabulary, batch["text"][part])
             rows, adjacent = words["row"].to_numpy(), np.diff(words["text"]) == 0
             left, right = rows[:-1][adjacent], rows[1:][adjacent]
-            # Rotating the index vector of a left neighbour keeps the two sides apart.
-            for word, neighbour, seen in ((left, right, places), (right, left, (places + 1) % dimensions)):
+            for word, neighbour, seen in ((left, right, places), (right, left, rotated)):
                 cells = word[:, None] * dimensions + seen.take(neighbour, axis=0)
                 sums += np.bincount(cells.ravel(), signs.take(neighbour, axis=0).ravel(), len(sums))
             uses += np.bincount(rows, minlength=height)
@@ -119,7 +123,7 @@ def word_vectors(
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:
-    """The probability that a text is good. Null and wordless texts score as the zero vector does."""
+    """The probability that a text is good. Null and wordless texts score as the zero vector."""
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
@@ -134,7 +138,9 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.select("doc_id", quality_of(F.col("text"), model).alias("score"))
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.3
+) -> DataFrame:
     """The rows that score at least ``threshold``."""
     return documents.where(quality_of(F.col("text"), model) >= threshold)
 

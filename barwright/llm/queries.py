@@ -117,7 +117,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     details = scored.drop("doc_id", "score").columns
-    return scored.select("doc_id", in_fold(TEST_FOLD).alias("held_out"), "score", predicted, *details)
+    held_out = in_fold(TEST_FOLD).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, *details)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

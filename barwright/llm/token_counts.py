@@ -122,7 +122,7 @@ def _vocabulary(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _most_used(vocabulary: DataFrame, max_rows: int) -> pa.Table:
-    """The short pre-tokens above the least power of two in uses that leaves at most ``max_rows``."""
+    """At most ``max_rows`` short pre-tokens: those whose uses reach some power of two."""
     level = F.floor(F.log2("uses"))
     short = vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES_EACH)
     rows, least = 0, 64
@@ -133,7 +133,7 @@ def _most_used(vocabulary: DataFrame, max_rows: int) -> pa.Table:
 
 
 def _frequencies(documents: DataFrame, most_used: pa.Table) -> DataFrame:
-    """Per document, the tokens in ``common`` pre-tokens and the frequencies of the ``rare`` ones."""
+    """Per document, the tokens in ``common`` pre-tokens and the frequencies of ``rare`` ones."""
     shared = documents.sparkSession.sparkContext.broadcast(most_used)
 
     def measure(rows: pa.RecordBatch) -> pa.RecordBatch:

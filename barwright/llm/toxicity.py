@@ -22,7 +22,9 @@ from barwright.llm.labelled import Sample, SampleBound, labelled_sample
 from barwright.llm.network import sigmoid
 
 _PORTION_BYTES = 2 * 2**20
-_WORD_BYTE = batches.byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_WORD_BYTE = batches.byte_class(_ALPHANUMERIC + bytes(range(0x80, 0x100)))
+_TAGGED = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 # The lengths, in bytes, of the beginnings and endings of a word that are features of it.
 _PREFIXES, _SUFFIXES = range(3, 11), range(4, 6)
 # Lower marginals are background, which would otherwise add up in a long text.
@@ -73,7 +75,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     from 0, and the greatest marginal as ``probability``.
     """
 
-    @F.arrow_udf("score double, spans array<struct<start: bigint, end: bigint, probability: double>>")
+    @F.arrow_udf(_TAGGED)
     def tag(texts: pa.Array) -> pa.Array:
         parts = batches.portions(texts, _PORTION_BYTES)
         return pa.concat_arrays([_tag(texts[part], model) for part in parts])
@@ -110,7 +112,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     features = np.zeros((len(starts), len(parts)), np.uint64)
     for kind, (start, end) in enumerate(parts):
         fits = (start >= starts) & (end <= ends)
-        features[fits, kind] = batches.hash_ranges(letters, start[fits], end[fits]) + np.uint64(kind)
+        features[fits, kind] = batches.hash_ranges(letters, start[fits], end[fits]) + kind
     return Tokens(Sequences(words.indices.to_numpy(), features, ranges.bounds), ranges, offsets)
 
 
@@ -217,5 +219,5 @@ def _tag(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
         "end": code_points(ranges.ends[after - 1]) - origin,
         "probability": np.maximum.reduceat(marginal, first),
     }
-    listed = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.record_batch(spans).to_struct_array())
+    listed = pa.ListArray.from_arrays(bounds, pa.record_batch(spans).to_struct_array())
     return pa.record_batch({"score": score, "spans": listed}).to_struct_array()

@@ -13,9 +13,12 @@ from tests.support import assert_rows, rows_of
 RESULT = ("doc_id", "n_shingles", "n_links", "component_id")
 
 
+def shingles(words: list[str], width: int) -> set[tuple]:
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+
+
 def by_all_pairs(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
-    texts = [split(lowered(text)) for _, text in rows]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [shingles(split(lowered(text)), width) for _, text in rows]
     links, groups = [0] * len(rows), [{i} for i in range(len(rows))]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if (both := len(a & b)) and both >= Fraction(threshold) * (len(a) + len(b) - both):

@@ -20,15 +20,18 @@ def test_entire_texts_and_single_lines_are_recognised(spark, configure, threshol
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     mit, bsd, apache = map(wording, ("MIT", "BSD-3-Clause", "Apache-2.0"))
     # The copyright holders are made up, and the texts are altered on purpose.
+    comment = textwrap.indent(textwrap.fill(mit.replace("sublicense", "sub-licence"), 20), " * ")
+    reserved = f"# © 2031 Nobody\n# All rights reserved.\n{bsd.replace('HOLDER', 'OWNER')}"
+    notices = "ba de\nLicenced under CC BY-NC 4.0.\n// SPDX-License-Identifier: MIT"
     cases = [
         (f"MIT Licence\r\n\r\nCopyright (c) 2031 Nobody Ltd.\r\n{mit.upper()}", "MIT", []),
-        (textwrap.indent(textwrap.fill(mit.replace("sublicense", "sub-licence"), 20), " * "), "MIT", []),
-        (f"# © 2031 Nobody\n# All rights reserved.\n{bsd.replace('HOLDER', 'OWNER')}", "BSD-3-Clause", []),
+        (comment, "MIT", []),
+        (reserved, "BSD-3-Clause", []),
         (bsd.replace("1.", "(a)").replace("2.", "*").replace(" and ", " & "), "BSD-3-Clause", []),
         (f"Copyright [yyyy] [name]\n{apache.replace('http', 'https')}", "Apache-2.0", []),
         (mit.replace("hereby granted", "not granted"), None, []),
         (f"{mit}\nNo commercial use.", None, []),
-        ("ba de\nLicenced under CC BY-NC 4.0.\n// SPDX-License-Identifier: MIT", None, ["CC-BY-NC-4.0", "MIT"]),
+        (notices, None, ["CC-BY-NC-4.0", "MIT"]),
         ("This is not released under the MIT License.", None, []),
     ]
     scanned = scan_licenses(documents(spark, [(i, case[0]) for i, case in enumerate(cases)]))

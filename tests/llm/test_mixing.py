@@ -1,6 +1,7 @@
 """Targets by repeated resharing, and the guarantees of systematic sampling."""
 
 import random
+from itertools import cycle
 
 import pytest
 
@@ -30,7 +31,8 @@ def by_resharing(sources: list[tuple]) -> list[tuple]:
 
 def test_targets_equal_repeated_resharing(spark, as_if_large):
     rng = random.Random(10)
-    sources = [(f"s{i}", int(rng.paretovariate(0.6)) - 1, rng.choice([5, 2, 1, 0])) for i in range(80)]
+    sizes = [int(rng.paretovariate(0.6)) - 1 for _ in range(80)]
+    sources = [(f"s{i}", size, rng.choice([5, 2, 1, 0])) for i, size in enumerate(sizes)]
     table = small_table(spark, sources, "source string, source_size bigint, weight int")
     assert_rows(source_targets(table).select("source", "target"), by_resharing(sources))
 
@@ -45,7 +47,8 @@ def test_each_source_comes_within_one_document_of_its_target(spark, as_if_large)
 
     sources = dict(list(planned.toPandas().fillna({"source": "￿"}).groupby("source")))
     assert sum(map(len, sources.values())) == table.count()
-    weighed = [(n, sources[n]["size"].sum(), (5, 2, 1)[i % 3]) for i, n in enumerate(sorted(sources))]
+    weights = zip(sorted(sources), cycle([5, 2, 1]))
+    weighed = [(name, sources[name]["size"].sum(), weight) for name, weight in weights]
     for name, target in by_resharing(weighed):
         size, copies = sources[name]["size"], sources[name]["copies"]
         assert list(sources[name]["target"].unique()) == [pytest.approx(target)]

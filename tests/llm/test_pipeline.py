@@ -28,11 +28,12 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     marked = [(None, text) for text in clean]
     marked += [(stage, text) for stage, texts in planted.items() for text in texts]
     fates = {i: stage for i, (stage, _) in enumerate(marked)}
+    labels = [(i, int(s != "quality_classifier"), int(s == "toxicity")) for i, s in fates.items()]
     data_dir = write_corpus(
         spark,
         tmp_path,
         documents=[(i, text, "xx", "abc"[i % 3]) for i, (_, text) in enumerate(marked)],
-        labels=[(i, int(s != "quality_classifier"), int(s == "toxicity")) for i, s in fates.items()],
+        labels=labels,
         benchmark=[(1, item)],
     )
     mixed = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/stages")

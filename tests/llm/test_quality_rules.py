@@ -34,7 +34,7 @@ def test_counts_equal_brute_force_without_python(spark):
 def test_the_distance_by_hand(spark):
     pairs = [([1, 3], [2, 6]), ([1, 0], [0, 9]), ([4, 0], [1, 1]), ([0, 0], [1, 1])]
     found = spark.range(1).select(*(jensen_shannon(F.lit(a), F.lit(b)) for a, b in pairs))
-    assert_rows(rows_of(found.toDF(*"abcd")), [(0.0, 1.0, math.sqrt(1.5 - 0.75 * math.log2(3)), None)])
+    assert_rows(found.toDF(*"abcd"), [(0.0, 1.0, math.sqrt(1.5 - 0.75 * math.log2(3)), None)])
 
 
 def test_references_count_everything_and_break_ties_by_word(spark):

@@ -35,7 +35,8 @@ def test_no_token_spans_a_cut(tokenizer, text):
 @pytest.mark.parametrize("broadcast_rows", [0, 300])
 def test_counts_equal_those_of_whole_texts(spark, tokenizer, broadcast_rows):
     rng = random.Random(3)
-    texts = [make(rng, 200) for make in (prose, junk) * 8] + ["".join(rng.choices(FRAGMENTS, k=900))]
+    texts = [make(rng, 200) for make in (prose, junk) * 8]
+    texts.append("".join(rng.choices(FRAGMENTS, k=900)))
     rows = [*enumerate(texts), *odd_rows()]
     counted = count_tokens(with_clashes(documents(spark, rows)), tokenizer, broadcast_rows)
     assert_rows(counted, [(i, len((t or "").encode()), length(tokenizer, t)) for i, t in rows])

@@ -61,8 +61,8 @@ def test_spans_are_offsets_in_code_points_even_at_the_end_of_a_long_text(spark,
     texts = ["tü 😀 harmless “GRAWLIX, zounderk” ba grawlix", "zounderk", "ba", long]
     scored = sorted(score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
     found = [[texts[row.doc_id][span.start : span.end] for span in row.spans] for row in scored]
-    expected = [["GRAWLIX, zounderk", "grawlix"], ["zounderk"], [], ["snollygbo", "zounderk", "grawlix"]]
-    assert found == expected and scored[-1].score >= 0.5
+    assert found[:3] == [["GRAWLIX, zounderk", "grawlix"], ["zounderk"], []]
+    assert found[3] == ["snollygbo", "zounderk", "grawlix"] and scored[-1].score >= 0.5
 
 
 def test_odd_rows_are_kept_as_they_are(spark, model):
