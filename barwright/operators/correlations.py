@@ -81,7 +81,7 @@ def _over_list_mates(
     report: Callable[..., pa.Table],
     schema: str,
 ) -> DataFrame:
-    """What ``report`` makes of each batch or tile of pairs; see :func:`_pair_rows` for its input."""
+    """What ``report`` makes of each batch or tile of pairs, as :func:`_pair_rows` does."""
     vectors = materialize(pack_returns(returns, min_days))
     members = members_of(watchlists)
     sizes = members.groupBy("list_id").agg((F.count("*") > block_size).alias("is_long"))
@@ -103,7 +103,8 @@ def _over_list_mates(
     short = join_lookup(members.where("is_long IS NULL"), vectors.select("ticker"), ["ticker"])
     pairs = _batched_pairs(short)
     needed = pairs.select(*_BATCH, F.explode(F.array(*_ENDS)).alias("ticker")).distinct()
-    batches = pairs.groupBy(*_BATCH).cogroup(materialize(needed).join(vectors, "ticker").groupBy(*_BATCH))
+    needed = materialize(needed).join(vectors, "ticker")
+    batches = pairs.groupBy(*_BATCH).cogroup(needed.groupBy(*_BATCH))
     tiles = in_tiles(members.where("is_long"), ["list_id"], block_size).join(vectors, "ticker")
     return batches.applyInArrow(of_batch, schema).union(
         tiles.groupBy("list_id", *TILE).applyInArrow(of_tile, schema)
@@ -164,7 +165,7 @@ def _correlate(tile: pa.Table, min_days: int) -> tuple[np.ndarray, ...]:
 
 
 def _pair_moments(tickers: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The number of common days of rows ``a`` and ``b``, and the ``moments`` of :func:`_pearson`."""
+    """The common days of rows ``a`` and ``b``, and the ``moments`` of :func:`_pearson`."""
     moments = np.zeros((6, len(a)))
     for _, slab in dense_slabs(tickers, absent=np.nan):
         present, values = np.isfinite(slab), np.nan_to_num(slab)

@@ -30,7 +30,7 @@ def with_split_ratio(series: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS)
     with neither is passed over.
     """
     window = by_date()
-    opening, close = (F.when(F.col(name) > 0, F.col(name)) for name in ("open_price", "close_price"))
+    opening, close = (F.when(p > 0, p) for p in map(F.col, ("open_price", "close_price")))
 
     def close_before(steps: int) -> Column:
         return F.expr(f"lag(last_price, {steps}) IGNORE NULLS").over(window)

@@ -121,7 +121,7 @@ def most_volatile(bars: DataFrame, k: int = 1) -> DataFrame:
 
 
 def market_leaders(bars: DataFrame, k: int = 1) -> DataFrame:
-    """:func:`most_traded` and :func:`most_volatile` from one aggregate, told apart by ``report``."""
+    """:func:`most_traded` and :func:`most_volatile` from one aggregate, named by ``report``."""
     reports = {"avg_traded_thousands": "most_traded", "volatility": "most_volatile"}
     tickers = annualized_volatility(bars, None, _traded_value()).withColumnsRenamed(reports)
     figures = tickers.unpivot("ticker", list(reports.values()), "report", "value")

@@ -49,7 +49,9 @@ def partitions_in(spark: SparkSession, folder: str) -> list[str]:
 
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     """The rows of some Parquet folders, of which there may be none."""
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def laid_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -107,7 +107,9 @@ def read_prices(
     reader = spark.read.options(header=True, enforceSchema=False, escape='"').options(**options)
     table = reader.csv(path, inferSchema=infer_schema)
     present = {name.lower(): table[f"`{name}`"] for name in table.columns}
-    texts = {name: present.get(header, F.lit(None)).cast("string") for name, header in CSV_NAMES.items()}
+    texts = {
+        name: present.get(header, F.lit(None)).cast("string") for name, header in CSV_NAMES.items()
+    }
     columns = texts | {name: PARSERS[name](texts[name]) for name in MEASURES}
     return table.select(*(column.alias(name) for name, column in columns.items()))
 

@@ -49,7 +49,8 @@ class FileIngest(StreamJob):
 
     def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Let the archived deliveries land again, in ``batches`` spans of their delivery time."""
-        archive, landing = read_named_table(self.spark, data_dir, self.table), f"{self.folder}/landing"
+        archive = read_named_table(self.spark, data_dir, self.table)
+        landing = f"{self.folder}/landing"
         reader = self.spark.readStream.schema(archive.schema)
         for no, deliveries in enumerate(arrival_batches(archive, "delivered_at", batches)):
             write_once(deliveries, f"{landing}/{no}")

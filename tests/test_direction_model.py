@@ -55,7 +55,8 @@ def test_job_gives_the_probabilities_of_the_best_model(
     metrics = spark.read.parquet(f"{tmp_path}/metrics")
     assert_rows(metrics.select("accuracy", "test_error"), [(accuracy, 1 - accuracy)])
     least = brute_force.log_loss(examples[examples["is_train"]], best_weights)
-    assert_rows(metrics.selectExpr("passes BETWEEN 2 AND 30", "training_loss"), [(True, least)], 1e-5)
+    fit = metrics.selectExpr("passes BETWEEN 2 AND 30", "training_loss")
+    assert_rows(fit, [(True, least)], 1e-5)
 
     scored = spark.read.parquet(f"{tmp_path}/test_predictions").toPandas()
     by_frequency = examples["label"].value_counts().index

@@ -72,6 +72,6 @@ def test_the_three_profiles_share_one_scan(spark, awkward):
 def test_a_pair_on_several_short_lists_is_correlated_once(spark, awkward):
     returns, lists = known_returns(read_series(spark, awkward)), read_watchlists(spark, awkward)
     schema = "ticker_a string, ticker_b string, lists bigint, days bigint, correlation double"
-    computed = correlations._over_list_mates(returns, lists, 60, 99, correlations._pair_rows, schema)
-    pairs = rows_of(computed)
+    report = correlations._pair_rows
+    pairs = rows_of(correlations._over_list_mates(returns, lists, 60, 99, report, schema))
     assert len(pairs) == len({pair[:2] for pair in pairs}) < sum(pair[2] for pair in pairs)

@@ -37,7 +37,8 @@ def test_a_faulty_bar_anywhere_near_does_not_hide_a_split(spark):
     rows, expected = [], []
     for fault, place in product(faults, range(2, 8)):
         for no in range(10):
-            prices = dict.fromkeys(range(4), 60.0 if no < 5 else 30.0) | (fault if no == place else {})
+            prices = dict.fromkeys(range(4), 60.0 if no < 5 else 30.0)
+            prices |= fault if no == place else {}
             rows.append((f"{fault} {place}", day(no), *prices.values(), 1))
         expected.append((f"{fault} {place}", day(6 if (len(fault), place) == (2, 5) else 5), 2.0))
     series = small_table(spark, rows, f"{BAR_KEY_SCHEMA}, {MEASURES_SCHEMA}")

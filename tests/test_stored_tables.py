@@ -213,8 +213,8 @@ def test_lagging_sources_and_wrong_clocks_lose_nothing(spark, tmp_path):
     feed = [update(1, 12, 70, 11.0), update(2, 16, 70, 12.0), update(3, 17, 19, 50.0)]
     files = [file(5, at(70, 22), "B"), file(6, at(9000, 0), "C"), file(4, at(69, 9), "D")]
     early, late = (
-        write_data_folder(tmp_path / name, daily_bars=history, bar_updates=updates, bar_files=landed)
-        for name, updates, landed in [("early", feed[:1], files[:2]), ("late", feed, files)]
+        write_data_folder(tmp_path / name, daily_bars=history, bar_updates=sent, bar_files=landed)
+        for name, sent, landed in [("early", feed[:1], files[:2]), ("late", feed, files)]
     )
     nightly.nightly_close_run(spark, early, f"{tmp_path}/nights")
     for output in ("nights", "fresh"):
