@@ -33,8 +33,10 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = 256) ->
     Every role but ``system`` is a speaker, and a conversation without one gives no rows. A null
     role is the speaker ``unknown``, a null text is empty, and null ids form one conversation.
     Turns without a number come last, ties are ordered by role and text, and repeated rows are
-    repeated turns. So that no one can forge a marker, names are URL-encoded and a backslash is
-    put into ``<|`` and ``<\\`` in texts.
+    repeated turns. No text is shortened, other columns are ignored, and no rows give no rows.
+
+    So that no one can forge a marker, names are URL-encoded and a backslash is put into ``<|``
+    and ``<\\`` in texts.
     """
     turns = conversations.select(
         # A struct joins its null like any other value.

@@ -45,7 +45,9 @@ def find_contamination(
     Words are split at ASCII punctuation and white space, and A to Z are lower-cased.
 
     Null and empty texts have no words and no windows. Items that share an id count as one. An
-    item with a null id hits words but is not listed.
+    item with a null id hits words but is not listed. Repeated documents and those with a null id
+    each get a row, and other columns are ignored. An empty benchmark hits nothing, and no
+    documents give no rows.
     """
     n_words = F.size(_bare_words()).cast("bigint").alias("n_words")
     hits = _hits(documents, benchmark, rule).drop("n_words")

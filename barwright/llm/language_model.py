@@ -118,6 +118,7 @@ def score_texts(
 
     A null or empty text is the end mark alone. Repeated rows are each learned from and scored.
     Without training rows every token is the unknown word, and every score is 0.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     ``block_bytes`` bounds the text that a task holds at a time and does not affect the result.
     """
     if order < 1:

@@ -63,7 +63,9 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> Da
     of the licences that single lines of it state.
 
     A null text, or one of which nothing substantial is left, has the digest of the empty string
-    and matches nothing. Where licences share a digest, the least id stands for them.
+    and matches nothing. Where licences share a digest, the least id stands for them. Repeated
+    rows and rows with a null or shared id each get a row, other columns are ignored, and no rows
+    give no rows.
     """
     if licenses is None:
         licenses = built_in_licenses(documents.sparkSession)

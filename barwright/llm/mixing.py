@@ -75,7 +75,8 @@ def plan_mix(
     Columns: ``key``, ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and
     ``copies``, which is at most ``max_repeats`` rounded up. A null source is a source of its own.
     A null text has size 0, and a source without words gets no copies. Documents of one size are
-    ordered by a hash, so the result depends on the rows and the ``seed`` only.
+    ordered by a hash, so the result depends on the rows and the ``seed`` only. Repeated rows and
+    null ids are sampled like any row. Other columns are ignored, and no rows give no rows.
     """
     size = F.size(words_of(text_or_empty())).cast("bigint").alias("size")
     sized = documents.select(document_key("source").alias("key"), "doc_id", "source", size)

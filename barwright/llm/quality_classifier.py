@@ -134,14 +134,18 @@ def quality_of(text: Column, model: QualityModel) -> Column:
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every row; see :func:`quality_of`."""
+    """``doc_id`` and ``score`` of every row's whole text; see :func:`quality_of`.
+
+    Repeated rows and null ids are scored like any row. Other columns are ignored, and no rows give
+    no rows.
+    """
     return documents.select("doc_id", quality_of(F.col("text"), model).alias("score"))
 
 
 def drop_low_quality(
     documents: DataFrame, model: QualityModel, threshold: float = 0.3
 ) -> DataFrame:
-    """The rows that score at least ``threshold``."""
+    """The rows that score at least ``threshold``, unchanged."""
     return documents.where(quality_of(F.col("text"), model) >= threshold)
 
 

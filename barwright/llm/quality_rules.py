@@ -97,6 +97,8 @@ def judge_quality(
 
     A null or empty text has zero counts and is not typical. Where the language is null or has no
     reference, characters are compared with the whole table's and words are not compared.
+    Repeated rows and null ids are judged like any row, on the whole text. Other columns are
+    ignored, and no rows give no rows.
     """
     references = materialize(language_references(documents) if references is None else references)
     overall = references.where(F.col("lang").isNull()).select("class_counts").scalar()

@@ -45,7 +45,8 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every document.
 
     The count is what ``tokenizer`` gives for the whole text without truncation, padding or added
-    special tokens. A null or empty text has none, and repeated rows are each counted.
+    special tokens. A null or empty text has none. Repeated rows and rows with a null or shared id
+    are each counted, other columns are ignored, and no rows give no rows.
     ``broadcast_rows`` bounds the broadcast and does not affect the result.
 
     Raises ``ValueError`` for a tokenizer that is seen to merge across pre-tokens.

@@ -84,13 +84,17 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``spans`` of every row; see :func:`toxicity_of`."""
+    """``doc_id``, ``score`` and ``spans`` of every row's whole text; see :func:`toxicity_of`.
+
+    Repeated rows and null ids are scored like any row. Other columns are ignored, and no rows give
+    no rows.
+    """
     tagged = documents.select("doc_id", toxicity_of(F.col("text"), model).alias("toxicity"))
     return tagged.select("doc_id", "toxicity.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``, null and empty texts among them."""
+    """The rows that score below ``threshold``, unchanged, null and empty texts among them."""
     return documents.where(toxicity_of(F.col("text"), model)["score"] < threshold)
 
 
