@@ -38,12 +38,14 @@ def fit_network(
     weights: np.ndarray,
     hidden_units: int = 64,
     steps: int = 2000,
+    input_noise: float = 0.0,
     seed: int = 0,
 ) -> Network:
     """Train on four rows in five by AdamW, and fit the temperature on the fifth.
 
-    Unless both classes occur, every row gets the smoothed share of class 1, which is 0.5 without
-    any rows.
+    Training inputs are blurred by ``input_noise`` standard deviations, lest a few rows be learned
+    by heart. Unless both classes occur, every row gets the smoothed share of class 1, which is 0.5
+    without any rows.
     """
     random, width = np.random.default_rng(seed), features.shape[1]
     both_classes = len(np.unique(labels)) == 2
@@ -64,7 +66,8 @@ def fit_network(
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     batches = random.choice(np.flatnonzero(~calibrates), (steps, _BATCH_ROWS))
     for step, rows in enumerate(batches, start=1):
-        inputs, hidden, logits = network.layers(features[rows])
+        noise = random.normal(0, input_noise * network.spread, (len(rows), width))
+        inputs, hidden, logits = network.layers(features[rows] + noise)
         error = weights[rows] * (sigmoid(logits) - labels[rows]) / len(rows)
         blame = np.outer(error, network.output_weights) * (hidden > 0)
         gradients = inputs.T @ blame, blame.sum(axis=0), error @ hidden, error.sum()

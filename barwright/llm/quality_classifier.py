@@ -83,7 +83,8 @@ def fit_quality(
     """
     sample = labelled_sample(documents, labels, bound)
     words = word_vectors(documents, _vocabulary(sample.texts, vocabulary_size), dimensions, seed)
-    network = fit_network(words.pool(sample.texts), sample.labels, sample.weights, seed=seed)
+    pooled = words.pool(sample.texts)
+    network = fit_network(pooled, sample.labels, sample.weights, input_noise=0.5, seed=seed)
     return QualityModel(words, network)
 
 
