@@ -57,8 +57,10 @@ def salted_join(
     hot = F.broadcast(materialize(spread.where(F.col("_salts") > 1)))
 
     salts = F.coalesce("_salts", F.lit(1))
+    # Spark refuses to hash maps and variants.
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
     salted = rows.join(hot, list(on), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(*hashable), salts).alias("_salt")
     )
     copied = lookup.join(hot, list(on), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
