@@ -59,7 +59,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
                 room -= row.size
 
     wanted = small_table(documents.sparkSession, chosen, "content bigint, label int")
-    fetched = documents.select(content, text_or_empty().alias("text"))
+    fetched = documents.select(content, F.make_valid_utf8(text_or_empty()).alias("text"))
     sample = fetched.join(F.broadcast(wanted), "content").distinct().toArrow().sort_by("content")
     marks = sample["label"].to_numpy()
     weights = np.array([class_sizes[label] for label in marks], float) / np.bincount(marks)[marks]

@@ -47,6 +47,7 @@ def count_tokens(
     The count is what ``tokenizer`` gives for the whole text without truncation, padding or added
     special tokens. A null or empty text has none. Repeated rows and rows with a null or shared id
     are each counted, other columns are ignored, and no rows give no rows.
+    Bytes that are not UTF-8 count as the replacement character.
     ``broadcast_rows`` bounds the broadcast and does not affect the result.
 
     Raises ``ValueError`` for a tokenizer that is seen to merge across pre-tokens.
@@ -58,6 +59,7 @@ def count_tokens(
     if sum(_pieces(tokenizer, pre_tokens(probe)[0])) != sum(_pieces(tokenizer, probe)):
         raise ValueError("this tokenizer does not split at spaces, line ends and punctuation")
 
+    documents = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     vocabulary = _vocabulary(documents, tokenizer)
     frequencies = _frequencies(documents, _most_used(vocabulary, broadcast_rows))
     # The document's own figures ride on an entry without uses, under a key that is not hot.

@@ -80,7 +80,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
         parts = batches.portions(texts, _PORTION_BYTES)
         return pa.concat_arrays([_tag(texts[part], model) for part in parts])
 
-    return tag(text)
+    return tag(F.make_valid_utf8(text))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

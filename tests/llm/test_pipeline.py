@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import (
     documents,
@@ -57,5 +59,15 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path)
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/decontamination"))) == set(rows_of(table))
 
 
+def test_broken_bytes_and_map_columns_stop_no_stage(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = write_corpus(spark, tmp_path, labels=[(1, 1, 0)])
+    # Deliberately corrupted: the text ends in the middle of a character.
+    changes = {"text": F.expr("CAST(X'626120C2' AS STRING)"), "tags": F.expr("map('a', 1)")}
+    docs = documents(spark, [(1, "")]).withColumns(changes)
+    for _, stage in corpus_pipeline.STAGES:
+        assert rows_of(stage(spark, docs, data_dir), "doc_id", "tags") == [(1, {"a": 1})]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path))) == []

@@ -50,6 +50,12 @@ def test_truncation_is_ignored_and_tables_may_be_empty(spark):
     assert rows_of(count_tokens(documents(spark, []), truncating)) == []
 
 
+def test_broken_bytes_count_as_the_replacement_character(spark, tokenizer):
+    # Deliberately corrupted: the text ends in the middle of a character.
+    table = spark.sql("SELECT 1 AS doc_id, CAST(X'626120C2' AS STRING) AS text")
+    assert rows_of(count_tokens(table, tokenizer)) == [(1, 6, length(tokenizer, "ba \ufffd"))]
+
+
 def test_a_tokenizer_that_joins_words_is_refused(spark):
     whole_texts = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
     with pytest.raises(ValueError, match="does not split"):
