@@ -63,7 +63,7 @@ def fit_toxicity(
     tags = label_tokens(texts, sample.labels == 1)
     tagger = fit_crf(texts, tags, sample.weights)
     if not tags.any():
-        return ToxicityModel(tagger, np.array([-np.inf, 0, 0, 0]))
+        return ToxicityModel(tagger, np.array([-np.inf, 0, 0]))
     return ToxicityModel(tagger, _fit_scale(_aggregate(texts, tagger.marginals(texts)), sample))
 
 
@@ -179,9 +179,10 @@ def _is_original(texts: Sequences, sketch_size: int = 16) -> np.ndarray:
 
 
 def _aggregate(texts: Sequences, marginal: np.ndarray) -> np.ndarray:
-    """Per text: 1, its suspect words, its all but certain ones, and its length, on log scales.
+    """Per text: 1, its suspect words and its all but certain ones, on log scales.
 
-    A word counts once however often it is repeated. One doubtful word says less in a long text.
+    A word counts once however often it is repeated. Length plays no part, so no amount of clean
+    text hides a toxic passage.
     """
     n = len(texts.bounds) - 1
     suspect = np.flatnonzero(marginal > _BACKGROUND)
@@ -190,7 +191,7 @@ def _aggregate(texts: Sequences, marginal: np.ndarray) -> np.ndarray:
     peak = np.zeros(len(pairs))
     np.maximum.at(peak, pair, marginal[suspect])
     sums = [np.bincount(pairs >> 32, peak**power, n) for power in (1, 8)]
-    return np.column_stack([np.ones(n), *np.log1p([*sums, np.diff(texts.bounds) / 256])])
+    return np.column_stack([np.ones(n), *np.log1p(sums)])
 
 
 def _fit_scale(features: np.ndarray, sample: Sample, l2: float = 0.1) -> np.ndarray:
