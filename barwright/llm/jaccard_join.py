@@ -6,7 +6,7 @@ Sets with the same prefix and size pass and fail the same filters, so they are c
 Ge and Mamoulis, 2012). To run that on a cluster:
 
 - a document whose prefix has only shingles of its own is settled at once, as most are;
-- equal sets are one member with a number of copies;
+- *twins*, sets of one size that differ at most in shingles of their own, are a single member;
 - members are packed into *cells* of bounded size, near copies together, and two cells meet in a
   task only if some of their groups may pass;
 - a task returns a spanning forest and a count of links per member, never the pairs.
@@ -33,7 +33,7 @@ from barwright.operators.joins import join_lookup
 from barwright.workspace import materialize_and_release
 
 _KEY = "struct<id: bigint, content: bigint>"
-_SET = ("set_hash", "size")
+_TWINS = ("shared_hash", "size")
 _SHINGLES_PER_CELL = 250_000
 _MATRIX_COLUMNS = 4096
 
@@ -66,7 +66,7 @@ def jaccard_join(
             blocks,
             [counts],
             partial(_ordered_sets, width=shingle_words, similarity=similarity),
-            f"""key {_KEY}, doc_id bigint, size bigint, set_hash bigint,
+            f"""key {_KEY}, doc_id bigint, size bigint, shared_hash bigint,
                 prefix_size int, shared array<bigint>""",
         )
     )
@@ -76,18 +76,9 @@ def jaccard_join(
             partial(_compare_all, similarity=similarity), f"node {_KEY}, root {_KEY}, links bigint"
         )
     )
-    classes = (
-        cells.select(F.inline("members"))
-        .join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(forest, "node", "root"), "node", "left")
-        .select(
-            *_SET,
-            F.coalesce("root", "node").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        )
-    )
+    classes = _classes(cells, forest, similarity)
     root = F.coalesce("root", "key")
-    return join_lookup(sets.select("key", "doc_id", *_SET), classes, _SET, "left").select(
+    return join_lookup(sets.select("key", "doc_id", *_TWINS), classes, _TWINS, "left").select(
         "key",
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -142,11 +133,14 @@ def _ordered_sets(
     shingles, document, code = _shingle_sets(block, width)
     frequency, shingle = lookups[0](shingles)[code], shingles.view(np.int64)[code]
     n = len(block.rows)
-    size, set_hash = np.bincount(document, minlength=n), np.zeros(n, np.int64)
-    np.add.at(set_hash, document, shingle)
+    size = np.bincount(document, minlength=n)
     may_differ = size * (1 - similarity).numerator // (1 - similarity).denominator
     prefix_size = np.maximum(may_differ + 1 - np.bincount(document[frequency == 1], minlength=n), 0)
-    listed = (frequency > 1) & (prefix_size > 0)[document]
+    settled = (prefix_size == 0)[document]
+    listed = (frequency > 1) & ~settled
+    # A settled document hashes all its shingles, which gives it no twin and no hot key.
+    shared_hash = np.zeros(n, np.int64)
+    np.add.at(shared_hash, document, shingle * (listed | settled))
     document, frequency, shingle = document[listed], frequency[listed], shingle[listed]
     bounds = np.searchsorted(document, np.arange(n + 1)).astype(np.int32)
     ordered = shingle[np.lexsort((shingle, frequency, document))]
@@ -155,7 +149,7 @@ def _ordered_sets(
             "key": block.rows.field("key"),
             "doc_id": block.rows.field("doc_id"),
             "size": size,
-            "set_hash": set_hash,
+            "shared_hash": shared_hash,
             "prefix_size": np.minimum(prefix_size, size).astype(np.int32),
             "shared": pa.ListArray.from_arrays(bounds, ordered),
         }
@@ -171,18 +165,18 @@ def _cells(sets: DataFrame, cell_size: int) -> DataFrame:
     sets = sets.withColumn("home", F.array_min("shared"))
     filled = F.greatest(F.count("*") / cell_size, F.sum("size") / _SHINGLES_PER_CELL)
     crowded = (
-        sets.select("home", *_SET)
+        sets.select("home", *_TWINS)
         .distinct()
         .groupBy("home")
         .agg(F.ceil(filled).alias("cells"))
         .where(F.col("cells") > 1)
     )
-    members = sets.groupBy("home", *_SET, "prefix_size").agg(
-        F.min("key").alias("node"), F.count("*").alias("copies"), F.first("shared").alias("shared")
+    members = sets.groupBy("home", *_TWINS, "prefix_size").agg(
+        F.min("key").alias("node"), F.count("*").alias("twins"), F.first("shared").alias("shared")
     )
     group = F.xxhash64("size", F.slice("shared", 1, F.col("prefix_size"))).alias("group")
-    member = F.struct("node", "copies", *_SET, "prefix_size", "shared", group)
-    number = F.xxhash64("home", F.pmod("set_hash", F.coalesce("cells", F.lit(1))))
+    member = F.struct("node", "twins", *_TWINS, "prefix_size", "shared", group)
+    number = F.xxhash64("home", F.pmod("shared_hash", F.coalesce("cells", F.lit(1))))
     return materialize_and_release(
         join_lookup(members, crowded, ["home"], "left")
         .groupBy(number.alias("number"))
@@ -227,6 +221,21 @@ def _meetings(cells: DataFrame, similarity: Fraction) -> DataFrame:
     return between.union(within)
 
 
+def _classes(cells: DataFrame, forest: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``root`` of each member that has any link, and the ``links`` of each of its twins."""
+    top, bottom = similarity.as_integer_ratio()
+    twins_link = F.size("shared").cast("bigint") * (top + bottom) >= 2 * top * F.col("size")
+    links = F.coalesce("links", F.lit(0)) + F.coalesce("twin_links", F.lit(0))
+    return (
+        cells.select(F.inline("members"))
+        .select("node", *_TWINS, F.when(twins_link, F.col("twins") - 1).alias("twin_links"))
+        .join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(component_roots(forest, "node", "root"), "node", "left")
+        .select(*_TWINS, F.coalesce("root", "node").alias("root"), links.alias("links"))
+        .where(F.col("links") > 0)
+    )
+
+
 def _compare_all(
     batches: Iterator[pa.RecordBatch], similarity: Fraction
 ) -> Iterator[pa.RecordBatch]:
@@ -293,7 +302,7 @@ def _incidence(row: np.ndarray, column: np.ndarray, shape: tuple[int, int]) -> n
 
 
 def _forest(members: pa.StructArray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """Each linked member with the least node that these links lead to, and its linked copies."""
+    """Each linked member with the least node that these links lead to, and the rows it links to."""
     ends, others = np.concatenate([a, b]), np.concatenate([b, a])
     nodes = members.field("node")
     in_order = np.lexsort((nodes.field("content").to_numpy(), nodes.field("id").to_numpy()))
@@ -301,7 +310,7 @@ def _forest(members: pa.StructArray, a: np.ndarray, b: np.ndarray) -> pa.RecordB
     while (least[a] != least[b]).any():
         np.minimum.at(least, ends, least[others])
         least = least[in_order[least]]
-    links = np.bincount(ends, members.field("copies").to_numpy()[others]).astype(np.int64)
+    links = np.bincount(ends, members.field("twins").to_numpy()[others]).astype(np.int64)
     linked = np.flatnonzero(links)
     roots = nodes.take(in_order[least[linked]])
     return pa.record_batch({"node": nodes.take(linked), "root": roots, "links": links[linked]})

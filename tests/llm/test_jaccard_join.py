@@ -53,6 +53,21 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, cell_si
     assert_rows(joined.select(*RESULT), by_all_pairs(rows, width, threshold))
 
 
+def test_copies_that_differ_only_in_words_of_their_own(spark):
+    def stamped(template: str, own_words: int) -> list[str]:
+        common = [f"{template}{no}" for no in range(20)]
+        return [
+            " ".join(common + [f"{template}-{copy}-{no}" for no in range(own_words)])
+            for copy in range(6)
+        ]
+
+    # The copies link directly, through a bare template only, and not at all.
+    rows = list(enumerate(stamped("a", 1) + stamped("b", 2) + stamped("b", 0) + stamped("c", 2)))
+    joined = jaccard_join(documents(spark, rows), 1, 0.9)
+    assert_rows(joined.select(*RESULT), by_all_pairs(rows, 1, "0.9"))
+    assert len(set(rows_of(joined, "component_id"))) == 1 + 1 + 6
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark, as_if_large):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
     joined = jaccard_join(documents(spark, rows), 1, 0.9)
