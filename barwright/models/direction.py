@@ -73,10 +73,16 @@ def _score(weights: Sequence[float | Column], features: Sequence[str]) -> Column
 
 
 def fit_direction_model(
-    train: DataFrame, features: Sequence[str] = PRICES, penalty: float = 0.0
+    train: DataFrame,
+    features: Sequence[str] = PRICES,
+    penalty: float = 0.0,
+    counts: Mapping[str, int] | None = None,
 ) -> DirectionModel:
-    """Fit the classifier on labelled examples. Materialize them, as they are read again."""
-    counts = dict(sorted(train.groupBy("label").count().collect()))
+    """Fit the classifier on labelled examples. Materialize them, as they are read again.
+
+    ``counts`` are the examples of each label, if the caller knows them.
+    """
+    counts = dict(sorted(counts.items() if counts else train.groupBy("label").count().collect()))
     if not counts:
         return DirectionModel(tuple(features), {}, {})
     numbered = train.select(encode_label(F.col("label"), list(counts)).alias("label"), *features)

@@ -5,7 +5,7 @@ The conventions are MLlib's, but the categories stay in a DataFrame. ``StringInd
 every task, which does not suit an open-ended number of tickers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import VectorUDT
@@ -79,7 +79,11 @@ def with_sparse_features(design: DataFrame) -> DataFrame:
 
 def label_order(examples: DataFrame) -> list[str]:
     """The class labels that occur, commonest first and alphabetically on a tie."""
-    counts = dict(examples.groupBy("label").count().collect())
+    return commonest_first(dict(examples.groupBy("label").count().collect()))
+
+
+def commonest_first(counts: Mapping[str, int]) -> list[str]:
+    """:func:`label_order`, from counts that are already at hand."""
     return sorted(counts, key=lambda label: (-counts[label], label))
 
 

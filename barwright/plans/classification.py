@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.models import direction
-from barwright.models.encoding import encode_label, label_order
+from barwright.models.encoding import commonest_first, encode_label
 from barwright.models.next_day import forecast_next_direction
 from barwright.models.search import CANDIDATES, search_direction_models
 from barwright.models.splits import CLASSIFIER_SHARE, is_train
@@ -33,8 +33,10 @@ def direction_classifier_job(
     """
     output_dir = output_dir or new_folder(spark, "direction-classifier")
     examples = _examples(spark, source)
-    labels = label_order(examples)
-    model = direction.fit_direction_model(examples.where("is_train"))
+    sizes = examples.groupBy("label").agg(F.count("*"), F.count_if("is_train")).collect()
+    labels = commonest_first({label: total for label, total, _ in sizes})
+    trained = {label: count for label, _, count in sizes if count}
+    model = direction.fit_direction_model(examples.where("is_train"), counts=trained)
     predictions = direction.predict_direction(model, examples)
 
     numbers = {

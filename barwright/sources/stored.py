@@ -101,8 +101,7 @@ class StoredTable:
     def create(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run already has."""
         if not self._sides():
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            self._write(self._conform(rows).hint("rebalance", PART), F.lit(0), "static")
+            self._write(laid_out(self._conform(rows), self.key), F.lit(0), "static")
             parts = partitions_in(self.spark, f"{self.path}/data")
             write_marker(self.spark, self.path, dict.fromkeys(parts, 0))
 
