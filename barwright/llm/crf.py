@@ -5,12 +5,14 @@ a coupling for each two in a row. With texts taken to begin and end outside, tha
 that a two-by-two transition matrix has.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 _LANE_TOKENS = 64
+_STRETCH_TOKENS = 2**17
 _MAX_LOG_ODDS = 60.0
 
 
@@ -21,6 +23,14 @@ class Sequences(NamedTuple):
     features: np.ndarray
     bounds: np.ndarray
 
+    def stretches(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Runs of whole texts that take little memory: the texts, their tokens and their bounds."""
+        marks = np.arange(0, self.bounds[-1] + 1, _STRETCH_TOKENS)
+        cuts = np.union1d(np.searchsorted(self.bounds, marks), len(self.bounds) - 1)
+        for first, after in zip(cuts, cuts[1:]):
+            bounds = self.bounds[first : after + 1]
+            yield slice(first, after), slice(bounds[0], bounds[-1]), bounds - bounds[0]
+
 
 class ChainCrf(NamedTuple):
     """The weights of the known ``features``; any other feature weighs nothing."""
@@ -32,8 +42,12 @@ class ChainCrf(NamedTuple):
 
     def marginals(self, texts: Sequences) -> np.ndarray:
         """For each token, the probability that it is inside a span, given its whole text."""
-        emissions = np.append(self.weights, 0)[_slots(self.features, texts)].sum(axis=1) + self.bias
-        return forward_backward(emissions[texts.words], texts.bounds, self.coupling)[0]
+        word, slot = _known(self.features, texts)
+        emissions = np.bincount(word, self.weights[slot], len(texts.features)) + self.bias
+        inside = np.empty(len(texts.words))
+        for _, at, bounds in texts.stretches():
+            inside[at] = forward_backward(emissions[texts.words[at]], bounds, self.coupling)[0]
+        return inside
 
 
 def forward_backward(
@@ -61,21 +75,14 @@ def fit_crf(
     if not tags.any():
         return ChainCrf(np.zeros(0, np.uint64), np.zeros(0), -np.inf, 0.0)
     features = np.setdiff1d(texts.features[texts.words[tags]], np.zeros(1, np.uint64))
-    slots = _slots(features, texts)
-    word, slot = np.nonzero(slots >= 0)[0], slots[slots >= 0]
-    weight = np.repeat(text_weights, np.diff(texts.bounds))
-    follows = np.append(False, tags)
-    follows[texts.bounds] = False
-    tagged_pairs = tags & follows[:-1]
-
-    parameters = np.append(np.zeros(len(features)), [np.log(np.average(tags, weights=weight)), 0])
+    word, slot = _known(features, texts)
+    parameters = np.append(np.zeros(len(features)), [np.log(tags.mean()), 0])
     stride, last_direction = np.full(len(parameters), 0.1), 0
     for _ in range(steps):
-        emissions = np.bincount(word, parameters[slot], len(slots)) + parameters[-2]
-        inside, pairs = forward_backward(emissions[texts.words], texts.bounds, parameters[-1])
-        missed = np.bincount(texts.words, weight * (tags - inside), len(slots))
+        emissions = np.bincount(word, parameters[slot], len(texts.features)) + parameters[-2]
+        missed, missed_pairs = _shortfall(texts, tags, text_weights, emissions, parameters[-1])
         of_features = np.bincount(slot, missed[word], len(features))
-        gradient = np.append(of_features, [missed.sum(), (weight * (tagged_pairs - pairs)).sum()])
+        gradient = np.append(of_features, [missed.sum(), missed_pairs])
         direction = np.sign(gradient - l2 * parameters)
         turned = direction * last_direction
         stride = np.minimum(stride * np.select([turned > 0, turned < 0], [1.2, 0.5], 1), 1.0)
@@ -84,8 +91,25 @@ def fit_crf(
     return ChainCrf(features, parameters[:-2], *parameters[-2:])
 
 
-def _slots(features: np.ndarray, texts: Sequences) -> np.ndarray:
-    return pd.Index(features).get_indexer(texts.features.ravel()).reshape(texts.features.shape)
+def _known(features: np.ndarray, texts: Sequences) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a word and the index of one of its features among ``features``."""
+    slots = pd.Index(features).get_indexer(texts.features.ravel())
+    found = np.flatnonzero(slots >= 0)
+    return found // texts.features.shape[1], slots[found]
+
+
+def _shortfall(
+    texts: Sequences, tags: np.ndarray, weights: np.ndarray, emissions: np.ndarray, coupling: float
+) -> tuple[np.ndarray, float]:
+    """Tagged less expected: the inside tokens of each word, and the pairs of them in a row."""
+    missed, missed_pairs = np.zeros(len(emissions)), 0.0
+    for these, at, bounds in texts.stretches():
+        inside, pairs = forward_backward(emissions[texts.words[at]], bounds, coupling)
+        weight, follows = np.repeat(weights[these], np.diff(bounds)), np.append(False, tags[at])
+        follows[bounds] = False
+        np.add.at(missed, texts.words[at], weight * (tags[at] - inside))
+        missed_pairs += (weight * ((tags[at] & follows[:-1]) - pairs)).sum()
+    return missed, missed_pairs
 
 
 def _messages(odds: np.ndarray, bond: float) -> np.ndarray:

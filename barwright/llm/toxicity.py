@@ -21,7 +21,7 @@ from barwright.llm.crf import ChainCrf, Sequences, fit_crf
 from barwright.llm.labelled import Sample, SampleBound, labelled_sample
 from barwright.llm.network import sigmoid
 
-_PORTION_BYTES = 2 * 2**20
+_PORTION_BYTES = 2**20
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _WORD_BYTE = batches.byte_class(_ALPHANUMERIC + bytes(range(0x80, 0x100)))
 _TAGGED = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
@@ -35,14 +35,6 @@ _BACKGROUND = 0.1
 _ENRICHMENT, _LEAST_TEXTS, _DECISIVE, _GOOD = 10, 3, 18.0, 11.0
 
 
-class Tokens(NamedTuple):
-    """The tokens of some texts, for the field and as byte ranges within texts at ``offsets``."""
-
-    sequences: Sequences
-    ranges: batches.Words
-    offsets: np.ndarray
-
-
 class ToxicityModel(NamedTuple):
     """The tagger, and the logistic weights that turn a text's summed marginals into its score."""
 
@@ -59,7 +51,7 @@ def fit_toxicity(
     labels or with one class only, the model finds nothing toxic.
     """
     sample = labelled_sample(documents, labels, bound)
-    texts = tokenize(sample.texts).sequences
+    texts = tokenize(sample.texts)
     tags = label_tokens(texts, sample.labels == 1)
     tagger = fit_crf(texts, tags, sample.weights)
     if not tags.any():
@@ -98,8 +90,16 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(toxicity_of(F.col("text"), model)["score"] < threshold)
 
 
-def tokenize(texts: pa.Array) -> Tokens:
-    """Runs of letters and digits. A word's features are hashes of it and its parts, or 0."""
+def tokenize(texts: pa.Array) -> Sequences:
+    """The runs of letters and digits in ``texts``, with their features."""
+    parts = [pa.array([], pa.string())]
+    parts += [texts[part] for part in batches.portions(texts, _PORTION_BYTES)]
+    words, sizes = zip(*((words, np.diff(at.bounds)) for words, at, _ in map(_split, parts)))
+    return _with_features(pa.chunked_array(words), batches.bounds_of(np.concatenate(sizes)))
+
+
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, batches.Words, np.ndarray]:
+    """The words, their byte ranges, and the offsets of the texts among those bytes."""
     data, offsets = batches.text_bytes(texts)
     inside = _WORD_BYTE[data]
     # Latin-1 signs, and the punctuation and symbols from U+2000 on, part words like those of ASCII.
@@ -107,8 +107,13 @@ def tokenize(texts: pa.Array) -> Tokens:
         inside[np.add.outer(np.flatnonzero(data == lead_byte), np.arange(length))] = False
     ranges = batches.runs(data, offsets, inside)
     edges = np.append(np.stack([ranges.starts, ranges.ends], axis=1), len(data))
-    words = batches.cut_text(data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+    words = batches.cut_text(data, edges).take(np.arange(0, len(edges) - 1, 2))
+    return words.dictionary_encode(), ranges, offsets
 
+
+def _with_features(pieces: pa.ChunkedArray, bounds: np.ndarray) -> Sequences:
+    """A word's features are hashes of it and of its parts, or 0 for a part that it lacks."""
+    words = pieces.combine_chunks()
     letters, cuts = batches.text_bytes(pc.utf8_lower(words.dictionary))
     starts, ends = cuts[:-1], cuts[1:]
     parts = [(starts, ends)]
@@ -117,24 +122,20 @@ def tokenize(texts: pa.Array) -> Tokens:
     for kind, (start, end) in enumerate(parts):
         fits = (start >= starts) & (end <= ends)
         features[fits, kind] = batches.hash_ranges(letters, start[fits], end[fits]) + kind
-    return Tokens(Sequences(words.indices.to_numpy(), features, ranges.bounds), ranges, offsets)
+    return Sequences(words.indices.to_numpy(), features, bounds)
 
 
 def label_tokens(texts: Sequences, is_toxic: np.ndarray) -> np.ndarray:
     """Which tokens to blame, given which texts are toxic."""
-    owner = batches.owners(texts.bounds)
-    counted = _is_original(texts)[owner]
-    pairs = np.unique_counts(owner[counted] << 32 | texts.words[counted]).values
-    text, word = pairs >> 32, pairs & 0xFFFFFFFF
+    text, word = _distinct_words(texts)
     toxic = is_toxic[text]
     if toxic.all() or not toxic.any():
-        return np.zeros(len(owner), bool)
-    codes, hashes = pd.factorize(texts.features.ravel())
-    features = codes.reshape(texts.features.shape)
+        return np.zeros(len(texts.words), bool)
+    features = _number_features(texts, np.bincount(word[toxic], minlength=len(texts.features)))
 
     def hits(among: np.ndarray) -> np.ndarray:
-        uses = np.bincount(word[among], minlength=len(features))
-        return np.bincount(codes, np.repeat(uses, features.shape[1])) * (hashes != 0)
+        uses, size = np.bincount(word[among], minlength=len(features)), features.max() + 1
+        return sum(np.bincount(numbers, uses * (numbers > 0), size) for numbers in features.T)
 
     def carriers(markers: np.ndarray) -> np.ndarray:
         return np.isin(features, markers).any(axis=1)
@@ -153,7 +154,17 @@ def label_tokens(texts: Sequences, is_toxic: np.ndarray) -> np.ndarray:
                 break
         else:
             break
-    return blamed[texts.words] & is_toxic[owner]
+    return blamed[texts.words] & np.repeat(is_toxic, np.diff(texts.bounds))
+
+
+def _number_features(texts: Sequences, toxic_uses: np.ndarray) -> np.ndarray:
+    """Each word's features as numbers from 1, or 0 if too few toxic texts have them."""
+    numbers = np.zeros(texts.features.shape, np.int32)
+    for kind, hashes in enumerate(texts.features.T):
+        codes, distinct = pd.factorize(hashes)
+        common = (np.bincount(codes, toxic_uses) >= _LEAST_TEXTS) & (distinct != 0)
+        numbers[:, kind] = (common * (numbers.max() + np.cumsum(common)))[codes]
+    return numbers
 
 
 def _evidence(toxic: np.ndarray, n_toxic: int, clean: np.ndarray, n_clean: int) -> np.ndarray:
@@ -166,16 +177,21 @@ def _evidence(toxic: np.ndarray, n_toxic: int, clean: np.ndarray, n_clean: int)
     return evidence
 
 
-def _is_original(texts: Sequences, sketch_size: int = 16) -> np.ndarray:
-    """False for near copies of an earlier text, which would make its every word look telling."""
-    hashes, seen, original = texts.features[texts.words, 0], set(), []
-    for start, end in zip(texts.bounds, texts.bounds[1:]):
-        words = hashes[start:end]
-        triples = batches.extend_hash(batches.extend_hash(words[:-2], words[1:-1]), words[2:])
+def _distinct_words(texts: Sequences, sketch_size: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text and a word in it.
+
+    Near copies of an earlier text are left out, as they would make its every word look telling.
+    """
+    seen, pairs = set(), [np.zeros((2, 0), np.int32)]
+    for text, (start, end) in enumerate(zip(texts.bounds, texts.bounds[1:])):
+        hashes = texts.features[texts.words[start:end], 0]
+        triples = batches.extend_hash(batches.extend_hash(hashes[:-2], hashes[1:-1]), hashes[2:])
         sketch = set(np.sort(triples)[:sketch_size].tolist())
-        original.append(len(sketch & seen) <= 0.75 * len(sketch))
+        if len(sketch & seen) <= 0.75 * len(sketch):
+            words = pd.unique(texts.words[start:end])
+            pairs.append(np.stack([np.full_like(words, text), words]))
         seen |= sketch
-    return np.array(original, bool)
+    return tuple(np.hstack(pairs))
 
 
 def _aggregate(texts: Sequences, marginal: np.ndarray) -> np.ndarray:
@@ -205,7 +221,8 @@ def _fit_scale(features: np.ndarray, sample: Sample, l2: float = 0.1) -> np.ndar
 
 
 def _tag(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
-    sequences, ranges, offsets = tokenize(texts)
+    words, ranges, offsets = _split(texts)
+    sequences = _with_features(pa.chunked_array([words]), ranges.bounds)
     marginal, owner = model.tagger.marginals(sequences), batches.owners(sequences.bounds)
     logits = (_aggregate(sequences, marginal) * model.scale).sum(axis=1)
     # Rounding hides the last bits, which depend on where a text lies in its batch.
