@@ -16,11 +16,12 @@ from barwright.operators.joins import join_lookup
 from barwright.operators.ordering import top_k
 from barwright.workspace import materialize
 
+_WHITE_SPACE = r"[\s\p{Z}]"
 # Small or caseless letters, white space, sentence punctuation, capitals, digits. A last class
 # holds every other character.
 CHARACTER_CLASSES = (
     r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    r"[\s\p{Z}]",
+    _WHITE_SPACE,
     r"""[.,;:'"()\-]""",
     r"[\p{Lu}\p{Lt}]",
     r"\p{N}",
@@ -109,18 +110,20 @@ def judge_quality(
         _with_class_counts(rows.withColumn("class_counts", F.coalesce("class_counts", overall))),
         words=words_of(text),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        longest=F.array_max(F.transform("common_words", F.octet_length)),
     )
     n_words = F.size(words).cast("bigint")
-    uses = F.transform("common_words", lambda word: n_words - F.size(F.array_remove(words, word)))
-    rows = with_computed(rows, runs=_sorted_runs(words), uses=uses)
+    short = F.filter(words, lambda word: F.octet_length(word) <= F.col("longest"))
+    rows = with_computed(rows, runs=_sorted_runs(words), short=short)
+    uses = F.transform("common_words", lambda word: _occurrences(word, F.col("short")))
+    rows = with_computed(rows, uses=uses, n_repeat_words=_words_in_repeated_runs(F.col("runs")))
     rows = with_computed(
         rows,
         n_words=n_words,
         n_characters=F.length(text),
         word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
-        n_symbols=F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("bigint"),
+        n_symbols=F.length(F.regexp_replace("others", f"[^{SYMBOLS}]+", "")).cast("bigint"),
         n_dup_lines=(F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
-        n_repeat_words=_words_in_repeated_runs(F.col("runs")).cast("bigint"),
         character_distance=jensen_shannon(F.col("classes"), F.col("class_counts")),
         word_distance=jensen_shannon(_with_remainder(F.col("uses"), n_words), F.col("word_counts")),
     )
@@ -153,6 +156,10 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
+def _occurrences(word: Column, words: Column) -> Column:
+    return (F.size(words) - F.size(F.array_remove(words, word))).cast("bigint")
+
+
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
@@ -171,12 +178,15 @@ def _within(distance: str, limit: float, histogram: str, observations: str) -> C
 
 
 def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``classes``, counted by removing one class after another from what is left."""
-    left = ["text", *(f"without_{number}" for number in range(len(CHARACTER_CLASSES)))]
+    """Add ``classes``, by removing one class after another, and the ``others`` that are left."""
+    left = ["unspaced", *(f"without_{n}" for n in range(len(CHARACTER_CLASSES) - 1)), "others"]
+    # Spaces go first and without a pattern, which leaves far fewer runs to match.
+    texts = with_computed(texts, unspaced=F.replace("text", F.lit(" ")))
     for before, after, pattern in zip(left, left[1:], CHARACTER_CLASSES):
         texts = with_computed(texts, **{after: F.regexp_replace(before, f"{pattern}+", "")})
     counts = [F.length(before) - F.length(after) for before, after in zip(left, left[1:])]
-    return with_computed(texts, classes=F.array(*counts, F.length(left[-1]))).drop(*left[1:])
+    counts[CHARACTER_CLASSES.index(_WHITE_SPACE)] += F.length("text") - F.length("unspaced")
+    return with_computed(texts, classes=F.array(*counts, F.length("others"))).drop(*left[:-1])
 
 
 def _sorted_runs(words: Column) -> Column:
@@ -198,4 +208,4 @@ def _words_in_repeated_runs(runs: Column) -> Column:
         return F.array(*(runs[place + run]["start"] + word for run in (0, 1) for word in (0, 1, 2)))
 
     twins = F.filter(F.sequence(F.lit(0), F.size(runs)), equals_next)
-    return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_both))))
+    return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_both)))).cast("bigint")
