@@ -121,9 +121,12 @@ def most_volatile(bars: DataFrame, k: int = 1) -> DataFrame:
 
 
 def market_leaders(bars: DataFrame, k: int = 1) -> DataFrame:
-    """:func:`most_traded` and :func:`most_volatile` from one aggregate, named by ``report``."""
+    """The most traded and the most volatile tickers from one aggregate, named by ``report``.
+
+    Tickers without a value come last, so each report has a row whenever there are bars.
+    """
     reports = {"avg_traded_thousands": "most_traded", "volatility": "most_volatile"}
     tickers = annualized_volatility(bars, None, _traded_value()).withColumnsRenamed(reports)
     figures = tickers.unpivot("ticker", list(reports.values()), "report", "value")
-    leaders = top_k(figures.where("value IS NOT NULL"), ["report"], highest_first("value"), k)
+    leaders = top_k(figures, ["report"], highest_first("value"), k)
     return leaders.select("report", "ticker", "value")

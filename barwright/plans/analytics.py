@@ -69,10 +69,10 @@ league AS (
 ),
 leaders AS (
     SELECT 'most_traded' AS report, ticker, avg_traded_thousands AS value
-    FROM league WHERE traded_place = 1 AND avg_traded_thousands IS NOT NULL
+    FROM league WHERE traded_place = 1
     UNION ALL
     SELECT 'most_volatile', ticker, volatility
-    FROM league WHERE volatility_place = 1 AND volatility IS NOT NULL
+    FROM league WHERE volatility_place = 1
 )"""
 
 
