@@ -32,15 +32,24 @@ class DirectionModel:
     """A fitted classifier. A label that it never saw has no entry and gets probability 0.
 
     Each label's ``weights`` are its intercept and then one weight per unscaled feature.
-    ``examples`` counts each label's training examples. A model that was just fitted also tells the
-    ``passes`` that it took and its mean ``training_loss``.
+    ``examples`` counts each label's training examples. A model that was just fitted also has its
+    ``loss_history``: the mean training loss at the start, and the least reached after each pass.
     """
 
     features: Sequence[str]
     weights: Mapping[str, Sequence[float]]
     examples: Mapping[str, int]
-    passes: int | None = None
-    training_loss: float | None = None
+    loss_history: Sequence[float] = ()
+
+    @property
+    def passes(self) -> int | None:
+        """How often the fit went over the training examples."""
+        return len(self.loss_history) - 1 if self.loss_history else None
+
+    @property
+    def training_loss(self) -> float | None:
+        """The mean log loss of the weights on the training examples."""
+        return self.loss_history[-1] if self.loss_history else None
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Create or replace a Parquet table of the model, with one row per label."""
@@ -88,7 +97,7 @@ def fit_direction_model(
     numbered = train.select(encode_label(F.col("label"), list(counts)).alias("label"), *features)
     fit = fit_logistic(numbered, list(counts.values()), penalty)
     weights = dict(zip(counts, fit.weights.tolist()))
-    return DirectionModel(tuple(features), weights, counts, fit.passes, fit.loss)
+    return DirectionModel(tuple(features), weights, counts, fit.losses)
 
 
 def predict_direction(model: DirectionModel, rows: DataFrame) -> DataFrame:

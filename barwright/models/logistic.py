@@ -8,7 +8,8 @@ not mind correlated features, and the loss is computed here from logarithms thro
 One absurd price would still own the Hessian and make the first point look like the best. So the
 fit begins with such rows *damped*: scaled down to a limit, which keeps the class that they favour
 and softens the penalty for missing it. The limit is raised until the true loss of all rows is as
-low as the damped one.
+low as the damped one. That never happens if such rows have different labels: their classes then
+need exactly the same weight, which no step would hit, so nearly equal weights are tied.
 """
 
 from collections.abc import Iterator, Sequence
@@ -32,14 +33,25 @@ _MAX_PASSES = 200
 # The limits, as multiples of a typical row's largest feature.
 _DAMPING_LIMITS = 10.0 ** np.arange(4, 13)
 _SAME_LOSS = 1e-6
+# Two weights are nearly equal if they move a typical row's scores apart by less than this.
+_SAME_SCORE = 1e-9
 
 
 class Fit(NamedTuple):
-    """Weights, their mean log loss on the undamped rows with any penalty, and the passes taken."""
+    """The best weights found, and the least loss known at the start and after each pass.
+
+    A loss is the mean log loss of the undamped rows, with any penalty. The last is the weights'.
+    """
+
+    weights: np.ndarray
+    losses: list[float]
+
+
+class _Point(NamedTuple):
+    """Where a pass ended."""
 
     weights: np.ndarray
     loss: float
-    passes: int
 
 
 def fit_logistic(examples: DataFrame, counts: Sequence[int], penalty: float = 0.0) -> Fit:
@@ -52,7 +64,7 @@ def fit_logistic(examples: DataFrame, counts: Sequence[int], penalty: float = 0.
     start = np.zeros((len(counts), len(examples.columns)))
     start[:, 0] = np.log(np.divide(counts, counts[0]))
     if len(counts) == 1:
-        return Fit(start, 0.0, 0)
+        return Fit(start, [0.0])
     sizes = [F.lit(1.0), *map(F.abs, examples.columns[1:])]
     typical, *largest = examples.agg(
         F.exp(F.avg(F.log(F.greatest(*sizes)))), *map(F.max, sizes)
@@ -60,18 +72,27 @@ def fit_logistic(examples: DataFrame, counts: Sequence[int], penalty: float = 0.
     blocks = materialize(examples.mapInArrow(_pack, "block binary"))
     descend = partial(_descend, blocks, sum(counts), np.maximum(largest, 1.0), penalty)
 
-    fits, weights = [], start[1:]
-    for multiple in _DAMPING_LIMITS:
-        fit, damped_loss = descend(weights, typical * multiple)
-        fits.append(fit)
-        weights = fit.weights
-        if abs(fit.loss - damped_loss) < _SAME_LOSS:
+    shares = np.divide(counts, sum(counts))
+    path = [_Point(start[1:], -shares @ np.log(shares))]
+    for limit in typical * _DAMPING_LIMITS:
+        points, damped_loss = descend(path[-1].weights, limit)
+        path += points
+        if abs(path[-1].loss - damped_loss) < _SAME_LOSS:
             break
     else:
+        path += descend(_tied(path[-1].weights, _SAME_SCORE / typical), limit)[0]
         # Absurd rows that contradict each other leave their features no weight, as at the start.
-        fits.append(descend(start[1:], np.inf)[0])
-    best = min(fits, key=lambda fit: fit.loss)
-    return Fit(np.vstack([start[0], best.weights]), best.loss, sum(fit.passes for fit in fits))
+        path += descend(start[1:], np.inf)[0]
+    losses = [point.loss for point in path]
+    best = path[np.nanargmin(losses)]
+    return Fit(np.vstack([start[0], best.weights]), np.fmin.accumulate(losses).tolist())
+
+
+def _tied(weights: np.ndarray, tolerance: float) -> np.ndarray:
+    """Give each class the weight of the first class whose own is within ``tolerance`` of it."""
+    of_all = np.pad(weights, ((1, 0), (0, 0)))
+    first_alike = (np.abs(of_all[:, None] - weights) < tolerance).argmax(axis=0)
+    return np.take_along_axis(of_all, first_alike, axis=0)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +109,8 @@ def _descend(
     penalty: float,
     weights: np.ndarray,
     limit: float,
-) -> tuple[Fit, float]:
-    """The best fit with rows damped to ``limit``, from ``weights`` on, and its damped loss."""
+) -> tuple[list[_Point], float]:
+    """The way from ``weights`` to the best fit of rows damped to ``limit``, and its damped loss."""
     # Features are measured in units of their largest value, so that their squares cannot overflow.
     units = np.minimum(largest, limit)
     ridge = np.full_like(weights, penalty) / units / units
@@ -97,7 +118,7 @@ def _descend(
     ridge, size = ridge.ravel(), weights.size
 
     least, true_loss, gradient, step = np.inf, np.inf, np.zeros(size), np.zeros(size)
-    trials = (weights * units)[None]
+    trials, points = (weights * units)[None], []
     for passes in range(1, _MAX_PASSES + 1):
         measured = summed(blocks, partial(_measure, trials, units, limit)) / examples
         flat = trials.reshape(-1, size)
@@ -112,8 +133,9 @@ def _descend(
             break
         else:
             step = step * _RETREAT
+        points.append(_Point(weights / units, true_loss))
         if gradient @ step < _CONVERGED:
-            return Fit(weights / units, float(true_loss), passes), least
+            return points, least
         trials = weights - _STRIDES[:, None, None] * step.reshape(weights.shape)
     raise ArithmeticError(f"the logistic regression did not converge in {passes} passes")
 

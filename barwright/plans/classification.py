@@ -67,11 +67,31 @@ def direction_classifier_job(
     )
 
 
-def direction_model_coefficients(spark: SparkSession, source: str) -> DataFrame:
-    """The classifier's weights on the unscaled prices, from which any bar can be scored."""
+def _fitted_model(spark: SparkSession, source: str) -> direction.DirectionModel:
     examples = direction.direction_examples(read_series(spark, source))
     train = examples.where(is_train(CLASSIFIER_SHARE)).drop(*BAR_KEY, "prev_close")
-    model = direction.fit_direction_model(materialize(train))
+    return direction.fit_direction_model(materialize(train))
+
+
+def direction_training_summary(spark: SparkSession, source: str) -> DataFrame:
+    """How the classifier's fit went, so that a stalled one shows; no row without examples.
+
+    The fit starts from always giving the labels' shares, whose log loss is ``baseline_loss``.
+    ``loss_history`` goes on with the least loss reached after each pass, down to ``train_loss``.
+    """
+    model = _fitted_model(spark, source)
+    examples, losses = sum(model.examples.values()), model.loss_history
+    return small_table(
+        spark,
+        [(examples, losses[0], model.passes, losses, model.training_loss)] if examples else [],
+        "train_examples bigint, baseline_loss double, passes int, loss_history array<double>,"
+        " train_loss double",
+    )
+
+
+def direction_model_coefficients(spark: SparkSession, source: str) -> DataFrame:
+    """The classifier's weights on the unscaled prices, from which any bar can be scored."""
+    model = _fitted_model(spark, source)
     return small_table(
         spark,
         [(label, model.examples[label], *weights) for label, weights in model.weights.items()],

@@ -112,6 +112,37 @@ def test_absurd_prices_that_contradict_each_other(spark, examples):
     assert model.training_loss < least + 1e-3
 
 
+@pytest.mark.parametrize("labels", [("UP", "UNCHANGED"), ("DOWN", "UNCHANGED")])
+def test_absurd_prices_on_two_labels_tie_their_weights(spark, examples, labels):
+    def fitted(price: float) -> tuple[pd.DataFrame, DirectionModel]:
+        train = examples[["label", *PRICES]].copy()
+        corrupted = train[train["label"].isin(labels)].drop_duplicates("label").index
+        train.loc[corrupted, "close_price"] = price if "UP" in labels else -price
+        return train, fit_direction_model(spark.createDataFrame(train).coalesce(1))
+
+    train, model = fitted(1e160)
+    assert model.weights[labels[0]][-1] == model.weights[labels[1]][-1]
+    assert model.training_loss < fitted(1e6)[1].training_loss + 0.01
+    predicted = predict_direction(model, spark.createDataFrame(train)).toPandas()
+    own = predicted[P].to_numpy()[predicted["label"].to_numpy()[:, None] == np.array(DIRECTIONS)]
+    assert -np.log(own).mean() == pytest.approx(model.training_loss)
+
+
+def test_training_summary_runs_from_the_label_shares_to_the_least_loss(
+    spark, awkward, empty, examples, best_weights
+):
+    train = examples[examples["is_train"]]
+    shares = train["label"].value_counts(normalize=True)
+    [summary] = classification.direction_training_summary(spark, awkward).collect()
+    losses = summary.loss_history
+    assert summary.train_examples == len(train)
+    assert summary.baseline_loss == losses[0] == pytest.approx(-shares @ np.log(shares))
+    assert summary.train_loss == losses[-1]
+    assert summary.train_loss == pytest.approx(brute_force.log_loss(train, best_weights), abs=1e-5)
+    assert len(losses) == summary.passes + 1 and losses == sorted(losses, reverse=True)
+    assert classification.direction_training_summary(spark, empty).isEmpty()
+
+
 def test_an_unfinished_fit_raises(spark, examples, monkeypatch):
     monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
     with pytest.raises(ArithmeticError, match="did not converge"):
