@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barwright.functions.prices import direction_label, mean_return, percent_change
 from barwright.operators.bars import bar_versions, has_bar_key, updated_series
 from barwright.operators.joins import join_lookup
-from barwright.operators.ordering import with_lookback, with_running_min
+from barwright.operators.ordering import GREATEST, with_earlier, with_lookback, with_running_min
 from barwright.operators.returns import with_daily_return
 from barwright.operators.series import SMA_LENGTH, by_date, preceding_mean
 from barwright.schema import BAR_KEY, FEED_VERSION
@@ -59,6 +59,32 @@ def tick_features(updates: DataFrame, n: int = SMA_LENGTH) -> DataFrame:
     )
 
 
+def trading_measures(updates: DataFrame) -> DataFrame:
+    """Per ticker and day: what was traded, at which mean price, and how much the price moved.
+
+    Live updates with a positive price count, each once and in the order sent. Volume is a running
+    total, so an update trades only the units by which it tops every earlier volume of the day.
+    ``realised_volatility`` is the root of the summed squared log returns, in percent.
+    """
+    close, volume = F.col("close_price"), F.col("volume")
+    priced = updates.where(is_live() & (close > 0)).select(*BAR_KEY, *FEED_VERSION, close, volume)
+    earlier = {"top_volume": volume, "previous": F.struct(*FEED_VERSION, close)}
+    reached = F.greatest("top_volume", F.lit(0))
+    units = F.when(volume > reached, volume - reached).otherwise(0)
+    log_return = F.log(close) - F.log("previous.close_price")
+    return (
+        with_earlier(priced.distinct(), BAR_KEY, FEED_VERSION, earlier, GREATEST)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("updates"),
+            F.sum(units).alias("traded_units"),
+            F.sum(units * close).alias("traded_value"),
+            F.try_divide(F.sum(units * close), F.sum(units)).alias("vwap"),
+            (100 * F.sqrt(F.sum(log_return * log_return))).alias("realised_volatility"),
+        )
+    )
+
+
 def revision_audit(updates: DataFrame, late_after: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Per ticker: how many of its updates were replayed, late, overtaken or corrections."""
     distinct = (

@@ -27,11 +27,13 @@ class Accumulation(NamedTuple):
 
     aggregate: Callable[[Column], Column]
     combine: Callable
-    start: float
+    start: float | None
 
 
 SUM = Accumulation(F.sum, operator.add, 0)
 PRODUCT = Accumulation(F.product, operator.mul, 1.0)
+LEAST = Accumulation(F.min, F.least, None)
+GREATEST = Accumulation(F.max, F.greatest, None)
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -106,23 +108,42 @@ def with_running_totals(
     return blocks.withColumns(running).drop(_BLOCK, _POSITION)
 
 
-def with_running_min(
-    rows: DataFrame, key: Sequence[str], order: Order, value: str, name: str
+def with_earlier(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    values: Mapping[str, Column],
+    how: Accumulation,
 ) -> DataFrame:
-    """Add the least ``value`` of each non-null key up to every row, for keys of any size."""
+    """Accumulate each of ``values`` over the earlier rows of a non-null key of any size."""
     blocks = _in_blocks(rows, [*key, *order])
-    earlier = Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*key, _BLOCK).orderBy(_POSITION).rowsBetween(*before)
+    totals = F.struct(*(how.aggregate(name).over(earlier_blocks).alias(name) for name in values))
     # Only a block's first key can have begun in an earlier block: one row per block at most.
     carried = (
         blocks.groupBy(*key, _BLOCK)
-        .agg(F.min(value).alias("least"))
-        .select(*key, _BLOCK, F.min("least").over(earlier).alias("_carried"))
+        .agg(*(how.aggregate(value).alias(name) for name, value in values.items()))
+        .withColumn("_carried", F.when(F.count("*").over(earlier_blocks) > 0, totals))
         .where(F.col("_carried").isNotNull())
+        .select(*key, _BLOCK, "_carried")
     )
-    inside = Window.partitionBy(*key, _BLOCK).orderBy(_POSITION)
-    so_far = F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+
+    def so_far(name: str) -> Column:
+        parts = F.col("_carried")[name], how.aggregate(values[name]).over(earlier_rows)
+        return how.combine(*(F.coalesce(part, F.lit(how.start)) for part in parts)).alias(name)
+
     continued = _block_per_task(blocks).join(F.broadcast(carried), [*key, _BLOCK], "left")
-    return continued.select(*rows.columns, F.least("_carried", so_far).alias(name))
+    return continued.select(*rows.columns, *map(so_far, values))
+
+
+def with_running_min(
+    rows: DataFrame, key: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add the least ``value`` of each non-null key up to every row, for keys of any size."""
+    earlier = with_earlier(rows, key, order, {name: F.col(value)}, LEAST)
+    return earlier.withColumn(name, F.least(name, value))
 
 
 def with_lookback(

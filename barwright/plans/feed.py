@@ -90,3 +90,30 @@ known AS (
 SELECT trade_date, cutoff_hour, count(ticker) AS tickers, {sql.mean_return()} AS avg_daily_return
 FROM hours LEFT JOIN known USING (trade_date, cutoff_hour) GROUP BY trade_date, cutoff_hour
 """
+
+
+def intraday_trading_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's traded value, volume-weighted price and realised volatility per day."""
+    return feed.trading_measures(read_updates(spark, data_dir))
+
+
+INTRADAY_TRADING_MEASURES_SQL = f"""
+WITH {sql.UPDATES},
+priced AS (
+    SELECT DISTINCT update_id, ticker, trade_date, sent_at, close_price, volume FROM updates
+    WHERE ticker IS NOT NULL AND close_price > 0 AND trade_date = sent_at::DATE
+),
+steps AS (
+    SELECT *, greatest(volume::HUGEINT - greatest(max(volume) OVER earlier, 0), 0) AS units,
+           ln(close_price / last(close_price) OVER earlier) AS log_return
+    FROM priced
+    WINDOW earlier AS (
+        PARTITION BY ticker, trade_date ORDER BY sent_at, update_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT ticker, trade_date, count(*) AS updates, sum(units)::BIGINT AS traded_units,
+       sum(units * close_price) AS traded_value, traded_value / nullif(traded_units, 0) AS vwap,
+       100 * sqrt(sum(log_return * log_return)) AS realised_volatility
+FROM steps GROUP BY ticker, trade_date
+"""

@@ -101,6 +101,21 @@ FROM codes JOIN current_averages USING (ticker) LEFT JOIN model USING (ticker)
 """
 
 
+def ticker_forecast_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every ticker's one-hot code beside its current moving average and next-close forecast."""
+    examples, model = _examples_and_model(read_series(spark, source))
+    forecasts = price.forecast_next_close(model, examples)
+    report = attach_by_ticker(ticker_encodings(examples), forecasts)
+    return report.select("ticker", "slots", "hot_slot", "current_sma", "forecast")
+
+
+TICKER_FORECAST_REPORT_SQL = f"""
+WITH {_SCORED}, {TICKER_CODES}, {_CURRENT}
+SELECT ticker, slots, hot_slot, current_sma, slope * current_sma + ticker_offset AS forecast
+FROM codes JOIN current_averages USING (ticker) LEFT JOIN model USING (ticker)
+"""
+
+
 def price_forecast_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Each ticker's forecast, with a range that held nine in ten of its test examples."""
     examples, model = _examples_and_model(read_series(spark, source))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from barwright.plans import (
+    analytics,
     classification,
     features,
     feed,
@@ -13,6 +14,7 @@ from barwright.plans import (
     market,
     profiling,
     quality,
+    regression,
     watchlists,
 )
 from tests import brute_force
@@ -192,3 +194,47 @@ def test_rules_on_a_stock_that_gaps_up_and_fades_every_day(spark, tmp_path):
         classification.direction_rule_accuracy(spark, write_data_folder(tmp_path, daily_bars=bars)),
         [("majority", n, n, 1.0, 0.0), ("intraday", n, 0, 0.0, 1.0), ("overnight", n, n, 1.0, 0.0)],
     )
+
+
+def test_leaders_without_a_value_are_still_named(spark, tmp_path):
+    text = "date,open,close,ticker\n2022-01-03,10,11,B\n2022-01-03,10,12,A\n2022-01-03,10,13,"
+    data = write_data_folder(tmp_path, bar_files=[(1, "bars.csv", datetime(2022, 1, 4), text)])
+    assert_rows(
+        analytics.market_analytics_job(spark, data),
+        [
+            ("market_return", MON, None, 20.0),
+            ("most_traded", None, "A", None),
+            ("most_volatile", None, "A", None),
+        ],
+    )
+
+
+def test_trading_measures_count_only_new_volume(spark, tmp_path):
+    def tick(update_id: int, sent: str, ticker: str, close: float, volume: int | None, when=WED):
+        return *update(update_id, sent, "17:00", ticker, when, close)[:-2], volume, ticker
+
+    ticks = [
+        tick(9, "10:00", "A", 10.0, 100),
+        tick(2, "10:01", "A", 20.0, 80),
+        tick(3, "10:01", "A", 20.0, None),
+        tick(4, "10:02", "A", 0.0, 900),
+        tick(5, "10:03", "A", 7.0, 900, when=TUE),
+        *[tick(6, "10:04", "A", 40.0, 150)] * 2,
+        tick(7, "10:00", "B", 5.0, -(2**63)),
+    ]
+    assert_rows(
+        feed.intraday_trading_measures(spark, write_data_folder(tmp_path, bar_updates=ticks)),
+        [
+            ("A", WED, 4, 150, 3000.0, 20.0, 100 * math.sqrt(2) * math.log(2)),
+            ("B", WED, 1, 0, 0.0, None, None),
+        ],
+    )
+
+
+def test_forecast_report_puts_each_code_beside_its_forecast(spark, tmp_path):
+    lengths = {"B": 40, "A": 40, "C": 50, "SHORT": 10}
+    bars = history(*((t, day(no), 1.0, 100.0 + no, 1) for t in lengths for no in range(lengths[t])))
+    assert_rows(
+        regression.ticker_forecast_report(spark, write_data_folder(tmp_path, daily_bars=bars)),
+        [("C", 2, 0, 144.5, 150.0), ("A", 2, 1, 134.5, 140.0), ("B", 2, None, 134.5, 140.0)],
+    )
