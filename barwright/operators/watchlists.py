@@ -24,19 +24,22 @@ def watched(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     return join_lookup(rows, watchlists.select("ticker").distinct(), ["ticker"], "left_semi")
 
 
+def member_returns(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One row per list, member and date from packed returns, to be summed by list and date."""
+    listed = vectors.join(members.select("ticker").distinct(), "ticker")
+    # Lists are brought together while the returns are still packed, so that the unpacked rows
+    # are summed where they arise. Ranges, unlike hashes, also cut a long list.
+    packed = join_lookup(members, listed, ["ticker"]).repartitionByRange("list_id", "ticker")
+    return unpack_returns(packed)
+
+
 def list_returns(series: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and date: the mean return of its members, beside that of the whole market."""
     vectors = materialize(pack_returns(known_returns(series), min_days=1))
     mean = mean_return(F.col("daily_return"))
     market = unpack_returns(vectors).groupBy("trade_date").agg(mean.alias("market_return"))
-    members = members_of(watchlists)
-    listed = vectors.join(members.select("ticker").distinct(), "ticker")
-    # Lists are brought together while the returns are still packed, so that the unpacked rows
-    # are summed where they arise. Ranges, unlike hashes, also cut a long list.
     lists = (
-        join_lookup(members, listed, ["ticker"])
-        .repartitionByRange("list_id", "ticker")
-        .transform(unpack_returns)
+        member_returns(members_of(watchlists), vectors)
         .groupBy("list_id", "trade_date")
         .agg(F.count("*").alias("members"), mean.alias("list_return"))
     )

@@ -20,6 +20,8 @@ MAIN_QUERIES = [
     "direction_labels",
     "merge_bar_updates",
     "watchlist_daily_return",
+    "watchlist_value_at_risk",
+    "momentum_portfolios",
 ]
 
 # These take another path, or cross the borders of blocks, once their input is large.
@@ -31,6 +33,7 @@ SIZE_DEPENDENT_QUERIES = [
     "feed_revision_audit",
     "update_moving_average",
     "update_vs_prior_close",
+    "intraday_trading_measures",
     "watched_bars",
     "watchlist_daily_return",
     "watchlist_leaders",
