@@ -109,7 +109,7 @@ def _optimise(members: DataFrame, vectors: DataFrame, block_size: int) -> DataFr
         working = held.select(*_MEMBER).union(entrants)
     else:
         raise ArithmeticError(f"some portfolios still improved after {_MAX_ROUNDS} rounds")
-    return reduce(lambda a, b: a.unionByName(b), finished)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _holdings(portfolios: DataFrame) -> DataFrame:
