@@ -11,13 +11,17 @@ that an update sent in between loses when it finally arrives.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.operators.ordering import GREATEST, SUM, with_earlier
 from barwright.schema import BAR_KEY, BAR_KEY_SCHEMA, FEED_VERSION, MEASURES, MEASURES_SCHEMA
+from barwright.workspace import materialize, shuffle_partitions
 
 _CONFIRMED_TYPE = "struct<sent_at: timestamp_ntz, update_id: bigint>"
+# What a version or an update says about its bar. The greatest claim is the newest.
+_CLAIM = ("confirmed", "valid_from", "update_id", *MEASURES)
+_STRETCH_KEY = ("trade_date", "ticker", "stretch")
+_EARLIER = (Window.unboundedPreceding, -1)
 
 VERSION_KEY = (*BAR_KEY, "version_no")
 VERSION_SCHEMA = (
@@ -39,52 +43,156 @@ def first_versions(series: DataFrame) -> DataFrame:
     )
 
 
+def ended_before(updates: DataFrame) -> Column:
+    """Whether a version ended before any of ``updates`` arrived, so that they cannot change it."""
+    (first,) = updates.agg(F.min("received_at").cast("string")).first()
+    return F.coalesce(F.col("valid_to") < F.lit(first).cast("timestamp_ntz"), F.lit(False))
+
+
 def revise_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
-    """All ``versions`` of some bars as they stand after further cleaned ``updates``.
+    """The ``versions`` of some bars as they stand after further cleaned ``updates``.
 
-    Updates that the versions already reflect change nothing; the others must not have arrived
-    before those. One that arrives in the same instant can undo a version, which is then returned
-    as ``deleted``. A bar with any number of updates is spread over many tasks.
+    Versions that :func:`ended_before` the updates may be left out. Updates that the versions
+    already reflect change nothing; the others must not have arrived before those. One that arrives
+    in the same instant can undo a version, which is then returned as ``deleted``. Versions with a
+    number that their bar did not have are marked ``added``.
+
+    The rows are shuffled once, into the order of their days. A bar with any number of updates is
+    spread over many tasks.
     """
-    claims = versions.select(*BAR_KEY, "valid_from", "update_id", "confirmed", *MEASURES)
     arrival = {"valid_from": F.col("received_at"), "confirmed": F.struct(*FEED_VERSION)}
-    claims = claims.union(updates.withColumns(arrival).select(*claims.columns).distinct())
-
-    # A claim speaks for its own version, and one that begins a version also ends the one before.
-    own = F.col("version_no") == F.col("own_no")
-    ends_one = F.col("begins") & (F.col("own_no") > 1)
-    concerned = F.sequence(F.col("own_no") - ends_one.cast("bigint"), "own_no")
-    opening = F.when(own & F.col("begins"), F.struct("valid_from", "update_id", *MEASURES))
-    revised = (
-        _accepted(claims)
-        .withColumn("version_no", F.explode(concerned))
-        .unionByName(versions.where("valid_to IS NULL").select(*VERSION_KEY), True)
-        .groupBy(*VERSION_KEY)
+    claims = versions.select(*VERSION_KEY, *_CLAIM).unionByName(
+        updates.withColumns(arrival).select(*BAR_KEY, *_CLAIM), allowMissingColumns=True
+    )
+    revised = _join_stretches(materialize(_versions_by_stretch(_with_stretch(claims))))
+
+    own_no, last_no = F.col("own_no"), F.col("last_no")
+    # A bar's last version also speaks for any that used to follow it.
+    up_to = F.greatest(own_no, F.when(F.col("valid_to").isNull(), last_no))
+    stands = F.col("version_no") == own_no
+    content = "valid_from", "update_id", *MEASURES, "valid_to", "confirmed"
+    return revised.withColumn("version_no", F.explode(F.sequence(own_no, up_to))).select(
+        *VERSION_KEY,
+        *(F.when(stands, F.col(name)).alias(name) for name in content),
+        (~stands).alias("deleted"),
+        (own_no > last_no).alias("added"),
+    )
+
+
+def _with_stretch(claims: DataFrame) -> DataFrame:
+    """Cut each bar that has more claims than an even task into stretches of time that have not.
+
+    ``stretch`` grows with time, and is null on the other bars. The instant of a cut is a stretch
+    of its own, with an odd number. All bars together have only a few stretches per task.
+    """
+    tasks = shuffle_partitions(claims.sparkSession)
+    sizes = claims.groupBy(*BAR_KEY).count()
+    stride = F.floor(sizes.agg(F.sum("count")).scalar() / F.col("count"))
+    long_bars = sizes.select(*BAR_KEY, stride.alias("stride")).where(F.col("stride") < tasks)
+
+    arrival = F.col("valid_from")
+    shares = [no / tasks for no in range(1, tasks + 1)]
+    quantiles = F.percentile_approx(arrival, shares, 100 * tasks)
+    chosen = F.filter(quantiles, lambda _, index: (index + 1) % F.col("stride") == 0)
+    cuts = materialize(
+        claims.join(F.broadcast(long_bars), list(BAR_KEY))
+        .groupBy(*BAR_KEY, "stride")
+        .agg(F.array_distinct(chosen).alias("cuts"))
+    )
+    passed = F.array_size(F.filter("cuts", lambda cut: cut < arrival))
+    reached = F.array_size(F.filter("cuts", lambda cut: cut <= arrival))
+    cut_up = claims.join(F.broadcast(cuts), list(BAR_KEY), "left")
+    return cut_up.select(*claims.columns, (passed + reached).alias("stretch"))
+
+
+def _versions_by_stretch(claims: DataFrame) -> DataFrame:
+    """The claims that begin a version, numbered and ended as if their stretch were the only one.
+
+    ``last_no`` is the bar's highest number so far. The first version of a stretch ``ends`` one of
+    an earlier stretch.
+    """
+    stretches = materialize(
+        claims.where(F.col("stretch").isNotNull())
+        .groupBy(*_STRETCH_KEY)
         .agg(
-            F.max(opening).alias("opening"),
-            F.max(F.when(~own, F.col("valid_from"))).alias("valid_to"),
-            F.max(F.when(own, F.col("confirmed"))).alias("confirmed"),
+            F.max(F.struct(*_CLAIM)).alias("newest"),
+            F.min("version_no").alias("first_no"),
+            F.max("version_no").alias("last_no"),
         )
+        .select(*_STRETCH_KEY, "newest.*", "first_no", "last_no")
+    )
+    # Of claims that arrive together only the newest can stand, however many share a cut's instant.
+    is_instant = (F.col("stretch") % 2).eqNullSafe(1)
+    contenders = claims.where(~is_instant).unionByName(
+        stretches.where(is_instant).select(*_STRETCH_KEY, *_CLAIM), allowMissingColumns=True
     )
-    deleted = F.col("opening").isNull().alias("deleted")
-    return revised.select(*VERSION_KEY, "opening.*", "valid_to", "confirmed", deleted)
-
-
-def _accepted(claims: DataFrame) -> DataFrame:
-    """The claims that were the newest on arrival, their version's number, and which begin one."""
-    claim = F.struct("confirmed", F.struct(*MEASURES).alias("values"))
-    standing = F.col("standing")
-    # Of those that arrive together the newest comes first, so the others never stand.
-    by_arrival = ["valid_from", F.desc("confirmed")]
-    accepted = (
-        with_earlier(claims, BAR_KEY, by_arrival, {"standing": claim}, GREATEST)
+
+    def known(window: WindowSpec, first_no: str, last_no: str) -> Column:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        claim = F.struct("confirmed", F.struct(*MEASURES).alias("values"))
+        return F.struct(
+            F.max(claim).over(window.rowsBetween(*_EARLIER)).alias("standing"),
+            F.max("confirmed").over(whole).alias("newest"),
+            F.min(first_no).over(whole).alias("first_no"),
+            F.max(last_no).over(whole).alias("last_no"),
+        )
+
+    def of_bar(name: str) -> Column:
+        return F.greatest(F.col("inside")[name], F.col("carried")[name])
+
+    by_arrival = Window.partitionBy(*_STRETCH_KEY).orderBy("valid_from", F.desc("confirmed"))
+    carried = known(_by_stretch(), "first_no", "last_no").alias("carried")
+    standing = of_bar("standing")
+    first_no = F.coalesce("carried.first_no", "inside.first_no", F.lit(1))
+    place, valid_to = F.row_number().over(by_arrival), F.lead("valid_from").over(by_arrival)
+    ends = F.struct(F.col("valid_from").alias("valid_to"), standing.confirmed.alias("confirmed"))
+    return (
+        contenders.repartitionByRange(shuffle_partitions(claims.sparkSession), *_STRETCH_KEY)
+        .withColumn("inside", known(by_arrival, "version_no", "version_no"))
+        .join(F.broadcast(stretches.select(*_STRETCH_KEY, carried)), list(_STRETCH_KEY), "left")
         .where(standing.confirmed.isNull() | (F.col("confirmed") > standing.confirmed))
-        .withColumn("begins", ~standing["values"].eqNullSafe(F.struct(*MEASURES)))
-        .drop("standing")
+        .where(~standing["values"].eqNullSafe(F.struct(*MEASURES)))
+        .select(
+            *_STRETCH_KEY,
+            "valid_from",
+            "update_id",
+            *MEASURES,
+            valid_to.alias("valid_to"),
+            F.when(valid_to.isNull(), of_bar("newest"))
+            .otherwise(F.lead(standing.confirmed).over(by_arrival))
+            .alias("confirmed"),
+            (first_no + place - 1).alias("own_no"),
+            F.coalesce(of_bar("last_no"), F.lit(0)).alias("last_no"),
+            F.when(place == 1, ends).alias("ends"),
+        )
     )
-    begun = F.col("begins").cast("bigint")
-    counted = with_earlier(accepted, BAR_KEY, ["valid_from"], {"own_no": begun}, SUM)
-    return counted.withColumn("own_no", F.col("own_no") + begun)
+
+
+def _join_stretches(versions: DataFrame) -> DataFrame:
+    """Number a bar's versions through all its stretches, and end each stretch's last one."""
+    later = _by_stretch().orderBy(F.desc("stretch")).rowsBetween(*_EARLIER)
+    borders = (
+        versions.where(F.col("stretch").isNotNull())
+        .groupBy(*_STRETCH_KEY)
+        .agg(F.count("*").alias("size"), F.first("ends", ignorenulls=True).alias("ends"))
+        .select(
+            *_STRETCH_KEY,
+            F.sum("size").over(_by_stretch().rowsBetween(*_EARLIER)).alias("earlier"),
+            F.min("ends").over(later).alias("end"),
+        )
+    )
+    ends_later = F.col("valid_to").isNull() & F.col("end").isNotNull()
+    return versions.join(F.broadcast(borders), list(_STRETCH_KEY), "left").withColumns(
+        {
+            "own_no": F.col("own_no") + F.coalesce("earlier", F.lit(0)),
+            "valid_to": F.coalesce("valid_to", "end.valid_to"),
+            "confirmed": F.when(ends_later, F.col("end.confirmed")).otherwise(F.col("confirmed")),
+        }
+    )
+
+
+def _by_stretch() -> WindowSpec:
+    return Window.partitionBy(*BAR_KEY).orderBy("stretch")
 
 
 def as_known_at(versions: DataFrame, moment: datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright import sql_fragments as sql
 from barwright.operators import versions
@@ -12,7 +13,7 @@ from barwright.operators.joins import join_lookup
 from barwright.schema import BAR_KEY, MEASURES
 from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_series, read_updates
-from barwright.workspace import new_folder
+from barwright.workspace import materialize, new_folder
 
 
 class VersionedBars:
@@ -33,10 +34,12 @@ class VersionedBars:
         changes nothing. Only the partitions of the batch's own trading days are read and written.
         """
         updates = updates.where(has_bar_key())
-        if touched := self._table.partitions_of(updates):
-            bars = updates.select(*BAR_KEY).distinct()
-            stored = join_lookup(self._table.read(touched), bars, BAR_KEY, "left_semi")
-            self._table.upsert(versions.revise_versions(stored, updates))
+        bars = materialize(updates.groupBy(*BAR_KEY).agg(F.min("received_at").alias("received_at")))
+        if touched := self._table.partitions_of(bars):
+            settled = versions.ended_before(bars)
+            recent = self._table.read(touched).where(~settled)
+            stored = materialize(join_lookup(recent, bars.select(*BAR_KEY), BAR_KEY, "left_semi"))
+            self._table.upsert(versions.revise_versions(stored, updates), settled=settled)
 
     def read(self) -> DataFrame:
         """Every version, with its number from 1 and the span in which it was current."""

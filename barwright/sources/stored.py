@@ -110,6 +110,7 @@ class StoredTable:
         rows: DataFrame,
         version: Sequence[str] = (),
         pick: Pick = F.max_by,
+        settled: Column | None = None,
         **combined: Column,
     ) -> DataFrame:
         """Insert ``rows`` or replace the stored rows of their keys; return them, one per key.
@@ -117,29 +118,39 @@ class StoredTable:
         With ``version`` columns, ``rows`` may repeat a key, and :func:`keep_one_version` decides
         among them and the stored row. Rows marked ``deleted`` remove their key. Applying the same
         rows again changes nothing.
+
+        Rows that the caller knows to be alone with their key are written without a shuffle: stored
+        ones for which ``settled`` is true, and new ones marked ``added``. The latter should come
+        in tasks that each hold few partitions.
         """
         if version:
             rows = keep_one_version(self._conform(rows), self.key, version, pick, **combined)
-        rows = materialize(self._conform(rows))
+        marks = {"added"}.intersection(rows.columns).difference(self.columns)
+        rows = materialize(self._conform(rows, *marks))
         if touched := self.partitions_of(rows):
-            stored = self._conform(self.read(touched)).withColumn("is_new", F.lit(False))
-            both = laid_out(stored.union(rows.withColumn("is_new", F.lit(True))), self.key)
+            stored = self._conform(self.read(touched))
+            is_settled = F.lit(False) if settled is None else settled.eqNullSafe(True)
+            is_added = F.col("added").eqNullSafe(True) if marks else F.lit(False)
+            old = stored.where(~is_settled).withColumn("is_new", F.lit(False))
+            new = rows.where(~is_added).drop(*marks).withColumn("is_new", F.lit(True))
+            both = laid_out(old.union(new), self.key)
             order = [*version, "is_new"]
             merged = keep_one_version(both, [PART, *self.key], order, pick, **combined)
+            alone = stored.where(is_settled).union(rows.where(is_added).drop(*marks))
             sides = self._sides()
             spare = {part: 1 - sides.get(part, 1) for part in touched}
             side = F.col(PART).isin([part for part in touched if spare[part]]).cast("int")
-            self._write(merged.select(*rows.columns), side, "dynamic")
+            self._write(merged.select(*stored.columns).union(alone), side, "dynamic")
             write_marker(self.spark, self.path, sides | spare)
         return rows.select(*self.columns)
 
     def _sides(self) -> dict[str, int]:
         return read_marker(self.spark, self.path) or {}
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *marks: str) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         part = F.expr(self.partitioning).alias(PART)
-        return rows.select(*self.columns, deleted.alias("deleted"), part)
+        return rows.select(*self.columns, deleted.alias("deleted"), part, *marks)
 
     def _write(self, rows: DataFrame, side: Column, overwrite_mode: str) -> None:
         writer = rows.withColumn("side", side).write.mode("overwrite").partitionBy(PART, "side")

@@ -4,6 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.plans.versions import BAR_VERSION_HISTORY_SQL, VersionedBars, bar_version_history
 from barwright.sources.stored import StoredTable
@@ -119,3 +120,55 @@ def test_one_bar_that_fills_many_blocks(spark, tmp_path, as_if_large):
     result = bar_version_history(spark, data, batches=2)
     assert sorted(rows_of(result, *SPAN)) == list(map(tuple, expected))
     assert_matches_sql(result, data, BAR_VERSION_HISTORY_SQL)
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> list[int]:
+    """The number of rows in each task of every shuffle by range from now on."""
+    frame, sizes = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+
+    def counted(rows, *arguments):
+        moved = by_range(rows, *arguments)
+        sizes.extend(size for _, size in moved.groupBy(F.spark_partition_id()).count().collect())
+        return moved
+
+    monkeypatch.setattr(frame, "repartitionByRange", counted)
+    return sizes
+
+
+def test_updates_are_shuffled_once_and_ended_versions_never(spark, tmp_path, shuffled):
+    feed = [update(no, no, no, "A", float(no)) for no in range(1, 302)]
+    data = write_data_folder(tmp_path / "input", daily_bars=[bar(1, "A", 0.0)], bar_updates=feed)
+    bars = VersionedBars(spark, f"{tmp_path}/versions")
+    bars.create(read_series(spark, data))
+    for batch, size in {"update_id <= 300": 300, "update_id > 300": 1}.items():
+        shuffled.clear()
+        bars.apply(read_updates(spark, data).where(batch))
+        assert size <= sum(shuffled) <= size + 3
+    assert_matches_sql(bars.read(), data, BAR_VERSION_HISTORY_SQL)
+
+
+def test_a_burst_in_one_instant_does_not_fill_one_task(spark, tmp_path, as_if_large, shuffled):
+    feed = [update(no, no, no, "HOT", float(no // 70)) for no in range(200)]
+    feed += [update(no, 100, 100, "HOT", float(no)) for no in range(200, 500)]
+    feed += [feed[150]] * 300
+    data = write_data_folder(tmp_path, daily_bars=[bar(1, "HOT", 0.0)], bar_updates=feed)
+    assert_matches_sql(bar_version_history(spark, data, batches=1), data, BAR_VERSION_HISTORY_SQL)
+    assert max(shuffled) <= len(feed) / 8
+
+
+def test_busy_and_quiet_bars_in_batches_cut_inside_instants(spark, tmp_path):
+    rng = random.Random(5)
+    tickers = [f"T{no}" for no in range(40)]
+    feed = [
+        update(no, rng.randrange(no // 10 + 3), 70 + no // 100, ticker, rng.choice([1.0, None]))
+        for no, ticker in enumerate(rng.choices([*tickers, *["HOT"] * 20], k=600))
+    ]
+    history = [bar(no, ticker, 1.0) for no, ticker in enumerate(tickers[::2])]
+    data = write_data_folder(tmp_path / "input", daily_bars=history, bar_updates=feed + feed[::9])
+    bars = VersionedBars(spark, f"{tmp_path}/versions")
+    bars.create(read_series(spark, data))
+    for first, last in ((0, 49), (50, 549), (550, 599), (0, 249)):
+        bars.apply(read_updates(spark, data).where(F.col("update_id").between(first, last)))
+    assert_matches_sql(bars.read(), data, BAR_VERSION_HISTORY_SQL)
