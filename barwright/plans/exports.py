@@ -10,10 +10,10 @@ from barwright.operators.bars import dates_as_text
 from barwright.operators.returns import avg_daily_return
 from barwright.sources.sinks import (
     DatabaseTable,
-    in_process_database,
-    read_jdbc,
+    default_database,
+    read_database,
     write_csv,
-    write_jdbc,
+    write_database,
     write_parquet,
 )
 from barwright.sources.tables import read_bars
@@ -33,8 +33,7 @@ def publish_market_return(
         writes.append(partial(write_parquet, daily, f"{output_dir}/market_return.parquet"))
         writes.append(partial(write_csv, daily, f"{output_dir}/market_return.csv"))
     if database:
-        target = (database.url, database.table, database.properties)
-        writes.append(partial(write_jdbc, dates_as_text(daily), *target))
+        writes.append(partial(write_database, dates_as_text(daily), database))
     run_together(daily.sparkSession, writes)
 
 
@@ -65,9 +64,9 @@ def export_market_return_database(
     spark: SparkSession, source: str, database: DatabaseTable | None = None
 ) -> DataFrame:
     """Replace a database table with the market's daily return; show what it holds."""
-    database = database or in_process_database(spark, "market_return")
+    database = database or default_database(spark, "market_return")
     publish_market_return(avg_daily_return(read_bars(spark, source)), database=database)
-    return materialize(read_jdbc(spark, database))
+    return materialize(read_database(spark, database))
 
 
 EXPORT_MARKET_RETURN_DATABASE_SQL = f"""

@@ -5,7 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.workspace import is_written, runs_in_one_process
+from barwright.sources.sqlite import read_sqlite, write_sqlite
+from barwright.workspace import is_written, mounted_path, new_folder, runs_in_one_process
 
 # Options under which any text survives a trip through CSV: quotes, padding and line breaks.
 LOSSLESS_CSV = {
@@ -18,11 +19,16 @@ LOSSLESS_CSV = {
 
 DEFAULT_TABLE = "stock_prices"
 _MAX_CONNECTIONS = 8
+_SQLITE = "sqlite:"
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table in a database that the executors can reach over JDBC."""
+    """A table in a database that the executors can reach.
+
+    ``url`` is a JDBC URL, or ``sqlite:`` and the path of a file in a folder that they all mount.
+    For such a file, ``properties`` are SQLite's pragmas.
+    """
 
     url: str
     table: str = DEFAULT_TABLE
@@ -43,6 +49,22 @@ def in_process_database(spark: SparkSession, table: str = DEFAULT_TABLE) -> Data
     return DatabaseTable("jdbc:derby:memory:barwright;create=true", table)
 
 
+def default_database(spark: SparkSession, table: str = DEFAULT_TABLE) -> DatabaseTable:
+    """A table that all of the session's tasks can reach without a server.
+
+    One process gets :func:`in_process_database`, a cluster a new SQLite file in the shared folder.
+    """
+    if runs_in_one_process(spark):
+        return in_process_database(spark, table)
+    folder = mounted_path(spark, new_folder(spark, "database"))
+    if folder is None:
+        raise ValueError(
+            "name a database that the executors can reach, "
+            "or set spark.checkpoint.dir to a folder that they all mount"
+        )
+    return DatabaseTable(f"{_SQLITE}{folder}/barwright.db", table)
+
+
 def write_parquet(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``table`` as a Parquet folder. The part files follow the table's order."""
     table.write.mode(mode).parquet(path)
@@ -79,3 +101,20 @@ def write_jdbc(
 def read_jdbc(spark: SparkSession, source: DatabaseTable) -> DataFrame:
     """Read a database table back."""
     return spark.read.jdbc(source.url, source.table, properties=dict(source.properties))
+
+
+def write_database(table: DataFrame, target: DatabaseTable) -> None:
+    """Create or replace ``target``, over JDBC or in a SQLite file as its URL says."""
+    if target.url.startswith(_SQLITE):
+        path, pragmas = target.url.removeprefix(_SQLITE), dict(target.properties)
+        write_sqlite(table.coalesce(_MAX_CONNECTIONS), path, target.table, pragmas)
+    else:
+        write_jdbc(table, target.url, target.table, target.properties)
+
+
+def read_database(spark: SparkSession, source: DatabaseTable) -> DataFrame:
+    """Read back what :func:`write_database` wrote."""
+    if source.url.startswith(_SQLITE):
+        path, pragmas = source.url.removeprefix(_SQLITE), dict(source.properties)
+        return read_sqlite(spark, path, source.table, pragmas, _MAX_CONNECTIONS)
+    return read_jdbc(spark, source)
