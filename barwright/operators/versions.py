@@ -49,7 +49,7 @@ def ended_before(updates: DataFrame) -> Column:
     return F.coalesce(F.col("valid_to") < F.lit(first).cast("timestamp_ntz"), F.lit(False))
 
 
-def revise_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
+def revise_versions(versions: DataFrame, updates: DataFrame, bars: DataFrame) -> DataFrame:
     """The ``versions`` of some bars as they stand after further cleaned ``updates``.
 
     Versions that :func:`ended_before` the updates may be left out. Updates that the versions
@@ -58,13 +58,17 @@ def revise_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
     number that their bar did not have are marked ``added``.
 
     The rows are shuffled once, into the order of their days. A bar with any number of updates is
-    spread over many tasks.
+    spread over many tasks, going by the ``count`` of its updates in ``bars``.
     """
     arrival = {"valid_from": F.col("received_at"), "confirmed": F.struct(*FEED_VERSION)}
     claims = versions.select(*VERSION_KEY, *_CLAIM).unionByName(
         updates.withColumns(arrival).select(*BAR_KEY, *_CLAIM), allowMissingColumns=True
     )
-    revised = _join_stretches(materialize(_versions_by_stretch(_with_stretch(claims))))
+    counts = bars.select(*BAR_KEY, "count").union(versions.select(*BAR_KEY, F.lit(1)))
+    cuts = _cuts_of_long_bars(claims, counts.groupBy(*BAR_KEY).agg(F.sum("count").alias("count")))
+    apart = _versions_by_stretch(_with_stretch(claims, cuts))
+    # Only the versions of bars that were cut are read twice.
+    revised = _join_stretches(apart if cuts is None else materialize(apart))
 
     own_no, last_no = F.col("own_no"), F.col("last_no")
     # A bar's last version also speaks for any that used to follow it.
@@ -79,26 +83,35 @@ def revise_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _with_stretch(claims: DataFrame) -> DataFrame:
-    """Cut each bar that has more claims than an even task into stretches of time that have not.
+def _cuts_of_long_bars(claims: DataFrame, sizes: DataFrame) -> DataFrame | None:
+    """The times that cut each bar with more claims than an even task into stretches that have not.
 
-    ``stretch`` grows with time, and is null on the other bars. The instant of a cut is a stretch
-    of its own, with an odd number. All bars together have only a few stretches per task.
+    ``sizes`` has the ``count`` of each bar's claims. The result is ``None`` if no bar is that long.
     """
     tasks = shuffle_partitions(claims.sparkSession)
-    sizes = claims.groupBy(*BAR_KEY).count()
     stride = F.floor(sizes.agg(F.sum("count")).scalar() / F.col("count"))
     long_bars = sizes.select(*BAR_KEY, stride.alias("stride")).where(F.col("stride") < tasks)
 
-    arrival = F.col("valid_from")
     shares = [no / tasks for no in range(1, tasks + 1)]
-    quantiles = F.percentile_approx(arrival, shares, 100 * tasks)
+    quantiles = F.percentile_approx("valid_from", shares, 100 * tasks)
     chosen = F.filter(quantiles, lambda _, index: (index + 1) % F.col("stride") == 0)
     cuts = materialize(
         claims.join(F.broadcast(long_bars), list(BAR_KEY))
         .groupBy(*BAR_KEY, "stride")
         .agg(F.array_distinct(chosen).alias("cuts"))
     )
+    return None if cuts.isEmpty() else cuts
+
+
+def _with_stretch(claims: DataFrame, cuts: DataFrame | None) -> DataFrame:
+    """Number the stretches of time into which ``cuts`` divide the long bars.
+
+    ``stretch`` grows with time, and is null on the other bars. The instant of a cut is a stretch
+    of its own, with an odd number. All bars together have only a few stretches per task.
+    """
+    if cuts is None:
+        return claims.withColumn("stretch", F.lit(None).cast("int"))
+    arrival = F.col("valid_from")
     passed = F.array_size(F.filter("cuts", lambda cut: cut < arrival))
     reached = F.array_size(F.filter("cuts", lambda cut: cut <= arrival))
     cut_up = claims.join(F.broadcast(cuts), list(BAR_KEY), "left")

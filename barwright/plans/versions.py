@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from barwright.operators.joins import join_lookup
 from barwright.schema import BAR_KEY, MEASURES
 from barwright.sources.stored import StoredTable, by_period
 from barwright.sources.tables import read_series, read_updates
-from barwright.workspace import materialize, new_folder
+from barwright.workspace import materialize, new_folder, releasing_shuffles
 
 
 class VersionedBars:
@@ -25,7 +26,8 @@ class VersionedBars:
 
     def create(self, series: DataFrame) -> None:
         """Store the history's bars as first versions, unless an earlier run already has."""
-        self._table.create(versions.first_versions(series))
+        with releasing_shuffles(series.sparkSession):
+            self._table.create(versions.first_versions(series))
 
     def apply(self, updates: DataFrame) -> None:
         """Close the versions that a batch of cleaned updates ends, and add those that it begins.
@@ -33,13 +35,13 @@ class VersionedBars:
         Batches must come in order of arrival, but may be cut anywhere. Applying any of them again
         changes nothing. Only the partitions of the batch's own trading days are read and written.
         """
-        updates = updates.where(has_bar_key())
-        bars = materialize(updates.groupBy(*BAR_KEY).agg(F.min("received_at").alias("received_at")))
-        if touched := self._table.partitions_of(bars):
-            settled = versions.ended_before(bars)
-            recent = self._table.read(touched).where(~settled)
-            stored = materialize(join_lookup(recent, bars.select(*BAR_KEY), BAR_KEY, "left_semi"))
-            self._table.upsert(versions.revise_versions(stored, updates), settled=settled)
+        # A batch is often a filter on the whole feed, which every pass over it would scan again.
+        batch = updates.where(has_bar_key()).persist(StorageLevel.DISK_ONLY)
+        try:
+            with releasing_shuffles(batch.sparkSession):
+                self._revise(batch)
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         """Every version, with its number from 1 and the span in which it was current."""
@@ -49,6 +51,15 @@ class VersionedBars:
         """The series as it stood at ``moment``, updates received in that instant included."""
         return versions.as_known_at(self.read(), moment)
 
+    def _revise(self, updates: DataFrame) -> None:
+        summary = F.min("received_at").alias("received_at"), F.count("*").alias("count")
+        bars = materialize(updates.groupBy(*BAR_KEY).agg(*summary))
+        if touched := self._table.partitions_of(bars):
+            settled = versions.ended_before(bars)
+            recent = self._table.read(touched).where(~settled)
+            stored = materialize(join_lookup(recent, bars.select(*BAR_KEY), BAR_KEY, "left_semi"))
+            self._table.upsert(versions.revise_versions(stored, updates, bars), settled=settled)
+
 
 def bar_version_history(
     spark: SparkSession,

@@ -6,6 +6,8 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators import versions
+from barwright.operators.bars import has_bar_key
 from barwright.plans.versions import BAR_VERSION_HISTORY_SQL, VersionedBars, bar_version_history
 from barwright.sources.stored import StoredTable
 from barwright.sources.tables import read_series, read_updates
@@ -172,3 +174,40 @@ def test_busy_and_quiet_bars_in_batches_cut_inside_instants(spark, tmp_path):
     for first, last in ((0, 49), (50, 549), (550, 599), (0, 249)):
         bars.apply(read_updates(spark, data).where(F.col("update_id").between(first, last)))
     assert_matches_sql(bars.read(), data, BAR_VERSION_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("tickers", [1, 40])
+def test_a_batch_is_read_once_and_not_kept(spark, tmp_path, tickers):
+    feed = [update(no, no, no, f"T{no % tickers}", float(no)) for no in range(120)]
+    data = write_data_folder(tmp_path / "input", bar_updates=feed)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    updates = read_updates(spark, data)
+    bars = VersionedBars(spark, f"{tmp_path}/versions")
+    batch = updates.mapInArrow(counted, updates.schema)
+    bars.apply(batch)
+    assert rows_read.value == len(feed)
+    assert not batch.where(has_bar_key()).storageLevel.useDisk
+    assert_matches_sql(bars.read(), data, BAR_VERSION_HISTORY_SQL)
+
+
+def test_short_bars_with_odd_rows_need_no_copy_of_their_versions(spark, tmp_path, monkeypatch):
+    closes = [1.0, None, NAN, 2.0, 2.0, 1.0, 3.0]
+    feed = [update(no, no % 50, no // 60, f"T{no % 40}", closes[no % 7]) for no in range(200)]
+    feed += [*feed[::9], update(200, 1, 1, None, 1.0), update(201, 1, 1, "", 1.0)]
+    history = [bar(1, "T0", 1.0), bar(1, "T0", 1.0), bar(2, "T1", None), bar(3, None, 1.0)]
+    data = write_data_folder(tmp_path, daily_bars=history, bar_updates=feed)
+    materialize, copies = versions.materialize, []
+
+    def recorded(rows):
+        copies.append(materialize(rows))
+        return copies[-1]
+
+    monkeypatch.setattr(versions, "materialize", recorded)
+    assert_matches_sql(bar_version_history(spark, data, batches=1), data, BAR_VERSION_HISTORY_SQL)
+    assert all(copy.isEmpty() for copy in copies)
