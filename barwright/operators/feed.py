@@ -17,6 +17,7 @@ from barwright.operators.ordering import GREATEST, with_earlier, with_lookback,
 from barwright.operators.returns import with_daily_return
 from barwright.operators.series import SMA_LENGTH, by_date, preceding_mean
 from barwright.schema import BAR_KEY, FEED_VERSION
+from barwright.workspace import materialize_and_release
 
 
 def arrival_batches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
@@ -129,7 +130,8 @@ def against_prior_close(history: DataFrame, updates: DataFrame) -> DataFrame:
     )
     distinct = updates.where(has_bar_key()).select("update_id", *BAR_KEY, "close_price").distinct()
     change = percent_change(F.col("close_price"), F.col("prior_close"))
-    return join_lookup(distinct, priors, BAR_KEY).select(
+    # A large join reads its rows twice, and each read would scan and shuffle the whole feed.
+    return join_lookup(materialize_and_release(distinct), priors, BAR_KEY).select(
         "update_id", *BAR_KEY, *prior, change.alias("change_percent")
     )
 
